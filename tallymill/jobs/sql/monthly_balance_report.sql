@@ -15,6 +15,6 @@ WITH april AS (
     FROM ${report_customer_balances}
     WHERE month BETWEEN (SELECT ifnull(max(month), '') FROM (FROM april UNION ALL FROM may)) AND '2024-06'
 )
-SELECT DISTINCT ON (report_key) *
+SELECT *
 FROM (FROM april UNION ALL FROM may UNION ALL FROM june)
-ORDER BY report_key, run_at DESC
+QUALIFY row_number() OVER (PARTITION BY report_key ORDER BY run_at DESC) = 1

@@ -1,8 +1,8 @@
 -- The balances that a snapshot sees at each run_at of the surrounding statement's "runs".
 WITH seen AS (
-    SELECT DISTINCT ON (run_at, id) *
+    SELECT *
     FROM runs JOIN balances ON _updated < run_at
-    ORDER BY run_at, id, _updated DESC
+    QUALIFY row_number() OVER (PARTITION BY run_at, id ORDER BY _updated DESC) = 1
 )
 SELECT concat(account_id, strftime(run_at + INTERVAL 7 HOUR, '%Y-%m')) AS balance_snapshot_id, account_id,
        strftime(run_at + INTERVAL 7 HOUR - INTERVAL 1 MONTH, '%Y-%m') AS month,

@@ -8,6 +8,8 @@ WITH keys (check_name, key_1, key_2) AS (
     UNION ALL
     SELECT 'account_tenant', tenant_id, NULL FROM ${current_accounts}
     UNION ALL
-    (SELECT DISTINCT ON (id) 'customer_email', email, NULL FROM crm_customers ORDER BY id, extracted_at DESC)
+    SELECT 'customer_email', email, NULL
+    FROM crm_customers
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY extracted_at DESC) = 1
 )
 SELECT *, count(*) AS row_count FROM keys WHERE key_1 IS NOT NULL GROUP BY ALL HAVING row_count > 1

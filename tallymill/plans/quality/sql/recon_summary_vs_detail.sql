@@ -1,11 +1,11 @@
 WITH summary AS (
-    SELECT DISTINCT ON (month, email) month, email,
+    SELECT month, email,
            primary_amount_increased AS summary_primary_increased,
            promotion_amount_increased AS summary_promotion_increased,
            primary_amount_decreased AS summary_primary_decreased,
            promotion_amount_decreased AS summary_promotion_decreased
     FROM ${report_customer_balances}
-    ORDER BY month, email, report_key DESC
+    QUALIFY row_number() OVER (PARTITION BY month, email ORDER BY report_key DESC) = 1
 ), compared AS (
     SELECT summary.*,
            ifnull(sum(primary_amount) FILTER (type = 'increase'), 0)::DECIMAL(28, 4) AS detail_primary_increased,

@@ -1,12 +1,11 @@
 WITH seen AS (
-    SELECT DISTINCT ON (email, extracted_at)
-           md5(concat_ws('-', id, email,
+    SELECT md5(concat_ws('-', id, email,
                          coalesce(customer_code, '_dbt_utils_surrogate_key_null_'),
                          coalesce(sale, '_dbt_utils_surrogate_key_null_'),
                          coalesce(sale_team, '_dbt_utils_surrogate_key_null_'))) AS customer_key, *
     FROM crm_customers
     WHERE email IS NOT NULL
-    ORDER BY email, extracted_at, id DESC
+    QUALIFY row_number() OVER (PARTITION BY email, extracted_at ORDER BY id DESC) = 1
 ), openings AS (
     SELECT *
     FROM seen

@@ -1 +1,3 @@
-SELECT DISTINCT ON (email) * FROM ${customer_history} ORDER BY email, valid_from DESC
+SELECT *
+FROM ${customer_history}
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY valid_from DESC) = 1

@@ -1 +1,3 @@
-SELECT DISTINCT ON (id) * FROM accounts ORDER BY id, _updated DESC
+SELECT *
+FROM accounts
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY _updated DESC) = 1
