@@ -7,7 +7,11 @@ Instants are naive datetimes that mean UTC, like the timestamps in the tables. M
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
+# The business's time zone, and the offset from UTC that it has kept since the given moment.
 LOCAL_ZONE = "Asia/Ho_Chi_Minh"
+LOCAL_OFFSET = timedelta(hours=7)
+OFFSET_FIXED_SINCE = datetime(1976, 1, 1)
+
 TICK = timedelta(microseconds=1)
 
 

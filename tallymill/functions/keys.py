@@ -25,8 +25,9 @@ def account_month_key(account_id: ColumnOrName, month: ColumnOrName) -> Column:
 
 def prefixed_code(prefix: str, number: ColumnOrName) -> Column:
     """A code such as ``CH0163``: the number is padded to four digits and never cut."""
-    number = as_column(number)
-    return F.when(number.isNotNull(), F.format_string(f"{prefix}%0{CODE_DIGITS}d", number))
+    digits = as_column(number).cast("string")
+    width = F.greatest(F.length(digits), F.lit(CODE_DIGITS))
+    return F.concat(F.lit(prefix), F.lpad(digits, width, "0"))
 
 
 def digit_key(code: ColumnOrName, key_type: str = "int") -> Column:

@@ -4,12 +4,12 @@ Timestamps stay ``timestamp_ntz`` and text is made from dates, so nothing here d
 zone of the machine or the session.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallymill.clock import LOCAL_ZONE, as_utc
+from tallymill.clock import LOCAL_OFFSET, LOCAL_ZONE, OFFSET_FIXED_SINCE, as_utc
 from tallymill.functions.columns import ColumnOrName, as_column
 
 
@@ -20,13 +20,19 @@ def instant(moment: datetime) -> Column:
 
 def to_local(utc: ColumnOrName) -> Column:
     """The local wall time of a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
+    return _convert(as_column(utc), "UTC", LOCAL_ZONE, LOCAL_OFFSET)
 
 
 def to_utc(local: ColumnOrName) -> Column:
     """The UTC time of a local wall time, or of the midnight that starts a local date."""
-    wall_time = as_column(local).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit(LOCAL_ZONE), F.lit("UTC"), wall_time)
+    return _convert(as_column(local).cast("timestamp_ntz"), LOCAL_ZONE, "UTC", -LOCAL_OFFSET)
+
+
+def _convert(time: Column, from_zone: str, to_zone: str, offset: timedelta) -> Column:
+    # Spark looks both zones up again for every row, which costs several times the addition.
+    by_zone_rules = F.convert_timezone(F.lit(from_zone), F.lit(to_zone), time)
+    is_recent = time >= instant(OFFSET_FIXED_SINCE)
+    return F.when(is_recent, time + F.lit(offset)).otherwise(by_zone_rules)
 
 
 def local_date(utc: ColumnOrName) -> Column:

@@ -18,18 +18,28 @@ from tallymill.plans.accounting.balances import (
 )
 from tallymill.plans.rules import FIRST_MONTH
 from tallymill.sources.catalog import Catalog
-from tallymill.sources.warehouse import Warehouse
+from tallymill.sources.warehouse import Table, Warehouse
 
 REPORT_TABLE = "report_customer_balances"
 
-LAST_QUARTER_RUNS = (datetime(2024, 4, 30, 23), datetime(2024, 5, 31, 23), datetime(2024, 6, 30, 23))
+LAST_QUARTER_RUNS = (
+    datetime(2024, 4, 30, 23),
+    datetime(2024, 5, 31, 23),
+    datetime(2024, 6, 30, 23),
+)
 
 
-def _report(catalog: Catalog, snapshots: DataFrame) -> DataFrame:
-    fact = derive_fact_balance_adjustments(catalog)
+def _report(catalog: Catalog, snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
+    fact = derive_fact_balance_adjustments(catalog, from_month)
     return report_customer_balances(fact, snapshots, catalog.current("accounts"))
 
 
+def _snapshots_from(history: Table, month: str) -> DataFrame:
+    """The stored snapshots from a month on, and those of the last month before it."""
+    earlier = [label for label in history.partitions if label < month]
+    return history.read(set(history.partitions) - set(earlier[:-1]))
+
+
 def run_monthly_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str, run_at: datetime
 ) -> DataFrame:
@@ -39,15 +49,19 @@ def run_monthly_report(
     taken twice doesn't double rows. Earlier months are neither read nor rewritten, which leaves
     late adjustments to them out. ``run_at`` tells which run last stored a row.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
+    catalog, warehouse = Catalog(spark, source_dir).through(run_at), Warehouse(spark, warehouse_dir)
     report = warehouse.table(REPORT_TABLE, partition_by="month")
-    snapshots = versions_at(warehouse.read(HISTORY_TABLE), run_at)
-    rows = _report(Catalog(spark, source_dir).through(run_at), snapshots)
-    rows = rows.withColumn("run_at", instant(run_at))
-    if reopened := report.partitions[-1:]:
-        fresh = rows.where(F.col("month") >= reopened[0])
-        rows = replace_by_key(report.read(reopened), fresh, ["report_key"])
-    report.replace_partitions(reopened, rows)
+    history = warehouse.table(HISTORY_TABLE)
+
+    def rows(snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
+        current = versions_at(snapshots, run_at)
+        return _report(catalog, current, from_month).withColumn("run_at", instant(run_at))
+
+    if not report.partitions:
+        return report.replace(rows(history.read()))
+    last = report.partitions[-1]
+    fresh = rows(_snapshots_from(history, last), last)
+    report.replace_partitions([last], replace_by_key(report.read([last]), fresh, ["report_key"]))
     return report.read()
 
 

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from tallymill.clock import add_months, first_day
 from tallymill.functions.money import AMOUNT, TOTAL
-from tallymill.plans.accounting.adjustments import derive_decrease_report, derive_increase_report
+from tallymill.plans.accounting.adjustments import (
+    derive_decrease_report,
+    derive_fact_balance_adjustments,
+    derive_increase_report,
+)
 from tallymill.plans.accounting.balances import MOVEMENTS, derive_report_customer_balances
 from tallymill.plans.accounting.snapshots import BALANCES
 from tallymill.plans.quality.report_checks import CHECKS, month_end_findings
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.location import Location
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.text_files import read_csv, write_csv
 from tallymill.sources.warehouse import Warehouse
 
@@ -34,27 +39,29 @@ EXPORTS = {
     f" total_amount {AMOUNT}, primary_amount double, promotion_amount double, notes string",
     "decreases": "balance_adjustment_id bigint, email string, month string,"
     " created_at timestamp_ntz, service_type string, billing_cycle string,"
-    f" total_amount {AMOUNT}, primary_amount {AMOUNT}, promotion_amount {AMOUNT}, invoice_id bigint",
+    f" total_amount {AMOUNT}, primary_amount {AMOUNT}, promotion_amount {AMOUNT},"
+    " invoice_id bigint",
 }
 
 
 def export_month(catalog: Catalog, month: str, folder: Location) -> None:
     """Write a month's rows of the balance report and of both detail reports into a new folder."""
-    reports = {
-        "summary": derive_report_customer_balances(catalog, add_months(month, -1), month),
-        "increases": derive_increase_report(catalog),
-        "decreases": derive_decrease_report(catalog),
-    }
-
-    def export(name: str) -> None:
-        write_csv(reports[name].where(F.col("month") == month), folder / name)
-
-    map_concurrently(catalog.spark, export, EXPORTS)
+    spark = catalog.spark
+    fact = derive_fact_balance_adjustments(catalog, month).where(F.col("month") == month)
+    with scratch_folder(spark) as scratch:
+        fact = materialize(fact, scratch)
+        reports = {
+            "summary": derive_report_customer_balances(catalog, add_months(month, -1), month, fact),
+            "increases": derive_increase_report(catalog, fact),
+            "decreases": derive_decrease_report(catalog, fact),
+        }
+        map_concurrently(spark, lambda name: write_csv(reports[name], folder / name), EXPORTS)
 
 
 def check_exports(folder: Location) -> DataFrame:
     """Read a month's exports back and list every measure that is off by more than the tolerance."""
-    return month_end_findings(*(read_csv(folder / name, schema) for name, schema in EXPORTS.items()))
+    reports = (read_csv(folder / name, schema) for name, schema in EXPORTS.items())
+    return month_end_findings(*reports)
 
 
 def run_month_end_reconciliation(

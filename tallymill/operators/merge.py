@@ -3,27 +3,43 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.local_time import instant
 from tallymill.operators.joins import null_safe_join, union_all
-from tallymill.operators.ranking import first_per_group
+from tallymill.operators.ranking import first_per_group, latest_rows
 
 DELETED_AT = "_sdc_deleted_at"
 
 
 def upsert(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",), version: str = "_updated"
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str] = ("id",),
+    version: str = "_updated",
+    cluster: Column | None = None,
 ) -> DataFrame:
     """One row per key: the latest version on either side, and the batch's if they tie.
 
     Batches may overlap, repeat and come in any order; an old version never displaces a newer one.
+    ``cluster``, a function of the key, keeps rows with the same value in one task, so that they can
+    be written together without another shuffle.
     """
-    both = union_all([stored.withColumn("_stored", F.lit(True)), batch])
-    return first_per_group(both, keys, [F.desc(version), F.asc_nulls_first("_stored")]).drop(
-        "_stored"
-    )
+    order = [F.desc(version)]
+    if cluster is None:
+        return _winners(_stack(stored, batch), keys, order)
+    # Nothing is thinned out ahead of an explicit shuffle, so the batch's versions are cut first.
+    both = _stack(stored, latest_rows(batch, keys, version)).withColumn("_cluster", cluster)
+    return _winners(both.repartition("_cluster"), [*keys, "_cluster"], order).drop("_cluster")
+
+
+def _stack(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return union_all([stored.withColumn("_stored", F.lit(True)), fresh])
+
+
+def _winners(both: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    return first_per_group(both, keys, [*order, F.asc_nulls_first("_stored")]).drop("_stored")
 
 
 def without_deleted(rows: DataFrame) -> DataFrame:
@@ -32,8 +48,11 @@ def without_deleted(rows: DataFrame) -> DataFrame:
 
 
 def replace_by_key(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fresh rows, plus the stored rows whose key isn't among them."""
-    return union_all([null_safe_join(stored, fresh.select(*keys), keys, "left_anti"), fresh])
+    """The fresh rows, plus the stored rows whose key isn't among them; null equals null.
+
+    Each side has one row per key. Unlike an anti join and a union, this computes ``fresh`` once.
+    """
+    return _winners(_stack(stored, fresh), keys)
 
 
 def deletion_markers(

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.local_time import date_label, month_label, to_local
+from tallymill.clock import first_day, local_midnight
+from tallymill.functions.local_time import date_label, instant, month_label, to_local
 from tallymill.functions.money import amount_if, total_of
 from tallymill.operators.joins import lookup
 from tallymill.plans.accounting.dimensions import dim_invoices, dim_payments
@@ -36,10 +37,14 @@ def fact_balance_adjustments(adjustments: DataFrame) -> DataFrame:
 def amounts_by_bucket() -> dict[str, Column]:
     """A fact row's amount as primary and as promotion money; it is 0 in the other bucket."""
     is_primary = F.col("balance_type") == PRIMARY
-    return {"primary": amount_if(is_primary, "amount"), "promotion": amount_if(~is_primary, "amount")}
+    return {
+        "primary": amount_if(is_primary, "amount"),
+        "promotion": amount_if(~is_primary, "amount"),
+    }
 
 
-def _booked(fact: DataFrame, accounts: DataFrame, adjustment_type: str) -> DataFrame:
+def booked_adjustments(fact: DataFrame, accounts: DataFrame, adjustment_type: str) -> DataFrame:
+    """The rows of a detail report, with email and amounts but without payment or invoice."""
     amounts = {f"{bucket}_amount": amount for bucket, amount in amounts_by_bucket().items()}
     of_type = fact.where(F.col("type") == adjustment_type)
     return (
@@ -54,7 +59,8 @@ def report_increase_balance_adjustments(
 ) -> DataFrame:
     """Every top-up and grant, with the method and notes of the payment behind it, if any."""
     payments = payments.select(F.col("id").alias("payment_id"), "method", "notes")
-    return lookup(_booked(fact, accounts, INCREASE), payments, "payment_id", "left").select(
+    increases = booked_adjustments(fact, accounts, INCREASE)
+    return lookup(increases, payments, "payment_id", "left").select(
         "email",
         "month",
         "created_at",
@@ -76,7 +82,8 @@ def report_decrease_balance_adjustments(
         "service_type",
         "billing_cycle",
     )
-    return lookup(_booked(fact, accounts, DECREASE), invoices, "invoice_id", "left").select(
+    decreases = booked_adjustments(fact, accounts, DECREASE)
+    return lookup(decreases, invoices, "invoice_id", "left").select(
         F.col("id").alias("balance_adjustment_id"),
         "email",
         "month",
@@ -112,24 +119,27 @@ def report_monthly_customer_usages(charges: DataFrame) -> DataFrame:
     )
 
 
-def derive_fact_balance_adjustments(catalog: Catalog) -> DataFrame:
-    """The adjustment fact, from raw deliveries."""
-    return fact_balance_adjustments(catalog.current("balance_adjustments"))
+def derive_fact_balance_adjustments(catalog: Catalog, from_month: str | None = None) -> DataFrame:
+    """The adjustment fact, or only its rows from a month on, from raw deliveries."""
+    if from_month is None:
+        return fact_balance_adjustments(catalog.current("balance_adjustments"))
+    is_recent = F.col("_created") >= instant(local_midnight(first_day(from_month)))
+    return fact_balance_adjustments(catalog.current_where("balance_adjustments", is_recent))
 
 
-def derive_increase_report(catalog: Catalog) -> DataFrame:
-    """The report of top-ups and grants, from raw deliveries."""
+def derive_increase_report(catalog: Catalog, fact: DataFrame | None = None) -> DataFrame:
+    """The report of top-ups and grants, from raw deliveries and the fact if it's at hand."""
     return report_increase_balance_adjustments(
-        derive_fact_balance_adjustments(catalog),
+        derive_fact_balance_adjustments(catalog) if fact is None else fact,
         catalog.current("accounts"),
         dim_payments(catalog.current("payments")),
     )
 
 
-def derive_decrease_report(catalog: Catalog) -> DataFrame:
-    """The report of charges, from raw deliveries."""
+def derive_decrease_report(catalog: Catalog, fact: DataFrame | None = None) -> DataFrame:
+    """The report of charges, from raw deliveries and the fact if it's at hand."""
     return report_decrease_balance_adjustments(
-        derive_fact_balance_adjustments(catalog),
+        derive_fact_balance_adjustments(catalog) if fact is None else fact,
         catalog.current("accounts"),
         dim_invoices(catalog.current("invoices")),
     )

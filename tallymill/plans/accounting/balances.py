@@ -1,17 +1,23 @@
 """The customer balance report, which sets each month's movements between two snapshots."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import account_month_key
 from tallymill.functions.local_time import shift_month
 from tallymill.functions.money import minus, or_zero, total_of
+from tallymill.operators.joins import union_all
 from tallymill.operators.merge import compare
 from tallymill.plans.accounting.adjustments import (
     amounts_by_bucket,
     derive_fact_balance_adjustments,
 )
-from tallymill.plans.accounting.snapshots import BALANCES, month_end_balances
+from tallymill.plans.accounting.snapshots import (
+    BALANCES,
+    month_end_balances,
+    month_end_span,
+    snapshot_span,
+)
 from tallymill.plans.rules import DECREASE, FIRST_MONTH, INCREASE, LAST_MONTH, accounts_for_books
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import publish
@@ -22,30 +28,26 @@ MOVEMENTS = tuple(f"{bucket}_amount_{direction}" for direction in DIRECTIONS for
 
 
 def report_customer_balances(
-    fact: DataFrame, snapshots: DataFrame, accounts: DataFrame
+    fact: DataFrame, snapshots: DataFrame, accounts: DataFrame, span: DataFrame | None = None
 ) -> DataFrame:
     """Opening, movements, closing and recalculated closing per account and month with a movement.
 
     A month is reported if it lies after the earliest snapshot of any account and not after the
-    latest. Within those bounds, a missing balance is 0. After the aggregation an account has one
-    row per month, so none of the joins can be skewed.
+    latest; ``span`` gives those two months if they are known without reading the snapshots. Within
+    these bounds, a missing balance is 0.
     """
-    span = snapshots.agg(F.struct(F.min("month").alias("first"), F.max("month").alias("last")))
-    month, bounds = F.col("month"), span.scalar()
-    opening = snapshots.withColumn("month", shift_month("month", 1))
+    bounds = (snapshot_span(snapshots) if span is None else span).select(F.struct("*")).scalar()
     report = (
-        _monthly_movements(fact)
-        .where((month > bounds["first"]) & (month <= bounds["last"]))
-        .join(_balances_at("start", opening), ["account_id", "month"], "left")
-        .join(_balances_at("end", snapshots), ["account_id", "month"], "left")
+        _between_snapshots(monthly_movements(fact), snapshots)
+        .where((F.col("month") > bounds["earliest"]) & (F.col("month") <= bounds["latest"]))
         .join(accounts_for_books(accounts), "account_id")
         .select(
             account_month_key("account_id", "month").alias("report_key"),
             "email",
             "month",
-            *(or_zero(f"{name}_start").alias(f"{name}_start") for name in BALANCES),
+            *(or_zero(f"opening.{name}").alias(f"{name}_start") for name in BALANCES),
             *MOVEMENTS,
-            *(or_zero(f"{name}_end").alias(f"{name}_end") for name in BALANCES),
+            *(or_zero(f"closing.{name}").alias(f"{name}_end") for name in BALANCES),
         )
     )
     return report.withColumns(
@@ -59,19 +61,31 @@ def report_customer_balances(
     )
 
 
-def _monthly_movements(fact: DataFrame) -> DataFrame:
+def monthly_movements(fact: DataFrame) -> DataFrame:
+    """The four ``MOVEMENTS`` per account and month that has an increase or a decrease."""
     sums = [
-        or_zero(total_of(F.when(F.col("type") == kind, amount))).alias(f"{bucket}_amount_{direction}")
-        for direction, kind in DIRECTIONS.items()
+        or_zero(total_of(F.when(F.col("type") == kind, amount))).alias(f"{bucket}_amount_{way}")
+        for way, kind in DIRECTIONS.items()
         for bucket, amount in amounts_by_bucket().items()
     ]
-    return fact.where(F.col("type").isin(INCREASE, DECREASE)).groupBy("account_id", "month").agg(*sums)
+    moving = fact.where(F.col("type").isin(INCREASE, DECREASE))
+    return moving.groupBy("account_id", "month").agg(*sums)
 
 
-def _balances_at(edge: str, snapshots: DataFrame) -> DataFrame:
-    return snapshots.select(
-        "account_id", "month", *(F.col(name).alias(f"{name}_{edge}") for name in BALANCES)
-    )
+def _between_snapshots(movements: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Add the structs ``opening`` and ``closing``, which are null without such a snapshot.
+
+    In an account's timeline a month's movements lie right between its two snapshots. One shuffle
+    by account, of at most two rows per month, thus does the work of two joins.
+    """
+    snapshots = snapshots.select("account_id", "month", F.struct("month", *BALANCES).alias("taken"))
+    timeline = Window.partitionBy("account_id").orderBy("month", F.col("taken").isNotNull())
+    before, after = F.lag("taken").over(timeline), F.lead("taken").over(timeline)
+    edges = {
+        "opening": F.when(before["month"] == shift_month("month", -1), before),
+        "closing": F.when(after["month"] == F.col("month"), after),
+    }
+    return union_all([movements, snapshots]).withColumns(edges).where(F.col("taken").isNull())
 
 
 def balance_report_restatements(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -103,13 +117,18 @@ def balance_report_restatements(stored: DataFrame, rebuilt: DataFrame) -> DataFr
 
 
 def derive_report_customer_balances(
-    catalog: Catalog, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH
+    catalog: Catalog,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+    fact: DataFrame | None = None,
 ) -> DataFrame:
-    """The balance report, from raw deliveries and the snapshots of a range of months."""
+    """The balance report on the snapshots of a range of months, from raw deliveries."""
+    wallets = catalog.delivered("balances")
     return report_customer_balances(
-        derive_fact_balance_adjustments(catalog),
-        month_end_balances(catalog.delivered("balances"), first_month, last_month),
+        derive_fact_balance_adjustments(catalog) if fact is None else fact,
+        month_end_balances(wallets, first_month, last_month),
         catalog.current("accounts"),
+        month_end_span(wallets, first_month, last_month),
     )
 
 
@@ -120,6 +139,6 @@ def publish_report_customer_balances(
     first_month: str = FIRST_MONTH,
     last_month: str = LAST_MONTH,
 ) -> DataFrame:
-    """Rebuild the whole balance report, beside the one that the monthly job keeps month by month."""
+    """Rebuild the whole balance report, beside the one that the monthly job keeps."""
     report = derive_report_customer_balances(Catalog(spark, source_dir), first_month, last_month)
     return publish(report, "report_customer_balances_rebuilt", warehouse_dir)

@@ -36,19 +36,45 @@ def month_end_balances(versions: DataFrame, first_month: str, last_month: str) -
     Only a wallet's last version in a month can be seen by a closing. That leaves at most a row per
     wallet and month, and each stands for the months until the wallet changes again.
     """
-    first, last = F.lit(first_day(first_month)), F.lit(first_day(last_month))
-    seen = versions.where(F.col("_updated") < instant(closing_instant(last_month))).withColumn(
-        "since", F.greatest(month_start(local_date("_updated")), first)
-    )
     next_change = F.lead("since").over(Window.partitionBy("id").orderBy("since"))
+    until = F.coalesce(F.add_months(next_change, -1), F.lit(first_day(last_month)))
+    seen = _before_closing(versions, last_month).withColumn(
+        "since", _first_seen(F.col("_updated"), first_month)
+    )
     wallet_months = (
         latest_rows(seen, ["id", "since"])
-        .withColumn("until", F.coalesce(F.add_months(next_change, -1), last))
+        .withColumn("until", until)
         .withColumn("first_day", F.explode(month_range("since", "until")))
     )
     return _account_balances(wallet_months, to_utc(F.add_months("first_day", 1)))
 
 
+def snapshot_span(snapshots: DataFrame) -> DataFrame:
+    """The ``earliest`` and ``latest`` month that has a snapshot."""
+    return snapshots.agg(F.min("month").alias("earliest"), F.max("month").alias("latest"))
+
+
+def month_end_span(versions: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """The span of ``month_end_balances`` without taking them: a wallet, once seen, stays."""
+    return (
+        _before_closing(versions, last_month)
+        .agg(F.min("_updated").alias("oldest"))
+        .dropna()
+        .select(
+            month_label(_first_seen(F.col("oldest"), first_month)).alias("earliest"),
+            F.lit(last_month).alias("latest"),
+        )
+    )
+
+
+def _before_closing(versions: DataFrame, month: str) -> DataFrame:
+    return versions.where(F.col("_updated") < instant(closing_instant(month)))
+
+
+def _first_seen(updated: Column, first_month: str) -> Column:
+    return F.greatest(month_start(local_date(updated)), F.lit(first_day(first_month)))
+
+
 def _account_balances(wallets: DataFrame, taken_at: Column) -> DataFrame:
     """Sum wallets per account and month. One without a type counts in neither balance.
 

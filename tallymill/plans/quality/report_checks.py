@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import AMOUNT, exceeds_tolerance, minus, or_zero, total_of
 from tallymill.operators.joins import null_safe_join, union_all
 from tallymill.operators.ranking import first_per_group
-from tallymill.plans.accounting.adjustments import derive_decrease_report, derive_increase_report
+from tallymill.plans.accounting.adjustments import (
+    booked_adjustments,
+    derive_fact_balance_adjustments,
+)
 from tallymill.plans.accounting.balances import (
     BUCKETS,
     DIRECTIONS,
@@ -14,6 +17,7 @@ from tallymill.plans.accounting.balances import (
     derive_report_customer_balances,
 )
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.scratch import materialize
 
 CHECKS = ("selfcheck", "detail")
 MEASURES = tuple(f"{bucket}_{direction}" for direction in DIRECTIONS for bucket in BUCKETS)
@@ -93,10 +97,16 @@ def query_recon_balance_selfcheck(spark: SparkSession, source_dir: str) -> DataF
 
 
 def query_recon_summary_vs_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check every month of the balance report against the detail reports."""
+    """Check every month of the balance report against the rows of the detail reports.
+
+    All three come from one pass over the adjustments. The details' payments and invoices change
+    neither their rows nor their amounts, so they aren't looked up.
+    """
     catalog = Catalog(spark, source_dir)
+    columns = ("account_id", "month", "type", "balance_type", "amount")
+    fact = materialize(derive_fact_balance_adjustments(catalog).select(*columns))
+    accounts = catalog.current("accounts")
     return recon_summary_vs_detail(
-        derive_report_customer_balances(catalog),
-        derive_increase_report(catalog),
-        derive_decrease_report(catalog),
+        derive_report_customer_balances(catalog, fact=fact),
+        *(booked_adjustments(fact, accounts, kind) for kind in DIRECTIONS.values()),
     )

@@ -4,7 +4,7 @@ import re
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.clock import TICK
@@ -59,6 +59,17 @@ class Catalog:
         rows, version = self.delivered(name), SOURCE_TABLES[name].version
         return latest_rows(rows, version=version) if version else rows
 
+    def current_where(self, name: str, condition: Column) -> DataFrame:
+        """The latest versions that meet a condition, such as having been created recently.
+
+        Filtering first would revive rows that were later revised out of the condition. But nothing
+        older than the oldest match can matter, so all that is left out before the shuffle.
+        """
+        rows, version = self.delivered(name), SOURCE_TABLES[name].version
+        oldest_match = self.delivered(name).where(condition).agg(F.min(version)).scalar()
+        recent = rows.where(F.col(version) >= oldest_match)
+        return latest_rows(recent, version=version).where(condition)
+
     def arriving(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream with the declared schema. No file is too old to be read."""
         reader = self.spark.readStream.schema(SOURCE_TABLES[name].columns)

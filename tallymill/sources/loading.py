@@ -3,11 +3,15 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.operators.merge import upsert, without_deleted
 from tallymill.operators.ranking import latest_rows
 from tallymill.sources.warehouse import Notes, Table
 
+# A rewritten partition is merged by at most this many tasks, each of which writes one file.
+FILES_PER_PARTITION = 16
+
 
 def upsert_into(
     target: Table,
@@ -26,7 +30,10 @@ def upsert_into(
         target.annotate(notes or {})
         return
     if target.exists:
-        merged = upsert(target.read(partitions), batch, version=version)
+        file = F.xxhash64(target.partition_label, F.pmod(F.hash("id"), FILES_PER_PARTITION))
+        merged = upsert(target.read(partitions), batch, version=version, cluster=file)
     else:
         merged = latest_rows(batch, version=version)
-    target.replace_partitions(partitions, without_deleted(merged) if hard_delete else merged, notes)
+    rows = without_deleted(merged) if hard_delete else merged
+    is_clustered = target.exists or len(partitions) == 1
+    target.replace_partitions(partitions, rows, notes, rebalance=not is_clustered)

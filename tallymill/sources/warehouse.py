@@ -92,11 +92,18 @@ class Table:
         return self.read()
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self,
+        partitions: Collection[str],
+        rows: DataFrame,
+        notes: Notes | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Put the rows in place of some partitions. They may open new ones but enter no others."""
+        """Put the rows in place of some partitions. They may open new ones but enter no others.
+
+        Rows whose tasks each hold few partitions already can be written without ``rebalance``.
+        """
         kept = set(self._current.folders) - set(_within(self._current.folders, partitions))
-        written = self._write(rows)
+        written = self._write(rows, rebalance)
         if strays := _within(written, {_partition_of(folder) for folder in kept}):
             raise ValueError(f"rows belong in partitions that aren't being replaced: {strays}")
         self._commit([*sorted(kept), *written], rows.schema, notes)
@@ -123,13 +130,15 @@ class Table:
             return spark.createDataFrame([], schema).limit(0)
         return spark.read.schema(schema).parquet(*((self.location / name).path for name in folders))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         target = self.location.unique_child(f"rows-{self.version + 1:08d}")
         if not self._current.partition_by:
             rows.write.parquet(target.path)
             return [target.name]
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        labelled = rows.withColumn(PARTITION, self.partition_label).hint("rebalance", PARTITION)
+        labelled = rows.withColumn(PARTITION, self.partition_label)
+        if rebalance:
+            # This gives a small partition one file and spreads a large one over many tasks.
+            labelled = labelled.hint("rebalance", PARTITION)
         labelled.write.partitionBy(PARTITION).parquet(target.path)
         return [f"{target.name}/{name}" for name in target.children() if "=" in name]
 
