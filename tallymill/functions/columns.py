@@ -28,6 +28,11 @@ def is_absent(value: ColumnOrName) -> Column:
     return F.coalesce(as_column(value).cast("string") == "", F.lit(True))
 
 
+def spelling(text: ColumnOrName) -> Column:
+    """The text without regard to case and spacing; null if nothing is left."""
+    return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given and joined by commas; else empty text."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

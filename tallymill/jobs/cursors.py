@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import as_utc, parse_instant
-from tallymill.jobs.sync import INCREMENTAL, SyncState, sync_stream
+from tallymill.jobs.sync import INCREMENTAL, SyncState, sync_stream, synced_tables
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Table, Warehouse
@@ -40,9 +40,9 @@ def run_cursor_reset(
     moment = parse_instant(cursor)
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
     resets = []
-    for table in map(warehouse.table, warehouse.names()):
+    for table in synced_tables(warehouse):
         before = SyncState.of(table)
-        if before and state_id in (None, before.stream.state_id):
+        if state_id in (None, before.stream.state_id):
             reset_bookmark(table, moment)
             resets.append((before, SyncState.of(table)))
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import spelling
 from tallymill.functions.keys import digit_key, prefixed_code
 from tallymill.operators.joins import lookup, union_all
 from tallymill.plans.retail.inputs import CUSTOMER_LISTS
@@ -27,7 +28,7 @@ SHARED_ENTITIES = {"city": "cities", "customer": "customers"}
 
 
 def _sales_number(entity: str) -> Column:
-    """Rows of the sales database take the even numbers of a shared entity, and others the odd ones.
+    """Of a shared entity, rows of the sales database take the even numbers and others the odd.
 
     No counter is needed, a code never changes when rows are added, and the large sales tables are
     recoded by arithmetic alone.
@@ -56,10 +57,6 @@ def _renumber_others(rows: DataFrame, twins: Mapping[str, DataFrame]) -> DataFra
     return rows
 
 
-def _spelling(text: str) -> Column:
-    return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
-
-
 def _twins(others: DataFrame, sales: DataFrame, key: str, identity: Sequence[Column]) -> DataFrame:
     """Pair ids of the customer database (``key``) with the number of the same thing in sales.
 
@@ -78,7 +75,7 @@ def _twins(others: DataFrame, sales: DataFrame, key: str, identity: Sequence[Col
 
 def city_twins(customer_db: Database, sales_db: Database) -> DataFrame:
     """The cities that both databases hold, by name and state without regard to case and blanks."""
-    identity = [_spelling("city_name"), F.coalesce(_spelling("state"), F.lit(""))]
+    identity = [spelling("city_name"), F.coalesce(spelling("state"), F.lit(""))]
     return _twins(customer_db["cities"], _renumber_sales(sales_db["cities"]), "city_id", identity)
 
 
@@ -88,7 +85,7 @@ def customer_twins(customer_db: Database, sales_db: Database, cities: DataFrame)
         _renumber_others(customer_db["customers"], {"city": cities}),
         _renumber_sales(sales_db["customers"]),
         "customer_id",
-        [_spelling("customer_name"), F.col("city_id")],
+        [spelling("customer_name"), F.col("city_id")],
     )
 
 
@@ -113,9 +110,9 @@ def code_crosswalk(
     parts = []
     for entity, name in SHARED_ENTITIES.items():
         key, number = f"{entity}_id", _sales_number(entity)
-        matched_numbers = twins[entity].select("twin")
+        matched = twins[entity].select("twin")
         sides = {
-            "sales": (sales_db[name].join(matched_numbers, number == F.col("twin"), "left"), number),
+            "sales": (sales_db[name].join(matched, number == F.col("twin"), "left"), number),
             "customers": (customer_db[name].join(twins[entity], key, "left"), number + 1),
         }
         parts += [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import is_not_true
 from tallymill.functions.local_time import to_local
 from tallymill.operators.joins import lookup
 from tallymill.operators.merge import without_deleted
@@ -16,22 +17,30 @@ _WALLETS = ("primary_balance", "promotion_balance")
 _DEBTS = ("topup", "this_month_debt", "other_month_debt")
 
 
-def fact_payment_requests(
-    requests: DataFrame, accounts: DataFrame, whitelist: DataFrame
-) -> DataFrame:
-    """Each live request, once for every account of its tenant, with its due time made local.
+def addressed_requests(requests: DataFrame, accounts: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Each live request, once per account of its tenant or once without any, and ``is_exempt``.
 
-    A whitelisted email is exempt from the start of its earliest date on, and altogether if it has
-    no date; only requests known to be due before that remain.
+    Due times are made local. A whitelisted email is exempt from the start of its earliest date on,
+    and altogether if it has no date; only requests known to be due before that aren't.
     """
     exemptions = whitelist.groupBy("email").agg(
         F.lit(True).alias("is_listed"), F.min("date").cast("timestamp_ntz").alias("exempt_from")
     )
     holders = accounts.select(F.col("id").alias("account_id"), "tenant_id", "email")
+    holders = lookup(holders, exemptions, "email", "left")
     live = without_deleted(requests).withColumn("due_date", to_local("due_date"))
+    is_due_earlier = F.col("due_date") < F.col("exempt_from")
+    is_exempt = F.col("is_listed").isNotNull() & is_not_true(is_due_earlier)
+    return lookup(live, holders, "tenant_id", "left").withColumn("is_exempt", is_exempt)
+
+
+def fact_payment_requests(
+    requests: DataFrame, accounts: DataFrame, whitelist: DataFrame
+) -> DataFrame:
+    """Each live request, once for every account of its tenant that the whitelist doesn't exempt."""
     return (
-        lookup(live, lookup(holders, exemptions, "email", "left"), "tenant_id")
-        .where(F.col("is_listed").isNull() | (F.col("due_date") < F.col("exempt_from")))
+        addressed_requests(requests, accounts, whitelist)
+        .where(F.col("account_id").isNotNull() & ~F.col("is_exempt"))
         .select("account_id", *_DUE, *_WALLETS, *_DEBTS)
     )
 
@@ -45,15 +54,13 @@ def report_churn_customers(
     """
     owners = customers.select("email", F.col("sale").alias("sale_name"), "sale_team")
     owned = lookup(accounts_for_sales(accounts, "email", "payment_type"), owners, "email", "left")
-    return (
-        lookup(requests, owned, "account_id")
-        .withColumn("type", F.lit(""))
-        .select("email", "payment_type", "type", *_DUE, *_DEBTS, "sale_name", "sale_team", *_WALLETS)
+    return lookup(requests, owned.withColumn("type", F.lit("")), "account_id").select(
+        "email", "payment_type", "type", *_DUE, *_DEBTS, "sale_name", "sale_team", *_WALLETS
     )
 
 
 def report_overdue_payment_request(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The rows of the request fact, without test accounts. Readers filter by due date themselves."""
+    """The rows of the request fact, without test accounts, whether due yet or not."""
     return lookup(requests, accounts_for_sales(accounts, "email"), "account_id").select(
         "email", *_DUE, *_DEBTS, "primary_balance"
     )

@@ -9,7 +9,8 @@ from tallymill.operators.merge import upsert, without_deleted
 from tallymill.operators.ranking import latest_rows
 from tallymill.sources.warehouse import Notes, Table
 
-# A rewritten partition is merged by at most this many tasks, each of which writes one file.
+# A rewritten partition is cut into files of consecutive ids, each merged and written by one task.
+IDS_PER_FILE = 250_000
 FILES_PER_PARTITION = 16
 
 
@@ -30,7 +31,8 @@ def upsert_into(
         target.annotate(notes or {})
         return
     if target.exists:
-        file = F.xxhash64(target.partition_label, F.pmod(F.hash("id"), FILES_PER_PARTITION))
+        block = F.expr(f"pmod(id div {IDS_PER_FILE}, {FILES_PER_PARTITION})")
+        file = F.xxhash64(target.partition_label, block)
         merged = upsert(target.read(partitions), batch, version=version, cluster=file)
     else:
         merged = latest_rows(batch, version=version)

@@ -188,6 +188,12 @@ class Warehouse:
         """The stored rows of a table."""
         return self.table(name).read()
 
+    def create_views(self) -> None:
+        """Make every stored table a temporary view of its name, for Spark SQL."""
+        for name in self.names():
+            if (table := self.table(name)).exists:
+                table.read().createOrReplaceTempView(name)
+
     def new_export(self, label: str) -> Location:
         """An unused folder for files that leave the warehouse."""
         return (self.location / "_exports").unique_child(label)
