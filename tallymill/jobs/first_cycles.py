@@ -31,9 +31,12 @@ def replay_first_cycles(
     warehouse_dir: str | None = None,
     run_times: Sequence[datetime | None] = (datetime(2024, 3, 31, 19), None),
 ) -> DataFrame:
-    """Add first cycles at each run time (None: on all rows); return them with their run's number."""
+    """Add first cycles at each run time (None: on all rows); return them with their run."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    added = [add_first_cycles(catalog.through(at).current("invoices"), warehouse) for at in run_times]
+    added = [
+        add_first_cycles(catalog.through(run_at).current("invoices"), warehouse)
+        for run_at in run_times
+    ]
     return union_all(
         rows.withColumn("run_number", F.lit(number)) for number, rows in enumerate(added, start=1)
     )

@@ -1,4 +1,4 @@
-"""The retail warehouse: from two source databases to one, on to the star, and on to its roll-ups."""
+"""The retail warehouse: from two source databases to one, on to the star and its roll-ups."""
 
 from collections.abc import Mapping
 
@@ -101,6 +101,7 @@ def run_retail_warehouse_load(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
+    *,
     customer_lists: Database | None = None,
 ) -> DataFrame:
     """Load the star from the retail deliveries and return its row and orphan counts.
@@ -109,12 +110,32 @@ def run_retail_warehouse_load(
     are given as ``customer_lists``.
     """
     catalog, lists = Catalog(spark, source_dir), customer_lists or {}
-    delivered = {name: retail_table(catalog, name) for name in INTEGRATED_TABLES if name not in lists}
-    return load_star({**delivered, **lists}, Warehouse(spark, warehouse_dir))
+    source = {
+        name: lists[name] if name in lists else retail_table(catalog, name)
+        for name in INTEGRATED_TABLES
+    }
+    return load_star(source, Warehouse(spark, warehouse_dir))
+
+
+def run_retail_integration(
+    spark: SparkSession, customer_db_dir: str, sales_db_dir: str, warehouse_dir: str
+) -> DataFrame:
+    """Integrate the two source databases, load the star from the result and return its counts.
+
+    Each folder holds its database's tables as ``name.parquet``.
+    """
+    customers, sales = Catalog(spark, customer_db_dir), Catalog(spark, sales_db_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    integrate_databases(
+        {name: customers.delivered(name) for name in integration.CUSTOMER_DB_TABLES},
+        {name: sales.delivered(name) for name in integration.SALES_DB_TABLES},
+        warehouse,
+    )
+    return load_star(read_integrated(warehouse), warehouse)
 
 
 def publish_olap_tables(warehouse: Warehouse) -> DataFrame:
-    """Replace the three roll-ups of the stored star, and return control totals, which must agree."""
+    """Replace the three roll-ups of the stored star; return control totals, which must agree."""
     fact, months = warehouse.read("sale_fact"), warehouse.read("time_dim")
     tables = {
         "quantity_sale_year_fact": (rollups.sales_by_year, rollups.YEAR_ORDER),
@@ -137,7 +158,7 @@ def publish_olap_tables(warehouse: Warehouse) -> DataFrame:
 def run_retail_olap(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Publish the roll-ups. If the star isn't loaded yet, the two tables they need are built first."""
+    """Publish the roll-ups. Without a loaded star, the two tables they need are built first."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
     if not (warehouse.table("sale_fact").exists and warehouse.table("time_dim").exists):
         fact = facts.sale_fact(facts.derive_sold_items(catalog))

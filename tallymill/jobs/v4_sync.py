@@ -109,7 +109,7 @@ def replay_v4_changeset(
     last_loaded_at: datetime = datetime(2024, 3, 31, 19),
     run_at: datetime = datetime(2024, 7, 31, 19),
 ) -> DataFrame:
-    """Export and return the feed that catches up a loader whose last load was at an earlier time."""
+    """Export and return the feed that catches up a loader from its last load."""
     catalog = Catalog(spark, source_dir)
     destination = derive_v4_invoice_rollup(catalog.through(last_loaded_at))
     folder = Warehouse(spark, warehouse_dir).new_export("v4_changeset")

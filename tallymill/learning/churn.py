@@ -9,6 +9,7 @@ from tallymill.functions.local_time import month_number, month_start
 from tallymill.learning.fitting import clipped, fit_classifier, store_model, with_probability
 from tallymill.plans.rules import is_revenue
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.scratch import materialize
 from tallymill.sources.warehouse import Warehouse
 
 MODEL = "churn_risk"
@@ -19,7 +20,7 @@ QUIET_MONTHS = 3
 
 
 def active_months(invoices: DataFrame) -> DataFrame:
-    """Each ``month`` in which an account had an issued invoice that is no trial, with their total."""
+    """Each ``month`` in which an account had issued invoices other than trials, and their total."""
     return (
         invoices.where(is_revenue() & is_cycle("billing_cycle") & F.col("account_id").isNotNull())
         .groupBy("account_id", cycle_month("billing_cycle").alias("month"))
@@ -52,15 +53,15 @@ def churn_examples(invoices: DataFrame) -> DataFrame:
     )
 
 
-def train_churn_model(invoices: DataFrame, month: str, warehouse: Warehouse) -> None:
+def train_churn_model(examples: DataFrame, month: str, warehouse: Warehouse) -> None:
     """Learn from the months whose outcome is known at the close of ``month``; store the model."""
-    decided = churn_examples(invoices).where(F.col("month") <= add_months(month, -QUIET_MONTHS))
+    decided = examples.where(F.col("month") <= add_months(month, -QUIET_MONTHS))
     store_model(fit_classifier(decided.withColumn("weight", F.lit(1)), FEATURES), warehouse, MODEL)
 
 
-def score_churn(invoices: DataFrame, month: str, warehouse: Warehouse) -> DataFrame:
+def score_churn(examples: DataFrame, month: str, warehouse: Warehouse) -> DataFrame:
     """Each account that is active in ``month``, with the stored model's chance that it leaves."""
-    active = churn_examples(invoices).where(F.col("month") == month)
+    active = examples.where(F.col("month") == month)
     return with_probability(active, FEATURES, warehouse, MODEL).select("account_id", "score")
 
 
@@ -70,7 +71,8 @@ def backtest_churn_risk(
     """Train and score on what was known at a month's close, and add who really ``churned``."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
     known = catalog.before(closing_instant(month)).current("invoices")
-    train_churn_model(known, month, warehouse)
+    examples = materialize(churn_examples(known))
+    train_churn_model(examples, month, warehouse)
     stayed = (
         active_months(catalog.current("invoices"))
         .where(F.col("month").between(add_months(month, 1), add_months(month, QUIET_MONTHS)))
@@ -78,7 +80,7 @@ def backtest_churn_risk(
         .agg(F.count("*").alias("months_stayed"))
     )
     return (
-        score_churn(known, month, warehouse)
+        score_churn(examples, month, warehouse)
         .join(stayed, "account_id", "left")
         .select("account_id", F.col("months_stayed").isNull().alias("churned"), "score")
     )

@@ -35,8 +35,9 @@ def fit_median_regression(examples: DataFrame, features: Sequence[str]) -> Linea
     """A linear model that keeps the absolute errors of ``label``, times ``weight``, small."""
     estimator = LinearRegression(weightCol="weight", regParam=REGULARIZATION, solver="normal")
     residual = F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(RESIDUAL_FLOOR))
+    examples = _with_prior(examples, features, [0.0])
     with scratch_folder(examples.sparkSession) as scratch:
-        examples = _with_vector(materialize(_with_prior(examples, features, [0.0]), scratch), features)
+        examples = _with_vector(materialize(examples, scratch), features)
         model = estimator.fit(examples)
         for _ in range(REWEIGHTINGS):
             reweighted = model.transform(examples).withColumn("weight", F.col("weight") / residual)

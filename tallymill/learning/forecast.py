@@ -14,6 +14,7 @@ from tallymill.functions.money import or_zero, total_of
 from tallymill.learning.fitting import clipped, fit_median_regression, store_model, with_prediction
 from tallymill.plans.rules import is_usage_bill
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.scratch import materialize
 from tallymill.sources.warehouse import Warehouse
 
 MODEL = "usage_forecast"
@@ -83,7 +84,7 @@ def backtest_usage_forecast(
     last_month: str = "2024-05",
 ) -> DataFrame:
     """Train and forecast on the cycles up to a month, and add the next month's ``actual`` usage."""
-    usage = monthly_usage(Catalog(spark, source_dir).current("bills"))
+    usage = materialize(monthly_usage(Catalog(spark, source_dir).current("bills")))
     warehouse = Warehouse(spark, warehouse_dir)
     train_usage_model(usage, last_month, warehouse)
     following = usage.where(F.col("month") == add_months(last_month, 1))

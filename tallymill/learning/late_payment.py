@@ -13,6 +13,7 @@ from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import latest_rows
 from tallymill.plans.rules import is_revenue
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.scratch import materialize
 from tallymill.sources.warehouse import Warehouse
 
 MODEL = "late_payment_risk"
@@ -28,7 +29,9 @@ PRIOR = {"invoices": 2.0, "late_invoices": 0.5, "terms_used": 1.0}
 def invoice_outcomes(versions: DataFrame) -> DataFrame:
     """Each issued, dated invoice that is no trial, from all its versions: was it paid in time?"""
     first_paid = (
-        versions.where(F.col("status") == "paid").groupBy("id").agg(F.min("_updated").alias("paid_at"))
+        versions.where(F.col("status") == "paid")
+        .groupBy("id")
+        .agg(F.min("_updated").alias("paid_at"))
     )
     waited = F.col("paid_at") - F.col("_created")
     term_used = F.coalesce(waited.cast("bigint") / PAYMENT_TERM.total_seconds(), F.lit(1.0))
@@ -46,7 +49,7 @@ def invoice_outcomes(versions: DataFrame) -> DataFrame:
     )
 
 
-def _decided(versions: DataFrame, moment: datetime) -> DataFrame:
+def decided_invoices(versions: DataFrame, moment: datetime) -> DataFrame:
     """The outcomes of the invoices whose term had run out, as they were known before a moment."""
     outcomes = invoice_outcomes(versions.where(F.col("_updated") < instant(moment)))
     term_is_over = F.col("_created") < instant(moment - PAYMENT_TERM)
@@ -68,7 +71,7 @@ def _with_features(records: DataFrame) -> DataFrame:
     )
 
 
-def train_late_payment_model(versions: DataFrame, moment: datetime, warehouse: Warehouse) -> None:
+def train_late_payment_model(decided: DataFrame, warehouse: Warehouse) -> None:
     """Learn how an account's record at a month's start foretold that month's invoices.
 
     An invoice counts twice: as an outcome in the month of its creation, and as evidence from the
@@ -80,8 +83,7 @@ def train_late_payment_model(versions: DataFrame, moment: datetime, warehouse: W
     is_outcome = F.col("role") == 0
     so_far = Window.partitionBy("account_id").orderBy("month")
     examples = (
-        _decided(versions, moment)
-        .select("*", F.posexplode(months).alias("role", "month"))
+        decided.select("*", F.posexplode(months).alias("role", "month"))
         .groupBy("account_id", "month")
         .agg(
             F.count_if(is_outcome & ~F.col("late")).alias("were_punctual"),
@@ -95,17 +97,13 @@ def train_late_payment_model(versions: DataFrame, moment: datetime, warehouse: W
     store_model(fit_classifier(_with_features(examples), FEATURES), warehouse, MODEL)
 
 
-def score_late_payment(
-    invoices: DataFrame, versions: DataFrame, moment: datetime, warehouse: Warehouse
-) -> DataFrame:
-    """Add the stored model's ``score`` to invoices, from their accounts' records before a moment."""
-    records = (
-        _decided(versions, moment)
-        .groupBy("account_id")
-        .agg(*(F.sum(term).alias(name) for name, term in _evidence().items()))
-    )
+def score_late_payment(invoices: DataFrame, decided: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the stored model's ``score`` to invoices, from their accounts' decided invoices."""
+    sums = [F.sum(term).alias(name) for name, term in _evidence().items()]
+    records = decided.groupBy("account_id").agg(*sums)
     described = _with_features(lookup(invoices, records, "account_id", "left"))
-    return with_probability(described, FEATURES, warehouse, MODEL).select(*invoices.columns, "score")
+    scored = with_probability(described, FEATURES, warehouse, MODEL)
+    return scored.select(*invoices.columns, "score")
 
 
 def backtest_late_payment_risk(
@@ -114,6 +112,7 @@ def backtest_late_payment_risk(
     """Score a UTC month's invoices on what was known at its start, and add which were ``late``."""
     versions = Catalog(spark, source_dir).delivered("invoices")
     warehouse, start = Warehouse(spark, warehouse_dir), datetime.combine(first_day(month), time())
-    train_late_payment_model(versions, start, warehouse)
+    decided = materialize(decided_invoices(versions, start))
+    train_late_payment_model(decided, warehouse)
     created = invoice_outcomes(versions).where(month_label("_created") == month)
-    return score_late_payment(created, versions, start, warehouse).select("invoice_id", "late", "score")
+    return score_late_payment(created, decided, warehouse).select("invoice_id", "late", "score")

@@ -22,4 +22,5 @@ def statement(name: str) -> str:
 def expand(sql: str) -> str:
     """Put the statement of that name, as a subquery, in place of each ``${name}``."""
     template = Template(sql)
-    return template.substitute({name: f"({statement(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)

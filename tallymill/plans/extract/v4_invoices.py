@@ -54,7 +54,8 @@ def roll_up_lines(
     headers = _v4_headers(invoices, start_cycle).select(
         F.col("id").alias("invoice_id"), "billing_cycle", "account_id", "status", "is_trial"
     )
-    return with_missing_fields(lookup(per_service, headers, "invoice_id").select(*KEY, *VALUES), KEY)
+    rolled_up = lookup(per_service, headers, "invoice_id").select(*KEY, *VALUES)
+    return with_missing_fields(rolled_up, KEY)
 
 
 def v4_invoice_rollup(rolled_up: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ CODE_COLUMNS = {"customer": "c_name", "supplier": "s_name", "nation": "n_name"}
 
 
 def digit_keys(codes: DataFrame) -> DataFrame:
-    """Add each ``code``'s ``digit_key`` and a ``status``: ok, invalid, or collision with another."""
+    """Add each ``code``'s ``digit_key`` and a ``status``: ok, invalid or collision."""
     keyed = codes.withColumn("digit_key", digit_key("code"))
     status = (
         F.when(F.col("digit_key").isNull(), "invalid")

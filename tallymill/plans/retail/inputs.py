@@ -62,7 +62,7 @@ _DELIVERED_AS = {
 
 
 def retail_table(catalog: Catalog, name: str) -> DataFrame:
-    """One of cities, customers, a customer list, stores, products, orders, order_items and stock."""
+    """The cities, customers, a customer list, stores, products, orders, order_items or stock."""
     delivery, columns = _DELIVERED_AS[name]
     rows = catalog.current(delivery).select(*columns.values()).toDF(*columns)
     if name == "cities":

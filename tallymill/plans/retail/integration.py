@@ -18,7 +18,9 @@ from tallymill.plans.retail.inputs import CUSTOMER_LISTS
 Database = Mapping[str, DataFrame]
 
 SALES_ONLY_TABLES = ("stores", "products", "stock", "orders", "order_items")
-INTEGRATED_TABLES = ("cities", "customers", *CUSTOMER_LISTS, *SALES_ONLY_TABLES)
+SALES_DB_TABLES = ("cities", "customers", *SALES_ONLY_TABLES)
+CUSTOMER_DB_TABLES = ("cities", "customers", *CUSTOMER_LISTS)
+INTEGRATED_TABLES = (*CUSTOMER_DB_TABLES, *SALES_ONLY_TABLES)
 
 # The prefix of each entity's codes.
 PREFIXES = {"city": "TP", "customer": "KH", "store": "CH", "product": "MH", "order": "DH"}

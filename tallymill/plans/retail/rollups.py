@@ -39,8 +39,9 @@ def sales_by_quarter(sales: DataFrame, months: DataFrame) -> DataFrame:
 
 def all_order(fact: DataFrame, months: DataFrame) -> DataFrame:
     """The sale fact with year, quarter and month, to be sliced without a join."""
+    period = ("time_id", "year", "quarter", "month")
     return _with_calendar(fact, months).select(
-        "customer_id", "city_id", "product_id", *SALE_MEASURES, "time_id", "year", "quarter", "month"
+        "customer_id", "city_id", "product_id", *SALE_MEASURES, *period
     )
 
 
@@ -85,7 +86,10 @@ def stock_vs_sales(stock: DataFrame, sales: DataFrame, stores: DataFrame) -> Dat
         union_all([stocked.select(*keys, "quantity"), sales.select(*keys, "units_sold")])
         .dropna(subset=keys)
         .groupBy(*keys)
-        .agg(or_zero(F.sum("quantity")).alias("stocked"), or_zero(F.sum("units_sold")).alias("sold"))
+        .agg(
+            or_zero(F.sum("quantity")).alias("stocked"),
+            or_zero(F.sum("units_sold")).alias("sold"),
+        )
         .withColumn("is_short", F.col("sold") > F.col("stocked"))
     )
 

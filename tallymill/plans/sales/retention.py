@@ -20,7 +20,7 @@ def _active_months(usages: DataFrame) -> DataFrame:
 def revenue_movements(
     usages: DataFrame, accounts: DataFrame, first_month: str, last_month: str
 ) -> DataFrame:
-    """Split each month's change in revenue into new, returned, grown, shrunk, flat and lost accounts.
+    """Split each month's revenue change into new, returned, grown, shrunk, flat and lost accounts.
 
     No grid of accounts and months is built. Each active month explains itself from the account's
     previous active month, and also reports the loss if the month after it is inactive.

@@ -46,7 +46,8 @@ def revenue_by_sales_team(revenue: DataFrame) -> DataFrame:
     even the grand total's distinct count is spread over the cluster.
     """
     groups = ("billing_cycle", "sale_team", "sale_name")
-    sums = [total_of(name).alias(name) for name in ("total", "total_paid", "total_open", "discount")]
+    amounts = ("total", "total_paid", "total_open", "discount")
+    sums = [total_of(name).alias(name) for name in amounts]
     level = (
         F.when(F.grouping("billing_cycle") == 1, "all")
         .when(F.grouping("sale_team") == 1, "cycle")

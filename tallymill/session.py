@@ -35,7 +35,7 @@ def build_session(
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run a Spark action per item from several threads, so one table's tail never idles the cluster.
+    """Run a Spark action per item from several threads, so no table's tail idles the cluster.
 
     Every action gets to finish before the first failure is raised.
     """

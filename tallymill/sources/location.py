@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, reached through the same Hadoop file system and settings as Spark's data."""
+    """A file or folder, reached through the same Hadoop file system as Spark's data."""
 
     spark: SparkSession
     path: str

@@ -1,4 +1,4 @@
-"""Intermediate results, written where every executor can reach them and losing one costs nothing."""
+"""Intermediate results, written where every executor reaches them and none takes them along."""
 
 import tempfile
 from contextlib import AbstractContextManager

@@ -158,7 +158,7 @@ class Table:
 
 
 class Warehouse:
-    """A folder of stored tables; without a folder, a new one inside the cluster's shared folder."""
+    """A folder of stored tables; without a folder, a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
         self.spark = spark
@@ -170,6 +170,10 @@ class Warehouse:
         """The tables in the warehouse. Folders that start with an underscore hold job state."""
         return [name for name in self.location.children() if not name.startswith("_")]
 
+    def all_tables(self) -> list[Table]:
+        """Every table that has been written, those that hold job state included."""
+        return [table for table in map(self.table, self.location.children()) if table.exists]
+
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """Open a table, which needn't exist yet."""
         return Table(self.location / name, partition_by)

@@ -92,8 +92,9 @@ def update_sums(
     taken_back = replaced.withColumns(
         {name: -F.col(name) for name in replaced.columns if name not in keys}
     )
+    delta = _sum_by(union_all([terms(revision.after()), taken_back]), keys)
     with scratch_folder(replaced.sparkSession) as scratch:
-        delta = materialize(_sum_by(union_all([terms(revision.after()), taken_back]), keys), scratch)
+        delta = materialize(delta, scratch)
         partitions = result.partitions_of(delta)
         sums = _sum_by(union_all([result.read(partitions), delta]), keys)
         result.replace_partitions(partitions, sums.where(F.col(count) > 0), notes)

@@ -27,8 +27,8 @@ def repair_history(
 ) -> DataFrame:
     """Wind some emails' history back to a moment and replay their extracts from there."""
     rewound = rewind_history(history.join(emails, "email", "left_semi"), since)
-    later = extracts.where(F.col("extracted_at") >= instant(since)).join(emails, "email", "left_semi")
-    repaired = extend_history(rewound, customer_observations(later), "email", TRACKED)
+    later = customer_observations(extracts.where(F.col("extracted_at") >= instant(since)))
+    repaired = extend_history(rewound, later.join(emails, "email", "left_semi"), "email", TRACKED)
     return union_all([history.join(emails, "email", "left_anti"), repaired]).select(history.columns)
 
 
@@ -44,7 +44,8 @@ def stream_customer_history(
     A batch replays only its own emails, and only from its earliest extract on.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    seen, history = warehouse.table(f"_{TABLE}_extracts"), warehouse.table(TABLE, HISTORY_PARTITIONS)
+    seen = warehouse.table(f"_{TABLE}_extracts")
+    history = warehouse.table(TABLE, HISTORY_PARTITIONS)
 
     def absorb(batch: DataFrame) -> None:
         # A batch that is repeated after a stop only adds copies, which the history ignores.

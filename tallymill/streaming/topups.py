@@ -42,9 +42,9 @@ def _both_streams(catalog: Catalog, files_per_batch: int | None) -> DataFrame:
         "balance_adjustments": F.when(F.col("type") == INCREASE, F.col("payment_id")),
     }
     return union_all(
-        catalog.arriving(name, files_per_batch).select(
-            F.lit(name).alias("source"), "id", payment_id.alias("payment_id"), "_created", "_updated"
-        )
+        catalog.arriving(name, files_per_batch)
+        .select("id", payment_id.alias("payment_id"), "_created", "_updated")
+        .withColumn("source", F.lit(name))
         for name, payment_id in payment_ids.items()
     )
 
@@ -83,7 +83,8 @@ def stream_topup_matching(
         payments, credits = map_concurrently(spark, revise_side, sides)
         notes = {**payments.notes, **credits.notes}
         if not matches.exists:
-            matches.replace(match_topups(payments.latest.read(), credits.latest.read()), notes=notes)
+            everything = match_topups(payments.latest.read(), credits.latest.read())
+            matches.replace(everything, notes=notes)
             return
         named = union_all([payments.after(), credits.before(matches), credits.after()])
         replace_groups(matches, named.select("payment_id").dropna(), rematch, notes)
