@@ -1,6 +1,6 @@
 """The retail warehouse: from two source databases to one, on to the star and its roll-ups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,11 +124,14 @@ def run_retail_integration(
 
     Each folder holds its database's tables as ``name.parquet``.
     """
-    customers, sales = Catalog(spark, customer_db_dir), Catalog(spark, sales_db_dir)
+
+    def read(folder: str, names: Sequence[str]) -> Database:
+        return {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
+
     warehouse = Warehouse(spark, warehouse_dir)
     integrate_databases(
-        {name: customers.delivered(name) for name in integration.CUSTOMER_DB_TABLES},
-        {name: sales.delivered(name) for name in integration.SALES_DB_TABLES},
+        read(customer_db_dir, integration.CUSTOMER_DB_TABLES),
+        read(sales_db_dir, integration.SALES_DB_TABLES),
         warehouse,
     )
     return load_star(read_integrated(warehouse), warehouse)

@@ -123,5 +123,8 @@ def replace_groups(
     with scratch_folder(groups.sparkSession) as scratch:
         groups = materialize(groups.distinct(), scratch)
         partitions = result.partitions_of(groups)
+        if not partitions:
+            result.annotate(notes)
+            return
         others = null_safe_join(result.read(partitions), groups, groups.columns, "left_anti")
         result.replace_partitions(partitions, union_all([others, recompute(groups)]), notes)
