@@ -223,5 +223,7 @@ def _in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     if not order_by:
         return rows
     order = [F.asc_nulls_last(name) for name in order_by]
-    # The row's hash as a last bound lets the rows of one hot value span several files.
-    return rows.repartitionByRange(*order, F.hash(*rows.columns)).sortWithinPartitions(*order)
+    # The row's hash as a last bound lets the rows of one hot value span several files. Floats stay
+    # out of it: a sum that is recomputed after a lost executor could send its row elsewhere.
+    exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+    return rows.repartitionByRange(*order, F.hash(*exact)).sortWithinPartitions(*order)
