@@ -31,6 +31,7 @@ OPTIONS = {
     "run_at": {"help": "ISO 8601 time, in UTC unless it has an offset", "type": parse_instant},
     "run_times": {"help": "ISO 8601 times", "type": parse_instant, "nargs": "+", "required": True},
     "last_loaded_at": {"help": "ISO 8601 time", "type": parse_instant, "required": True},
+    "since": {"help": "ISO 8601 time of the earlier run", "type": parse_instant, "required": True},
     "cursor": {"help": "ISO 8601 time from which to read again"},
     "state_id": {"help": "only this state: billing, balance or requests"},
     "month": {"help": "YYYY-MM (default: %(default)s)", "type": month},
@@ -42,6 +43,7 @@ OPTIONS = {
     "field_types": {"help": "the fields and their types, as DDL"},
     "count": {"help": "rows per group (default: %(default)s)", "type": int},
     "files_per_batch": {"help": "most files in one micro-batch", "type": int},
+    "interval": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "reload_bills": {"help": "read the bills again and regroup all lines", "action": "store_true"},
     "statement": {"help": "Spark SQL"},
 }

@@ -18,10 +18,10 @@ from tallymill.jobs.daily import run_daily_revenue
 from tallymill.jobs.first_cycles import replay_first_cycles
 from tallymill.jobs.reconciliation import run_month_end_reconciliation
 from tallymill.jobs.seeds import run_seed_load
-from tallymill.jobs.sync_audit import run_sync_audit
-from tallymill.jobs.usage_refresh import run_usage_refresh
-from tallymill.jobs.v4_sync import replay_v4_changeset, run_v4_invoice_sync
-from tallymill.learning import churn, forecast, late_payment
+from tallymill.jobs.sync_audit import replay_sync_audit, run_sync_audit
+from tallymill.jobs.usage_refresh import replay_usage_refresh, run_usage_refresh
+from tallymill.jobs.v4_sync import replay_v4_changeset, replay_v4_invoice_sync, run_v4_invoice_sync
+from tallymill.learning import churn, follow_ups, forecast, late_payment
 from tallymill.plans.accounting import adjustments, balances, charge_sizes, closing, dimensions
 from tallymill.plans.extract import payment_details, stream_catalog, v4_invoices
 from tallymill.plans.quality import (
@@ -137,6 +137,14 @@ BACKFILLS = {
     "monthly-reports": accountant.replay_monthly_reports,
 }
 
+CHANGES = {
+    "source-rows": replay_sync_audit,
+    "v4-invoices": replay_v4_invoice_sync,
+    "usage": replay_usage_refresh,
+    "wallets": wallets.replay_balance_sync,
+    "balance-report": accountant.replay_restatement_check,
+}
+
 MODELS = {
     "v4_rejected_rows": v4_invoices.publish_v4_rejected_rows,
     "payment_details": payment_details.publish_payment_details,
@@ -150,6 +158,7 @@ MODELS = {
     "report_churn_customers": payment_requests.publish_report_churn_customers,
     "report_overdue_payment_request": payment_requests.publish_report_overdue_payment_request,
     "report_revenue": revenue.publish_report_revenue,
+    "churn_follow_ups": follow_ups.publish_churn_follow_ups,
     "dim_accounts": dimensions.publish_dim_accounts,
     "dim_payments": dimensions.publish_dim_payments,
     "dim_invoices": dimensions.publish_dim_invoices,
@@ -227,6 +236,7 @@ WAREHOUSE_TOOLS = {"sql": run_sql, "export": export, "superseded": list_supersed
 GROUPS = {
     "run": ("Start one run of a job.", JOBS),
     "backfill": ("Do past runs, each on the source as it was then.", BACKFILLS),
+    "changes": ("Show, in a new warehouse, what has changed since earlier runs.", CHANGES),
     "publish": ("Rebuild one table straight from the deliveries.", MODELS),
     "query": ("Compute an analysis.", ANALYSES),
     "check": ("List the findings of a check.", CHECKS),

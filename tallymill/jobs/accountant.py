@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymill.clock import last_closed_month
 from tallymill.functions.local_time import instant

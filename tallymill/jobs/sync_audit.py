@@ -18,7 +18,6 @@ from tallymill.operators.joins import union_all
 from tallymill.operators.merge import DELETED_AT
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
-from tallymill.sources.schemas import SOURCE_TABLES
 from tallymill.sources.warehouse import Table, Warehouse
 
 
@@ -29,7 +28,7 @@ def audit_stream(catalog: Catalog, target: Table) -> DataFrame:
     after a reset, for which ``reset_cursor`` is the latest cursor that catches them all.
     """
     stream = SyncState.of(target).stream
-    source, version = catalog.current(stream.name), SOURCE_TABLES[stream.name].version
+    source, version = catalog.current(stream.name), stream.version
     removes_rows = stream.hard_delete and DELETED_AT in source.columns
     is_live = F.col(DELETED_AT).isNull() if removes_rows else F.lit(True)
     stored = target.read().select("id", F.col(version).alias("stored"))
@@ -57,10 +56,10 @@ def replay_sync_audit(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    synced_at: datetime = datetime(2024, 5, 31, 19),
+    since: datetime = datetime(2024, 5, 31, 19),
 ) -> DataFrame:
     """Sync the daily run's streams at an earlier time, and show how far they lag by now."""
-    then, warehouse = Catalog(spark, source_dir).through(synced_at), Warehouse(spark, warehouse_dir)
+    then, warehouse = Catalog(spark, source_dir).through(since), Warehouse(spark, warehouse_dir)
     streams = (*BILLING_STREAMS, PAYMENT_REQUESTS)
     map_concurrently(spark, lambda stream: sync_stream(then, warehouse, stream), streams)
     return run_sync_audit(spark, source_dir, warehouse.location.path)

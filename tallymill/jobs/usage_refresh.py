@@ -60,9 +60,9 @@ def replay_usage_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    built_at: datetime = datetime(2024, 5, 31, 19),
+    since: datetime = datetime(2024, 5, 31, 19),
 ) -> DataFrame:
     """Build the fact as of an earlier time, refresh it on all rows and list what has changed."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    refresh_usage_fact(catalog.through(built_at), warehouse)
+    refresh_usage_fact(catalog.through(since), warehouse)
     return refresh_usage_fact(catalog, warehouse)

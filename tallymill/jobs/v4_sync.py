@@ -1,6 +1,5 @@
 """Keeping the stored version 4 invoices equal to a source that deletes rows without a trace."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,14 +88,14 @@ def replay_v4_invoice_sync(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    earlier_runs: Sequence[datetime] = (datetime(2024, 3, 31, 19),),
+    since: datetime = datetime(2024, 3, 31, 19),
 ) -> DataFrame:
-    """Sync at one or more earlier run times and then on all rows.
+    """Sync at an earlier run time and then on all rows.
 
     Returns the stored rows with the last run's ``action``: inserted, updated or unchanged.
     """
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    for run_at in (*earlier_runs, None):
+    for run_at in (since, None):
         sync_v4_invoices(catalog.through(run_at), warehouse)
     actions = warehouse.read(CHANGES_TABLE).select(*KEY, F.col("change").alias("action"))
     return warehouse.read(TABLE).join(actions, list(KEY), "left").fillna({"action": "unchanged"})

@@ -43,6 +43,7 @@ def churn_examples(invoices: DataFrame) -> DataFrame:
         .select(
             "account_id",
             "month",
+            "total",
             clipped(level - usual, -1.0, 0.5).alias("against_usual"),
             clipped(previous - usual, -1.0, 0.5).alias("previous_against_usual"),
             clipped(level - previous, -1.0, 0.5).alias("against_previous"),
@@ -62,7 +63,7 @@ def train_churn_model(examples: DataFrame, month: str, warehouse: Warehouse) ->
 def score_churn(examples: DataFrame, month: str, warehouse: Warehouse) -> DataFrame:
     """Each account that is active in ``month``, with the stored model's chance that it leaves."""
     active = examples.where(F.col("month") == month)
-    return with_probability(active, FEATURES, warehouse, MODEL).select("account_id", "score")
+    return with_probability(active, FEATURES, warehouse, MODEL).select(*examples.columns, "score")
 
 
 def backtest_churn_risk(

@@ -1,7 +1,7 @@
 """Slowly changing history (type 2): a row per version, valid from one time until the next.
 
 An *observation* is what a snapshot saw of a key, with the snapshot's time in ``valid_from``. There
-is at most one per key and snapshot, so the rows of a key are bounded by the number of snapshots.
+is at most one per key and snapshot.
 """
 
 from collections.abc import Sequence
@@ -11,22 +11,39 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.local_time import instant
-from tallymill.operators.joins import union_all
+from tallymill.operators.joins import lookup, union_all
 
 
 def build_history(observations: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Fold any number of snapshots into versions, with one shuffle.
+    """Fold any number of snapshots into versions.
 
     A key's first observation opens a version, and so does each whose tracked columns differ from
     the one before (null equals null). A key that stops being observed stays open.
+
+    Each week of a key is folded by itself, so no task gets a hot key's whole timeline. Only the
+    first and last version of each week then meet, to be stitched to their neighbours.
     """
-    timeline = Window.partitionBy(key).orderBy("valid_from")
-    state = F.struct(*tracked)
+    state, is_open = F.struct(*tracked), F.col("valid_to").isNull()
+    week = Window.partitionBy(key, "_week").orderBy("valid_from")
+    is_inner = (F.row_number().over(week) > 1) & ~is_open
+    weekly_versions = (
+        observations.withColumn("_week", F.trunc(F.col("valid_from").cast("date"), "week"))
+        .withColumn("_repeats", state.eqNullSafe(F.lag(state).over(week)))
+        .where(~F.col("_repeats"))
+        .withColumn("valid_to", F.lead("valid_from").over(week))
+        .withColumn("_alone", F.when(is_inner, F.col("valid_from")))
+    )
+
+    # Newest first, so that the next change is a running minimum.
+    seams = Window.partitionBy(key, "_alone").orderBy(F.desc("valid_from"))
+    carried_over = F.lead(F.when(is_open, state)).over(seams)
+    changes_at = F.when(F.col("_repeats"), F.col("valid_to")).otherwise(F.col("valid_from"))
+    next_change = F.min(changes_at).over(seams.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        observations.withColumn("_opens", ~state.eqNullSafe(F.lag(state).over(timeline)))
-        .where("_opens")
-        .drop("_opens")
-        .withColumn("valid_to", F.lead("valid_from").over(timeline))
+        weekly_versions.withColumn("_repeats", state.eqNullSafe(carried_over))
+        .withColumn("valid_to", F.coalesce("valid_to", next_change))
+        .where(~F.col("_repeats"))
+        .drop("_week", "_repeats", "_alone")
     )
 
 
@@ -38,17 +55,15 @@ def extend_history(
     Observations that aren't later than their key's open version are ignored, so loading a snapshot
     again changes nothing.
     """
-    still_open = open_versions(history).drop("valid_to").withColumn("_opened", F.col("valid_from"))
-    opened = F.max("_opened").over(Window.partitionBy(key))
-    counts = F.col("_opened").isNotNull() | opened.isNull() | (F.col("valid_from") > opened)
-    timeline = (
-        union_all([still_open, observations])
-        .withColumn("_counts", counts)
-        .where("_counts")
-        .drop("_counts", "_opened")
+    still_open = open_versions(history).drop("valid_to")
+    opened = still_open.select(key, F.col("valid_from").alias("_opened"))
+    later = (
+        lookup(observations, opened, key, "left")
+        .where(F.col("_opened").isNull() | (F.col("valid_from") > F.col("_opened")))
+        .drop("_opened")
     )
     closed = history.where(F.col("valid_to").isNotNull())
-    return closed.unionByName(build_history(timeline, key, tracked))
+    return closed.unionByName(build_history(union_all([still_open, later]), key, tracked))
 
 
 def rewind_history(history: DataFrame, moment: datetime) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.merge import upsert, without_deleted
@@ -30,12 +30,17 @@ def upsert_into(
     if target.exists and not partitions:
         target.annotate(notes or {})
         return
+    fills_one_folder = len(partitions) == 1
     if target.exists:
-        block = F.expr(f"pmod(id div {IDS_PER_FILE}, {FILES_PER_PARTITION})")
-        file = F.xxhash64(target.partition_label, block)
-        merged = upsert(target.read(partitions), batch, version=version, cluster=file)
+        cluster = None if fills_one_folder else _file_of_row(target)
+        merged = upsert(target.read(partitions), batch, version=version, cluster=cluster)
     else:
         merged = latest_rows(batch, version=version)
     rows = without_deleted(merged) if hard_delete else merged
-    is_clustered = target.exists or len(partitions) == 1
+    is_clustered = target.exists or fills_one_folder
     target.replace_partitions(partitions, rows, notes, rebalance=not is_clustered)
+
+
+def _file_of_row(target: Table) -> Column:
+    block = F.expr(f"pmod(id div {IDS_PER_FILE}, {FILES_PER_PARTITION})")
+    return F.xxhash64(target.partition_label, block)

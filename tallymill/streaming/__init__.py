@@ -3,5 +3,6 @@
 Rows come up to weeks late and revise earlier ones, so no watermark could bound the state, and none
 is used. Each stream keeps its state in partitioned warehouse tables instead, and a micro-batch
 rewrites only what it touches. A ``stream_*`` function takes in all files that have arrived, stops,
-and returns the stored result; calling it again on the same warehouse goes on from there.
+and returns the stored result; calling it again on the same warehouse goes on from there. With an
+``interval`` such as ``5 minutes`` it keeps running until its query is stopped.
 """

@@ -36,6 +36,7 @@ def stream_usage_accrual(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     reload_bills: bool = False,
 ) -> DataFrame:
     """Keep the lines of usage bills summed per cycle, account and service; nulls form groups.
@@ -54,7 +55,7 @@ def stream_usage_accrual(
     def absorb(batch: DataFrame) -> None:
         update_sums(accruals, revise(latest, batch), terms, KEY, "line_count", basis=bills.version)
 
-    drain(catalog.arriving("bill_lines", files_per_batch), warehouse, TABLE, absorb)
+    drain(catalog.arriving("bill_lines", files_per_batch), warehouse, TABLE, absorb, interval)
     return accruals.read().select(
         *KEY,
         "line_count",

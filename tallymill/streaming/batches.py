@@ -13,9 +13,13 @@ from tallymill.sources.warehouse import Notes, Table, Warehouse
 
 
 def drain(
-    arriving: DataFrame, warehouse: Warehouse, name: str, absorb: Callable[[DataFrame], object]
+    arriving: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    absorb: Callable[[DataFrame], object],
+    interval: str | None = None,
 ) -> None:
-    """Hand each waiting micro-batch to ``absorb``, then stop.
+    """Hand each waiting micro-batch to ``absorb``; then stop, or look again at every ``interval``.
 
     After a stop Spark hands over the unfinished batch again, so ``absorb`` must be safe to repeat.
     If nothing is waiting it gets one empty batch, which makes sure that its tables exist.
@@ -27,7 +31,8 @@ def drain(
         absorbed.append(batch_id)
 
     checkpoint = warehouse.location / "_checkpoints" / name
-    writer = arriving.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = arriving.writeStream.foreachBatch(on_batch).trigger(**trigger)
     writer.start(checkpointLocation=checkpoint.path).awaitTermination()
     if not absorbed:
         absorb(warehouse.spark.createDataFrame([], arriving.schema).limit(0))

@@ -37,6 +37,7 @@ def stream_customer_history(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep every version of every customer, whatever the order in which the extracts arrive.
 
@@ -61,5 +62,5 @@ def stream_customer_history(
             history.replace_partitions(partitions, repaired)
 
     arriving = Catalog(spark, source_dir).arriving("crm_customers", files_per_batch)
-    drain(arriving, warehouse, TABLE, absorb)
+    drain(arriving, warehouse, TABLE, absorb, interval)
     return history.read()

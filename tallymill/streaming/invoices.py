@@ -14,10 +14,11 @@ def stream_invoice_upsert(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each invoice's latest version. Unlike a bookmark, the stream misses no late row."""
     warehouse = Warehouse(spark, warehouse_dir)
     invoices = warehouse.table_by_id(TABLE)
     arriving = Catalog(spark, source_dir).arriving("invoices", files_per_batch)
-    drain(arriving, warehouse, TABLE, lambda batch: revise(invoices, batch))
+    drain(arriving, warehouse, TABLE, lambda batch: revise(invoices, batch), interval)
     return invoices.read()

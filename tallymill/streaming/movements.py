@@ -34,6 +34,7 @@ def stream_daily_balance_movements(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep the increases and decreases per account and local day.
 
@@ -48,5 +49,5 @@ def stream_daily_balance_movements(
         update_sums(movements, revise(latest, batch), _terms, KEY, count="adjustments")
 
     columns = ("id", "account_id", "type", "amount", "_created", "_updated")
-    drain(arriving.select(*columns), warehouse, TABLE, absorb)
+    drain(arriving.select(*columns), warehouse, TABLE, absorb, interval)
     return movements.read()

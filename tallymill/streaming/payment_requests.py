@@ -31,6 +31,7 @@ def stream_open_payment_requests(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a row per tenant that has a live request; requests without a tenant form one group.
 
@@ -54,5 +55,5 @@ def stream_open_payment_requests(
 
     arriving = Catalog(spark, source_dir).arriving("payment_requests", files_per_batch)
     columns = ("id", "tenant_id", "topup", "due_date", "_updated", DELETED_AT)
-    drain(arriving.select(*columns), warehouse, TABLE, absorb)
+    drain(arriving.select(*columns), warehouse, TABLE, absorb, interval)
     return tenants.read()

@@ -54,6 +54,7 @@ def stream_topup_matching(
     source_dir: str,
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep a row per payment that says whether, and by what, it was credited within an hour.
 
@@ -89,5 +90,6 @@ def stream_topup_matching(
         named = union_all([payments.after(), credits.before(matches), credits.after()])
         replace_groups(matches, named.select("payment_id").dropna(), rematch, notes)
 
-    drain(_both_streams(Catalog(spark, source_dir), files_per_batch), warehouse, TABLE, absorb)
+    arriving = _both_streams(Catalog(spark, source_dir), files_per_batch)
+    drain(arriving, warehouse, TABLE, absorb, interval)
     return matches.read()

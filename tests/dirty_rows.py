@@ -5,7 +5,7 @@ every cut-off, and any column that may be null often is.
 """
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from decimal import Decimal
 from typing import Any
 

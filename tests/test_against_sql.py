@@ -20,7 +20,7 @@ from tallymill.jobs.sync import replay_billing_sync, replay_payment_request_sync
 from tallymill.jobs.sync_audit import replay_sync_audit
 from tallymill.jobs.usage_refresh import replay_usage_refresh
 from tallymill.jobs.v4_sync import replay_v4_changeset, replay_v4_invoice_sync
-from tallymill.plans.accounting import adjustments, balances, charge_sizes, closing, dimensions
+from tallymill.plans.accounting import adjustments, balances, closing, dimensions
 from tallymill.plans.extract import payment_details, stream_catalog, v4_invoices
 from tallymill.plans.quality import (
     key_checks,
@@ -37,7 +37,6 @@ from tallymill.plans.sales import (
     billing_calendar,
     customers,
     payment_requests,
-    reach,
     retention,
     revenue,
     usage,

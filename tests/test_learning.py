@@ -5,6 +5,7 @@ import math
 import pytest
 
 from tallymill.learning import churn, forecast, late_payment
+from tallymill.learning.follow_ups import publish_churn_follow_ups
 from tests.support import assert_matches, at, rows_of
 
 
@@ -88,4 +89,18 @@ def test_scores_come_from_the_stored_model(spark, sample, warehouse, warehouse_d
         churn.score_churn(examples, "2024-03", warehouse)
     trained = churn.backtest_churn_risk(spark, sample.folder, warehouse_dir)
     rescored = churn.score_churn(examples, "2024-03", warehouse)
-    assert rows_of(rescored) == rows_of(trained, "account_id", "score")
+    assert rows_of(rescored, "account_id", "score") == rows_of(trained, "account_id", "score")
+
+
+def test_call_lists_hold_each_owners_accounts_with_the_most_at_risk(spark, deliveries):
+    whole, short = (
+        publish_churn_follow_ups(spark, deliveries.folder, count=count) for count in (999, 2)
+    )
+    scored = churn.backtest_churn_risk(spark, deliveries.folder)
+    scores, lists = dict(rows_of(scored, "account_id", "score")), {}
+    for row in sorted(whole.collect(), key=lambda row: (-row.revenue_at_risk, row.account_id)):
+        assert row.score == pytest.approx(scores[row.account_id])
+        lists.setdefault((row.sale_team, row.sale_name), []).append(row.account_id)
+    expected = [entry for ids in lists.values() for entry in enumerate(ids[:2], start=1)]
+    assert rows_of(short, "position", "account_id") == sorted(expected)
+    assert bool(expected) == bool(scores)

@@ -2,7 +2,7 @@
 
 import itertools
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ VERSIONS = "id bigint, value string, _updated int"
 
 
 def day(number):
-    return datetime(2024, 1, number)
+    return datetime(2024, 1, 1) + timedelta(days=number)
 
 
 def test_the_latest_row_is_taken_whole(spark):
@@ -90,9 +90,15 @@ def test_constraints_skip_nulls_and_count_repeats(spark):
 class TestHistory:
     @pytest.fixture
     def observed(self):
-        dice = random.Random(3)
-        slots = itertools.product("abcdef", range(1, 11))
-        return [(k, dice.choice([None, 1, 2]), day(n)) for k, n in slots if dice.random() < 0.7]
+        """Twelve weeks of keys that are seen, and that change, anywhere from rarely to daily."""
+        dice, rows = random.Random(3), []
+        for seen, changing in itertools.product((0.1, 0.5, 1), (0, 0.05, 0.3, 1)):
+            value = None
+            for number in range(84):
+                value = dice.choice([None, 1, 2]) if dice.random() < changing else value
+                if dice.random() < seen:
+                    rows.append((f"{seen}/{changing}", value, day(number)))
+        return rows
 
     @pytest.fixture
     def observations(self, spark, observed):
@@ -112,15 +118,15 @@ class TestHistory:
         assert rows_of(built) == self.versions(observed)
 
     def test_overlapping_batches_give_the_same_history(self, observed, observations):
-        first = history.build_history(observations.where("day(valid_from) < 7"), "key", ["value"])
-        later = observations.where("day(valid_from) > 3")
+        first = history.build_history(observations.where("month(valid_from) < 3"), "key", ["value"])
+        later = observations.where("month(valid_from) > 1")
         extended = history.extend_history(first, later, "key", ["value"])
         assert rows_of(extended) == self.versions(observed)
 
     def test_rewinding_forgets_later_observations(self, observed, observations):
         built = history.build_history(observations, "key", ["value"])
-        earlier = [row for row in observed if row[2] < day(6)]
-        assert rows_of(history.rewind_history(built, day(6))) == self.versions(earlier)
+        earlier = [row for row in observed if row[2] < day(40)]
+        assert rows_of(history.rewind_history(built, day(40))) == self.versions(earlier)
 
 
 def test_running_totals_carry_over_when_a_hot_key_spans_blocks(spark, configure):

@@ -1,5 +1,7 @@
 """Streams give the same result in any order, any division into batches and despite stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -52,6 +54,22 @@ def test_the_newest_rows_arriving_first(spark, dirty, source, stream):
     assert_matches(stream(spark, source.folder, files_per_batch=1), dirty.expected(expected))
 
 
+def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, source):
+    source.deliver("invoices", {"id": 1, "_updated": "2024-06-01"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_invoice_upsert, spark, source.folder, interval="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            source.deliver("invoices", {"id": 2, "_updated": "2024-06-01"})
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "id") == [(1,), (2,)]
+
+
 @pytest.fixture
 def after(spark, source, warehouse_dir):
     """Deliver rows, let a stream take them in and return its result."""
