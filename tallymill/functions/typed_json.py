@@ -24,9 +24,14 @@ def parse_object(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',{"'), seal, F.lit('":0}]')))
-    elements = sealed.try_cast("array<map<string,variant>>")
-    return F.when(F.map_contains_key(F.get(elements, 1), seal), F.get(elements, 0))
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_whole = F.try_variant_get(sealed, "$[1]", "string") == seal
+    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_parse_json(text))
+
+
+def field_of(json_object: ColumnOrName, name: str) -> Column:
+    """A field of a parsed object as a variant; null if it is missing."""
+    return F.try_variant_get(json_object, f'$["{name}"]', "variant")
 
 
 def is_given(value: Column) -> Column:
@@ -34,12 +39,17 @@ def is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def typed_value(value: Column, declared: T.DataType) -> Column:
-    """A variant as the declared type; null if it is missing or doesn't fit."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+def text_of(value: Column) -> Column:
+    """A variant as text: a string without its quotes, anything else as JSON."""
+    return value.try_cast("string")
+
+
+def typed_value(value: Column, text: Column, declared: T.DataType) -> Column:
+    """A variant, given with its text, as the declared type; null if missing or not fitting."""
+    kind = F.schema_of_variant(value)
     match declared:
         case T.TimestampNTZType():
-            return _utc_time(_matching(text, f"{_DATE}T{_TIME}({_OFFSET})?"))
+            return F.when(_matches(text, f"{_DATE}T{_TIME}({_OFFSET})?"), _utc_time(text))
         case T.DateType():
             fitting = _matching(text, _DATE)
         case T.BooleanType():
@@ -56,16 +66,20 @@ def typed_value(value: Column, declared: T.DataType) -> Column:
         case T.VariantType():
             fitting = F.when(kind.startswith("OBJECT"), value)
         case T.ArrayType():
-            items = value.try_cast("array<variant>")
-            typed = F.transform(items, lambda item: typed_value(item, declared.elementType))
+            items, element = value.try_cast("array<variant>"), declared.elementType
+            typed = F.transform(items, lambda item: typed_value(item, text_of(item), element))
             fitting = F.when(F.forall(typed, lambda item: item.isNotNull()), typed)
         case _:
             raise ValueError(f"JSON fields can't be declared as {declared.simpleString()}")
     return fitting.try_cast(declared)
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A({pattern})\z")
+
+
 def _matching(text: Column, pattern: str) -> Column:
-    return F.when(text.rlike(rf"\A({pattern})\z"), text)
+    return F.when(_matches(text, pattern), text)
 
 
 def _utc_time(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.functions.columns import names_where
-from tallymill.functions.typed_json import is_given, parse_object, typed_value
+from tallymill.functions.typed_json import field_of, is_given, parse_object, text_of, typed_value
 
 
 def conform_json(rows: DataFrame, column: str, field_types: str) -> DataFrame:
@@ -16,7 +16,10 @@ def conform_json(rows: DataFrame, column: str, field_types: str) -> DataFrame:
     JSON object), rejected (a bad field; the good ones are kept) or ok.
     """
     fields = StructType.fromDDL(field_types)
-    raw = {name: F.try_element_at("_object", F.lit(name)) for name in fields.names}
+    raw = {name: F.col(f"_raw_{name}") for name in fields.names}
+    typed = {
+        name: typed_value(raw[name], F.col(f"_text_{name}"), fields[name].dataType) for name in raw
+    }
     faults = names_where({name: is_given(raw[name]) & F.col(name).isNull() for name in sorted(raw)})
     status = (
         F.when(F.col(column).isNull(), "missing")
@@ -24,9 +27,12 @@ def conform_json(rows: DataFrame, column: str, field_types: str) -> DataFrame:
         .when(F.col("bad_fields") != "", "rejected")
         .otherwise("ok")
     )
+    # Each step is a column of its own, or every branch of a type's rule would compute it again.
     return (
         rows.withColumn("_object", parse_object(column))
-        .withColumns({field.name: typed_value(raw[field.name], field.dataType) for field in fields})
+        .withColumns({f"_raw_{name}": field_of("_object", name) for name in raw})
+        .withColumns({f"_text_{name}": text_of(raw[name]) for name in raw})
+        .withColumns(typed)
         .withColumn("bad_fields", faults)
         .select(*rows.columns, *fields.names, status.alias("status"), "bad_fields")
     )

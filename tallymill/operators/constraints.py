@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import is_absent, names_where
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import lookup, union_all
 
 
 def with_missing_fields(rows: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -25,13 +25,18 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def missing_parents(children: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Non-null values of a column that the one-column parent lacks, with their ``child_rows``."""
+def missing_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
+    """The keys without a null that only the children have, with their number of ``child_rows``.
+
+    Both frames hold just the key columns. They are stacked and counted in one aggregation, so
+    either may repeat a key any number of times.
+    """
     return (
-        children.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_key"))
-        .agg(F.count("*").alias("child_rows"))
-        .join(parent_keys.toDF("missing_key").distinct(), "missing_key", "left_anti")
+        union_all([children.dropna(), parents.withColumn("_parent", F.lit(True))])
+        .groupBy(*children.columns)
+        .agg(F.count("*").alias("child_rows"), F.count("_parent").alias("_parents"))
+        .where(F.col("_parents") == 0)
+        .drop("_parents")
     )
 
 

@@ -44,7 +44,8 @@ def roll_up_lines(
     """Sum the lines per invoice and service in one pass over all cycles, for any invoice status.
 
     Every link counts, so a repeated link counts its line again and a shared line counts for each
-    of its invoices. ``missing_fields`` names the key fields that a row lacks.
+    of its invoices. ``missing_fields`` names the key fields that a row lacks. The lines are summed
+    before they meet their header, so even a huge invoice reaches that join as a row per service.
     """
     per_service = (
         lookup(links, lines.withColumnRenamed("id", "invoice_line_id"), "invoice_line_id")
@@ -54,7 +55,7 @@ def roll_up_lines(
     headers = _v4_headers(invoices, start_cycle).select(
         F.col("id").alias("invoice_id"), "billing_cycle", "account_id", "status", "is_trial"
     )
-    rolled_up = lookup(per_service, headers, "invoice_id").select(*KEY, *VALUES)
+    rolled_up = per_service.join(headers, "invoice_id").select(*KEY, *VALUES)
     return with_missing_fields(rolled_up, KEY)
 
 

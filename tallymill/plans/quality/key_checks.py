@@ -1,5 +1,8 @@
 """Checks of the keys that the models rely on but that no source enforces."""
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,22 +69,34 @@ def query_pk_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def query_fk_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List every value that points to a row which doesn't exist, with its number of rows."""
+    """List every value that points to a row which doesn't exist, with its number of rows.
+
+    All references are checked together, each known in the shuffle only by its number.
+    """
     catalog = Catalog(spark, source_dir)
-    findings = []
+    names, pointing, pointed_at = [], defaultdict(dict), defaultdict(list)
     for table, parents in FOREIGN_KEYS.items():
-        children = catalog.current(table)
         for column, parent in parents.items():
-            # An id exists if any version of it does, so parents needn't be deduplicated whole.
-            versions = catalog.delivered(parent)
-            findings.append(
-                missing_parents(children, column, versions.select(versions.columns[0])).select(
-                    F.lit(f"{table}.{column}").alias("reference"),
-                    F.col("missing_key").cast("bigint"),
-                    "child_rows",
-                )
-            )
-    return union_all(findings)
+            pointing[table][len(names)] = column
+            pointed_at[parent].append(len(names))
+            names.append(f"{table}.{column}")
+
+    def parent_keys(table: str) -> DataFrame:
+        # An id exists if any version of it does, so parents needn't be deduplicated.
+        versions = catalog.delivered(table)
+        return _numbered_keys(versions, dict.fromkeys(pointed_at[table], versions.columns[0]))
+
+    children = (_numbered_keys(catalog.current(table), keys) for table, keys in pointing.items())
+    orphans = missing_parents(union_all(children), union_all(map(parent_keys, pointed_at)))
+    return orphans.withColumn("reference", F.lit(names)[F.col("reference")])
+
+
+def _numbered_keys(rows: DataFrame, columns: Mapping[int, str]) -> DataFrame:
+    keys = (
+        F.struct(F.lit(number).alias("reference"), F.col(name).cast("bigint").alias("missing_key"))
+        for number, name in columns.items()
+    )
+    return rows.select(F.inline(F.array(*keys)))
 
 
 def query_digit_keys(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from
     # the skew join. This keeps the true size of every block five times larger than the median.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Backfills and micro-batches repeat more distinct stages than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 import io
 import itertools
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -26,6 +27,8 @@ from tallymill.sources.schemas import SOURCE_TABLES
 
 at = datetime.fromisoformat
 
+_STDOUT_LOCK = threading.Lock()
+
 
 class Deliveries:
     """A folder of source tables, which Spark reads as a catalog and DuckDB as views."""
@@ -98,7 +101,7 @@ def _tolerant(value: Any) -> Any:
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     """The frame's physical plan as text; the final one if the frame has been collected."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         frame.explain(mode)
     return text.getvalue()
 

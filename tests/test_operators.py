@@ -83,7 +83,7 @@ def test_constraints_skip_nulls_and_count_repeats(spark):
     rows = spark.createDataFrame([(key,) for key in (1, 1, 2, 9, 9, None, None)], "key bigint")
     parents = spark.range(3).toDF("key")
     assert rows_of(constraints.repeated_keys(rows, ["key"])) == [(1, 2), (9, 2)]
-    assert rows_of(constraints.missing_parents(rows, "key", parents)) == [(9, 2)]
+    assert rows_of(constraints.missing_parents(rows, parents)) == [(9, 2)]
     assert rows_of(constraints.count_orphans(rows, {"key": parents})) == [(7, 2)]
 
 
