@@ -32,7 +32,9 @@ def prefixed_code(prefix: str, number: ColumnOrName) -> Column:
 
 def digit_key(code: ColumnOrName, key_type: str = "int") -> Column:
     """The number formed by the code's digits 0 to 9; null without digits or if it overflows."""
-    return F.regexp_replace(code, "[^0-9]", "").try_cast(key_type)
+    digits = F.regexp_replace(code, "[^0-9]", "")
+    # A cast that fails costs Spark an exception, so codes without digits don't get that far.
+    return F.when(as_column(code).rlike("[0-9]"), digits.try_cast(key_type))
 
 
 def time_id(day: ColumnOrName) -> Column:

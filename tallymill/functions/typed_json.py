@@ -85,8 +85,8 @@ def _matching(text: Column, pattern: str) -> Column:
 def _utc_time(text: Column) -> Column:
     wall_time = F.substring(text, 1, 19).try_cast("timestamp_ntz")
     hours, minutes = (F.substring(text, start, 2).try_cast("int") for start in (21, 24))
-    sign = F.when(F.substring(text, 20, 1) == "-", -1).otherwise(1)
-    offset_minutes = F.coalesce(sign * (hours * 60 + minutes), F.lit(0))
+    sign, size = F.substring(text, 20, 1), hours * 60 + minutes
+    offset_minutes = F.when(sign == "+", size).when(sign == "-", -size).otherwise(0)
     return wall_time - F.make_dt_interval(mins=offset_minutes)
 
 

@@ -41,6 +41,7 @@ from tallymill.plans.sales import (
     revenue,
     usage,
 )
+from tallymill.session import map_concurrently
 from tallymill.streaming.accruals import stream_usage_accrual
 from tallymill.streaming.customers import stream_customer_history
 from tallymill.streaming.invoices import stream_invoice_upsert
@@ -152,13 +153,23 @@ def written_plans(monkeypatch):
 
 @pytest.mark.parametrize("entry_point", STATEMENTS, ids=lambda function: function.__name__)
 def test_result_equals_plain_sql_and_comes_from_scalable_plans(
-    spark, configure, deliveries, written_plans, entry_point
+    spark, configure, sample, dirty, empty, written_plans, entry_point
 ):
+    def compare(deliveries):
+        result = entry_point(spark, deliveries.folder)
+        assert_matches(result, deliveries.expected(STATEMENTS[entry_point]))
+        return plan_of(result)
+
     # A zone with daylight saving time, far from both UTC and local time, must make no difference.
     configure("spark.sql.session.timeZone", "America/Los_Angeles")
-    result = entry_point(spark, deliveries.folder)
-    assert [plan for plan in (*written_plans, plan_of(result)) if UNSCALABLE.search(plan)] == []
-    assert_matches(result, deliveries.expected(STATEMENTS[entry_point]))
+    final_plans = map_concurrently(spark, compare, [sample, dirty, empty])
+    assert [plan for plan in written_plans + final_plans if UNSCALABLE.search(plan)] == []
+
+
+def test_the_plan_check_spots_cross_joins_and_global_windows(spark):
+    rows = spark.range(9)
+    for frame in (rows.crossJoin(rows), rows.selectExpr("rank() OVER (ORDER BY id % 2)")):
+        assert UNSCALABLE.search(plan_of(frame))
 
 
 def test_dirty_rows_give_every_statement_something_to_compare(dirty):
