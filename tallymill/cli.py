@@ -11,6 +11,7 @@ from tallymill.clock import first_day, last_closed_month, parse_instant, utc_now
 from tallymill.commands import GROUPS
 from tallymill.session import build_session
 from tallymill.sources.location import Location
+from tallymill.sources.scratch import materialize
 from tallymill.sources.text_files import write_csv, write_json_lines
 
 
@@ -73,8 +74,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
     now = utc_now()
     closed = last_closed_month(now)
     by_the_clock = {"run_at": now, "month": closed, "last_month": closed}
-    _, *parameters = inspect.signature(command).parameters.values()
-    for parameter in (each for each in parameters if each.kind != each.KEYWORD_ONLY):
+    _, *after_session = inspect.signature(command).parameters.values()
+    parameters = [each for each in after_session if each.kind != each.KEYWORD_ONLY]
+    for parameter in parameters:
         name, default = parameter.name, parameter.default
         if default is not None:
             default = by_the_clock.get(name, default)
@@ -82,21 +84,25 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         parser.add_argument(f"--{name.replace('_', '-')}", **(need | OPTIONS[name]))
     parser.add_argument("--output", help="new folder for the whole result")
     parser.add_argument("--format", choices=WRITERS, default="parquet", help="of the output")
-    parser.set_defaults(command=command)
+    parser.add_argument("--expect-empty", action="store_true", help="fail if the result has rows")
+    parser.set_defaults(command=command, parameters=[parameter.name for parameter in parameters])
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command, and write its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    command, output, file_format = (options.pop(name) for name in ("command", "output", "format"))
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallymill").setLevel(logging.INFO)
 
     spark = build_session()
-    result = command(spark, **options)
+    result = options.command(spark, **{name: getattr(options, name) for name in options.parameters})
     if not isinstance(result, DataFrame):
         return
-    if output:
-        WRITERS[file_format](result, Location(spark, output))
+    if options.expect_empty:
+        result = materialize(result)
+    if options.output:
+        WRITERS[options.format](result, Location(spark, options.output))
     else:
         result.show(truncate=60)
+    if options.expect_empty and (count := result.count()):
+        raise SystemExit(f"expected no rows but found {count}")

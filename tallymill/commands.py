@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.clock import parse_instant
 from tallymill.jobs import accountant, replication, retail, sync
 from tallymill.jobs import balances as wallets
-from tallymill.jobs.cursors import run_cursor_reset
+from tallymill.jobs.cursors import reset_cursors, run_cursor_reset
 from tallymill.jobs.customers import run_customer_snapshot
 from tallymill.jobs.daily import run_daily_revenue
 from tallymill.jobs.first_cycles import replay_first_cycles
@@ -77,11 +77,14 @@ def replicate(
     destination_db: str | None = None,
     run_at: datetime | None = None,
     selection: Sequence[str] = BILLING_SELECTION,
+    cursor: str | None = None,
 ) -> DataFrame:
-    """Pull what changed in the live billing database into the warehouse."""
+    """Pull what changed in the live billing database since the bookmarks, or since a cursor."""
     source = Database.from_settings(spark, source_db)
     destination = Database.from_settings(spark, destination_db) if destination_db else None
     warehouse = Warehouse(spark, warehouse_dir)
+    if cursor:
+        reset_cursors(warehouse, cursor, sync.BILLING_STATE)
     return replication.replicate_database(source, warehouse, run_at, destination, selection)
 
 

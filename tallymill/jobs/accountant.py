@@ -10,23 +10,17 @@ from tallymill.functions.local_time import instant
 from tallymill.jobs.balances import HISTORY_TABLE, record_month_ends
 from tallymill.operators.history import open_versions, versions_at
 from tallymill.operators.merge import replace_by_key
+from tallymill.periods import FIRST_MONTH, REPORT_RUNS
 from tallymill.plans.accounting.adjustments import derive_fact_balance_adjustments
 from tallymill.plans.accounting.balances import (
     balance_report_restatements,
     report_customer_balances,
 )
-from tallymill.plans.rules import FIRST_MONTH
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Table, Warehouse
 
 REPORT_TABLE = "report_customer_balances"
 
-LAST_QUARTER_RUNS = (
-    datetime(2024, 4, 30, 23),
-    datetime(2024, 5, 31, 23),
-    datetime(2024, 6, 30, 23),
-)
-
 
 def _report(catalog: Catalog, snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
     fact = derive_fact_balance_adjustments(catalog, from_month)
@@ -68,7 +62,7 @@ def replay_monthly_reports(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_times: Sequence[datetime] = LAST_QUARTER_RUNS,
+    run_times: Sequence[datetime] = REPORT_RUNS,
     first_month: str = FIRST_MONTH,
 ) -> DataFrame:
     """Catch up the month-end snapshots, build the report at each run time and return it."""
@@ -91,7 +85,7 @@ def replay_restatement_check(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_times: Sequence[datetime] = LAST_QUARTER_RUNS,
+    run_times: Sequence[datetime] = REPORT_RUNS,
 ) -> DataFrame:
     """Show what late and revised rows a report that was built at the run times is missing."""
     folder = Warehouse(spark, warehouse_dir).location.path

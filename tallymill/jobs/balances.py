@@ -10,8 +10,8 @@ from tallymill.clock import as_utc, closing_instant, last_closed_month, local_mi
 from tallymill.jobs.cursors import reset_bookmark
 from tallymill.jobs.sync import BALANCES, SyncState, sync_stream
 from tallymill.operators.history import extend_history, open_versions
+from tallymill.periods import EARLY_JUNE, FIRST_MONTH, LAST_MONTH, SNAPSHOT_RUNS
 from tallymill.plans.accounting import snapshots
-from tallymill.plans.rules import FIRST_MONTH, LAST_MONTH
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Warehouse
 
@@ -48,7 +48,7 @@ def replay_balance_sync(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_at: datetime = datetime(2024, 6, 3, 19),
+    run_at: datetime = EARLY_JUNE,
 ) -> DataFrame:
     """Load the wallets as of the day before, then do the scheduled sync of one day."""
     folder = Warehouse(spark, warehouse_dir).location.path
@@ -100,12 +100,7 @@ def replay_balance_snapshots(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_times: Sequence[datetime] = (
-        datetime(2024, 1, 31, 17),
-        datetime(2024, 2, 5, 3),
-        datetime(2024, 2, 20, 3),
-        datetime(2024, 2, 29, 17),
-    ),
+    run_times: Sequence[datetime] = SNAPSHOT_RUNS,
 ) -> DataFrame:
     """Take a snapshot at each run time, manual reruns included, and return the whole history."""
     warehouse = Warehouse(spark, warehouse_dir)

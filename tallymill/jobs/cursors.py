@@ -24,6 +24,23 @@ def reset_bookmark(table: Table, cursor: datetime) -> None:
         table.annotate(replace(state, bookmark=as_utc(cursor)).as_notes())
 
 
+def reset_cursors(
+    warehouse: Warehouse, cursor: str | None, state_id: str | None = None
+) -> list[tuple[SyncState, SyncState]]:
+    """Reset the streams of one state, or of all, to an ISO 8601 cursor.
+
+    A missing or invalid cursor is refused before anything changes. Returns each stream's state
+    before and after.
+    """
+    moment, resets = parse_instant(cursor), []
+    for table in synced_tables(warehouse):
+        before = SyncState.of(table)
+        if state_id in (None, before.stream.state_id):
+            reset_bookmark(table, moment)
+            resets.append((before, SyncState.of(table)))
+    return resets
+
+
 def run_cursor_reset(
     spark: SparkSession,
     source_dir: str,
@@ -31,20 +48,13 @@ def run_cursor_reset(
     cursor: str | None,
     state_id: str | None = None,
 ) -> DataFrame:
-    """Reset the streams of one state, or of all, to an ISO 8601 cursor and sync them again.
+    """Reset the streams of one state, or of all, to a cursor and sync them again.
 
-    A missing or invalid cursor is refused before anything changes. All bookmarks are reset before
-    the first replay, so the next ordinary sync finishes a recovery that was stopped. Replayed rows
-    are upserted by id and never double. Returns a log line per stream.
+    All bookmarks are reset before the first replay, so the next ordinary sync finishes a recovery
+    that was stopped. Replayed rows are upserted by id and never double. Returns a line per stream.
     """
-    moment = parse_instant(cursor)
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    resets = []
-    for table in synced_tables(warehouse):
-        before = SyncState.of(table)
-        if state_id in (None, before.stream.state_id):
-            reset_bookmark(table, moment)
-            resets.append((before, SyncState.of(table)))
+    resets = reset_cursors(warehouse, cursor, state_id)
 
     def replay(states: tuple[SyncState, SyncState]) -> tuple:
         before, reset = states

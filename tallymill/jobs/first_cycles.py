@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import union_all
+from tallymill.periods import END_OF_MARCH
 from tallymill.plans.sales.accounts import dim_first_cycle
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Warehouse
@@ -29,7 +30,7 @@ def replay_first_cycles(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    run_times: Sequence[datetime | None] = (datetime(2024, 3, 31, 19), None),
+    run_times: Sequence[datetime | None] = (END_OF_MARCH, None),
 ) -> DataFrame:
     """Add first cycles at each run time (None: on all rows); return them with their run."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.clock import add_months, first_day
 from tallymill.functions.money import AMOUNT, TOTAL
+from tallymill.periods import RECONCILED_MONTH
 from tallymill.plans.accounting.adjustments import (
     derive_decrease_report,
     derive_fact_balance_adjustments,
@@ -65,7 +66,10 @@ def check_exports(folder: Location) -> DataFrame:
 
 
 def run_month_end_reconciliation(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month: str = "2024-01"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    month: str = RECONCILED_MONTH,
 ) -> DataFrame:
     """Export a month, check the files, and store and return the findings.
 

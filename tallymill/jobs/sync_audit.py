@@ -16,6 +16,7 @@ from tallymill.jobs.sync import (
 )
 from tallymill.operators.joins import union_all
 from tallymill.operators.merge import DELETED_AT
+from tallymill.periods import END_OF_MAY
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Table, Warehouse
@@ -56,7 +57,7 @@ def replay_sync_audit(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    since: datetime = datetime(2024, 5, 31, 19),
+    since: datetime = END_OF_MAY,
 ) -> DataFrame:
     """Sync the daily run's streams at an earlier time, and show how far they lag by now."""
     then, warehouse = Catalog(spark, source_dir).through(since), Warehouse(spark, warehouse_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.cycles import CYCLE_PARTITIONS
 from tallymill.operators.merge import compare
+from tallymill.periods import END_OF_MAY
 from tallymill.plans.sales.usage import AMOUNTS, KEY, derive_fact_usages
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.scratch import materialize, scratch_folder
@@ -60,7 +61,7 @@ def replay_usage_refresh(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    since: datetime = datetime(2024, 5, 31, 19),
+    since: datetime = END_OF_MAY,
 ) -> DataFrame:
     """Build the fact as of an earlier time, refresh it on all rows and list what has changed."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)

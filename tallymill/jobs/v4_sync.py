@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.clock import utc_now
 from tallymill.operators.merge import apply_change_feed, change_feed
+from tallymill.periods import END_OF_JULY, END_OF_MARCH
 from tallymill.plans.extract.v4_invoices import (
     KEY,
     START_CYCLE,
@@ -88,7 +89,7 @@ def replay_v4_invoice_sync(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    since: datetime = datetime(2024, 3, 31, 19),
+    since: datetime = END_OF_MARCH,
 ) -> DataFrame:
     """Sync at an earlier run time and then on all rows.
 
@@ -105,8 +106,8 @@ def replay_v4_changeset(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    last_loaded_at: datetime = datetime(2024, 3, 31, 19),
-    run_at: datetime = datetime(2024, 7, 31, 19),
+    last_loaded_at: datetime = END_OF_MARCH,
+    run_at: datetime = END_OF_JULY,
 ) -> DataFrame:
     """Export and return the feed that catches up a loader from its last load."""
     catalog = Catalog(spark, source_dir)

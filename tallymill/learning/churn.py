@@ -7,6 +7,7 @@ from tallymill.clock import add_months, closing_instant
 from tallymill.functions.cycles import cycle_month, is_cycle
 from tallymill.functions.local_time import month_number, month_start
 from tallymill.learning.fitting import clipped, fit_classifier, store_model, with_probability
+from tallymill.periods import CHURN_MONTH
 from tallymill.plans.rules import is_revenue
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.scratch import materialize
@@ -67,7 +68,7 @@ def score_churn(examples: DataFrame, month: str, warehouse: Warehouse) -> DataFr
 
 
 def backtest_churn_risk(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month: str = "2024-03"
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month: str = CHURN_MONTH
 ) -> DataFrame:
     """Train and score on what was known at a month's close, and add who really ``churned``."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)

@@ -7,6 +7,7 @@ from tallymill.clock import closing_instant
 from tallymill.learning.churn import churn_examples, score_churn, train_churn_model
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_per_group
+from tallymill.periods import CHURN_MONTH
 from tallymill.plans.rules import accounts_for_sales
 from tallymill.plans.sales.customers import derive_dim_customer
 from tallymill.sources.catalog import Catalog
@@ -40,7 +41,7 @@ def publish_churn_follow_ups(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    month: str = "2024-03",
+    month: str = CHURN_MONTH,
     count: int = 20,
 ) -> DataFrame:
     """Train the churn model on what was known at a month's close and replace the call lists."""

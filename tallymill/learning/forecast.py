@@ -12,6 +12,7 @@ from tallymill.functions.cycles import cycle_month, is_cycle
 from tallymill.functions.local_time import month_number, month_start
 from tallymill.functions.money import or_zero, total_of
 from tallymill.learning.fitting import clipped, fit_median_regression, store_model, with_prediction
+from tallymill.periods import FORECAST_MONTH
 from tallymill.plans.rules import is_usage_bill
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.scratch import materialize
@@ -81,7 +82,7 @@ def backtest_usage_forecast(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    last_month: str = "2024-05",
+    last_month: str = FORECAST_MONTH,
 ) -> DataFrame:
     """Train and forecast on the cycles up to a month, and add the next month's ``actual`` usage."""
     usage = materialize(monthly_usage(Catalog(spark, source_dir).current("bills")))

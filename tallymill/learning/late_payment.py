@@ -11,6 +11,7 @@ from tallymill.functions.money import or_zero
 from tallymill.learning.fitting import clipped, fit_classifier, store_model, with_probability
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import latest_rows
+from tallymill.periods import LATE_PAYMENT_MONTH
 from tallymill.plans.rules import is_revenue
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.scratch import materialize
@@ -107,7 +108,10 @@ def score_late_payment(invoices: DataFrame, decided: DataFrame, warehouse: Wareh
 
 
 def backtest_late_payment_risk(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, month: str = "2024-04"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    month: str = LATE_PAYMENT_MONTH,
 ) -> DataFrame:
     """Score a UTC month's invoices on what was known at its start, and add which were ``late``."""
     versions = Catalog(spark, source_dir).delivered("invoices")

@@ -8,6 +8,7 @@ from tallymill.functions.local_time import shift_month
 from tallymill.functions.money import minus, or_zero, total_of
 from tallymill.operators.joins import union_all
 from tallymill.operators.merge import compare
+from tallymill.periods import FIRST_MONTH, LAST_MONTH
 from tallymill.plans.accounting.adjustments import (
     amounts_by_bucket,
     derive_fact_balance_adjustments,
@@ -18,7 +19,7 @@ from tallymill.plans.accounting.snapshots import (
     month_end_span,
     snapshot_span,
 )
-from tallymill.plans.rules import DECREASE, FIRST_MONTH, INCREASE, LAST_MONTH, accounts_for_books
+from tallymill.plans.rules import DECREASE, INCREASE, accounts_for_books
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import publish
 

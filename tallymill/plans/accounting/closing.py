@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.clock import add_months, closing_instant, first_day
 from tallymill.functions.local_time import instant, local_date, month_label, month_start, to_utc
 from tallymill.functions.money import or_zero, total_of
+from tallymill.periods import AGED_MONTH
 from tallymill.plans.rules import accounts_for_books, is_revenue
 from tallymill.sources.catalog import Catalog
 
@@ -66,7 +67,7 @@ def query_local_month_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def query_receivables_aging(
-    spark: SparkSession, source_dir: str, month: str = "2024-05"
+    spark: SparkSession, source_dir: str, month: str = AGED_MONTH
 ) -> DataFrame:
     """Age the receivables as they stood at a month's close; later payments have no effect."""
     at_close = Catalog(spark, source_dir).before(closing_instant(month))

@@ -7,10 +7,11 @@ from tallymill.functions.columns import is_absent, spelling
 from tallymill.functions.local_time import shift_month
 from tallymill.functions.money import exceeds_tolerance, minus, or_zero, total_of
 from tallymill.operators.joins import lookup
+from tallymill.periods import FIRST_MONTH, LAST_MONTH
 from tallymill.plans.accounting.adjustments import derive_fact_balance_adjustments
 from tallymill.plans.accounting.balances import BUCKETS, monthly_movements
 from tallymill.plans.accounting.snapshots import month_end_balances
-from tallymill.plans.rules import FIRST_MONTH, LAST_MONTH, accounts_for_books, accounts_for_sales
+from tallymill.plans.rules import accounts_for_books, accounts_for_sales
 from tallymill.plans.sales.customers import derive_dim_customer
 from tallymill.plans.sales.payment_requests import addressed_requests
 from tallymill.plans.sales.usage import derive_fact_usages

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.money import AMOUNT, exceeds_tolerance, minus, or_zero, total_of
 from tallymill.operators.joins import null_safe_join, union_all
 from tallymill.operators.ranking import first_per_group
+from tallymill.periods import FIRST_MONTH, LAST_MONTH
 from tallymill.plans.accounting.adjustments import (
     booked_adjustments,
     derive_fact_balance_adjustments,
@@ -91,12 +92,23 @@ def month_end_findings(report: DataFrame, increases: DataFrame, decreases: DataF
     ).where(exceeds_tolerance("difference"))
 
 
-def query_recon_balance_selfcheck(spark: SparkSession, source_dir: str) -> DataFrame:
+def query_recon_balance_selfcheck(
+    spark: SparkSession,
+    source_dir: str,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+) -> DataFrame:
     """Check every month of the balance report against its own closing snapshots."""
-    return recon_balance_selfcheck(derive_report_customer_balances(Catalog(spark, source_dir)))
+    report = derive_report_customer_balances(Catalog(spark, source_dir), first_month, last_month)
+    return recon_balance_selfcheck(report)
 
 
-def query_recon_summary_vs_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+def query_recon_summary_vs_detail(
+    spark: SparkSession,
+    source_dir: str,
+    first_month: str = FIRST_MONTH,
+    last_month: str = LAST_MONTH,
+) -> DataFrame:
     """Check every month of the balance report against the rows of the detail reports.
 
     All three come from one pass over the adjustments. The details' payments and invoices change
@@ -107,6 +119,6 @@ def query_recon_summary_vs_detail(spark: SparkSession, source_dir: str) -> DataF
     fact = materialize(derive_fact_balance_adjustments(catalog).select(*columns))
     accounts = catalog.current("accounts")
     return recon_summary_vs_detail(
-        derive_report_customer_balances(catalog, fact=fact),
+        derive_report_customer_balances(catalog, first_month, last_month, fact),
         *(booked_adjustments(fact, accounts, kind) for kind in DIRECTIONS.values()),
     )

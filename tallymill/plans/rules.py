@@ -27,10 +27,6 @@ DECREASE = "decrease"
 # The balance type of money that the customer paid in; every other type is promotion money.
 PRIMARY = "primary"
 
-# The closed months that reports cover unless they are given another range.
-FIRST_MONTH = "2022-07"
-LAST_MONTH = "2024-06"
-
 
 def is_issued() -> Column:
     """An invoice that is open or paid, so neither a draft nor void."""

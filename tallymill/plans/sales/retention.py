@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.cycles import cycle_month, is_cycle
 from tallymill.functions.local_time import month_number, month_start, shift_month
 from tallymill.functions.money import amount_if, minus, total_of
-from tallymill.plans.rules import FIRST_MONTH, LAST_MONTH, accounts_for_sales
+from tallymill.periods import FIRST_MONTH, LAST_MONTH
+from tallymill.plans.rules import accounts_for_sales
 from tallymill.plans.sales.accounts import derive_dim_sale_account
 from tallymill.plans.sales.revenue import account_months
 from tallymill.plans.sales.usage import derive_fact_usages

@@ -68,3 +68,11 @@ def test_a_run_time_may_carry_an_offset(source, warehouse, warehouse_dir):
     folders = ["--source-dir", source.folder, "--warehouse-dir", warehouse_dir]
     cli.main(["run", "balance-sync", *folders, "--run-at", "2024-06-03T02:00+07:00", "--cursor="])
     assert rows_of(warehouse.read("balances"), "id") == [(1,)]
+
+
+def test_a_check_can_fail_a_scheduled_run(dirty, empty):
+    check = ["check", "bills-vs-lines", "--expect-empty", "--source-dir"]
+    cli.main([*check, empty.folder])
+    findings = dirty.expected("recon_bills_vs_lines").num_rows
+    with pytest.raises(SystemExit, match=f"found {findings}$"):
+        cli.main([*check, dirty.folder])

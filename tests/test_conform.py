@@ -74,6 +74,14 @@ def test_a_rejected_row_keeps_its_good_fields_and_names_the_others_in_order(spar
     assert conformed(spark, [reply], "z int, m int, a int", "m", "bad_fields") == [(5, "a,z")]
 
 
+def test_text_and_objects_are_not_taken_for_each_other(spark):
+    replies = ['{"text": "", "object": {"a": 1}}', '{"text": {"a": 1}, "object": "{}"}']
+    assert conformed(spark, replies, "text string, object variant", "text", "bad_fields") == [
+        ("", ""),
+        (None, "object,text"),
+    ]
+
+
 def test_a_type_without_a_rule_is_refused(spark):
     with pytest.raises(ValueError, match="binary"):
         conformed(spark, ["{}"], "a binary", "a")
