@@ -9,7 +9,7 @@ from tallymill.functions.cycles import CYCLE_PARTITIONS
 from tallymill.functions.money import total_of
 from tallymill.plans.rules import is_usage_bill
 from tallymill.sources.catalog import Catalog
-from tallymill.sources.warehouse import Warehouse
+from tallymill.sources.warehouse import Table, Warehouse
 from tallymill.streaming.batches import drain, revise, update_sums
 
 TABLE = "live_usage_accrual"
@@ -17,16 +17,17 @@ KEY = ("billing_cycle", "account_id", "service_name")
 AMOUNTS = ("subtotal", "total")
 
 
-def _terms(bills: DataFrame, lines: DataFrame) -> DataFrame:
+def _terms(bills: Table, lines: DataFrame) -> DataFrame:
     """Sum the lines per bill. Counting known amounts tells a sum of 0 from one of only nulls."""
+    lines = lines.select(F.col("bill_id").alias("id"), *AMOUNTS).dropna(subset="id")
     return (
-        lines.groupBy(F.col("bill_id").alias("id"))
+        lines.groupBy("id")
         .agg(
             F.count("*").alias("line_count"),
             *(total_of(name).alias(name) for name in AMOUNTS),
             *(F.count(name).alias(f"known_{name}") for name in AMOUNTS),
         )
-        .join(bills, "id")
+        .join(bills.read(bills.partitions_of(lines)), "id")
         .drop("id")
     )
 
@@ -45,12 +46,12 @@ def stream_usage_accrual(
     starts; ``reload_bills`` reads them again and regroups all lines accordingly.
     """
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    bills = warehouse.table(f"_{TABLE}_bills")
+    bills = warehouse.table_by_id(f"_{TABLE}_bills")
     if reload_bills or not bills.exists:
         bills.replace(catalog.current("bills").where(is_usage_bill()).select("id", *KEY))
     latest = warehouse.table_by_id(f"_{TABLE}_lines")
     accruals = warehouse.table(TABLE, CYCLE_PARTITIONS)
-    terms = partial(_terms, bills.read())
+    terms = partial(_terms, bills)
 
     def absorb(batch: DataFrame) -> None:
         update_sums(accruals, revise(latest, batch), terms, KEY, "line_count", basis=bills.version)
