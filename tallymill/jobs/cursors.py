@@ -9,6 +9,7 @@ from tallymill.clock import as_utc, parse_instant
 from tallymill.jobs.sync import INCREMENTAL, SyncState, sync_stream, synced_tables
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.literals import literal_rows
 from tallymill.sources.warehouse import Table, Warehouse
 
 RESET_LOG = (
@@ -56,18 +57,18 @@ def run_cursor_reset(
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
     resets = reset_cursors(warehouse, cursor, state_id)
 
-    def replay(states: tuple[SyncState, SyncState]) -> tuple:
+    def replay(states: tuple[SyncState, SyncState]) -> dict:
         before, reset = states
         stream = reset.stream
         log = sync_stream(catalog, warehouse, stream).log_entry()
-        return (
-            stream.state_id,
-            stream.name,
-            stream.method,
-            before.bookmark,
-            reset.bookmark,
-            log["rows_read"],
-            log["target_rows"],
-        )
+        return {
+            "state_id": stream.state_id,
+            "stream": stream.name,
+            "method": stream.method,
+            "bookmark_before": before.bookmark,
+            "bookmark_reset": reset.bookmark,
+            "rows_replayed": log["rows_read"],
+            "target_rows": log["target_rows"],
+        }
 
-    return spark.createDataFrame(map_concurrently(spark, replay, resets), RESET_LOG)
+    return literal_rows(spark, map_concurrently(spark, replay, resets), RESET_LOG)

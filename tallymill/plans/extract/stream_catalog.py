@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tallymill.operators.joins import union_all
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.literals import literal_rows
 from tallymill.sources.selection import BILLING_SELECTION, selected_columns, selected_tables
 
 # The JSON Schema names under which loaders know column types; any other type is a string.
@@ -56,4 +57,4 @@ def query_selected_streams_catalog(
         rows = catalog.delivered(name)
         if columns := selected_columns(selection, name, rows.columns):
             descriptions.append(describe_columns(name, rows.select(*columns)))
-    return union_all(descriptions) if descriptions else spark.createDataFrame([], DESCRIPTION)
+    return union_all(descriptions) if descriptions else literal_rows(spark, [], DESCRIPTION)

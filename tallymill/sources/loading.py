@@ -1,6 +1,12 @@
-"""Loading batches of versioned rows into stored tables."""
+"""Loading batches of versioned rows into stored tables that are partitioned by ranges of ids.
 
+Ids are handed out in sequence and mostly recent records change, so a batch touches few ranges,
+where it would touch every hash bucket. Other ids make merges larger, but never wrong or lopsided.
+"""
+
+import math
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +15,36 @@ from tallymill.operators.merge import upsert, without_deleted
 from tallymill.operators.ranking import latest_rows
 from tallymill.sources.warehouse import Notes, Table
 
-# A rewritten partition is cut into files of consecutive ids, each merged and written by one task.
-IDS_PER_FILE = 250_000
-FILES_PER_PARTITION = 16
+ROWS_PER_PARTITION = 1_000_000
+
+# A table starts with at most the first number of ranges, and its ranges wrap at the second.
+MAX_FIRST_RANGES = 4_096
+MAX_RANGES = 16_384
+
+# Rows are gathered by partition if a task would otherwise write more files than this.
+FILES_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Ranges of ``width`` ids, about ``count`` of which hold a table's first rows."""
+
+    width: int
+    count: int
+
+    @staticmethod
+    def fitting(rows: DataFrame) -> "IdRanges":
+        """Ranges that hold about ``spark.tallymill.rowsPerPartition`` rows, if the ids are even."""
+        setting = rows.sparkSession.conf.get("spark.tallymill.rowsPerPartition", None)
+        size = int(setting or ROWS_PER_PARTITION)
+        total, lowest, highest = rows.agg(F.count("id"), F.min("id"), F.max("id")).first()
+        count = min(total // size + 1, MAX_FIRST_RANGES)
+        width = (highest - lowest) // count + 1 if total else size
+        return IdRanges(min(max(width, size), 2**62), count)
+
+    def of(self, key: str) -> str:
+        """The SQL expression that partitions a table by these ranges of a column."""
+        return f"pmod({key} div {self.width}, {MAX_RANGES})"
 
 
 def upsert_into(
@@ -22,25 +55,31 @@ def upsert_into(
     hard_delete: bool = False,
     notes: Notes | None = None,
 ) -> None:
-    """Merge a batch by id, reading and rewriting only the ``partitions`` in which it falls.
+    """Merge a batch by id, reading and rewriting only the stored ``partitions`` in which it falls.
 
     With ``hard_delete``, an id whose latest row is a deletion marker is removed; otherwise the
     marker is stored, so that no older row can bring the id back.
     """
-    if target.exists and not partitions:
-        target.annotate(notes or {})
-        return
-    fills_one_folder = len(partitions) == 1
-    if target.exists:
-        cluster = None if fills_one_folder else _file_of_row(target)
-        merged = upsert(target.read(partitions), batch, version=version, cluster=cluster)
+
+    def store(rows: DataFrame, rebalance: bool = False) -> None:
+        rows = without_deleted(rows) if hard_delete else rows
+        target.replace_partitions(partitions, rows, notes, rebalance)
+
+    if not target.exists:
+        ranges = IdRanges.fitting(batch)
+        target.lay_out(ranges.of("id"))
+        store(latest_rows(batch, version=version), rebalance=ranges.count > FILES_PER_TASK)
+    elif partitions:
+        cluster = _file_of_row(target, len(partitions))
+        store(upsert(target.read(partitions), batch, version=version, cluster=cluster))
     else:
-        merged = latest_rows(batch, version=version)
-    rows = without_deleted(merged) if hard_delete else merged
-    is_clustered = target.exists or fills_one_folder
-    target.replace_partitions(partitions, rows, notes, rebalance=not is_clustered)
+        target.annotate(notes or {})
 
 
-def _file_of_row(target: Table) -> Column:
-    block = F.expr(f"pmod(id div {IDS_PER_FILE}, {FILES_PER_PARTITION})")
-    return F.xxhash64(target.partition_label, block)
+def _file_of_row(target: Table, partition_count: int) -> Column | None:
+    """Cut the partitions into a few files per task; None if each task may write to all of them."""
+    if partition_count <= FILES_PER_TASK:
+        return None
+    tasks = int(target.location.spark.conf.get("spark.sql.shuffle.partitions"))
+    files_per_partition = math.ceil(tasks * FILES_PER_TASK / partition_count)
+    return F.xxhash64(target.partition_label, F.pmod(F.hash("id"), files_per_partition))

@@ -22,8 +22,6 @@ from tallymill.sources.scratch import shared_folder
 
 PARTITION = "partition"
 UNPARTITIONED = "all"
-IDS_PER_PARTITION = 4_000_000
-MAX_ID_PARTITIONS = 16_384
 
 Notes = Mapping[str, Any]
 
@@ -66,6 +64,11 @@ class Table:
         expression = self._current.partition_by
         return F.expr(expression).cast("string") if expression else F.lit(UNPARTITIONED)
 
+    def lay_out(self, partition_by: str) -> None:
+        """Choose the partitions of a table that hasn't been written; a stored one keeps its own."""
+        if not self.exists:
+            self._current = replace(self._current, partition_by=partition_by)
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The labels of the partitions in which the rows belong."""
         return sorted(label for (label,) in rows.select(self.partition_label).distinct().collect())
@@ -178,16 +181,6 @@ class Warehouse:
         """Open a table, which needn't exist yet."""
         return Table(self.location / name, partition_by)
 
-    def table_by_id(self, name: str, key: str = "id") -> Table:
-        """Open a table that is partitioned by ranges of a whole-number key.
-
-        Ids are handed out in sequence and mostly recent records change, so a batch touches few
-        ranges, where it would touch every hash bucket. The ranges wrap, which bounds their number
-        whatever the ids are. ``spark.tallymill.idsPerPartition`` sets the width for new tables.
-        """
-        width = int(self.spark.conf.get("spark.tallymill.idsPerPartition", str(IDS_PER_PARTITION)))
-        return self.table(name, f"pmod({key} div {width}, {MAX_ID_PARTITIONS})")
-
     def read(self, name: str) -> DataFrame:
         """The stored rows of a table."""
         return self.table(name).read()

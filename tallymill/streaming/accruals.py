@@ -9,6 +9,7 @@ from tallymill.functions.cycles import CYCLE_PARTITIONS
 from tallymill.functions.money import total_of
 from tallymill.plans.rules import is_usage_bill
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.loading import IdRanges
 from tallymill.sources.warehouse import Table, Warehouse
 from tallymill.streaming.batches import drain, revise, update_sums
 
@@ -46,10 +47,11 @@ def stream_usage_accrual(
     starts; ``reload_bills`` reads them again and regroups all lines accordingly.
     """
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    bills = warehouse.table_by_id(f"_{TABLE}_bills")
+    bills = warehouse.table(f"_{TABLE}_bills")
     if reload_bills or not bills.exists:
+        bills.lay_out(IdRanges.fitting(catalog.delivered("bills")).of("id"))
         bills.replace(catalog.current("bills").where(is_usage_bill()).select("id", *KEY))
-    latest = warehouse.table_by_id(f"_{TABLE}_lines")
+    latest = warehouse.table(f"_{TABLE}_lines")
     accruals = warehouse.table(TABLE, CYCLE_PARTITIONS)
     terms = partial(_terms, bills)
 

@@ -18,7 +18,7 @@ def stream_invoice_upsert(
 ) -> DataFrame:
     """Keep each invoice's latest version. Unlike a bookmark, the stream misses no late row."""
     warehouse = Warehouse(spark, warehouse_dir)
-    invoices = warehouse.table_by_id(TABLE)
+    invoices = warehouse.table(TABLE)
     arriving = Catalog(spark, source_dir).arriving("invoices", files_per_batch)
     drain(arriving, warehouse, TABLE, lambda batch: revise(invoices, batch), interval)
     return invoices.read()

@@ -41,7 +41,7 @@ def stream_daily_balance_movements(
     A revised adjustment is taken out of its old day and account and added to its new ones.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    latest = warehouse.table_by_id(f"_{TABLE}_adjustments")
+    latest = warehouse.table(f"_{TABLE}_adjustments")
     movements = warehouse.table(TABLE, partition_by="substring(date_id, 1, 7)")
     arriving = Catalog(spark, source_dir).arriving("balance_adjustments", files_per_batch)
 

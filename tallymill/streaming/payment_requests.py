@@ -39,7 +39,7 @@ def stream_open_payment_requests(
     batch recomputes only the tenants that its requests belong or belonged to.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    latest, tenants = warehouse.table_by_id(f"_{TABLE}_requests"), warehouse.table(TABLE)
+    latest, tenants = warehouse.table(f"_{TABLE}_requests"), warehouse.table(TABLE)
 
     def recompute(affected: DataFrame) -> DataFrame:
         # Spark moves the join below the aggregation if it can broadcast the affected tenants.

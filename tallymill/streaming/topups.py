@@ -10,6 +10,7 @@ from tallymill.operators.ranking import first_per_group
 from tallymill.plans.rules import INCREASE
 from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.loading import IdRanges
 from tallymill.sources.warehouse import Warehouse
 from tallymill.streaming.batches import Revision, drain, replace_groups, revise
 
@@ -62,10 +63,9 @@ def stream_topup_matching(
     rows name or used to name.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    matches = warehouse.table_by_id(TABLE, "payment_id")
+    matches = warehouse.table(TABLE)
     sides = {
-        name: warehouse.table_by_id(f"_{TABLE}_{name}")
-        for name in ("payments", "balance_adjustments")
+        name: warehouse.table(f"_{TABLE}_{name}") for name in ("payments", "balance_adjustments")
     }
 
     def rematch(affected: DataFrame) -> DataFrame:
@@ -84,6 +84,7 @@ def stream_topup_matching(
         payments, credits = map_concurrently(spark, revise_side, sides)
         notes = {**payments.notes, **credits.notes}
         if not matches.exists:
+            matches.lay_out(IdRanges.fitting(payments.latest.read()).of("payment_id"))
             everything = match_topups(payments.latest.read(), credits.latest.read())
             matches.replace(everything, notes=notes)
             return

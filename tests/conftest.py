@@ -16,14 +16,14 @@ from tests.support import Deliveries
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session. Its id ranges are narrow, so that small tables span several partitions."""
+    """A local session. Its partitions are tiny, so that even small tables span several."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.tallymill.idsPerPartition": "256",
+            "spark.tallymill.rowsPerPartition": "256",
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
