@@ -1,4 +1,4 @@
-"""Which new invoices will stay unpaid for too long, judged by how their accounts have paid."""
+"""Which new invoices will stay unpaid for too long, going by how their accounts have paid."""
 
 from datetime import datetime, time, timedelta
 

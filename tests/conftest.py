@@ -58,7 +58,7 @@ def sample(spark: SparkSession) -> Deliveries:
 
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> Deliveries:
-    """A sample that is large enough to judge estimates and learned models."""
+    """A sample that is large enough to measure estimates and learned models."""
     return Deliveries(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 

@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallymill.operators.history import build_history
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import latest_rows
 from tallymill.plans.accounting import adjustments, dimensions
 from tallymill.plans.retail.facts import sale_fact, sold_items
 from tallymill.plans.sales.payment_requests import fact_payment_requests
-from tests.support import at, plan_of
+from tests.support import at, plan_of, rows_of
 
 ROWS = 120_000
 
@@ -82,6 +83,18 @@ def test_charges_of_a_hot_account_and_without_invoice_are_split(spark, empty, li
     assert split_joins(report) == 2
 
 
+def test_the_history_of_a_hot_key_is_spread_over_tasks(spark, like_a_cluster):
+    observations = ids(spark).select(
+        hot(F.col("id")).alias("key"),
+        F.col("id").alias("value"),
+        F.expr("timestampadd(MINUTE, id * 9, timestamp_ntz'2022-07-01')").alias("valid_from"),
+    )
+    history = build_history(observations, "key", ["value"])
+    sizes = rows_of(history.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == ROWS and max(sizes) < (ROWS / 20,)
+    assert not re.search(r"hashpartitioning\(key#\w+, \d+\)", plan_of(history))
+
+
 def test_requests_of_a_hot_tenant_are_split(spark, empty, like_a_cluster):
     tenant = F.col("id").cast("string")
     requests = ids(spark).withColumns({"tenant_id": hot(tenant, "1"), "topup": F.hash("id")})
