@@ -72,6 +72,20 @@ def test_the_report_sets_movements_between_two_snapshots(ledger):
     ]
 
 
+def test_a_missed_snapshot_counts_as_zero_and_is_not_filled_from_a_neighbour(
+    spark, ledger, warehouse_dir
+):
+    ledger.deliver("balance_adjustments", posting(7, "increase", 1, "2024-04-10"))
+    run_times = [closing_instant(month) for month in ("2023-12", "2024-02", "2024-04")]
+    balances.replay_balance_snapshots(spark, ledger.folder, warehouse_dir, run_times)
+    report = accountant.run_monthly_report(spark, ledger.folder, warehouse_dir, run_times[-1])
+    assert rows_of(report, *PRIMARY_COLUMNS) == [
+        ("12024-01", 100, 50, 30, 0, 120),
+        ("12024-02", 0, 0, 5, 115, -5),
+        ("12024-04", 0, 1, 0, 115, 1),
+    ]
+
+
 def test_catching_up_equals_a_run_at_each_close_and_repeats_add_nothing(
     spark, dirty, warehouse, warehouse_dir
 ):
