@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import is_absent
 from tallymill.operators.joins import lookup
+from tallymill.sources.location import Location
 from tallymill.sources.scratch import materialize, scratch_folder
 
 
@@ -35,17 +36,18 @@ def shared_value_edges(rows: DataFrame, node: str, attributes: Sequence[str]) ->
     return edges.where(F.col("node") != F.col("parent"))
 
 
-def component_roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame, folder: Location | None = None) -> DataFrame:
     """Each node with the smallest node of its component as ``parent``; those roots are left out.
 
     Every edge must lead from a ``node`` to a smaller ``parent``. Each pass is written to the shared
-    folder, which keeps the lineage short and lets the job survive lost executors.
+    folder, which keeps the lineage short and lets the job survive lost executors. The result is
+    stored in ``folder``, or for good in the shared one.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         edges = materialize(edges.distinct(), scratch)
         while not _are_stars(edges):
             edges = materialize(_small_star(_large_star(edges)), scratch)
-        return materialize(edges)
+        return materialize(edges, folder)
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:

@@ -59,10 +59,14 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Make a small metadata file, which appears whole or not at all and replaces nothing."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Make a small binary file, with the guarantees of ``create_text``."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
