@@ -63,21 +63,11 @@ class BloomFilter:
         return tested.where(maybe).select(rows.columns), tested.where(~maybe).select(rows.columns)
 
 
-def rows_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose key is in a stored one-column table. Rows that can't match aren't shuffled."""
-    maybe, _ = _sift(rows, key, keys)
-    return untucked(lookup(maybe, keys.toDF("key"), "key", "left_semi"))
-
-
-def rows_not_among(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """All the rows that ``rows_among`` leaves out, again shuffling only the possible matches."""
-    maybe, absent = _sift(rows, key, keys)
-    return untucked(absent.unionByName(lookup(maybe, keys.toDF("key"), "key", "left_anti")))
-
-
-def _sift(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    known = BloomFilter.of(keys.toDF("key").select(F.xxhash64("key").alias("hash")))
-    return known.split(tucked(rows, key=key).withColumn("hash", F.xxhash64("key")))
+def rows_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """A semi join on a column of 64-bit hashes that shuffles only the rows that may match."""
+    wanted = keys.select(F.col(key).alias("hash"))
+    maybe, _ = BloomFilter.of(wanted).split(tucked(rows, hash=F.col(key)))
+    return untucked(lookup(maybe, wanted, "hash", "left_semi"))
 
 
 def _power_of_two(at_most: int) -> int:

@@ -1,14 +1,25 @@
 """The corpus operators with their production settings, applied to the tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import whole_text
 from tallymill.llm.exact_dedup import find_exact_copies
+from tallymill.llm.language_id import train_language_identifier
+from tallymill.llm.lm_scoring import train_language_model
+from tallymill.llm.mixing import fit_mixture
+from tallymill.llm.near_dedup import NearDuplicates
+from tallymill.llm.packing import Packer
+from tallymill.llm.pieces import cut_pieces, tokenizer_file
+from tallymill.llm.quality import train_quality_model
 from tallymill.llm.sharding import assign_shards, regular_tree, shard_of
+from tallymill.operators.joins import lookup
 from tallymill.sources.catalog import Catalog
 
 SHARDS = 8
+TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+# The share of the training tokens that each language should have.
+LANGUAGE_WEIGHTS = {"en": 0.50, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -16,6 +27,30 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return Catalog(spark, source_dir).delivered("documents")
 
 
+def labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hand-made judgements of some documents: doc_id, quality and toxic."""
+    return Catalog(spark, source_dir).delivered("labels")
+
+
+def domain_examples(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents that were judged good, as examples of the domain that their language is."""
+    good = judged.where(F.col("quality") == 1).select("doc_id").distinct()
+    return lookup(docs.select("doc_id", F.col("lang").alias("domain")), good, "doc_id", "left_semi")
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document goes, with a checksum in place of its token ids."""
+    pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return Packer(SEQUENCE_TOKENS).pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def query_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of being good, by view and combined, and whether it stays."""
+    docs = documents(spark, source_dir)
+    scored = train_quality_model(docs, labels(spark, source_dir)).score(docs)
+    return scored.select("doc_id", "content_score", "metadata_score", "score", "kept")
+
+
 def query_shard_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's size, checksum and place among eight shards, and its shard among nine.
 
@@ -33,6 +68,44 @@ def query_shard_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
     return assign_shards(manifest, regular_tree(SHARDS)).withColumn("grown_shard", grown)
 
 
+def query_lm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's log probability under a model of the six sevenths that aren't held out."""
+    docs = documents(spark, source_dir)
+    scores = train_language_model(docs.where(~_held_out(7))).score(docs)
+    return scores.select("doc_id", _held_out(7).alias("held_out"), *scores.columns[1:])
+
+
 def query_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the size of its group of equal texts and the one of them that stays."""
     return find_exact_copies(documents(spark, source_dir))
+
+
+def query_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its class of near copies, and whether it is the one that stays."""
+    return NearDuplicates().find(documents(spark, source_dir))
+
+
+def query_packing_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole corpus, packed into sequences of 1,024 tokens."""
+    return packing_plan(documents(spark, source_dir))
+
+
+def query_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's language, as learned from the three quarters that aren't held out."""
+    docs = documents(spark, source_dir)
+    predicted = train_language_identifier(docs.where(~_held_out(4))).predict(docs)
+    return predicted.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score")
+
+
+def query_mixing_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often to train on each document, for as many tokens as now in the wanted proportions."""
+    docs = documents(spark, source_dir)
+    mixture = fit_mixture(docs, domain_examples(docs, labels(spark, source_dir)), LANGUAGE_WEIGHTS)
+    return mixture.rate(docs).select(
+        "doc_id", "source", "n_tokens", "domain", "posterior", "rate", "copies"
+    )
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the one fold that is not learned from; a null id never is."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
