@@ -7,6 +7,7 @@ hand their most confident findings to the other as labels. In the end each view
 labels that it hasn't seen, and the two are combined into one probability.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from tallymill.llm.classifier import SoftmaxModel, labelled_sample
 from tallymill.llm.columns import tucked, untucked, whole_text
 from tallymill.llm.tasks import as_blobs, as_struct, from_blobs, map_batches, text_function
-from tallymill.llm.words import Words, utf8
+from tallymill.llm.words import Words, expand, utf8
 from tallymill.sources.scratch import materialize, scratch_folder
 
 VIEWS = ("content", "metadata")
 TAGS = ("source", "lang")
 WORD_BINS, LENGTH_BINS, TAG_BINS, FOLDS = 128, 16, 64, 3
+CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation.translate(str.maketrans("", "", ".,")))
 SCORES = ("content_score", "metadata_score", "score")
 
 
@@ -186,14 +188,23 @@ def _views(texts: pa.Array, words: Words, tags: tuple[pa.Array, ...]) -> list[np
 
 
 def _content_view(pages: list[np.ndarray], words: Words) -> np.ndarray:
-    byte_shares = [np.bincount(page, minlength=256) / max(len(page), 1) for page in pages]
+    """Profiles of the bytes and words, and measures of repetition.
+
+    Coarse features are scaled up and fine ones down. Under the ridge penalty a fine one then needs
+    more labels before it counts, which keeps chance from deciding about very short texts.
+    """
+    shares = np.array([np.bincount(page, minlength=256) / max(len(page), 1) for page in pages])
+    kinds = np.column_stack([shares[:, list(kind.encode())].sum(axis=1) for kind in CHARACTER_KINDS])
+    repeats_last = (words.hashes == np.roll(words.hashes, 1)) & (expand(words.counts)[1] > 0)
+    stutter = words.profile(repeats_last, 2)[:, 1]
     repetition = []
     for shingles in map(words.shingles, (1, 3)):
-        repetition.append(np.diff(shingles.bounds) / shingles.totals)
-        repetition.append(np.maximum.reduceat(shingles.weights - 1, shingles.bounds[:-1]) / shingles.totals)
+        most_repeats = np.maximum.reduceat(shingles.weights - 1, shingles.bounds[:-1])
+        repetition += [np.diff(shingles.bounds) / shingles.totals, most_repeats / shingles.totals]
     lengths = words.profile(np.minimum(words.lengths, LENGTH_BINS), LENGTH_BINS)
     vocabulary = words.profile(words.hashes, WORD_BINS)
-    return np.column_stack([np.sqrt(byte_shares), lengths, vocabulary, *repetition])
+    coarse = [2 * np.sqrt(kinds), np.sqrt(shares), stutter]
+    return np.column_stack([*coarse, np.column_stack(repetition) / 2, lengths / 4, vocabulary / 4])
 
 
 def _metadata_view(pages: list[np.ndarray], tags: tuple[pa.Array, ...]) -> np.ndarray:
