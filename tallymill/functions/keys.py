@@ -24,8 +24,13 @@ def account_month_key(account_id: ColumnOrName, month: ColumnOrName) -> Column:
 
 
 def prefixed_code(prefix: str, number: ColumnOrName) -> Column:
-    """A code such as ``CH0163``: the number is padded to four digits and never cut."""
-    digits = as_column(number).cast("string")
+    """A code such as ``CH0163``: the number is padded to four digits and never cut.
+
+    A negative number fails the job, since its code would have the digits of its opposite.
+    """
+    number = as_column(number)
+    refusal = F.raise_error(F.concat(F.lit(f"no {prefix} code for the negative id "), number))
+    digits = F.when(number < 0, refusal).otherwise(number.cast("string"))
     width = F.greatest(F.length(digits), F.lit(CODE_DIGITS))
     return F.concat(F.lit(prefix), F.lpad(digits, width, "0"))
 

@@ -4,39 +4,58 @@ A cast would turn ``1.5`` into 1 and ``"yes"`` into true. These expressions acce
 really are of the declared type, quoted or not, and give null for all others.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallymill.functions.columns import ColumnOrName, as_column
-
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 _OFFSET = "Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9]"
 _FLOAT = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 
+_SEAL, _FAILED = "_seal", "_failed"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAILED,
+}
+
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON object without repeated keys, else null.
+def given_fields(text: Column, names: Sequence[str]) -> Column:
+    """A struct whose fields are null where the object has nothing or JSON's null under that name.
 
-    Spark's parser ignores whatever follows the first value. Parsing the text as the first element
-    of an array that must go on with the text's own hash brings such trailing content to light.
+    It is null itself unless the text is exactly one JSON object. Spark's parser ignores whatever
+    follows the first value, so the text is parsed as the first element of an array that must go on
+    with the text's own hash.
     """
-    text = as_column(text)
     seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(sealed, "$[1]", "string") == seal
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_parse_json(text))
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    pair = F.from_json(sealed, T.ArrayType(_struct([*names, _SEAL], T.StringType())), _STRICT)
+    return F.when(text.rlike(r"\A\s*\{") & (F.get(pair, 1)[_SEAL] == seal), F.get(pair, 0))
 
 
-def field_of(json_object: ColumnOrName, name: str) -> Column:
-    """A field of a parsed object as a variant; null if it is missing."""
-    return F.try_variant_get(json_object, f'$["{name}"]', "variant")
+def parse_fields(text: Column, names: Sequence[str]) -> Column:
+    """Some fields of an object as variants, for ``field_of``. Of repeated keys the last counts."""
+    return F.from_json(text, _struct(names, T.VariantType()).add(_FAILED, "string"), _STRICT)
 
 
-def is_given(value: Column) -> Column:
-    """Whether a variant holds something: it is neither missing nor JSON's null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def field_of(text: Column, parsed: Column, name: str) -> Column:
+    """One of the parsed fields; null if it is missing or no variant can hold it.
+
+    Such a value, like an object that repeats a key, breaks off the parse of all fields. They are
+    then parsed one by one.
+    """
+    return F.when(parsed[_FAILED].isNull(), parsed[name]).otherwise(parse_fields(text, [name])[name])
+
+
+def underflows(text: Column, name: str, value: Column) -> Column:
+    """Whether a field was read as 0 only because its exponent is too small for a double."""
+    without_exponents = F.regexp_replace(text, "(?<=[0-9])[eE]-[0-9]+", "")
+    digits = parse_fields(without_exponents, [name])[name].try_cast("double")
+    is_zero = (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") == 0)
+    return F.when(is_zero, digits != 0).otherwise(False)
 
 
 def text_of(value: Column) -> Column:
@@ -74,6 +93,10 @@ def typed_value(value: Column, text: Column, declared: T.DataType) -> Column:
     return fitting.try_cast(declared)
 
 
+def _struct(names: Sequence[str], kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name in names])
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A({pattern})\z")
 

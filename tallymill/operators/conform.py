@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
+from tallymill.functions import typed_json
 from tallymill.functions.columns import names_where
-from tallymill.functions.typed_json import field_of, is_given, parse_object, text_of, typed_value
 
 
 def conform_json(rows: DataFrame, column: str, field_types: str) -> DataFrame:
@@ -13,26 +13,33 @@ def conform_json(rows: DataFrame, column: str, field_types: str) -> DataFrame:
 
     A missing or JSON-null field is null and no fault. Any other value that doesn't fit is null too
     and is named in ``bad_fields``, sorted. ``status`` is missing (no text), malformed (no complete
-    JSON object), rejected (a bad field; the good ones are kept) or ok.
+    JSON object), rejected (a bad field; the good ones are kept) or ok. Other fields are ignored
+    whatever they hold, and of a repeated key the last value counts.
     """
-    fields = StructType.fromDDL(field_types)
-    raw = {name: F.col(f"_raw_{name}") for name in fields.names}
-    typed = {
-        name: typed_value(raw[name], F.col(f"_text_{name}"), fields[name].dataType) for name in raw
-    }
-    faults = names_where({name: is_given(raw[name]) & F.col(name).isNull() for name in sorted(raw)})
+    fields, text = StructType.fromDDL(field_types), F.col(column)
+    variants, texts, typed, faults = {}, {}, {}, {}
+    for name in sorted(fields.names):
+        raw = F.col(f"_raw_{name}")
+        variants[f"_raw_{name}"] = typed_json.field_of(text, F.col("_parsed"), name)
+        texts[f"_text_{name}"] = typed_json.text_of(raw)
+        value = typed_json.typed_value(raw, F.col(f"_text_{name}"), fields[name].dataType)
+        is_given = F.col("_given")[name].isNotNull()
+        if isinstance(fields[name].dataType, DecimalType):
+            value = F.when(~typed_json.underflows(text, name, raw), value)
+        typed[name], faults[name] = F.when(is_given, value), is_given & F.col(name).isNull()
     status = (
-        F.when(F.col(column).isNull(), "missing")
-        .when(F.col("_object").isNull(), "malformed")
+        F.when(text.isNull(), "missing")
+        .when(F.col("_given").isNull(), "malformed")
         .when(F.col("bad_fields") != "", "rejected")
         .otherwise("ok")
     )
     # Each step is a column of its own, or every branch of a type's rule would compute it again.
     return (
-        rows.withColumn("_object", parse_object(column))
-        .withColumns({f"_raw_{name}": field_of("_object", name) for name in raw})
-        .withColumns({f"_text_{name}": text_of(raw[name]) for name in raw})
+        rows.withColumn("_given", typed_json.given_fields(text, fields.names))
+        .withColumn("_parsed", typed_json.parse_fields(text, fields.names))
+        .withColumns(variants)
+        .withColumns(texts)
         .withColumns(typed)
-        .withColumn("bad_fields", faults)
+        .withColumn("bad_fields", names_where(faults))
         .select(*rows.columns, *fields.names, status.alias("status"), "bad_fields")
     )

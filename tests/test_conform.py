@@ -31,8 +31,9 @@ CASES = {
             '"-0.0001"': Decimal("-0.0001"),
             "99999999999999.9999": Decimal("99999999999999.9999"),
             "1.5e3": Decimal(1500),
+            "0e-400": Decimal(0),
         },
-        ["0.00001", "100000000000000", '"1,000"', '"NaN"', "1e-9"],
+        ["0.00001", "100000000000000", '"1,000"', '"NaN"', "1e-9", "1e-400"],
     ),
     "double": ({"0.25": 0.25, '"1e2"': 100.0}, ['"Infinity"']),
     "boolean": ({"true": True, '"false"': False}, ['"yes"', '"TRUE"', "1"]),
@@ -69,6 +70,20 @@ def test_anything_but_one_complete_object_is_malformed(spark):
     ]
 
 
+def test_repeated_keys_are_no_fault_and_the_last_one_counts(spark):
+    replies = [
+        '{"attempts": 3, "x": 1, "x": 2}',
+        '{"attempts": 3, "x": {"a": 1, "a": 2}}',
+        '{"attempts": "many", "attempts": 3}',
+        '{"fee": 1, "attempts": 3, "fee": null}',
+        '{"fee": {"attempts": 1, "attempts": 2}, "attempts": 3}',
+    ]
+    assert conformed(spark, replies, "attempts int, fee int", "attempts", "fee", "status") == [
+        *[(3, None, "ok")] * 4,
+        (3, None, "rejected"),
+    ]
+
+
 def test_a_rejected_row_keeps_its_good_fields_and_names_the_others_in_order(spark):
     reply = '{"z": "x", "m": 5, "a": [], "unlisted": "x"}'
     assert conformed(spark, [reply], "z int, m int, a int", "m", "bad_fields") == [(5, "a,z")]

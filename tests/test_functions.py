@@ -6,6 +6,7 @@ from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallymill.clock import LOCAL_ZONE
@@ -106,6 +107,11 @@ def test_codes_are_padded_but_never_cut(evaluate):
     assert codes == ["CH0163", "CH123456", None]
 
 
+def test_a_negative_id_gets_no_code_that_its_opposite_would_share(evaluate):
+    with pytest.raises(SparkRuntimeException, match="negative id -5"):
+        evaluate(lambda number: keys.prefixed_code("CH", number), "bigint", [5, -5])
+
+
 def test_the_tolerance_itself_passes(evaluate):
     differences = map(Decimal, ["0.1", "-0.1", "0.1001", "-0.1001"])
     verdicts = evaluate(money.exceeds_tolerance, money.AMOUNT, differences)
