@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.local_time import instant
-from tallymill.operators.history import extend_history
-from tallymill.plans.sales.customers import TRACKED, customer_history, customer_observations
+from tallymill.operators.joins import union_all
+from tallymill.plans.sales.customers import customer_history, deciding_records, repair_history
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.warehouse import Table, Warehouse
 
 HISTORY_TABLE = "snapshot_customers"
@@ -18,36 +19,51 @@ _OPEN = "open"
 HISTORY_PARTITIONS = f"coalesce(cast(year(valid_to) as string), '{_OPEN}')"
 
 
-def partitions_changeable_from(history: Table, moment: datetime) -> list[str]:
-    """The partitions of a stored history that extracts from a moment on can change."""
-    return [label for label in history.partitions if label == _OPEN or int(label) >= moment.year]
-
-
 def snapshot_customers(catalog: Catalog, warehouse: Warehouse) -> DataFrame:
-    """Merge the extracts since the last one loaded into the stored history, and return it.
+    """Merge the CRM records that haven't been loaded yet into the stored history, and return it.
 
-    Any number of extracts is merged in one pass, with the same result as one run for each. An
-    extract from before the last one loaded is ignored; ``tallymill.streaming.customers`` keeps a
-    history that takes those in too.
+    Records may come in any order and any number of loads; the history is that of loading them all
+    at once. Loaded records are kept, because a late one can split a version that the next unchanged
+    one must reopen. Only the new records' emails are replayed, and only from the earliest of them.
     """
     history = warehouse.table(HISTORY_TABLE, HISTORY_PARTITIONS)
-    extracts = catalog.delivered("crm_customers")
-    loaded = history.notes.get("last_extract")
-    since = loaded and datetime.fromisoformat(loaded)
-    if since:
-        extracts = extracts.where(F.col("extracted_at") >= instant(since))
-    (newest,) = extracts.agg(F.max("extracted_at")).first()
-    notes = {"last_extract": newest.isoformat() if newest else loaded}
-
-    if not since:
-        return history.replace(customer_history(extracts), notes=notes)
-    partitions = partitions_changeable_from(history, since)
-    observations = customer_observations(extracts)
-    extended = extend_history(history.read(partitions), observations, "email", TRACKED)
-    history.replace_partitions(partitions, extended, notes)
+    loaded = warehouse.table(f"_{HISTORY_TABLE}_records")
+    records, notes = _unloaded(catalog.delivered("crm_customers"), loaded)
+    if not history.exists:
+        loaded.append(records, notes)
+        return history.replace(customer_history(loaded.read()))
+
+    with scratch_folder(warehouse.spark) as scratch:
+        records = materialize(records, scratch)
+        (since,) = records.agg(F.min("extracted_at")).first()
+        if since:
+            years = [year for year in history.partitions if year == _OPEN or int(year) >= since.year]
+            known = union_all([loaded.read(), records]) if loaded.exists else records
+            emails = records.select("email").distinct()
+            history.replace_partitions(years, repair_history(history.read(years), known, emails, since))
+        # Records count as loaded only now, so a stop before this repeats their repair.
+        loaded.append(records, notes)
     return history.read()
 
 
+def _unloaded(extracts: DataFrame, loaded: Table) -> tuple[DataFrame, dict]:
+    """The deciding records that the table lacks, and the checksums to note once it has them.
+
+    A checksum per day of extraction tells where rows have come in, so only those days are compared.
+    """
+    day = F.col("extracted_at").cast("date").cast("string")
+    checksum = F.sum(F.xxhash64("id", "extracted_at").cast("decimal(20)")).cast("string")
+    now, before = dict(extracts.groupBy(day).agg(checksum).collect()), loaded.notes.get("days", {})
+    notes = {"days": before | now}
+    if not loaded.exists:
+        return deciding_records(extracts), notes
+    days = [label for label in now if now[label] != before.get(label)]
+    from_first = F.col("extracted_at") >= instant(datetime.fromisoformat(min(days, default="9999-12-31")))
+    changed, stored = (rows.where(from_first & day.isin(days)) for rows in (extracts, loaded.read()))
+    records = deciding_records(changed).join(stored, ["id", "extracted_at"], "left_anti")
+    return records.select(extracts.columns), notes
+
+
 def run_customer_snapshot(
     spark: SparkSession,
     source_dir: str,

@@ -1,10 +1,14 @@
 """CRM customers, known by their exact email, and the history of who looked after them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.keys import surrogate_key
-from tallymill.operators.history import build_history, open_versions
+from tallymill.functions.local_time import instant
+from tallymill.operators.history import build_history, extend_history, open_versions, rewind_history
+from tallymill.operators.joins import lookup, union_all
 from tallymill.operators.ranking import first_per_group
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import publish
@@ -34,6 +38,17 @@ def customer_history(extracts: DataFrame) -> DataFrame:
     return build_history(customer_observations(extracts), "email", TRACKED)
 
 
+def repair_history(
+    history: DataFrame, extracts: DataFrame, emails: DataFrame, since: datetime
+) -> DataFrame:
+    """Wind some emails' history back to a moment and replay their extracts from there."""
+    rewound = rewind_history(lookup(history, emails, "email", "left_semi"), since)
+    later = extracts.where(F.col("extracted_at") >= instant(since))
+    observations = customer_observations(lookup(later, emails, "email", "left_semi"))
+    repaired = extend_history(rewound, observations, "email", TRACKED)
+    return union_all([lookup(history, emails, "email", "left_anti"), repaired])
+
+
 def dim_customer(history: DataFrame) -> DataFrame:
     """The current version of each email, also of one that its record has since given up."""
     return open_versions(history)

@@ -1,6 +1,8 @@
 """The one place where a source table's name becomes rows."""
 
+import hashlib
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -41,6 +43,11 @@ class Catalog:
         entries = Location(self.spark, self.folder).children()
         return [entry.removesuffix(SUFFIX) for entry in entries if entry.endswith(SUFFIX)]
 
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A short text that changes with every delivery to one of the tables."""
+        stamps = [Location(self.spark, self._path(name)).stamp() for name in sorted(names)]
+        return hashlib.sha256(repr([self.folder, *stamps]).encode()).hexdigest()[:16]
+
     def delivered(self, name: str) -> DataFrame:
         """Every delivered row, old versions and copies included, with the declared schema.
 
@@ -59,6 +66,16 @@ class Catalog:
         rows, version = self.delivered(name), SOURCE_TABLES[name].version
         return latest_rows(rows, version=version) if version else rows
 
+    def current_shared(self, name: str) -> DataFrame:
+        """The latest version of each id, for a plan that uses them in several places.
+
+        Spark would prune and filter ``current`` differently for each use, and so read it as often.
+        Here whole rows go through one aggregation, whose shuffle all uses share.
+        """
+        rows = self.delivered(name).where(F.col("id").isNotNull())
+        latest = F.max_by(F.struct("*"), SOURCE_TABLES[name].version).alias("latest")
+        return rows.groupBy("id").agg(latest).select("latest.*")
+
     def current_where(self, name: str, condition: Column) -> DataFrame:
         """The latest versions that meet a condition, such as having been created recently.
 

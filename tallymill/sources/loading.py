@@ -1,14 +1,17 @@
-"""Loading batches of versioned rows into stored tables that are partitioned by ranges of ids.
+"""Laying stored tables out so that a batch touches little of them, and loading batches into them.
 
 Ids are handed out in sequence and mostly recent records change, so a batch touches few ranges,
 where it would touch every hash bucket. Other ids make merges larger, but never wrong or lopsided.
+Keys without such an order, like tenants and emails, go into hash buckets.
 """
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from statistics import median_high
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.merge import upsert, without_deleted
@@ -24,6 +27,17 @@ MAX_RANGES = 16_384
 # Rows are gathered by partition if a task would otherwise write more files than this.
 FILES_PER_TASK = 4
 
+# The ids are cut into this many equally full stretches to find their usual density.
+STRETCHES = 16
+
+# A table is bucketed anew when it has outgrown its buckets this many times over.
+GROWTH = 4
+
+
+def rows_per_partition(spark: SparkSession) -> int:
+    """The rows that a partition should hold: ``spark.tallymill.rowsPerPartition``."""
+    return int(spark.conf.get("spark.tallymill.rowsPerPartition", None) or ROWS_PER_PARTITION)
+
 
 @dataclass(frozen=True)
 class IdRanges:
@@ -33,13 +47,23 @@ class IdRanges:
     count: int
 
     @staticmethod
-    def fitting(rows: DataFrame) -> "IdRanges":
-        """Ranges that hold about ``spark.tallymill.rowsPerPartition`` rows, if the ids are even."""
-        setting = rows.sparkSession.conf.get("spark.tallymill.rowsPerPartition", None)
-        size = int(setting or ROWS_PER_PARTITION)
-        total, lowest, highest = rows.agg(F.count("id"), F.min("id"), F.max("id")).first()
+    def fitting(rows: DataFrame, key: str = "id") -> "IdRanges":
+        """Ranges that hold about ``rows_per_partition`` rows where the ids are as dense as usual."""
+        return IdRanges.from_survey(rows.sparkSession, *rows.agg(*IdRanges.survey(key)).first())
+
+    @staticmethod
+    def survey(key: str = "id") -> tuple[Column, Column]:
+        """The aggregates that ``from_survey`` takes, for a caller that scans the rows anyway."""
+        shares = [step / STRETCHES for step in range(STRETCHES + 1)]
+        return F.count(key), F.percentile_approx(key, shares)
+
+    @staticmethod
+    def from_survey(spark: SparkSession, total: int, quantiles: Sequence[int] | None) -> "IdRanges":
+        """The median stretch sets the width, so neither stray ids nor a hot one distort it."""
+        size = rows_per_partition(spark)
         count = min(total // size + 1, MAX_FIRST_RANGES)
-        width = (highest - lowest) // count + 1 if total else size
+        stretches = [high - low for low, high in pairwise(quantiles or ()) if high > low]
+        width = median_high(stretches or [0]) * STRETCHES // count + 1
         return IdRanges(min(max(width, size), 2**62), count)
 
     def of(self, key: str) -> str:
@@ -47,6 +71,24 @@ class IdRanges:
         return f"pmod({key} div {self.width}, {MAX_RANGES})"
 
 
+def store_in_buckets(
+    table: Table, rows: DataFrame, key: str, row_count: int, notes: Notes | None = None
+) -> DataFrame:
+    """Replace a table, hashed by a key into as many buckets as about ``row_count`` rows need."""
+    buckets = min(row_count // rows_per_partition(rows.sparkSession) + 1, MAX_RANGES)
+    notes = {**(notes or {}), "buckets": buckets, "bucket_key": key}
+    return table.replace_with_layout(rows, f"pmod(xxhash64({key}), {buckets})", notes)
+
+
+def grow_buckets(table: Table) -> None:
+    """Spread a table over more buckets once it has outgrown them. Usually this reads one bucket."""
+    buckets, limit = table.notes["buckets"], GROWTH * rows_per_partition(table.location.spark)
+    if buckets < MAX_RANGES and table.read([str(table.version % buckets)]).count() > limit:
+        row_count = table.read().count()
+        if row_count > limit * buckets:
+            store_in_buckets(table, table.read(bookkeeping=True), table.notes["bucket_key"], row_count)
+
+
 def upsert_into(
     target: Table,
     batch: DataFrame,
@@ -54,11 +96,13 @@ def upsert_into(
     version: str = "_updated",
     hard_delete: bool = False,
     notes: Notes | None = None,
+    ranges: IdRanges | None = None,
 ) -> None:
     """Merge a batch by id, reading and rewriting only the stored ``partitions`` in which it falls.
 
     With ``hard_delete``, an id whose latest row is a deletion marker is removed; otherwise the
-    marker is stored, so that no older row can bring the id back.
+    marker is stored, so that no older row can bring the id back. A new table is laid out in
+    ``ranges``, or in those that fit the batch.
     """
 
     def store(rows: DataFrame, rebalance: bool = False) -> None:
@@ -66,7 +110,7 @@ def upsert_into(
         target.replace_partitions(partitions, rows, notes, rebalance)
 
     if not target.exists:
-        ranges = IdRanges.fitting(batch)
+        ranges = ranges or IdRanges.fitting(batch)
         target.lay_out(ranges.of("id"))
         store(latest_rows(batch, version=version), rebalance=ranges.count > FILES_PER_TASK)
     elif partitions:

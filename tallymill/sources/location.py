@@ -49,6 +49,20 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def stamp(self) -> str:
+        """A text that changes when a file here is added, removed or rewritten."""
+        if not self.exists():
+            return "absent"
+        content = self._file_system.getContentSummary(self._hadoop_path)
+        changed = self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a path that isn't in use."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(target.path)
+
     def read_text(self) -> str:
         """The content of a small metadata file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -63,14 +77,13 @@ class Location:
 
     def create_bytes(self, content: bytes) -> None:
         """Make a small binary file, with the guarantees of ``create_text``."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")._hadoop_path
-        stream = self._file_system.create(draft, False)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft, self._hadoop_path):
-            raise FileExistsError(self.path)
+        draft.move_to(self)
 
     @cached_property
     def _hadoop_path(self):

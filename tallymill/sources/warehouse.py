@@ -23,6 +23,10 @@ from tallymill.sources.scratch import shared_folder
 PARTITION = "partition"
 UNPARTITIONED = "all"
 
+# A column whose name starts like this is a job's bookkeeping, which readers don't see.
+BOOKKEEPING = "__"
+RUN_NUMBER = f"{BOOKKEEPING}run_number"
+
 Notes = Mapping[str, Any]
 
 
@@ -39,9 +43,8 @@ class Table:
 
     def __init__(self, location: Location, partition_by: str | None = None) -> None:
         self.location = location
-        files = [name for name in (location / "_versions").children() if name.endswith(".json")]
-        self.version = int(files[-1].removesuffix(".json")) if files else 0
-        self._current = self._load(self.version) if files else _Version(partition_by)
+        self.version = self._last_version()
+        self._current = self._load(self.version) if self.version else _Version(partition_by)
 
     @property
     def exists(self) -> bool:
@@ -74,14 +77,19 @@ class Table:
         return sorted(label for (label,) in rows.select(self.partition_label).distinct().collect())
 
     def read(
-        self, partitions: Collection[str] | None = None, version: int | None = None
+        self,
+        partitions: Collection[str] | None = None,
+        version: int | None = None,
+        bookkeeping: bool = False,
     ) -> DataFrame:
         """The rows of all or some partitions. Later writes don't affect the returned frame."""
         stored = self._current if version is None else self._load(version)
         if stored.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.location.path}")
         folders = stored.folders if partitions is None else _within(stored.folders, partitions)
-        return self._read_folders(folders, StructType.fromJson(stored.schema))
+        fields = StructType.fromJson(stored.schema)
+        shown = [each for each in fields if bookkeeping or not each.name.startswith(BOOKKEEPING)]
+        return self._read_folders(folders, StructType(shown))
 
     def replace(
         self, rows: DataFrame, order_by: Sequence[str] = (), notes: Notes | None = None
@@ -94,6 +102,13 @@ class Table:
         self._commit(self._write(_in_order(rows, order_by)), rows.schema, notes)
         return self.read()
 
+    def replace_with_layout(
+        self, rows: DataFrame, partition_by: str, notes: Notes | None = None
+    ) -> DataFrame:
+        """Like ``replace``, and partition the table by another expression from now on."""
+        self._current = replace(self._current, partition_by=partition_by)
+        return self.replace(rows, notes=notes)
+
     def replace_partitions(
         self,
         partitions: Collection[str],
@@ -153,6 +168,15 @@ class Table:
         self._version_file(self.version + 1).create_text(json.dumps(asdict(version)))
         self.version, self._current = self.version + 1, version
 
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many a stream has added."""
+        found, step = 0, 1
+        while self._version_file(found + step).exists():
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step * self._version_file(found + step).exists()
+        return found
+
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._version_file(number).read_text()))
 

@@ -75,6 +75,20 @@ def revise(latest: Table, batch: DataFrame) -> Revision:
     return Revision(latest, batch.select("id").distinct(), partitions)
 
 
+def update_copy(
+    copy: Table, revision: Revision, result: Table, view: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Carry a revision into a ``view`` of the latest rows that is stored by the result's key.
+
+    The rows of a group can then be read without scanning all ids. Only the partitions in which the
+    batch's rows lie, or lay when the result last saw them, are rewritten.
+    """
+    now = view(revision.after())
+    if partitions := copy.partitions_of(union_all([view(revision.before(result)), now])):
+        others = copy.read(partitions).join(revision.ids, "id", "left_anti")
+        copy.replace_partitions(partitions, union_all([others, now]))
+
+
 def update_sums(
     result: Table,
     revision: Revision,

@@ -1,37 +1,18 @@
 """The customer history from a stream of CRM extracts, repaired when an extract arrives late."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.functions.local_time import instant
-from tallymill.jobs.customers import HISTORY_PARTITIONS, partitions_changeable_from
-from tallymill.operators.history import extend_history, rewind_history
 from tallymill.operators.joins import union_all
-from tallymill.plans.sales.customers import (
-    TRACKED,
-    customer_history,
-    customer_observations,
-    deciding_records,
-)
+from tallymill.plans.sales.customers import customer_history, deciding_records, repair_history
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.loading import grow_buckets, store_in_buckets
 from tallymill.sources.warehouse import Warehouse
 from tallymill.streaming.batches import drain
 
 TABLE = "live_customer_history"
 
 
-def repair_history(
-    history: DataFrame, extracts: DataFrame, emails: DataFrame, since: datetime
-) -> DataFrame:
-    """Wind some emails' history back to a moment and replay their extracts from there."""
-    rewound = rewind_history(history.join(emails, "email", "left_semi"), since)
-    later = customer_observations(extracts.where(F.col("extracted_at") >= instant(since)))
-    repaired = extend_history(rewound, later.join(emails, "email", "left_semi"), "email", TRACKED)
-    return union_all([history.join(emails, "email", "left_anti"), repaired]).select(history.columns)
-
-
 def stream_customer_history(
     spark: SparkSession,
     source_dir: str,
@@ -42,24 +23,29 @@ def stream_customer_history(
     """Keep every version of every customer, whatever the order in which the extracts arrive.
 
     Unchanged records are kept too: when a late one splits a version, the next of them reopens it.
-    A batch replays only its own emails, and only from its earliest extract on.
+    A batch replays only its own emails, and only from its earliest extract on. Records and history
+    are stored in buckets of emails, and no other bucket is read or written.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    seen = warehouse.table(f"_{TABLE}_extracts")
-    history = warehouse.table(TABLE, HISTORY_PARTITIONS)
+    seen, history = warehouse.table(f"_{TABLE}_extracts"), warehouse.table(TABLE)
 
     def absorb(batch: DataFrame) -> None:
-        # A batch that is repeated after a stop only adds copies, which the history ignores.
-        records = seen.append(deciding_records(batch))
-        if not history.exists:
-            history.replace(customer_history(seen.read()))
+        batch = batch.dropna(subset="email")
+        if "buckets" not in history.notes:
+            known = union_all([seen.read(), batch]) if seen.exists else batch
+            row_count = known.count()
+            records = store_in_buckets(seen, deciding_records(known), "email", row_count)
+            store_in_buckets(history, customer_history(records), "email", row_count)
             return
-        (since,) = records.agg(F.min("extracted_at")).first()
+        (since,) = batch.agg(F.min("extracted_at")).first()
         if since:
-            partitions = partitions_changeable_from(history, since)
-            emails = records.select("email").distinct()
-            repaired = repair_history(history.read(partitions), seen.read(), emails, since)
-            history.replace_partitions(partitions, repaired)
+            buckets, repaired = seen.partitions_of(batch), history.partitions_of(batch)
+            seen.replace_partitions(buckets, deciding_records(union_all([seen.read(buckets), batch])))
+            emails = batch.select("email").distinct()
+            versions = repair_history(history.read(repaired), seen.read(buckets), emails, since)
+            history.replace_partitions(repaired, versions)
+            grow_buckets(seen)
+            grow_buckets(history)
 
     arriving = Catalog(spark, source_dir).arriving("crm_customers", files_per_batch)
     drain(arriving, warehouse, TABLE, absorb, interval)

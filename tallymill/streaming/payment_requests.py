@@ -7,8 +7,9 @@ from tallymill.functions.money import total_of
 from tallymill.operators.joins import null_safe_join, union_all
 from tallymill.operators.merge import DELETED_AT, without_deleted
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.loading import grow_buckets, store_in_buckets
 from tallymill.sources.warehouse import Warehouse
-from tallymill.streaming.batches import drain, replace_groups, revise
+from tallymill.streaming.batches import drain, replace_groups, revise, update_copy
 
 TABLE = "live_open_payment_requests"
 
@@ -36,22 +37,29 @@ def stream_open_payment_requests(
     """Keep a row per tenant that has a live request; requests without a tenant form one group.
 
     Markers are remembered, so an older row that arrives after one doesn't revive the request. A
-    batch recomputes only the tenants that its requests belong or belonged to.
+    batch recomputes only the tenants that its requests belong or belonged to, and reads and writes
+    only their buckets of the live requests and of the result.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     latest, tenants = warehouse.table(f"_{TABLE}_requests"), warehouse.table(TABLE)
+    by_tenant = warehouse.table(f"_{TABLE}_by_tenant")
 
     def recompute(affected: DataFrame) -> DataFrame:
-        # Spark moves the join below the aggregation if it can broadcast the affected tenants.
-        return null_safe_join(open_requests(latest.read()), affected, ["tenant_id"], "left_semi")
+        live = by_tenant.read(by_tenant.partitions_of(affected))
+        return null_safe_join(open_requests(live), affected, ["tenant_id"], "left_semi")
 
     def absorb(batch: DataFrame) -> None:
         revision = revise(latest, batch)
-        if not tenants.exists:
-            tenants.replace(open_requests(latest.read()), notes=revision.notes)
+        if "buckets" not in tenants.notes:
+            row_count = latest.read().count()
+            live = store_in_buckets(by_tenant, without_deleted(latest.read()), "tenant_id", row_count)
+            store_in_buckets(tenants, open_requests(live), "tenant_id", row_count, revision.notes)
             return
-        affected = union_all([revision.before(tenants), revision.after()]).select("tenant_id")
-        replace_groups(tenants, affected, recompute, revision.notes)
+        update_copy(by_tenant, revision, tenants, without_deleted)
+        affected = without_deleted(union_all([revision.before(tenants), revision.after()]))
+        replace_groups(tenants, affected.select("tenant_id"), recompute, revision.notes)
+        grow_buckets(by_tenant)
+        grow_buckets(tenants)
 
     arriving = Catalog(spark, source_dir).arriving("payment_requests", files_per_batch)
     columns = ("id", "tenant_id", "topup", "due_date", "_updated", DELETED_AT)

@@ -12,7 +12,7 @@ from tallymill.session import map_concurrently
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.loading import IdRanges
 from tallymill.sources.warehouse import Warehouse
-from tallymill.streaming.batches import Revision, drain, replace_groups, revise
+from tallymill.streaming.batches import Revision, drain, replace_groups, revise, update_copy
 
 TABLE = "live_topup_matches"
 CREDIT_WITHIN = timedelta(hours=1)
@@ -36,6 +36,10 @@ def match_topups(payments: DataFrame, credits: DataFrame) -> DataFrame:
     )
 
 
+def _naming_a_payment(adjustments: DataFrame) -> DataFrame:
+    return adjustments.dropna(subset="payment_id")
+
+
 def _both_streams(catalog: Catalog, files_per_batch: int | None) -> DataFrame:
     """The two streams as one, so that a single query, with one checkpoint, writes the result."""
     payment_ids = {
@@ -60,20 +64,20 @@ def stream_topup_matching(
     """Keep a row per payment that says whether, and by what, it was credited within an hour.
 
     Either side may arrive first or be revised later. A batch rematches only the payments that its
-    rows name or used to name.
+    rows name or used to name. Payments, credits and matches are all stored by ranges of payment
+    ids, so a late row adds its own range to the work and nothing in between.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     matches = warehouse.table(TABLE)
     sides = {
         name: warehouse.table(f"_{TABLE}_{name}") for name in ("payments", "balance_adjustments")
     }
+    by_payment = warehouse.table(f"_{TABLE}_by_payment")
 
     def rematch(affected: DataFrame) -> DataFrame:
-        # Ids rise with time, so the range lets the scans skip nearly all older files.
-        lowest, highest = affected.agg(F.min("payment_id"), F.max("payment_id")).first()
+        ids = affected.withColumn("id", F.col("payment_id"))
         payments, credits = (
-            side.read().where(F.col("payment_id").between(lowest, highest))
-            for side in sides.values()
+            table.read(table.partitions_of(ids)) for table in (sides["payments"], by_payment)
         )
         return match_topups(payments.join(affected, "payment_id", "left_semi"), credits)
 
@@ -83,11 +87,12 @@ def stream_topup_matching(
 
         payments, credits = map_concurrently(spark, revise_side, sides)
         notes = {**payments.notes, **credits.notes}
-        if not matches.exists:
-            matches.lay_out(IdRanges.fitting(payments.latest.read()).of("payment_id"))
-            everything = match_topups(payments.latest.read(), credits.latest.read())
-            matches.replace(everything, notes=notes)
+        if not (matches.exists and by_payment.exists):
+            ranges = IdRanges.fitting(payments.latest.read()).of("payment_id")
+            stored = by_payment.replace_with_layout(_naming_a_payment(credits.latest.read()), ranges)
+            matches.replace_with_layout(match_topups(payments.latest.read(), stored), ranges, notes)
             return
+        update_copy(by_payment, credits, matches, _naming_a_payment)
         named = union_all([payments.after(), credits.before(matches), credits.after()])
         replace_groups(matches, named.select("payment_id").dropna(), rematch, notes)
 

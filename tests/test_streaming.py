@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from tallymill.sources.schemas import SOURCE_TABLES
+from tallymill.sources.warehouse import Table
 from tallymill.streaming.accruals import stream_usage_accrual
 from tallymill.streaming.customers import stream_customer_history
 from tallymill.streaming.invoices import stream_invoice_upsert
@@ -81,6 +82,51 @@ def after(spark, source, warehouse_dir):
     return absorb
 
 
+def record(table, number, day):
+    """A row that belongs to a tenant, email or payment of its own."""
+    moment, name = f"2024-06-{day:02d}", f"name {number}"
+    return {"id": number, SOURCE_TABLES[table].version: moment} | {
+        "payment_requests": {"tenant_id": name, "topup": day},
+        "crm_customers": {"email": name, "sale": moment},
+        "payments": {"_created": moment},
+        "balance_adjustments": {"payment_id": number, "type": "increase", "_created": moment},
+    }[table]
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [stream_open_payment_requests, stream_topup_matching, stream_customer_history],
+    ids=lambda stream: stream.__name__,
+)
+def test_a_small_batch_reads_and_rewrites_little_of_tables_that_started_small(
+    spark, source, warehouse, warehouse_dir, monkeypatch, stream
+):
+    expected, tables = STREAMS[stream]
+
+    def stored_files():
+        return {file for table in warehouse.all_tables() for file in read(table).inputFiles()}
+
+    def take_in(numbers, day):
+        for name in tables:
+            source.deliver(name, *(record(name, number, day) for number in numbers))
+        return stream(spark, source.folder, warehouse_dir)
+
+    def read_and_note(table, *arguments, **options):
+        rows = read(table, *arguments, **options)
+        if spark.streams.active:
+            opened.update(rows.inputFiles())
+        return rows
+
+    read, opened = Table.read, set()
+    take_in([0], 5)
+    take_in(range(6000), 5)
+    before = stored_files()
+    monkeypatch.setattr(Table, "read", read_and_note)
+    assert_matches(take_in([3, 5999], 9), source.expected(expected))
+    assert 0 < len(before & opened) < len(before) / 5
+    assert 0 < len(before - stored_files()) < len(before) / 5
+
+
 def test_only_a_newer_row_revives_a_deleted_request(after):
     def tenants(day, **columns):
         row = {"id": 1, "_updated": f"2024-06-{day:02d}", **columns}
