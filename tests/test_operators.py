@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.operators import components, constraints, history, joins, merge, ranking
-from tallymill.operators.fan_out import fan_out
+from tallymill.operators.fan_out import fan_out, spread_join
 from tallymill.operators.running import running_total
+from tallymill.sources.scratch import scratch_folder
 from tests.support import in_order, plan_of, rows_of
 
 VERSIONS = "id bigint, value string, _updated int"
@@ -142,15 +143,28 @@ def test_running_totals_carry_over_when_a_hot_key_spans_blocks(spark, configure)
     assert summed.where("key = 1").select(F.spark_partition_id()).distinct().count() > 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [(2**20, "BroadcastHashJoin"), (0, "SortMergeJoin")])
-def test_fan_out_gives_the_same_ordered_rows_within_and_beyond_its_limit(spark, limit, join):
+@pytest.mark.parametrize("rows_per_task", [10, 10**6])
+def test_fan_out_gives_ordered_rows_without_shuffling_them(spark, rows_per_task):
     owners = spark.range(40).selectExpr("id AS owner", "nullif(id % 4, 3) AS city")
     items = spark.range(90).selectExpr("string(id) AS item", "nullif(id % 5, 0) AS city")
-    result = fan_out(owners, "owner", items, "city", max_broadcast_bytes=limit, rows_per_task=50)
-    pairs = [(row.owner, row.item) for row in result.collect()]
+    with scratch_folder(spark) as scratch:
+        result = fan_out(owners, "owner", items, "city", scratch, rows_per_task)
+        pairs = [(row.owner, row.item) for row in result.collect()]
     assert sorted(pairs) == rows_of(owners.join(items, "city"), "owner", "item")
     assert pairs == sorted(pairs, key=lambda pair: pair[0])
-    assert join in plan_of(result)
+    above, join, _ = plan_of(result).partition("SortMergeJoin [_slot")
+    assert join and "Exchange" not in above
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, partners = (
+        spark.range(300).selectExpr(f"id AS {name}", "if(id < 200, 0, nullif(id, 250)) AS key")
+        for name in ("own", "partner")
+    )
+    joined = spread_join(rows, partners, "key", partners_per_slice=4)
+    assert rows_of(joined, "own", "partner") == rows_of(rows.join(partners, "key"), "own", "partner")
+    assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (12_000,)
 
 
 def test_components_equal_a_flood_fill_on_a_long_chain_and_random_links(spark):
