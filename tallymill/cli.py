@@ -11,7 +11,7 @@ from tallymill.clock import first_day, last_closed_month, parse_instant, utc_now
 from tallymill.commands import GROUPS
 from tallymill.session import build_session
 from tallymill.sources.location import Location
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.text_files import write_csv, write_json_lines
 
 
@@ -35,9 +35,9 @@ OPTIONS = {
     "since": {"help": "ISO 8601 time of the earlier run", "type": parse_instant, "required": True},
     "cursor": {"help": "ISO 8601 time from which to read again"},
     "state_id": {"help": "only this state: billing, balance or requests"},
-    "month": {"help": "YYYY-MM (default: %(default)s)", "type": month},
-    "first_month": {"help": "YYYY-MM (default: %(default)s)", "type": month},
-    "last_month": {"help": "YYYY-MM (default: %(default)s)", "type": month},
+    "month": {"help": "YYYY-MM", "type": month},
+    "first_month": {"help": "YYYY-MM", "type": month},
+    "last_month": {"help": "YYYY-MM", "type": month},
     "start_cycle": {"help": "01-MM-YYYY (default: %(default)s)"},
     "selection": {"help": "patterns of the form table.column", "nargs": "+"},
     "tables": {"help": "names of stored tables", "nargs": "+"},
@@ -46,6 +46,12 @@ OPTIONS = {
     "files_per_batch": {"help": "most files in one micro-batch", "type": int},
     "interval": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "reload_bills": {"help": "read the bills again and regroup all lines", "action": "store_true"},
+    "retrain": {"help": "train the model again instead of using the stored one", "action": "store_true"},
+    "models": {"help": "names of models; name+ adds all that depend on it", "nargs": "+"},
+    "exclude": {"help": "models to leave alone, written like --models", "nargs": "+"},
+    "target_dir": {"help": "folder in which other tools open the tables", "required": True},
+    "keys": {"help": "key columns, as table.column", "nargs": "+"},
+    "replication_keys": {"help": "columns that tell when a row changed, as table.column", "nargs": "*"},
     "statement": {"help": "Spark SQL"},
 }
 
@@ -98,11 +104,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = options.command(spark, **{name: getattr(options, name) for name in options.parameters})
     if not isinstance(result, DataFrame):
         return
-    if options.expect_empty:
-        result = materialize(result)
+    if not options.expect_empty:
+        _deliver(result, options)
+        return
+    with scratch_folder(spark) as scratch:
+        result = materialize(result, scratch)
+        _deliver(result, options)
+        if count := result.count():
+            raise SystemExit(f"expected no rows but found {count}")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        WRITERS[options.format](result, Location(spark, options.output))
+        WRITERS[options.format](result, Location(result.sparkSession, options.output))
     else:
         result.show(truncate=60)
-    if options.expect_empty and (count := result.count()):
-        raise SystemExit(f"expected no rows but found {count}")

@@ -62,7 +62,12 @@ def closing_instant(month: str) -> datetime:
     return local_midnight(first_day(add_months(month, 1)))
 
 
+def local_month(moment: datetime) -> str:
+    """The month that is running at the moment."""
+    local = as_utc(moment).replace(tzinfo=timezone.utc).astimezone(ZoneInfo(LOCAL_ZONE))
+    return f"{local.year:04d}-{local.month:02d}"
+
+
 def last_closed_month(moment: datetime) -> str:
     """The latest month that has closed at the moment, its closing instant included."""
-    local = as_utc(moment).replace(tzinfo=timezone.utc).astimezone(ZoneInfo(LOCAL_ZONE))
-    return add_months(f"{local.year:04d}-{local.month:02d}", -1)
+    return add_months(local_month(moment), -1)

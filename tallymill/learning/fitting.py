@@ -53,6 +53,11 @@ def store_model(model: MLWritable, warehouse: Warehouse, name: str) -> None:
     registry.annotate({"model": folder.name})
 
 
+def has_model(warehouse: Warehouse, name: str) -> bool:
+    """Whether a model of that name has been stored."""
+    return "model" in warehouse.table(f"_models/{name}").notes
+
+
 def with_probability(
     rows: DataFrame, features: Sequence[str], warehouse: Warehouse, name: str
 ) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.clock import closing_instant
-from tallymill.learning.churn import churn_examples, score_churn, train_churn_model
+from tallymill.clock import last_closed_month, utc_now
+from tallymill.learning.churn import MODEL, churn_examples, score_churn, train_churn_model
+from tallymill.learning.fitting import has_model
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import top_per_group
-from tallymill.periods import CHURN_MONTH
 from tallymill.plans.rules import accounts_for_sales
 from tallymill.plans.sales.customers import derive_dim_customer
 from tallymill.sources.catalog import Catalog
@@ -41,15 +41,23 @@ def publish_churn_follow_ups(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
-    month: str = CHURN_MONTH,
+    month: str | None = None,
     count: int = 20,
+    retrain: bool = False,
 ) -> DataFrame:
-    """Train the churn model on what was known at a month's close and replace the call lists."""
-    known = Catalog(spark, source_dir).before(closing_instant(month))
-    warehouse = Warehouse(spark, warehouse_dir)
+    """Score a month's accounts with the stored churn model and replace their owners' call lists.
+
+    The month is by default the last that had closed when the invoices last changed. The owners are
+    always the present ones. A model is trained only if none is stored, or with ``retrain``.
+    """
+    catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
+    if month is None:
+        (changed,) = catalog.delivered("invoices").agg(F.max("_updated")).first()
+        month = last_closed_month(changed or utc_now())
     with scratch_folder(spark) as scratch:
-        examples = materialize(churn_examples(known.current("invoices")), scratch)
-        train_churn_model(examples, month, warehouse)
-        scored, accounts = score_churn(examples, month, warehouse), known.current("accounts")
-        lists = churn_follow_ups(scored, accounts, derive_dim_customer(known), count)
+        examples = materialize(churn_examples(catalog.current("invoices")), scratch)
+        if retrain or not has_model(warehouse, MODEL):
+            train_churn_model(examples, month, warehouse)
+        scored, accounts = score_churn(examples, month, warehouse), catalog.current("accounts")
+        lists = churn_follow_ups(scored, accounts, derive_dim_customer(catalog), count)
         return warehouse.table("churn_follow_ups").replace(lists, [*OWNER, "position"])

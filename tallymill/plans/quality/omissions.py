@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallymill.clock import local_month, utc_now
 from tallymill.functions.columns import is_absent, spelling
 from tallymill.functions.local_time import shift_month
 from tallymill.functions.money import exceeds_tolerance, minus, or_zero, total_of
 from tallymill.operators.joins import lookup
-from tallymill.periods import FIRST_MONTH, LAST_MONTH
 from tallymill.plans.accounting.adjustments import derive_fact_balance_adjustments
 from tallymill.plans.accounting.balances import BUCKETS, monthly_movements
 from tallymill.plans.accounting.snapshots import month_end_balances
 from tallymill.plans.rules import accounts_for_books, accounts_for_sales
 from tallymill.plans.sales.customers import derive_dim_customer
-from tallymill.plans.sales.payment_requests import addressed_requests
+from tallymill.plans.sales.payment_requests import is_exempt, live_requests, tenant_accounts
 from tallymill.plans.sales.usage import derive_fact_usages
 from tallymill.sources.catalog import Catalog
 
@@ -44,17 +44,23 @@ def recon_dropped_payment_requests(
     """Live requests that the request fact lacks, so that nobody follows them up.
 
     The ``reason`` is no_tenant, unknown_tenant, or whitelisted if all of the tenant's accounts are.
+    That is so if the account that is exempted last is, so a tenant is looked up as a single row.
     """
+    tenants = (
+        tenant_accounts(accounts, whitelist)
+        .groupBy("tenant_id")
+        .agg(F.bool_and("is_listed").alias("is_listed"), F.max("exempt_from").alias("exempt_from"))
+    )
     reason = (
         F.when(F.col("tenant_id").isNull(), "no_tenant")
-        .when(F.count("account_id") == 0, "unknown_tenant")
-        .when(F.bool_and("is_exempt"), "whitelisted")
+        .when(F.col("is_listed").isNull(), "unknown_tenant")
+        .when(is_exempt(), "whitelisted")
     )
     return (
-        addressed_requests(requests, accounts, whitelist)
-        .groupBy(F.col("id").alias("request_id"), "tenant_id", "billing_cycle", "topup")
-        .agg(reason.alias("reason"))
+        lookup(live_requests(requests), tenants, "tenant_id", "left")
+        .withColumn("reason", reason)
         .where(F.col("reason").isNotNull())
+        .select(F.col("id").alias("request_id"), "tenant_id", "billing_cycle", "topup", "reason")
     )
 
 
@@ -98,14 +104,21 @@ def recon_unowned_revenue(
 def query_recon_unposted_balance_changes(
     spark: SparkSession,
     source_dir: str,
-    first_month: str = FIRST_MONTH,
-    last_month: str = LAST_MONTH,
+    first_month: str | None = None,
+    last_month: str | None = None,
 ) -> DataFrame:
-    """Find the balances that changed between two month ends without any adjustment."""
+    """Find the balances that changed between two month ends without any adjustment.
+
+    Without bounds, every month in which a wallet has changed is checked, the running one included.
+    """
     catalog = Catalog(spark, source_dir)
+    wallets = catalog.delivered("balances")
+    span = wallets.agg(F.min("_updated"), F.max("_updated")).first()
+    earliest, latest = (local_month(moment or utc_now()) for moment in span)
+    last_month = last_month or latest
     return recon_unposted_balance_changes(
         derive_fact_balance_adjustments(catalog),
-        month_end_balances(catalog.delivered("balances"), first_month, last_month),
+        month_end_balances(wallets, min(first_month or earliest, last_month), last_month),
         catalog.current("accounts"),
     )
 

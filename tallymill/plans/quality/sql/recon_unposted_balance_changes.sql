@@ -1,7 +1,10 @@
-WITH snapshots AS (
+WITH runs AS (
+    SELECT unnest(generate_series(min(next_month), max(next_month), INTERVAL 1 MONTH)) - INTERVAL 7 HOUR AS run_at
+    FROM (SELECT date_trunc('month', _updated + INTERVAL 7 HOUR) + INTERVAL 1 MONTH AS next_month FROM balances)
+), snapshots AS (
     SELECT account_id, month, (month || '-01')::DATE AS first_day,
            ifnull(primary_balance, 0) AS paid_in, ifnull(promotion_balance, 0) AS granted
-    FROM ${month_end_balances}
+    FROM ${balances_at_runs}
 )
 SELECT closing.account_id, email, closing.month,
        (closing.paid_in - opening.paid_in)::DECIMAL(28, 4) AS primary_change,

@@ -1,10 +1,11 @@
 """Demands for payment, and the lists with which sales and collections follow them up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import is_not_true
 from tallymill.functions.local_time import to_local
+from tallymill.operators.fan_out import spread_join
 from tallymill.operators.joins import lookup
 from tallymill.operators.merge import without_deleted
 from tallymill.plans.rules import accounts_for_sales
@@ -17,21 +18,24 @@ _WALLETS = ("primary_balance", "promotion_balance")
 _DEBTS = ("topup", "this_month_debt", "other_month_debt")
 
 
-def addressed_requests(requests: DataFrame, accounts: DataFrame, whitelist: DataFrame) -> DataFrame:
-    """Each live request, once per account of its tenant or once without any, and ``is_exempt``.
+def live_requests(requests: DataFrame) -> DataFrame:
+    """The requests that aren't deleted, with local due times."""
+    return without_deleted(requests).withColumn("due_date", to_local("due_date"))
 
-    Due times are made local. A whitelisted email is exempt from the start of its earliest date on,
-    and altogether if it has no date; only requests known to be due before that aren't.
-    """
+
+def tenant_accounts(accounts: DataFrame, whitelist: DataFrame) -> DataFrame:
+    """Each account with its tenant, whether its email ``is_listed``, and its ``exempt_from``."""
     exemptions = whitelist.groupBy("email").agg(
         F.lit(True).alias("is_listed"), F.min("date").cast("timestamp_ntz").alias("exempt_from")
     )
     holders = accounts.select(F.col("id").alias("account_id"), "tenant_id", "email")
-    holders = lookup(holders, exemptions, "email", "left")
-    live = without_deleted(requests).withColumn("due_date", to_local("due_date"))
-    is_due_earlier = F.col("due_date") < F.col("exempt_from")
-    is_exempt = F.col("is_listed").isNotNull() & is_not_true(is_due_earlier)
-    return lookup(live, holders, "tenant_id", "left").withColumn("is_exempt", is_exempt)
+    return lookup(holders, exemptions, "email", "left").fillna({"is_listed": False})
+
+
+def is_exempt() -> Column:
+    """A listed email is exempt from the start of its earliest date on, and altogether if it has no
+    date. Only requests known to be due before that aren't."""
+    return F.col("is_listed") & is_not_true(F.col("due_date") < F.col("exempt_from"))
 
 
 def fact_payment_requests(
@@ -39,8 +43,8 @@ def fact_payment_requests(
 ) -> DataFrame:
     """Each live request, once for every account of its tenant that the whitelist doesn't exempt."""
     return (
-        addressed_requests(requests, accounts, whitelist)
-        .where(F.col("account_id").isNotNull() & ~F.col("is_exempt"))
+        spread_join(live_requests(requests), tenant_accounts(accounts, whitelist), "tenant_id")
+        .where(~is_exempt())
         .select("account_id", *_DUE, *_WALLETS, *_DEBTS)
     )
 

@@ -92,11 +92,15 @@ def test_scores_come_from_the_stored_model(spark, sample, warehouse, warehouse_d
     assert rows_of(rescored, "account_id", "score") == rows_of(trained, "account_id", "score")
 
 
-def test_call_lists_hold_each_owners_accounts_with_the_most_at_risk(spark, deliveries):
+def test_call_lists_hold_each_owners_accounts_with_the_most_at_risk(
+    spark, deliveries, warehouse, warehouse_dir
+):
     whole, short = (
-        publish_churn_follow_ups(spark, deliveries.folder, count=count) for count in (999, 2)
+        publish_churn_follow_ups(spark, deliveries.folder, warehouse_dir, "2024-03", count)
+        for count in (999, 2)
     )
-    scored = churn.backtest_churn_risk(spark, deliveries.folder)
+    examples = churn.churn_examples(deliveries.catalog.current("invoices"))
+    scored = churn.score_churn(examples, "2024-03", warehouse)
     scores, lists = dict(rows_of(scored, "account_id", "score")), {}
     for row in sorted(whole.collect(), key=lambda row: (-row.revenue_at_risk, row.account_id)):
         assert row.score == pytest.approx(scores[row.account_id])
@@ -104,3 +108,21 @@ def test_call_lists_hold_each_owners_accounts_with_the_most_at_risk(spark, deliv
     expected = [entry for ids in lists.values() for entry in enumerate(ids[:2], start=1)]
     assert rows_of(short, "position", "account_id") == sorted(expected)
     assert bool(expected) == bool(scores)
+
+
+def test_call_lists_follow_the_data_and_leave_the_stored_model_alone(
+    spark, source, warehouse, warehouse_dir
+):
+    def invoice(account, month):
+        cycle = {"billing_cycle": f"01-{month:02d}-2031", "_updated": f"2031-{month:02d}-10"}
+        return {"id": account, "account_id": account, "status": "paid", "total": 9, **cycle}
+
+    source.deliver("invoices", invoice(1, 3), invoice(2, 4), invoice(3, 5))
+    source.deliver("accounts", *({"id": n, "email": "e", "_updated": "2031-01-01"} for n in (1, 2, 3)))
+    owners = {"2031-01-01": "former", "2031-05-09": "present"}
+    extracts = ({"id": 1, "email": "e", "extracted_at": on, "sale": owners[on]} for on in owners)
+    source.deliver("crm_customers", *extracts)
+    for retrain, models in ((False, 1), (False, 1), (True, 2)):
+        lists = publish_churn_follow_ups(spark, source.folder, warehouse_dir, retrain=retrain)
+        assert rows_of(lists, "account_id", "sale_name") == [(2, "present")]
+        assert warehouse.table(f"_models/{churn.MODEL}").version == models
