@@ -44,18 +44,18 @@ def roll_up_lines(
     """Sum the lines per invoice and service in one pass over all cycles, for any invoice status.
 
     Every link counts, so a repeated link counts its line again and a shared line counts for each
-    of its invoices. ``missing_fields`` names the key fields that a row lacks. The lines are summed
-    before they meet their header, so even a huge invoice reaches that join as a row per service.
+    of its invoices. ``missing_fields`` names the key fields that a row lacks. Links meet their
+    headers first, so those of invoices outside the extract go no further.
     """
-    per_service = (
-        lookup(links, lines.withColumnRenamed("id", "invoice_line_id"), "invoice_line_id")
-        .groupBy("invoice_id", F.col("product_name").alias("service_type"))
-        .agg(total_of("subtotal").alias("subtotal"), total_of("total").alias("total"))
-    )
     headers = _v4_headers(invoices, start_cycle).select(
         F.col("id").alias("invoice_id"), "billing_cycle", "account_id", "status", "is_trial"
     )
-    rolled_up = per_service.join(headers, "invoice_id").select(*KEY, *VALUES)
+    lines = lines.withColumnsRenamed({"id": "invoice_line_id", "product_name": "service_type"})
+    rolled_up = (
+        lookup(lookup(links, headers, "invoice_id"), lines, "invoice_line_id")
+        .groupBy(*KEY, "status", "is_trial")
+        .agg(total_of("subtotal").alias("subtotal"), total_of("total").alias("total"))
+    )
     return with_missing_fields(rolled_up, KEY)
 
 
@@ -81,10 +81,12 @@ def v4_changeset(
     return union_all([fresh, deletion_markers(covered, fresh, KEY, run_at)])
 
 
-def derive_rolled_up_lines(catalog: Catalog, start_cycle: str = START_CYCLE) -> DataFrame:
-    """The loadable and the rejected rows together, from raw deliveries."""
+def derive_rolled_up_lines(
+    catalog: Catalog, start_cycle: str = START_CYCLE, invoices: DataFrame | None = None
+) -> DataFrame:
+    """The loadable and the rejected rows, from raw deliveries and the invoices if they're at hand."""
     return roll_up_lines(
-        catalog.current("invoices"),
+        catalog.current("invoices") if invoices is None else invoices,
         catalog.current("invoice_lines"),
         catalog.current("invoice_invoice_line"),
         start_cycle,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.money import or_zero
 from tallymill.operators.joins import lookup, union_all
-from tallymill.plans.retail.dimensions import derive_time_dim, product_dim
+from tallymill.plans.retail.dimensions import product_dim
 from tallymill.plans.retail.facts import (
     SALE_MEASURES,
     derive_sold_items,
@@ -22,22 +22,27 @@ QUARTER_ORDER = ("quarter", "year")
 CUSTOMER_ORDER = ("customer_id",)
 
 
-def _with_calendar(sales: DataFrame, months: DataFrame) -> DataFrame:
-    # The month dimension has twelve rows a year, whatever the volume of sales.
-    return sales.join(F.broadcast(months), "time_id")
+def _with_calendar(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Add year, quarter and month: those of a stored month dimension, or as ``time_id`` implies."""
+    if months is not None:
+        # The month dimension has twelve rows a year, whatever the volume of sales.
+        return sales.join(F.broadcast(months), "time_id")
+    month = F.pmod("time_id", F.lit(100))
+    year, quarter = F.floor(F.col("time_id") / 100), F.ceil(month / 3)
+    return sales.withColumns({"year": year.cast("int"), "quarter": quarter.cast("int"), "month": month})
 
 
-def sales_by_year(sales: DataFrame, months: DataFrame) -> DataFrame:
+def sales_by_year(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Units and amount sold per year."""
     return sum_sales(_with_calendar(sales, months), "year")
 
 
-def sales_by_quarter(sales: DataFrame, months: DataFrame) -> DataFrame:
+def sales_by_quarter(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """Units and amount sold per quarter and year."""
     return sum_sales(_with_calendar(sales, months), "quarter", "year")
 
 
-def all_order(fact: DataFrame, months: DataFrame) -> DataFrame:
+def all_order(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
     """The sale fact with year, quarter and month, to be sliced without a join."""
     period = ("time_id", "year", "quarter", "month")
     return _with_calendar(fact, months).select(
@@ -45,7 +50,7 @@ def all_order(fact: DataFrame, months: DataFrame) -> DataFrame:
     )
 
 
-def retail_sales_cube(sales: DataFrame, months: DataFrame, products: DataFrame) -> DataFrame:
+def retail_sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales and distinct customers for all eight combinations of year, city and product size.
 
     ``level`` adds 4 if the year is left out, 2 if the city is and 1 if the size is. A customer has
@@ -57,7 +62,7 @@ def retail_sales_cube(sales: DataFrame, months: DataFrame, products: DataFrame)
     customer = ("customer_id", "city_id")
     subsets = (("year", "size"), ("year",), ("size",), ())
     per_city = (
-        lookup(_with_calendar(sales, months), sizes, "product_id", "left")
+        lookup(_with_calendar(sales), sizes, "product_id", "left")
         .groupingSets([[*subset, *customer] for subset in subsets], "year", "size", *customer)
         .agg((4 * F.grouping("year") + F.grouping("size")).alias("subset"), *sums)
         .groupBy("subset", "year", "size", "city_id")
@@ -99,7 +104,7 @@ def publish_sales_by_year(
 ) -> DataFrame:
     """Replace the yearly sales, ordered by year."""
     catalog = Catalog(spark, source_dir)
-    years = sales_by_year(derive_sold_items(catalog), derive_time_dim(catalog))
+    years = sales_by_year(derive_sold_items(catalog))
     return publish(years, "quantity_sale_year_fact", warehouse_dir, YEAR_ORDER)
 
 
@@ -108,7 +113,7 @@ def publish_sales_by_quarter(
 ) -> DataFrame:
     """Replace the quarterly sales, ordered by quarter and then year."""
     catalog = Catalog(spark, source_dir)
-    quarters = sales_by_quarter(derive_sold_items(catalog), derive_time_dim(catalog))
+    quarters = sales_by_quarter(derive_sold_items(catalog))
     return publish(quarters, "quantity_sale_quarter_fact", warehouse_dir, QUARTER_ORDER)
 
 
@@ -117,7 +122,7 @@ def publish_all_order(
 ) -> DataFrame:
     """Replace the widened sale fact, ordered by customer."""
     catalog = Catalog(spark, source_dir)
-    widened = all_order(sale_fact(derive_sold_items(catalog)), derive_time_dim(catalog))
+    widened = all_order(sale_fact(derive_sold_items(catalog)))
     return publish(widened, "all_order", warehouse_dir, CUSTOMER_ORDER)
 
 
@@ -125,7 +130,7 @@ def query_retail_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the cube of sales by year, city and product size."""
     catalog = Catalog(spark, source_dir)
     products = product_dim(retail_table(catalog, "products"))
-    return retail_sales_cube(derive_sold_items(catalog), derive_time_dim(catalog), products)
+    return retail_sales_cube(derive_sold_items(catalog), products)
 
 
 def query_stock_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:

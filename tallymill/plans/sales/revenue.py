@@ -10,7 +10,7 @@ from tallymill.functions.money import total_of
 from tallymill.operators.joins import as_of_join, lookup
 from tallymill.operators.ranking import latest_rows, top_per_group
 from tallymill.plans.rules import accounts_for_sales
-from tallymill.plans.sales.accounts import derive_dim_sale_account
+from tallymill.plans.sales.accounts import dim_first_cycle, dim_sale_account
 from tallymill.plans.sales.customers import customer_history, derive_dim_customer
 from tallymill.plans.sales.usage import AMOUNTS, derive_fact_usages
 from tallymill.sources.catalog import Catalog
@@ -110,10 +110,10 @@ def top_accounts_by_service(usages: DataFrame, accounts: DataFrame, count: int)
 
 
 def derive_report_revenue(catalog: Catalog) -> DataFrame:
-    """The revenue report, from raw deliveries."""
-    return report_revenue(
-        derive_fact_usages(catalog), derive_dim_sale_account(catalog), derive_dim_customer(catalog)
-    )
+    """The revenue report, from raw deliveries and a single pass over the invoices."""
+    first_cycles = dim_first_cycle(catalog.current_shared("invoices"))
+    accounts = dim_sale_account(catalog.current("accounts"), first_cycles)
+    return report_revenue(derive_fact_usages(catalog), accounts, derive_dim_customer(catalog))
 
 
 def publish_report_revenue(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.cycles import cycle_month, is_cycle
 from tallymill.functions.money import add_known, amount_if, minus, or_zero, total_of
 from tallymill.operators.joins import union_all
-from tallymill.plans.extract.v4_invoices import derive_v4_invoice_rollup
+from tallymill.plans.extract.v4_invoices import derive_rolled_up_lines, v4_invoice_rollup
 from tallymill.plans.rules import METERED_SERVICES, is_revenue, is_usage_bill
 from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import publish
@@ -133,9 +133,10 @@ def fact_growth(usages: DataFrame) -> DataFrame:
 
 def derive_fact_usages(catalog: Catalog) -> DataFrame:
     """The usage fact, from raw deliveries."""
+    invoices = catalog.current_shared("invoices")
     return fact_usages(
-        catalog.current("invoices"),
-        derive_v4_invoice_rollup(catalog),
+        invoices,
+        v4_invoice_rollup(derive_rolled_up_lines(catalog, invoices=invoices)),
         catalog.current("bills"),
         catalog.current("bill_lines"),
     )

@@ -9,8 +9,11 @@ from tallymill.operators.history import build_history
 from tallymill.operators.joins import lookup
 from tallymill.operators.ranking import latest_rows
 from tallymill.plans.accounting import adjustments, dimensions
-from tallymill.plans.retail.facts import sale_fact, sold_items
+from tallymill.plans.quality.omissions import recon_dropped_payment_requests
+from tallymill.plans.retail import rollups
+from tallymill.plans.retail.facts import derive_sold_items, sale_fact, sold_items
 from tallymill.plans.sales.payment_requests import fact_payment_requests
+from tallymill.plans.sales.revenue import derive_report_revenue
 from tests.support import at, plan_of, rows_of
 
 ROWS = 120_000
@@ -56,6 +59,32 @@ def test_scans_read_only_the_needed_columns_and_versions(sample):
     assert "LessThanOrEqual(_updated,2024-01-01T00:00)" in plan
 
 
+def scans_of(result, column):
+    """How often the finished plan of a result has read the table that has some column."""
+    result.collect()
+    lines = plan_of(result).partition("Initial Plan")[0].splitlines()
+    return sum("FileScan" in line and f"{column}#" in line for line in lines)
+
+
+def test_the_revenue_report_reads_the_invoices_once(sample):
+    assert scans_of(derive_report_revenue(sample.catalog), "is_trial") == 1
+
+
+def test_each_rollup_reads_the_order_items_once(spark, sample):
+    sold = derive_sold_items(sample.catalog)
+    results = [rollups.sales_by_year(sold), rollups.sales_by_quarter(sold)]
+    results += [rollups.all_order(sale_fact(sold)), rollups.query_retail_sales_cube(spark, sample.folder)]
+    assert [scans_of(result, "l_shipdate") for result in results] == [1, 1, 1, 1]
+
+
+def test_dropped_requests_of_a_widely_shared_tenant_need_no_pairs(spark, empty):
+    shared = ids(spark).withColumns({"tenant_id": F.lit("shared"), "email": F.lit("listed")})
+    requests = filled(shared, empty.catalog.delivered("payment_requests"))
+    whitelist = filled(shared.limit(1), empty.catalog.delivered("whitelist_users"))
+    dropped = recon_dropped_payment_requests(requests, shared, whitelist)
+    assert rows_of(dropped.groupBy("reason").count()) == [("whitelisted", ROWS)]
+
+
 def test_copies_of_one_record_are_thinned_out_before_the_shuffle(sample):
     plan = plan_of(sample.catalog.current("invoices"))
     assert re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*WindowGroupLimit[^\n]*Partial", plan)
