@@ -50,16 +50,22 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+def _sample_folder(scale: str) -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Deliveries:
     """The smallest sample of realistic deliveries."""
-    return Deliveries(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Deliveries(spark, _sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def large_sample(spark: SparkSession) -> Deliveries:
     """A sample that is large enough to measure estimates and learned models."""
-    return Deliveries(spark, Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Deliveries(spark, _sample_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")
