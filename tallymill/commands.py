@@ -10,15 +10,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.clock import parse_instant
-from tallymill.jobs import accountant, replication, retail, sync
+from tallymill.jobs import accountant, publication, rebuild, replication, retail, sync
 from tallymill.jobs import balances as wallets
+from tallymill.jobs import closing as month_ends
 from tallymill.jobs.cursors import reset_cursors, run_cursor_reset
 from tallymill.jobs.customers import run_customer_snapshot
-from tallymill.jobs.daily import run_daily_revenue
+from tallymill.jobs.daily import run_daily_revenue, run_source_sync
 from tallymill.jobs.first_cycles import replay_first_cycles
 from tallymill.jobs.reconciliation import run_month_end_reconciliation
 from tallymill.jobs.seeds import run_seed_load
 from tallymill.jobs.sync_audit import replay_sync_audit, run_sync_audit
+from tallymill.jobs.undeclared import run_undeclared_sync
 from tallymill.jobs.usage_refresh import replay_usage_refresh, run_usage_refresh
 from tallymill.jobs.v4_sync import replay_v4_changeset, replay_v4_invoice_sync, run_v4_invoice_sync
 from tallymill.learning import churn, follow_ups, forecast, late_payment
@@ -111,7 +113,11 @@ def list_superseded(spark: SparkSession, warehouse_dir: str) -> None:
 
 JOBS = {
     "daily-revenue": run_daily_revenue,
+    "daily-publication": publication.run_daily_publication,
+    "month-end-close": month_ends.run_month_end_close,
+    "source-sync": run_source_sync,
     "billing-sync": sync.run_billing_sync,
+    "undeclared-sync": run_undeclared_sync,
     "payment-request-sync": sync.run_payment_request_sync,
     "v4-invoice-sync": run_v4_invoice_sync,
     "v4-changeset": replay_v4_changeset,
@@ -138,6 +144,7 @@ BACKFILLS = {
     "month-ends": wallets.run_month_end_catch_up,
     "balance-snapshots": wallets.replay_balance_snapshots,
     "monthly-reports": accountant.replay_monthly_reports,
+    "month-end-closes": month_ends.replay_month_end_closes,
 }
 
 CHANGES = {
@@ -146,6 +153,7 @@ CHANGES = {
     "usage": replay_usage_refresh,
     "wallets": wallets.replay_balance_sync,
     "balance-report": accountant.replay_restatement_check,
+    "models": rebuild.replay_model_rebuild,
 }
 
 MODELS = {
@@ -233,7 +241,14 @@ BACKTESTS = {
     "usage": forecast.backtest_usage_forecast,
 }
 
-WAREHOUSE_TOOLS = {"sql": run_sql, "export": export, "superseded": list_superseded}
+WAREHOUSE_TOOLS = {
+    "sql": run_sql,
+    "rebuild": rebuild.run_model_rebuild,
+    "reconcile": month_ends.run_stored_reconciliation,
+    "publish": publication.run_publication,
+    "export": export,
+    "superseded": list_superseded,
+}
 
 # Group: what its commands do, and the commands.
 GROUPS = {
@@ -245,5 +260,5 @@ GROUPS = {
     "check": ("List the findings of a check.", CHECKS),
     "stream": ("Take the newly arrived files into a live table.", STREAMS),
     "backtest": ("Train a model as of a month and compare with what happened.", BACKTESTS),
-    "warehouse": ("Query, export and tidy the stored tables.", WAREHOUSE_TOOLS),
+    "warehouse": ("Query, rebuild, check, export and tidy the stored tables.", WAREHOUSE_TOOLS),
 }

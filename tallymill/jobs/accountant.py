@@ -1,11 +1,13 @@
 """The customer balance report as the accountants keep it: closed months aren't reopened."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallymill.clock import last_closed_month
+from tallymill.clock import last_closed_month, utc_now
 from tallymill.functions.local_time import instant
 from tallymill.jobs.balances import HISTORY_TABLE, record_month_ends
 from tallymill.operators.history import open_versions, versions_at
@@ -20,11 +22,7 @@ from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import Table, Warehouse
 
 REPORT_TABLE = "report_customer_balances"
-
-
-def _report(catalog: Catalog, snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
-    fact = derive_fact_balance_adjustments(catalog, from_month)
-    return report_customer_balances(fact, snapshots, catalog.current("accounts"))
+STORED_INPUTS = ("fact_balance_adjustments", "dim_accounts", HISTORY_TABLE)
 
 
 def _snapshots_from(history: Table, month: str) -> DataFrame:
@@ -33,22 +31,19 @@ def _snapshots_from(history: Table, month: str) -> DataFrame:
     return history.read(set(history.partitions) - set(earlier[:-1]))
 
 
-def run_monthly_report(
-    spark: SparkSession, source_dir: str, warehouse_dir: str, run_at: datetime
+def _merge(
+    warehouse: Warehouse,
+    run_at: datetime,
+    fact_from: Callable[[str | None], DataFrame],
+    accounts: DataFrame,
 ) -> DataFrame:
-    """Recompute the report from its last stored month on, merge by report key and return it all.
-
-    Balances are the snapshot versions that are current at the run time, so a snapshot that was
-    taken twice doesn't double rows. Earlier months are neither read nor rewritten, which leaves
-    late adjustments to them out. ``run_at`` tells which run last stored a row.
-    """
-    catalog, warehouse = Catalog(spark, source_dir).through(run_at), Warehouse(spark, warehouse_dir)
+    """Update the report, given the accounts and the fact's rows from a month on (None: all)."""
     report = warehouse.table(REPORT_TABLE, partition_by="month")
     history = warehouse.table(HISTORY_TABLE)
 
     def rows(snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
-        current = versions_at(snapshots, run_at)
-        return _report(catalog, current, from_month).withColumn("run_at", instant(run_at))
+        fresh = report_customer_balances(fact_from(from_month), versions_at(snapshots, run_at), accounts)
+        return fresh.withColumn("run_at", instant(run_at))
 
     if not report.partitions:
         return report.replace(rows(history.read()))
@@ -58,6 +53,33 @@ def run_monthly_report(
     return report.read()
 
 
+def merge_from_stored(warehouse: Warehouse, run_at: datetime | None = None) -> DataFrame:
+    """``run_monthly_report`` on the stored accounts and the open months of the stored fact."""
+    fact = warehouse.table("fact_balance_adjustments")
+
+    def fact_from(month: str | None) -> DataFrame:
+        if month is None:
+            return fact.read()
+        recent = [label for label in fact.partitions if label >= month]
+        return fact.read(recent).where(F.col("month") >= month)
+
+    return _merge(warehouse, run_at or utc_now(), fact_from, warehouse.read("dim_accounts"))
+
+
+def run_monthly_report(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_at: datetime
+) -> DataFrame:
+    """Recompute the report from its last stored month on, merge by report key and return it all.
+
+    Balances are the snapshot versions that are current at the run time, so a snapshot that was
+    taken twice doesn't double rows. Earlier months are neither read nor rewritten, which leaves
+    late adjustments to them out. ``run_at`` tells which run last stored a row.
+    """
+    catalog, warehouse = Catalog(spark, source_dir).through(run_at), Warehouse(spark, warehouse_dir)
+    fact_from = partial(derive_fact_balance_adjustments, catalog)
+    return _merge(warehouse, run_at, fact_from, catalog.current("accounts"))
+
+
 def replay_monthly_reports(
     spark: SparkSession,
     source_dir: str,
@@ -76,8 +98,12 @@ def replay_monthly_reports(
 
 def run_restatement_check(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
     """List the rows in which the stored report has drifted from a rebuild on all deliveries."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    rebuilt = _report(Catalog(spark, source_dir), open_versions(warehouse.read(HISTORY_TABLE)))
+    catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
+    rebuilt = report_customer_balances(
+        derive_fact_balance_adjustments(catalog),
+        open_versions(warehouse.read(HISTORY_TABLE)),
+        catalog.current("accounts"),
+    )
     return balance_report_restatements(warehouse.read(REPORT_TABLE), rebuilt)
 
 

@@ -1,116 +1,59 @@
 """The daily run, from raw deliveries to the sales and accounting tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.jobs import customers as customer_snapshots
-from tallymill.jobs import first_cycles, v4_sync
-from tallymill.jobs.stages import Stage, run_stages
+from tallymill.jobs import customers, v4_sync
+from tallymill.jobs.models import MODEL_NAMES, model_stages
+from tallymill.jobs.stages import Stage, run_stages, run_steps
 from tallymill.jobs.sync import BILLING_STREAMS, PAYMENT_REQUESTS, sync_stream
+from tallymill.jobs.undeclared import run_undeclared_sync
 from tallymill.operators.joins import union_all
-from tallymill.plans.accounting import adjustments, dimensions
-from tallymill.plans.sales import accounts, customers, payment_requests, revenue, usage
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.schemas import BILLING_TABLES
+from tallymill.sources.selection import BILLING_SELECTION, selected_tables
 from tallymill.sources.warehouse import Warehouse
 
+JOB = "daily_revenue"
+PUBLISHED_TABLES = (v4_sync.TABLE, customers.HISTORY_TABLE, *MODEL_NAMES)
 
-@dataclass(frozen=True)
-class Model:
-    """A table that is replaced whole: the plan it's named after and the stored tables it takes."""
 
-    plan: Callable[..., DataFrame]
-    inputs: Sequence[str]
-    order_by: Sequence[str] = ()
-
-    @property
-    def name(self) -> str:
-        """The name of the table."""
-        return self.plan.__name__
-
-    def rebuild(self, warehouse: Warehouse) -> None:
-        """Replace the table from its stored inputs."""
-        rows = self.plan(*map(warehouse.read, self.inputs))
-        warehouse.table(self.name).replace(rows, self.order_by)
-
-
-# Each layer reads only the synced tables, the first cycles and the layers before it.
-MODEL_LAYERS = (
-    (
-        Model(usage.fact_usages, ["invoices", "v4_invoices", "bills", "bill_lines"]),
-        Model(adjustments.fact_balance_adjustments, ["balance_adjustments"]),
-        Model(
-            payment_requests.fact_payment_requests,
-            ["payment_requests", "accounts", "whitelist_users"],
-        ),
-        Model(customers.dim_customer, ["snapshot_customers"]),
-        Model(dimensions.dim_accounts, ["accounts"]),
-        Model(dimensions.dim_payments, ["payments"]),
-        Model(dimensions.dim_invoices, ["invoices"]),
-    ),
-    (
-        Model(accounts.dim_sale_account, ["accounts", "dim_first_cycle"]),
-        Model(usage.fact_growth, ["fact_usages"], usage.GROWTH_ORDER),
-        Model(
-            adjustments.report_increase_balance_adjustments,
-            ["fact_balance_adjustments", "dim_accounts", "dim_payments"],
-            adjustments.INCREASE_ORDER,
-        ),
-        Model(
-            adjustments.report_decrease_balance_adjustments,
-            ["fact_balance_adjustments", "dim_accounts", "dim_invoices"],
-            adjustments.DECREASE_ORDER,
-        ),
-    ),
-    (
-        Model(revenue.report_revenue, ["fact_usages", "dim_sale_account", "dim_customer"]),
-        Model(
-            payment_requests.report_churn_customers,
-            ["fact_payment_requests", "dim_sale_account", "dim_customer"],
-        ),
-        Model(
-            payment_requests.report_overdue_payment_request,
-            ["fact_payment_requests", "dim_sale_account"],
-        ),
-        Model(adjustments.report_customer_usages, ["report_decrease_balance_adjustments"]),
-        Model(adjustments.report_monthly_customer_usages, ["report_decrease_balance_adjustments"]),
-    ),
-)
-
-PUBLISHED_TABLES = (
-    v4_sync.TABLE,
-    customer_snapshots.HISTORY_TABLE,
-    first_cycles.TABLE,
-    *(model.name for layer in MODEL_LAYERS for model in layer),
-)
+def _sync_stages(catalog: Catalog, warehouse: Warehouse) -> list[Stage]:
+    """The syncs, and after them the version 4 extract.
 
+    The extract takes its headers from the synced invoices, like the usage fact. Were it to see a
+    late correction that the sync hasn't, the two could count the same invoice.
+    """
 
-def _stages(catalog: Catalog, warehouse: Warehouse) -> list[Stage]:
     def reload_whitelist() -> None:
         warehouse.table("whitelist_users").replace(catalog.current("whitelist_users"))
 
-    def add_new_accounts() -> None:
-        first_cycles.add_first_cycles(warehouse.read("invoices"), warehouse)
+    def extract_v4_invoices() -> None:
+        v4_sync.sync_v4_invoices(catalog, warehouse, invoices=warehouse.read("invoices"))
 
     syncs = {
-        v4_sync.TABLE: partial(v4_sync.sync_v4_invoices, catalog, warehouse),
-        customer_snapshots.HISTORY_TABLE: partial(
-            customer_snapshots.snapshot_customers, catalog, warehouse
-        ),
+        customers.HISTORY_TABLE: partial(customers.snapshot_customers, catalog, warehouse),
         **{
             stream.name: partial(sync_stream, catalog, warehouse, stream)
             for stream in (*BILLING_STREAMS, PAYMENT_REQUESTS)
         },
         "whitelist_users": reload_whitelist,
+        "undeclared_tables": partial(
+            run_undeclared_sync, catalog.spark, catalog.folder, warehouse.location.path
+        ),
     }
-    first, *later = (
-        {model.name: partial(model.rebuild, warehouse) for model in layer} for layer in MODEL_LAYERS
-    )
-    return [syncs, {**first, first_cycles.TABLE: add_new_accounts}, *later]
+    return [syncs, {v4_sync.TABLE: extract_v4_invoices}]
+
+
+def run_source_sync(
+    spark: SparkSession, source_dir: str, warehouse_dir: str, run_at: datetime | None = None
+) -> None:
+    """Bring everything that the models read up to the run time, and leave the models alone."""
+    catalog = Catalog(spark, source_dir).through(run_at)
+    run_steps(spark, _sync_stages(catalog, Warehouse(spark, warehouse_dir)))
 
 
 def run_daily_revenue(
@@ -122,11 +65,14 @@ def run_daily_revenue(
     """Sync the deliveries up to the run time (all of them without one) and rebuild the models.
 
     The customer balance report is left to the monthly job. Starting a stopped run again with the
-    same run time resumes at the steps that didn't finish. Returns each table's number of rows.
+    same run time resumes at the steps that didn't finish, unless more has been delivered since.
+    Returns each table's number of rows.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     catalog = Catalog(spark, source_dir).through(run_at)
-    run_stages(warehouse, "daily_revenue", run_at, _stages(catalog, warehouse))
+    (syncs, extract), (first, *later) = _sync_stages(catalog, warehouse), model_stages(warehouse)
+    inputs = catalog.fingerprint({*BILLING_TABLES, *selected_tables(BILLING_SELECTION, catalog.names())})
+    run_stages(warehouse, JOB, run_at, inputs, [syncs, {**extract, **first}, *later])
     return union_all(
         warehouse.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in PUBLISHED_TABLES

@@ -6,24 +6,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import union_all
 from tallymill.periods import END_OF_MARCH
 from tallymill.plans.sales.accounts import dim_first_cycle
 from tallymill.sources.catalog import Catalog
-from tallymill.sources.warehouse import Warehouse
+from tallymill.sources.warehouse import RUN_NUMBER, Warehouse
 
 TABLE = "dim_first_cycle"
 
 
-def add_first_cycles(invoices: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append the accounts that aren't stored yet, and return just those.
+def add_first_cycles(
+    invoices: DataFrame, warehouse: Warehouse, run_number: int | None = None
+) -> None:
+    """Append the accounts that aren't stored yet, with the run's number (by default the next).
 
     A stored row stays even if its invoice is later voided, corrected or moved to another account.
     """
     table, candidates = warehouse.table(TABLE), dim_first_cycle(invoices)
     if table.exists:
         candidates = candidates.join(table.read(), "account_id", "left_anti")
-    return table.append(candidates)
+    runs = table.notes.get("runs", 0)
+    run_number = run_number or runs + 1
+    numbered = candidates.withColumn(RUN_NUMBER, F.lit(run_number))
+    table.append(numbered, notes={"runs": max(runs, run_number)})
 
 
 def replay_first_cycles(
@@ -32,12 +36,8 @@ def replay_first_cycles(
     warehouse_dir: str | None = None,
     run_times: Sequence[datetime | None] = (END_OF_MARCH, None),
 ) -> DataFrame:
-    """Add first cycles at each run time (None: on all rows); return them with their run."""
+    """Add first cycles at each run time (None: on all rows); return all stored, with their run."""
     catalog, warehouse = Catalog(spark, source_dir), Warehouse(spark, warehouse_dir)
-    added = [
-        add_first_cycles(catalog.through(run_at).current("invoices"), warehouse)
-        for run_at in run_times
-    ]
-    return union_all(
-        rows.withColumn("run_number", F.lit(number)) for number, rows in enumerate(added, start=1)
-    )
+    for number, run_at in enumerate(run_times, start=1):
+        add_first_cycles(catalog.through(run_at).current("invoices"), warehouse, number)
+    return warehouse.table(TABLE).read(bookkeeping=True).withColumnRenamed(RUN_NUMBER, "run_number")

@@ -1,9 +1,11 @@
 """The month-end check, run on the very CSV files that the accountants receive."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.clock import add_months, first_day
 from tallymill.functions.money import AMOUNT, TOTAL
@@ -21,7 +23,7 @@ from tallymill.sources.catalog import Catalog
 from tallymill.sources.location import Location
 from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.text_files import read_csv, write_csv
-from tallymill.sources.warehouse import Warehouse
+from tallymill.sources.warehouse import Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ _SUMMARY_AMOUNTS = (
     *(f"{name}_recalculated" for name in BALANCES),
 )
 
-# The three exports of a month, each a folder of CSV files, with their declared schemas.
+# The three exports, each a folder of CSV files, with their declared schemas.
 EXPORTS = {
     "summary": "report_key string, email string, month string, "
     + ", ".join(f"{name} {TOTAL}" for name in _SUMMARY_AMOUNTS),
@@ -45,42 +47,56 @@ EXPORTS = {
 }
 
 
+def export_reports(
+    reports: Sequence[DataFrame], folder: Location, split_by: str | None = None
+) -> None:
+    """Write the balance report and both detail reports, in this order, into a new folder."""
+    by_name = dict(zip(EXPORTS, reports, strict=True))
+
+    def export(name: str) -> None:
+        rows = by_name[name].select(StructType.fromDDL(EXPORTS[name]).names)
+        write_csv(rows, folder / name, split_by=split_by)
+
+    map_concurrently(folder.spark, export, EXPORTS)
+
+
 def export_month(catalog: Catalog, month: str, folder: Location) -> None:
-    """Write a month's rows of the balance report and of both detail reports into a new folder."""
-    spark = catalog.spark
+    """Build a month's rows of the three reports from raw deliveries, and export them."""
     fact = derive_fact_balance_adjustments(catalog, month).where(F.col("month") == month)
-    with scratch_folder(spark) as scratch:
+    with scratch_folder(catalog.spark) as scratch:
         fact = materialize(fact, scratch)
-        reports = {
-            "summary": derive_report_customer_balances(catalog, add_months(month, -1), month, fact),
-            "increases": derive_increase_report(catalog, fact),
-            "decreases": derive_decrease_report(catalog, fact),
-        }
-        map_concurrently(spark, lambda name: write_csv(reports[name], folder / name), EXPORTS)
+        reports = [
+            derive_report_customer_balances(catalog, add_months(month, -1), month, fact),
+            derive_increase_report(catalog, fact),
+            derive_decrease_report(catalog, fact),
+        ]
+        export_reports(reports, folder)
 
 
 def check_exports(folder: Location) -> DataFrame:
-    """Read a month's exports back and list every measure that is off by more than the tolerance."""
+    """Read exports back and list, by month, every measure that is off beyond the tolerance."""
     reports = (read_csv(folder / name, schema) for name, schema in EXPORTS.items())
     return month_end_findings(*reports)
 
 
+def store_findings(table: Table, findings: DataFrame, export: Location) -> DataFrame:
+    """Replace a table of findings. Their number per check is logged, and noted with the export."""
+    findings = table.replace(findings)
+    counts = dict.fromkeys(CHECKS, 0) | dict(findings.groupBy("check_name").count().collect())
+    table.annotate({"findings": counts, "export": export.path})
+    logger.info("findings in %s: %s", export.path, counts)
+    return findings
+
+
 def run_month_end_reconciliation(
     spark: SparkSession,
     source_dir: str,
     warehouse_dir: str | None = None,
     month: str = RECONCILED_MONTH,
 ) -> DataFrame:
-    """Export a month, check the files, and store and return the findings.
-
-    The number of findings per check is logged and noted with the table, beside the export's path.
-    """
+    """Export a month, check the files, and store and return the findings."""
     warehouse = Warehouse(spark, warehouse_dir)
     table = warehouse.table(f"reconciliation_findings_{first_day(month):%Y_%m}")
     folder = warehouse.new_export(f"month_end_{month}")
     export_month(Catalog(spark, source_dir), month, folder)
-    findings = table.replace(check_exports(folder))
-    counts = dict.fromkeys(CHECKS, 0) | dict(findings.groupBy("check_name").count().collect())
-    table.annotate({"findings": counts, "export": folder.path})
-    logger.info("findings for %s in %s: %s", month, folder.path, counts)
-    return findings
+    return store_findings(table, check_exports(folder).drop("month"), folder)

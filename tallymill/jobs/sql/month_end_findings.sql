@@ -1,11 +1,2 @@
-FROM (SELECT 'selfcheck' AS check_name, email, unnest(['primary', 'promotion']) AS measure,
-             unnest([primary_difference, promotion_difference]) AS difference
-      FROM ${recon_balance_selfcheck}
-      WHERE month = '2024-01'
-      UNION ALL
-      SELECT 'detail', email,
-             unnest(['primary_increased', 'promotion_increased', 'primary_decreased', 'promotion_decreased']),
-             unnest([diff1, diff2, diff3, diff4])
-      FROM ${recon_summary_vs_detail}
-      WHERE month = '2024-01')
-WHERE abs(difference) > 0.1
+WITH report AS ${report_customer_balances}
+SELECT * EXCLUDE (month) FROM ${findings_in_report} WHERE month = '2024-01'

@@ -3,6 +3,9 @@
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
+
+from pyspark.sql import SparkSession
 
 from tallymill.clock import as_utc
 from tallymill.session import map_concurrently
@@ -16,32 +19,49 @@ Stage = Mapping[str, Callable[[], object]]
 _FINISHED = "_finished"
 
 
+def run_steps(spark: SparkSession, stages: Sequence[Stage]) -> None:
+    """Run the stages one after another and the named steps of each stage side by side."""
+    for stage in stages:
+        map_concurrently(spark, lambda step: step(), stage.values())
+
+
 def run_stages(
-    warehouse: Warehouse, job: str, run_at: datetime | None, stages: Sequence[Stage]
+    warehouse: Warehouse, job: str, run_at: datetime | None, inputs: str, stages: Sequence[Stage]
 ) -> None:
-    """Run the stages one after another and the named steps of each stage side by side.
+    """Like ``run_steps``, for a run that can be resumed.
 
-    A finished step leaves a mark in the warehouse. If the job's last run had the same run time and
-    didn't finish, its marked steps are skipped. Steps must be safe to repeat, because a run can
-    stop between a step and its mark.
+    A finished step leaves a mark in the warehouse. If the job's last run didn't finish and had the
+    same run time and the same fingerprint of its ``inputs``, its marked steps are skipped. Steps
+    must be safe to repeat, because a run can stop between a step and its mark.
     """
-    marks = _open_run(warehouse.location / "_runs" / job, run_at)
+    marks = _open_run(warehouse.location / "_runs" / job, f"{_time_label(run_at)}-{inputs}")
     done = set(marks.children())
 
-    def run_step(named_step: tuple[str, Callable[[], object]]) -> None:
-        name, step = named_step
-        if name not in done:
-            step()
-            (marks / name).create_text("")
-            logger.info("%s: finished %s", job, name)
+    def run_and_mark(name: str, step: Callable[[], object]) -> None:
+        step()
+        (marks / name).create_text("")
+        logger.info("%s: finished %s", job, name)
 
-    for stage in stages:
-        map_concurrently(warehouse.spark, run_step, stage.items())
+    remaining = [
+        {name: partial(run_and_mark, name, step) for name, step in stage.items() if name not in done}
+        for stage in stages
+    ]
+    run_steps(warehouse.spark, remaining)
     (marks / _FINISHED).create_text("")
 
 
-def _open_run(runs: Location, run_at: datetime | None) -> Location:
-    label = f"{as_utc(run_at):%Y%m%dT%H%M%S%f}" if run_at else "latest"
+def has_finished(warehouse: Warehouse, job: str, run_at: datetime) -> bool:
+    """Whether some run of the job with that run time has come to its end."""
+    runs = warehouse.location / "_runs" / job
+    at_that_time = (name for name in runs.children() if _time_label(run_at) in name)
+    return any((runs / name / _FINISHED).exists() for name in at_that_time)
+
+
+def _time_label(run_at: datetime | None) -> str:
+    return f"{as_utc(run_at):%Y%m%dT%H%M%S%f}" if run_at else "latest"
+
+
+def _open_run(runs: Location, label: str) -> Location:
     last = max(runs.children(), default="0")
     number, _, last_label = last.partition("-")
     if last_label == label and not (runs / last / _FINISHED).exists():

@@ -30,29 +30,33 @@ CHANGES_TABLE = "v4_invoice_changes"
 QUARANTINE_TABLE = "v4_rejected_rows"
 
 
-def _listed_cycles(catalog: Catalog, start_cycle: str) -> list[str]:
-    cycles = billing_cycles(catalog.current("invoices"), start_cycle)
-    return [row.billing_cycle for row in cycles.collect()]
+def _listed_cycles(invoices: DataFrame, start_cycle: str) -> list[str]:
+    return [row.billing_cycle for row in billing_cycles(invoices, start_cycle).collect()]
 
 
 def sync_v4_invoices(
-    catalog: Catalog, warehouse: Warehouse, start_cycle: str = START_CYCLE
+    catalog: Catalog,
+    warehouse: Warehouse,
+    start_cycle: str = START_CYCLE,
+    invoices: DataFrame | None = None,
 ) -> None:
     """Extract all listed cycles, set aside rows without a whole key, and load what changed.
 
     Lines carry no versions, so the extract is always whole. After the first load it is compared
     with the stored rows; the changed rows and the deletion markers go to ``v4_invoice_changes``,
     and only the cycles that they touch are rewritten. A cycle that is no longer listed is kept.
+    The headers are the given ``invoices``, or else the latest delivered ones.
     """
+    invoices = catalog.current("invoices") if invoices is None else invoices
     target = warehouse.table(TABLE, partition_by="billing_cycle")
     with scratch_folder(warehouse.spark) as scratch:
-        rolled_up = materialize(derive_rolled_up_lines(catalog, start_cycle), scratch)
+        rolled_up = materialize(derive_rolled_up_lines(catalog, start_cycle, invoices), scratch)
         warehouse.table(QUARANTINE_TABLE).replace(v4_rejected_rows(rolled_up))
         fresh = v4_invoice_rollup(rolled_up)
         if not target.exists:
             target.replace(fresh)
             return
-        covered = target.read(_listed_cycles(catalog, start_cycle))
+        covered = target.read(_listed_cycles(invoices, start_cycle))
         feed = warehouse.table(CHANGES_TABLE).replace(
             change_feed(covered, fresh, KEY, VALUES, deleted_at=catalog.horizon or utc_now())
         )
@@ -69,7 +73,7 @@ def export_v4_changeset(
 ) -> DataFrame:
     """Write, as JSON lines for an outside loader, the feed that updates the rows it holds."""
     fresh = derive_v4_invoice_rollup(catalog, start_cycle)
-    cycles = _listed_cycles(catalog, start_cycle)
+    cycles = _listed_cycles(catalog.current("invoices"), start_cycle)
     with scratch_folder(catalog.spark) as scratch:
         feed = v4_changeset(destination, materialize(fresh, scratch), cycles, run_at)
         write_json_lines(feed, folder)

@@ -86,7 +86,7 @@ def month_end_findings(report: DataFrame, increases: DataFrame, decreases: DataF
     )
     return union_all(
         rows.withColumn("check_name", F.lit(check)).unpivot(
-            ["check_name", "email"], list(measures), "measure", "difference"
+            ["month", "check_name", "email"], list(measures), "measure", "difference"
         )
         for check, rows, measures in zip(CHECKS, (own, detail), (BUCKETS, MEASURES))
     ).where(exceeds_tolerance("difference"))

@@ -1,5 +1,2 @@
-SELECT report_key, email, month,
-       (primary_balance_recalculated - primary_balance_end)::DECIMAL(28, 4) AS primary_difference,
-       (promotion_balance_recalculated - promotion_balance_end)::DECIMAL(28, 4) AS promotion_difference
-FROM ${report_customer_balances}
-WHERE greatest(abs(primary_difference), abs(promotion_difference)) > 0.1
+WITH report AS ${report_customer_balances}
+FROM ${selfcheck_of_report}

@@ -22,9 +22,17 @@ _CSV_DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: Location, line_end: str = "\n") -> None:
-    """Write a new folder of CSV files with headers. Null is nothing and empty text is ``""``."""
-    writer = rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
+def write_csv(
+    rows: DataFrame, folder: Location, line_end: str = "\n", split_by: str | None = None
+) -> None:
+    """Write a new folder of CSV files with headers. Null is nothing and empty text is ``""``.
+
+    With ``split_by``, each value of that column gets a subfolder, and the column stays in the files.
+    """
+    writer = rows.write
+    if split_by:
+        writer = rows.withColumn("for", rows[split_by]).hint("rebalance", "for").write.partitionBy("for")
+    writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.option("timestampNTZFormat", _WRITTEN_TIME).csv(folder.path, lineSep=line_end)
 
 
@@ -35,7 +43,7 @@ def read_csv(files: Location, schema: StructType | str) -> DataFrame:
         .options(**_CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         # Unquoted nothing is null whatever this is set to; the default would make "" null too.
         .option("nullValue", uuid.uuid4().hex)
-        .csv(files.path)
+        .csv(files.path, recursiveFileLookup=True)
     )
 
 

@@ -11,6 +11,7 @@ from tallymill.jobs.balances import (
     replay_balance_sync,
     run_month_end_catch_up,
 )
+from tallymill.jobs.closing import replay_month_end_closes
 from tallymill.jobs.customers import run_customer_snapshot
 from tallymill.jobs.daily import run_daily_revenue
 from tallymill.jobs.first_cycles import replay_first_cycles
@@ -66,6 +67,7 @@ STATEMENTS = {
     replay_monthly_reports: "monthly_balance_report",
     replay_restatement_check: "balance_report_restatements",
     run_month_end_reconciliation: "month_end_findings",
+    replay_month_end_closes: "stored_report_findings",
     run_retail_olap: "olap_control_totals",
     v4_invoices.query_billing_cycles: "billing_cycles",
     v4_invoices.query_v4_invoice_rollup: "v4_invoice_rollup",

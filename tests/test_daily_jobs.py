@@ -1,12 +1,17 @@
 """The daily run and the jobs that carry its state from one day to the next."""
 
+import random
+from functools import partial
+
 import pytest
 
 from tallymill.jobs.customers import run_customer_snapshot
-from tallymill.jobs.daily import MODEL_LAYERS, PUBLISHED_TABLES, run_daily_revenue
+from tallymill.jobs.daily import PUBLISHED_TABLES, run_daily_revenue
 from tallymill.jobs.first_cycles import replay_first_cycles
+from tallymill.jobs.models import MODEL_LAYERS
 from tallymill.jobs.usage_refresh import run_usage_refresh
 from tallymill.jobs.v4_sync import run_v4_invoice_sync
+from tallymill.sources.schemas import BILLING_TABLES
 from tests.support import (
     StoppedByTest,
     assert_matches,
@@ -62,11 +67,58 @@ def test_a_later_daily_run_catches_up_but_keeps_first_cycles(
         assert rows_in_file_order(stored, *model.order_by) == rows_of(stored, *model.order_by)
 
 
-def test_stops_never_double_a_first_cycle(spark, dirty, warehouse, warehouse_dir):
-    despite_stops(lambda: replay_first_cycles(spark, dirty.folder, warehouse_dir))
-    expected = dirty.expected("appended_first_cycles").drop_columns("run_number")
-    assert_matches(warehouse.read("dim_first_cycle"), expected)
-    assert replay_first_cycles(spark, dirty.folder, warehouse_dir).count() == 0
+class TestCorrectedInvoice:
+    """A paid invoice of 10, which a row behind the bookmark moves from version 3 to version 4."""
+
+    @pytest.fixture(autouse=True)
+    def deliveries(self, source):
+        for name in BILLING_TABLES:
+            source.deliver(name)
+        key = {"id": 1, "account_id": 1, "billing_cycle": "01-05-2024", "_updated": "2024-06-01"}
+        self.invoice = key | {"service_type": "dbaas", "status": "paid", "total": 10}
+        source.deliver("invoices", self.invoice, {"id": 2, "_updated": "2024-06-20"})
+        source.deliver("bills", key | {"service_name": "dbaas", "bill_type": "usage", "status": "closed"})
+        source.deliver("invoice_lines", {"id": 1, "product_name": "dbaas", "total": 10})
+        source.deliver("invoice_invoice_line", {"invoice_line_id": 1, "invoice_id": 1})
+
+    def test_it_is_counted_once(self, spark, source, warehouse, warehouse_dir):
+        run_daily_revenue(spark, source.folder, warehouse_dir)
+        source.deliver("invoices", self.invoice | {"billing_version": "4", "_updated": "2024-06-10"})
+        run_daily_revenue(spark, source.folder, warehouse_dir)
+        assert rows_of(warehouse.read("fact_usages"), "total_paid") == [(10,)]
+
+    def test_a_stopped_run_takes_in_what_has_been_delivered_since(
+        self, spark, source, warehouse, warehouse_dir
+    ):
+        with stopping_after(24), pytest.raises(StoppedByTest):
+            run_daily_revenue(spark, source.folder, warehouse_dir)
+        source.deliver("invoices", self.invoice | {"total": 12, "_updated": "2024-06-21"})
+        spark.range(3).write.parquet(f"{source.folder}/plans.parquet")
+        run_daily_revenue(spark, source.folder, warehouse_dir)
+        assert rows_of(warehouse.read("fact_usages"), "total_paid") == [(12,)]
+        assert rows_of(warehouse.read("plans")) == [(0,), (1,), (2,)]
+
+
+def test_first_cycles_keep_their_runs_through_stops_and_repeats(
+    spark, dirty, warehouse, warehouse_dir
+):
+    replay = partial(replay_first_cycles, spark, dirty.folder, warehouse_dir)
+    expected = dirty.expected("appended_first_cycles")
+    assert_matches(despite_stops(replay), expected)
+    assert_matches(replay(), expected)
+    assert_matches(warehouse.read("dim_first_cycle"), expected.drop_columns("run_number"))
+
+
+def test_late_crm_rows_give_the_history_of_one_load(spark, dirty, source, warehouse, warehouse_dir):
+    rows, load = dirty.rows("crm_customers"), partial(run_customer_snapshot, spark, source.folder)
+    random.Random(1).shuffle(rows)
+    for part in range(3):
+        source.deliver("crm_customers", *rows[part::3])
+        history = despite_stops(partial(load, warehouse_dir))
+    assert_matches(history, dirty.expected("customer_history"))
+
+    source.deliver("crm_customers", *rows[:20])
+    assert set(load(warehouse_dir).inputFiles()) == set(history.inputFiles())
 
 
 def test_the_customer_history_is_the_same_however_often_it_is_loaded(spark, dirty, warehouse_dir):

@@ -5,14 +5,14 @@ from decimal import Decimal
 import pytest
 
 from tallymill.clock import add_months, closing_instant
-from tallymill.jobs import accountant, balances
+from tallymill.jobs import accountant, balances, closing
 from tallymill.jobs.reconciliation import check_exports, run_month_end_reconciliation
 from tallymill.plans.accounting.balances import derive_report_customer_balances
 from tallymill.plans.accounting.closing import query_receivables_aging
 from tallymill.plans.quality.omissions import query_recon_unposted_balance_changes
 from tallymill.sources.location import Location
 from tallymill.sources.warehouse import Warehouse
-from tests.support import assert_matches, at, despite_stops, rows_of
+from tests.support import StoppedByTest, assert_matches, at, despite_stops, rows_of, stopping_after
 
 
 def account(account_id, is_test=False):
@@ -161,8 +161,8 @@ def test_the_reconciliation_checks_the_files_and_counts_its_findings(
         copy.parent.mkdir(parents=True, exist_ok=True)
         copy.write_text(text.replace("30.0000", "33.0000") if "decreases" in copy.parts else text)
     assert rows_of(check_exports(Location(spark, str(edited)))) == [
-        ("detail", "user1@example.com", "primary_decreased", 3),
-        own_finding,
+        ("2024-01", "detail", "user1@example.com", "primary_decreased", 3),
+        ("2024-01", *own_finding),
     ]
 
 
@@ -172,6 +172,29 @@ def test_a_hand_correction_in_a_quiet_month_is_found(spark, ledger):
     assert rows_of(changes) == [(1, "user1@example.com", "2024-04", -100, 0)]
 
 
+def test_hand_corrections_are_found_in_every_month_of_the_data(spark, ledger):
+    ledger.deliver("balances", wallet(1, "2019-05-10"), wallet(0, "2019-06-10"), wallet(5, "2026-10-10"))
+    changes = query_recon_unposted_balance_changes(spark, ledger.folder)
+    assert rows_of(changes, "month", "primary_change") == [("2019-06", -1), ("2026-10", -110)]
+
+
+def test_stopped_closes_find_the_closed_month_whose_details_have_changed(
+    spark, ledger, tmp_path, warehouse, warehouse_dir
+):
+    ledger.deliver("balance_adjustments", posting(7, "decrease", 1, "2024-01-25", _updated="2024-03-15"))
+    run_times = [at("2024-02-29T23:00"), at("2024-03-31T23:00")]
+    for commits in (15, 30):
+        with stopping_after(commits), pytest.raises(StoppedByTest):
+            closing.replay_month_end_closes(spark, ledger.folder, warehouse_dir, run_times)
+    assert warehouse.read("balance_adjustments").count() == 7
+
+    findings = closing.replay_month_end_closes(spark, ledger.folder, warehouse_dir, run_times)
+    assert rows_of(findings) == [("2024-01", "detail", "user1@example.com", "primary_decreased", 1)]
+    assert warehouse.table(closing.FINDINGS_TABLE).notes["findings"] == {"selfcheck": 0, "detail": 1}
+    months = sorted(file.parent.name for file in tmp_path.glob("warehouse/_exports/*/summary/*/*.csv"))
+    assert months == ["for=2024-01", "for=2024-02"]
+
+
 def test_receivables_age_by_local_days_as_they_stood_at_the_close(spark, ledger):
     def invoice(total, created, **changes):
         times = {"_created": created, "_updated": created}
