@@ -16,7 +16,7 @@ from tallymill.llm.tasks import as_lists, chunks, map_batches
 from tallymill.llm.words import bounds_of, expand, utf8
 
 CHUNK_BYTES = 16 << 20
-SEGMENTS_PER_CALL = 256
+WORDS_PER_CALL = 512
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -62,8 +62,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
 class Encoder:
     """A tokenizer that encodes each distinct word of a chunk once, where that is safe.
 
-    A plain byte-level tokenizer never merges a space with a visible character before it, so texts
-    can be cut there without changing their ids. Any other tokenizer is given whole texts.
+    A plain byte-level tokenizer never merges across the ends of words, so texts can be cut and
+    joined there without changing their ids. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -78,8 +78,8 @@ class Encoder:
             and isinstance(splitter, pre_tokenizers.ByteLevel)
             and (splitter.use_regex and not splitter.add_prefix_space)
             and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-            and all(token.content.isascii() and " " not in token.content for token in added)
-            and not any(token.lstrip or token.rstrip for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(_word_ends(utf8(pa.array([token.content]))[0]).any() for token in added)
         )
         tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
         self.token_bytes = np.array([len(token or "") for token in tokens])
@@ -91,17 +91,25 @@ class Encoder:
             return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
 
         data, text_bounds = utf8(texts)
-        cuts = _word_cuts(data, text_bounds)
+        is_cut = _word_ends(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
         words = _slices(data, cuts, pa.string()).dictionary_encode()
-        distinct, firsts = words.dictionary, range(0, len(words.dictionary) + 1, SEGMENTS_PER_CALL)
-        ids = np.concatenate(
-            [self._ids(distinct[first : first + SEGMENTS_PER_CALL].to_pylist()) for first in firsts]
-        )
-        word_bounds = bounds_of(self.token_bytes[ids]).searchsorted(utf8(distinct)[1])
-        spelled = as_lists(ids, word_bounds).take(words.indices)
+        spelled = self._spell(words.dictionary).take(words.indices)
         bounds = spelled.offsets.to_numpy()[cuts.searchsorted(text_bounds)]
         return spelled.values.to_numpy(), bounds.astype(np.int64)
 
+    def _spell(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words are run together where a word ends anyway, which is faster."""
+        data, bounds = utf8(words)
+        stays_apart, parts = ~_word_ends(data)[bounds], []
+        stays_apart[::WORDS_PER_CALL] = stays_apart[-1] = True
+        for first in range(0, len(bounds), WORDS_PER_CALL):
+            call = slice(first, first + WORDS_PER_CALL + 1)
+            parts.append(self._ids(_slices(data, bounds[call][stays_apart[call]], pa.string()).to_pylist()))
+        ids = np.concatenate(parts)
+        return as_lists(ids, bounds_of(self.token_bytes[ids]).searchsorted(bounds))
+
     def _ids(self, segments: list[str]) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast(
             [segments], is_pretokenized=True, add_special_tokens=False
@@ -114,14 +122,20 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space after visible ASCII or after U+00C0 to U+07FF."""
-    after_visible = np.zeros(len(data) + 2, bool)
-    after_visible[1:-1] = (data > ord(" ")) & (data <= ord("~"))
-    after_visible[2:] |= (data >= 0xC3) & (data <= 0xDF)
-    is_cut = after_visible[:-1] & np.append(data == ord(" "), False)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each gap between bytes, whether a word certainly ends there.
+
+    One does before a space or line break that follows visible ASCII or U+00C0 to U+07FF, and before
+    a full stop or comma that follows an ASCII letter.
+    """
+    before, after = data[:-1], data[1:]
+    visible = (before > ord(" ")) & (before <= ord("~"))
+    visible[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
+    letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
+    ends[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    return ends
 
 
 def _slices(data: np.ndarray, byte_bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
