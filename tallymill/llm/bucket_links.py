@@ -1,6 +1,6 @@
 """From buckets of possibly similar sets to exact groups, without ever listing their pairs.
 
-The result is as if all pairs in every bucket had been compared and the similar ones chained. Pairs
+Any two similar sets that share a bucket end in one group, and only similar sets are linked. Pairs
 are only compared inside tiles of bounded size, which skip those already in one group and report
 just the links that join two groups. The work goes from cheap to thorough:
 
@@ -8,13 +8,14 @@ just the links that join two groups. The work goes from cheap to thorough:
    central set. This unites even a huge family of copies while moving each set once.
 2. A bucket that still holds several groups and more than a tile, as a common passage causes, loses
    the sets that have too much of their own to be similar to any other group there.
-3. Whatever is left is compared exhaustively, in as many tiles as it takes.
+3. Whatever is left is compared exhaustively, in as many tiles as it takes. The many buckets of one
+   family are pooled for this, so that its sets don't travel once per bucket.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.tasks import ship_library
@@ -56,15 +57,14 @@ def link_buckets(
             break
     if crowd:
         seats = reopened(_without_loners(seats, sets, threshold), roots)
-    return joined(roots, _exhaustive_tiles(seats))
+    return joined(roots, _exhaustive_tiles(_pooled(seats, tile_load)))
 
 
 def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFrame:
     """The members of the buckets that hold several groups; of buckets with equal members, one.
 
-    The members of a bucket's heaviest group need no comparing with each other. The others are
-    outsiders, who fill ``blocks`` blocks; the insiders fill ``inside_blocks`` more, or none if the
-    whole bucket fits into one.
+    The members of a bucket's heaviest group, its ``host``, need no comparing with each other. The
+    others are outsiders.
     """
     grouped = lookup(members.select("bucket", "node", "size"), roots, "node", "left").select(
         "bucket", "node", "size", F.coalesce("parent", "node").alias("group")
@@ -84,11 +84,16 @@ def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFra
         .where("twin = 1")
     )
     return lookup(grouped, buckets, "bucket").select(
-        *grouped.columns,
-        "load",
-        (F.col("group") != F.col("heaviest.group")).alias("outsider"),
+        *grouped.columns, "load", F.col("heaviest.group").alias("host"), *_blocks(inside, tile_load)
+    )
+
+
+def _blocks(inside: Column, tile_load: int) -> tuple[Column, Column]:
+    """The blocks that a bucket's outsiders fill, and those of its host: none if all fits in one."""
+    load = F.col("load")
+    return (
         F.ceil((load - inside) / tile_load).alias("blocks"),
-        F.when(load > tile_load, F.ceil(inside / tile_load)).otherwise(0).alias("inside_blocks"),
+        F.when(load > tile_load, F.ceil(inside / tile_load)).otherwise(0).alias("host_blocks"),
     )
 
 
@@ -138,9 +143,28 @@ def _without_loners(seats: DataFrame, sets: DataFrame, threshold: float) -> Data
     return seats.where("blocks = 1").unionByName(crowded.join(sociable, "node", "left_semi"))
 
 
+def _pooled(seats: DataFrame, tile_load: int) -> DataFrame:
+    """The buckets of each host as a single one, unless that would move more than it saves."""
+    load = F.col("size") + SET_LOAD
+    nodes = seats.groupBy("host", "node", "size", "group").agg(F.sum("blocks").alias("trips"))
+    pools = (
+        nodes.groupBy("host")
+        .agg(
+            F.sum(load).alias("load"),
+            F.sum(F.when(F.col("group") == F.col("host"), load)).alias("inside"),
+            F.sum(load * F.col("trips")).alias("moved_apart"),
+        )
+        .select("*", *_blocks(F.col("inside"), tile_load))
+        .where(F.col("load") * F.col("blocks") <= F.col("moved_apart"))
+    )
+    pooled = lookup(nodes, pools, "host").withColumn("bucket", F.col("host"))
+    return pooled.select(seats.columns).union(lookup(seats, pools, "host", "left_anti"))
+
+
 def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
     """A tile for each block of outsiders with itself, and with every later block of its bucket."""
-    outsider, blocks, inside = F.col("outsider"), F.col("blocks"), F.col("inside_blocks")
+    outsider = F.col("group") != F.col("host")
+    blocks, inside = F.col("blocks"), F.col("host_blocks")
     own = (
         F.when(outsider, F.pmod("node", blocks))
         .when(inside > 0, blocks + F.pmod("node", inside))

@@ -31,7 +31,7 @@ CHUNK_BYTES = 256 << 10
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """The settings of a search. ``tile_load`` bounds a task's memory and never changes a result."""
+    """The settings of a search. ``tile_load`` bounds a task's memory and never costs a link."""
 
     threshold: float = 0.8
     shingle_words: int = 5
