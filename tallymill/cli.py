@@ -46,12 +46,12 @@ OPTIONS = {
     "files_per_batch": {"help": "most files in one micro-batch", "type": int},
     "interval": {"help": "keep running and look for files this often, as in '5 minutes'"},
     "reload_bills": {"help": "read the bills again and regroup all lines", "action": "store_true"},
-    "retrain": {"help": "train the model again instead of using the stored one", "action": "store_true"},
+    "retrain": {"help": "replace the stored model by a new one", "action": "store_true"},
     "models": {"help": "names of models; name+ adds all that depend on it", "nargs": "+"},
     "exclude": {"help": "models to leave alone, written like --models", "nargs": "+"},
     "target_dir": {"help": "folder in which other tools open the tables", "required": True},
     "keys": {"help": "key columns, as table.column", "nargs": "+"},
-    "replication_keys": {"help": "columns that tell when a row changed, as table.column", "nargs": "*"},
+    "replication_keys": {"help": "columns of change times, as table.column", "nargs": "*"},
     "statement": {"help": "Spark SQL"},
 }
 

@@ -47,7 +47,8 @@ def field_of(text: Column, parsed: Column, name: str) -> Column:
     Such a value, like an object that repeats a key, breaks off the parse of all fields. They are
     then parsed one by one.
     """
-    return F.when(parsed[_FAILED].isNull(), parsed[name]).otherwise(parse_fields(text, [name])[name])
+    alone = parse_fields(text, [name])
+    return F.when(parsed[_FAILED].isNull(), parsed[name]).otherwise(alone[name])
 
 
 def underflows(text: Column, name: str, value: Column) -> Column:

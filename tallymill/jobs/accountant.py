@@ -42,7 +42,8 @@ def _merge(
     history = warehouse.table(HISTORY_TABLE)
 
     def rows(snapshots: DataFrame, from_month: str | None = None) -> DataFrame:
-        fresh = report_customer_balances(fact_from(from_month), versions_at(snapshots, run_at), accounts)
+        current = versions_at(snapshots, run_at)
+        fresh = report_customer_balances(fact_from(from_month), current, accounts)
         return fresh.withColumn("run_at", instant(run_at))
 
     if not report.partitions:

@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 FINDINGS_TABLE = "month_end_findings"
 SOURCES = ("accounts", "payments", "balance_adjustments", "invoices", "balances")
 DETAIL_REPORTS = ("report_increase_balance_adjustments", "report_decrease_balance_adjustments")
-MODELS = ("fact_balance_adjustments", "dim_accounts", "dim_payments", "dim_invoices", *DETAIL_REPORTS)
+REPORT_INPUTS = ("fact_balance_adjustments", "dim_accounts", "dim_payments", "dim_invoices")
 
 
 def close_month(catalog: Catalog, warehouse: Warehouse, run_at: datetime, first_month: str) -> None:
@@ -49,11 +49,12 @@ def close_month(catalog: Catalog, warehouse: Warehouse, run_at: datetime, first_
         for stream in (*BILLING_STREAMS, BALANCES)
         if stream.name in SOURCES
     }
-    inputs, reports = filter(None, model_stages(warehouse, MODELS))
+    inputs, reports = filter(None, model_stages(warehouse, REPORT_INPUTS + DETAIL_REPORTS))
+    merge_report = partial(accountant.merge_from_stored, warehouse, run_at)
     stages = [
         {**syncs, balances.HISTORY_TABLE: take_missing_snapshots},
         inputs,
-        {**reports, accountant.REPORT_TABLE: partial(accountant.merge_from_stored, warehouse, run_at)},
+        {**reports, accountant.REPORT_TABLE: merge_report},
     ]
     run_stages(warehouse, "month_end_close", run_at, catalog.fingerprint(SOURCES), stages)
 
@@ -65,7 +66,8 @@ def run_stored_reconciliation(spark: SparkSession, warehouse_dir: str) -> DataFr
     """
     warehouse = Warehouse(spark, warehouse_dir)
     folder = warehouse.new_export("month_ends")
-    export_reports([*map(warehouse.read, (accountant.REPORT_TABLE, *DETAIL_REPORTS))], folder, "month")
+    reports = [warehouse.read(name) for name in (accountant.REPORT_TABLE, *DETAIL_REPORTS)]
+    export_reports(reports, folder, split_by="month")
     return store_findings(warehouse.table(FINDINGS_TABLE), check_exports(folder), folder)
 
 

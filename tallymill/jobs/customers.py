@@ -35,17 +35,21 @@ def snapshot_customers(catalog: Catalog, warehouse: Warehouse) -> DataFrame:
 
     with scratch_folder(warehouse.spark) as scratch:
         records = materialize(records, scratch)
-        (since,) = records.agg(F.min("extracted_at")).first()
-        if since:
-            years = [year for year in history.partitions if year == _OPEN or int(year) >= since.year]
-            known = union_all([loaded.read(), records]) if loaded.exists else records
-            emails = records.select("email").distinct()
-            history.replace_partitions(years, repair_history(history.read(years), known, emails, since))
+        _repair(history, union_all([loaded.read(), records]) if loaded.exists else records, records)
         # Records count as loaded only now, so a stop before this repeats their repair.
         loaded.append(records, notes)
     return history.read()
 
 
+def _repair(history: Table, known: DataFrame, new: DataFrame) -> None:
+    """Replay the emails of the new records. Versions that closed in earlier years aren't read."""
+    (since,) = new.agg(F.min("extracted_at")).first()
+    if since:
+        years = [year for year in history.partitions if year == _OPEN or int(year) >= since.year]
+        emails = new.select("email").distinct()
+        history.replace_partitions(years, repair_history(history.read(years), known, emails, since))
+
+
 def _unloaded(extracts: DataFrame, loaded: Table) -> tuple[DataFrame, dict]:
     """The deciding records that the table lacks, and the checksums to note once it has them.
 
@@ -58,9 +62,11 @@ def _unloaded(extracts: DataFrame, loaded: Table) -> tuple[DataFrame, dict]:
     if not loaded.exists:
         return deciding_records(extracts), notes
     days = [label for label in now if now[label] != before.get(label)]
-    from_first = F.col("extracted_at") >= instant(datetime.fromisoformat(min(days, default="9999-12-31")))
-    changed, stored = (rows.where(from_first & day.isin(days)) for rows in (extracts, loaded.read()))
-    records = deciding_records(changed).join(stored, ["id", "extracted_at"], "left_anti")
+    # The lower bound only repeats the list, in a form with which the scans can skip files.
+    start = min(map(datetime.fromisoformat, days), default=datetime.max)
+    has_changed = day.isin(days) & (F.col("extracted_at") >= instant(start))
+    records = deciding_records(extracts.where(has_changed))
+    records = records.join(loaded.read().where(has_changed), ["id", "extracted_at"], "left_anti")
     return records.select(extracts.columns), notes
 
 

@@ -71,7 +71,8 @@ def run_daily_revenue(
     warehouse = Warehouse(spark, warehouse_dir)
     catalog = Catalog(spark, source_dir).through(run_at)
     (syncs, extract), (first, *later) = _sync_stages(catalog, warehouse), model_stages(warehouse)
-    inputs = catalog.fingerprint({*BILLING_TABLES, *selected_tables(BILLING_SELECTION, catalog.names())})
+    selected = selected_tables(BILLING_SELECTION, catalog.names())
+    inputs = catalog.fingerprint({*BILLING_TABLES, *selected})
     run_stages(warehouse, JOB, run_at, inputs, [syncs, {**extract, **first}, *later])
     return union_all(
         warehouse.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))

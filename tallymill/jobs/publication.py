@@ -43,7 +43,8 @@ def describe_publication(target: Location, names: Sequence[str]) -> DataFrame:
 
     def describe(name: str) -> DataFrame:
         rows = target.spark.read.parquet((target / name).path)
-        counts = rows.agg(F.count("*").alias("rows"), F.array(*map(F.count, rows.columns)).alias("filled"))
+        filled = F.array(*map(F.count, rows.columns)).alias("filled")
+        counts = rows.agg(F.count("*").alias("rows"), filled)
         names, types = (F.lit(list(part))[F.col("pos")] for part in zip(*rows.dtypes))
         return counts.select("rows", F.posexplode("filled")).select(
             F.lit(name).alias("table_name"),
@@ -57,11 +58,14 @@ def describe_publication(target: Location, names: Sequence[str]) -> DataFrame:
 
 
 def run_publication(
-    spark: SparkSession, warehouse_dir: str, target_dir: str, tables: Sequence[str] = PUBLISHED_TABLES
+    spark: SparkSession,
+    warehouse_dir: str,
+    target_dir: str,
+    tables: Sequence[str] = PUBLISHED_TABLES,
 ) -> DataFrame:
-    """Publish stored tables, by default those of the daily run, and describe what a reader finds."""
+    """Publish stored tables, by default the daily run's, and describe what a reader finds."""
     warehouse, target = Warehouse(spark, warehouse_dir), Location(spark, target_dir)
-    map_concurrently(spark, lambda name: publish_table(warehouse.table(name), target), tables)
+    _publish_tables(warehouse, target, tables)
     return describe_publication(target, tables)
 
 
@@ -76,7 +80,12 @@ def run_daily_publication(
     A second pass publishes again whatever has changed during the first.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    target = Location(spark, target_dir) if target_dir else shared_folder(spark).unique_child("published")
+    target_dir = target_dir or shared_folder(spark).unique_child("published").path
     run_daily_revenue(spark, source_dir, warehouse.location.path)
-    map_concurrently(spark, lambda name: publish_table(warehouse.table(name), target), PUBLISHED_TABLES)
-    return run_publication(spark, warehouse.location.path, target.path)
+    _publish_tables(warehouse, Location(spark, target_dir), PUBLISHED_TABLES)
+    return run_publication(spark, warehouse.location.path, target_dir)
+
+
+def _publish_tables(warehouse: Warehouse, target: Location, names: Sequence[str]) -> None:
+    tables = map(warehouse.table, names)
+    map_concurrently(warehouse.spark, lambda table: publish_table(table, target), tables)

@@ -18,6 +18,7 @@ LAYERS = (
     *MODEL_LAYERS,
     (Model(accountant.REPORT_TABLE, accountant.STORED_INPUTS, accountant.merge_from_stored),),
 )
+MODELS = tuple(model for layer in LAYERS for model in layer)
 
 # A model's control total sums the first of these columns that it has.
 AMOUNT_COLUMNS = ("total", "total_in_cycle", "total_amount", "amount")
@@ -25,13 +26,12 @@ AMOUNT_COLUMNS = ("total", "total_in_cycle", "total_amount", "amount")
 
 def select_models(selectors: Sequence[str]) -> set[str]:
     """The named models. A name that ends in ``+`` adds all that read it, directly or not."""
-    models = [model for layer in LAYERS for model in layer]
     selectors = " ".join(selectors).split()
     named = {selector.removesuffix("+") for selector in selectors}
-    if unknown := named - {model.name for model in models}:
+    if unknown := named - {model.name for model in MODELS}:
         raise ValueError(f"there is no model {', '.join(sorted(unknown))}")
     reached = {selector[:-1] for selector in selectors if selector.endswith("+")}
-    for model in models:
+    for model in MODELS:
         if reached.intersection(model.inputs):
             reached.add(model.name)
     return named | reached
@@ -47,10 +47,11 @@ def run_model_rebuild(
     anything changes, and a stopped rebuild is simply started again. Returns each stored model's
     rows before and after, and a control total.
     """
-    warehouse, chosen = Warehouse(spark, warehouse_dir), select_models(models) - select_models(exclude)
-    needed = {name for layer in LAYERS for each in layer if each.name in chosen for name in each.inputs}
+    warehouse = Warehouse(spark, warehouse_dir)
+    chosen = select_models(models) - select_models(exclude)
+    needed = {name for model in MODELS if model.name in chosen for name in model.inputs}
     if missing := sorted(name for name in needed - chosen if not warehouse.table(name).exists):
-        raise FileNotFoundError(f"the selection reads {', '.join(missing)}, which no job has stored")
+        raise FileNotFoundError(f"the warehouse lacks the inputs {', '.join(missing)}")
     if not chosen:
         raise ValueError("the selection leaves no model")
 

@@ -37,16 +37,14 @@ def run_stages(
     marks = _open_run(warehouse.location / "_runs" / job, f"{_time_label(run_at)}-{inputs}")
     done = set(marks.children())
 
-    def run_and_mark(name: str, step: Callable[[], object]) -> None:
-        step()
-        (marks / name).create_text("")
-        logger.info("%s: finished %s", job, name)
-
-    remaining = [
-        {name: partial(run_and_mark, name, step) for name, step in stage.items() if name not in done}
-        for stage in stages
-    ]
-    run_steps(warehouse.spark, remaining)
+    def run_once(name: str, step: Callable[[], object]) -> None:
+        if name not in done:
+            step()
+            (marks / name).create_text("")
+            logger.info("%s: finished %s", job, name)
+
+    marking = [{name: partial(run_once, name, stage[name]) for name in stage} for stage in stages]
+    run_steps(warehouse.spark, marking)
     (marks / _FINISHED).create_text("")
 
 

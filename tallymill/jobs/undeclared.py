@@ -49,9 +49,9 @@ def sync_tables(
         key = selected_columns(keys, name, columns)
         if not key:
             raise ValueError(f"{name} has no column that {', '.join(keys)} names as its key")
-        rows = source[name].select(selected_columns([*selection, *keys, *replication_keys], name, columns))
+        wanted = selected_columns([*selection, *keys, *replication_keys], name, columns)
         changed_at = next(iter(selected_columns(replication_keys, name, columns)), None)
-        sync_table(rows, warehouse.table(name), key, changed_at, run_number)
+        sync_table(source[name].select(wanted), warehouse.table(name), key, changed_at, run_number)
 
     map_concurrently(warehouse.spark, sync, selected_tables(selection, source))
 
@@ -72,7 +72,7 @@ def sync_table(
     last_run = target.notes.get("runs", 0)
     notes = {"runs": run_number or last_run + 1}
     if notes["runs"] < last_run:
-        logger.warning("skipped run %s of %s, which has had a later one", run_number, target.location.name)
+        logger.warning("skipped the overtaken run %s of %s", run_number, target.location.name)
         return
     order = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     if replication_key:

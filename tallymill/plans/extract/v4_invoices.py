@@ -84,7 +84,7 @@ def v4_changeset(
 def derive_rolled_up_lines(
     catalog: Catalog, start_cycle: str = START_CYCLE, invoices: DataFrame | None = None
 ) -> DataFrame:
-    """The loadable and the rejected rows, from raw deliveries and the invoices if they're at hand."""
+    """The loadable and the rejected rows, from raw deliveries and any given ``invoices``."""
     return roll_up_lines(
         catalog.current("invoices") if invoices is None else invoices,
         catalog.current("invoice_lines"),

@@ -28,8 +28,8 @@ def _with_calendar(sales: DataFrame, months: DataFrame | None = None) -> DataFra
         # The month dimension has twelve rows a year, whatever the volume of sales.
         return sales.join(F.broadcast(months), "time_id")
     month = F.pmod("time_id", F.lit(100))
-    year, quarter = F.floor(F.col("time_id") / 100), F.ceil(month / 3)
-    return sales.withColumns({"year": year.cast("int"), "quarter": quarter.cast("int"), "month": month})
+    year, quarter = (F.col("time_id") / 100).cast("int"), F.ceil(month / 3).cast("int")
+    return sales.withColumns({"year": year, "quarter": quarter, "month": month})
 
 
 def sales_by_year(sales: DataFrame, months: DataFrame | None = None) -> DataFrame:

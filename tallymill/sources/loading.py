@@ -48,7 +48,7 @@ class IdRanges:
 
     @staticmethod
     def fitting(rows: DataFrame, key: str = "id") -> "IdRanges":
-        """Ranges that hold about ``rows_per_partition`` rows where the ids are as dense as usual."""
+        """Ranges of about ``rows_per_partition`` rows where the ids are as dense as usual."""
         return IdRanges.from_survey(rows.sparkSession, *rows.agg(*IdRanges.survey(key)).first())
 
     @staticmethod
@@ -84,9 +84,9 @@ def grow_buckets(table: Table) -> None:
     """Spread a table over more buckets once it has outgrown them. Usually this reads one bucket."""
     buckets, limit = table.notes["buckets"], GROWTH * rows_per_partition(table.location.spark)
     if buckets < MAX_RANGES and table.read([str(table.version % buckets)]).count() > limit:
-        row_count = table.read().count()
-        if row_count > limit * buckets:
-            store_in_buckets(table, table.read(bookkeeping=True), table.notes["bucket_key"], row_count)
+        rows = table.read(bookkeeping=True)
+        if (row_count := rows.count()) > limit * buckets:
+            store_in_buckets(table, rows, table.notes["bucket_key"], row_count)
 
 
 def upsert_into(

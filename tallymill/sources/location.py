@@ -38,6 +38,13 @@ class Location:
         finally:
             self._file_system.delete(made._hadoop_path, True)
 
+    def session_child(self, label: str) -> "Location":
+        """Make a new folder inside this one, and remove that new folder when Spark's JVM ends."""
+        made = self.unique_child(label)
+        self._file_system.mkdirs(made._hadoop_path)
+        self._file_system.deleteOnExit(made._hadoop_path)
+        return made
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)

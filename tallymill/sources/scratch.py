@@ -31,9 +31,9 @@ def scratch_folder(spark: SparkSession) -> AbstractContextManager[Location]:
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     """Write the rows once and read them back, which cuts their lineage and fixes their content.
 
-    Without a scratch folder they go to the shared folder and stay there, like a checkpoint.
+    Without a scratch folder they stay in the shared folder until the application ends.
     """
     spark = rows.sparkSession
-    path = (folder or shared_folder(spark)).unique_child("rows").path
+    path = (folder or shared_folder(spark).session_child("session")).unique_child("rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -27,11 +27,12 @@ def write_csv(
 ) -> None:
     """Write a new folder of CSV files with headers. Null is nothing and empty text is ``""``.
 
-    With ``split_by``, each value of that column gets a subfolder, and the column stays in the files.
+    With ``split_by``, each value of that column gets a subfolder; the column stays in the files.
     """
     writer = rows.write
     if split_by:
-        writer = rows.withColumn("for", rows[split_by]).hint("rebalance", "for").write.partitionBy("for")
+        labelled = rows.withColumn("for", rows[split_by]).hint("rebalance", "for")
+        writer = labelled.write.partitionBy("for")
     writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.option("timestampNTZFormat", _WRITTEN_TIME).csv(folder.path, lineSep=line_end)
 

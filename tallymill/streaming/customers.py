@@ -40,7 +40,8 @@ def stream_customer_history(
         (since,) = batch.agg(F.min("extracted_at")).first()
         if since:
             buckets, repaired = seen.partitions_of(batch), history.partitions_of(batch)
-            seen.replace_partitions(buckets, deciding_records(union_all([seen.read(buckets), batch])))
+            records = deciding_records(union_all([seen.read(buckets), batch]))
+            seen.replace_partitions(buckets, records)
             emails = batch.select("email").distinct()
             versions = repair_history(history.read(repaired), seen.read(buckets), emails, since)
             history.replace_partitions(repaired, versions)

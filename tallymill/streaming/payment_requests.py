@@ -51,8 +51,9 @@ def stream_open_payment_requests(
     def absorb(batch: DataFrame) -> None:
         revision = revise(latest, batch)
         if "buckets" not in tenants.notes:
-            row_count = latest.read().count()
-            live = store_in_buckets(by_tenant, without_deleted(latest.read()), "tenant_id", row_count)
+            live = without_deleted(latest.read())
+            row_count = live.count()
+            store_in_buckets(by_tenant, live, "tenant_id", row_count)
             store_in_buckets(tenants, open_requests(live), "tenant_id", row_count, revision.notes)
             return
         update_copy(by_tenant, revision, tenants, without_deleted)

@@ -89,7 +89,8 @@ def stream_topup_matching(
         notes = {**payments.notes, **credits.notes}
         if not (matches.exists and by_payment.exists):
             ranges = IdRanges.fitting(payments.latest.read()).of("payment_id")
-            stored = by_payment.replace_with_layout(_naming_a_payment(credits.latest.read()), ranges)
+            stored = _naming_a_payment(credits.latest.read())
+            by_payment.replace_with_layout(stored, ranges)
             matches.replace_with_layout(match_topups(payments.latest.read(), stored), ranges, notes)
             return
         update_copy(by_payment, credits, matches, _naming_a_payment)

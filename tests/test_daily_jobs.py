@@ -77,13 +77,17 @@ class TestCorrectedInvoice:
         key = {"id": 1, "account_id": 1, "billing_cycle": "01-05-2024", "_updated": "2024-06-01"}
         self.invoice = key | {"service_type": "dbaas", "status": "paid", "total": 10}
         source.deliver("invoices", self.invoice, {"id": 2, "_updated": "2024-06-20"})
-        source.deliver("bills", key | {"service_name": "dbaas", "bill_type": "usage", "status": "closed"})
+        source.deliver(
+            "bills", key | {"service_name": "dbaas", "bill_type": "usage", "status": "closed"}
+        )
         source.deliver("invoice_lines", {"id": 1, "product_name": "dbaas", "total": 10})
         source.deliver("invoice_invoice_line", {"invoice_line_id": 1, "invoice_id": 1})
 
     def test_it_is_counted_once(self, spark, source, warehouse, warehouse_dir):
         run_daily_revenue(spark, source.folder, warehouse_dir)
-        source.deliver("invoices", self.invoice | {"billing_version": "4", "_updated": "2024-06-10"})
+        source.deliver(
+            "invoices", self.invoice | {"billing_version": "4", "_updated": "2024-06-10"}
+        )
         run_daily_revenue(spark, source.folder, warehouse_dir)
         assert rows_of(warehouse.read("fact_usages"), "total_paid") == [(10,)]
 

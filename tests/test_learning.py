@@ -118,7 +118,9 @@ def test_call_lists_follow_the_data_and_leave_the_stored_model_alone(
         return {"id": account, "account_id": account, "status": "paid", "total": 9, **cycle}
 
     source.deliver("invoices", invoice(1, 3), invoice(2, 4), invoice(3, 5))
-    source.deliver("accounts", *({"id": n, "email": "e", "_updated": "2031-01-01"} for n in (1, 2, 3)))
+    source.deliver(
+        "accounts", *({"id": n, "email": "e", "_updated": "2031-01-01"} for n in (1, 2, 3))
+    )
     owners = {"2031-01-01": "former", "2031-05-09": "present"}
     extracts = ({"id": 1, "email": "e", "extracted_at": on, "sale": owners[on]} for on in owners)
     source.deliver("crm_customers", *extracts)

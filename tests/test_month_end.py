@@ -173,7 +173,9 @@ def test_a_hand_correction_in_a_quiet_month_is_found(spark, ledger):
 
 
 def test_hand_corrections_are_found_in_every_month_of_the_data(spark, ledger):
-    ledger.deliver("balances", wallet(1, "2019-05-10"), wallet(0, "2019-06-10"), wallet(5, "2026-10-10"))
+    ledger.deliver(
+        "balances", wallet(1, "2019-05-10"), wallet(0, "2019-06-10"), wallet(5, "2026-10-10")
+    )
     changes = query_recon_unposted_balance_changes(spark, ledger.folder)
     assert rows_of(changes, "month", "primary_change") == [("2019-06", -1), ("2026-10", -110)]
 
@@ -181,7 +183,9 @@ def test_hand_corrections_are_found_in_every_month_of_the_data(spark, ledger):
 def test_stopped_closes_find_the_closed_month_whose_details_have_changed(
     spark, ledger, tmp_path, warehouse, warehouse_dir
 ):
-    ledger.deliver("balance_adjustments", posting(7, "decrease", 1, "2024-01-25", _updated="2024-03-15"))
+    ledger.deliver(
+        "balance_adjustments", posting(7, "decrease", 1, "2024-01-25", _updated="2024-03-15")
+    )
     run_times = [at("2024-02-29T23:00"), at("2024-03-31T23:00")]
     for commits in (15, 30):
         with stopping_after(commits), pytest.raises(StoppedByTest):
@@ -190,8 +194,12 @@ def test_stopped_closes_find_the_closed_month_whose_details_have_changed(
 
     findings = closing.replay_month_end_closes(spark, ledger.folder, warehouse_dir, run_times)
     assert rows_of(findings) == [("2024-01", "detail", "user1@example.com", "primary_decreased", 1)]
-    assert warehouse.table(closing.FINDINGS_TABLE).notes["findings"] == {"selfcheck": 0, "detail": 1}
-    months = sorted(file.parent.name for file in tmp_path.glob("warehouse/_exports/*/summary/*/*.csv"))
+    assert warehouse.table(closing.FINDINGS_TABLE).notes["findings"] == {
+        "selfcheck": 0, "detail": 1
+    }
+    months = sorted(
+        file.parent.name for file in tmp_path.glob("warehouse/_exports/*/summary/*/*.csv")
+    )
     assert months == ["for=2024-01", "for=2024-02"]
 
 

@@ -163,7 +163,9 @@ def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark, confi
         for name in ("own", "partner")
     )
     joined = spread_join(rows, partners, "key", partners_per_slice=4)
-    assert rows_of(joined, "own", "partner") == rows_of(rows.join(partners, "key"), "own", "partner")
+    assert rows_of(joined, "own", "partner") == rows_of(
+        rows.join(partners, "key"), "own", "partner"
+    )
     assert max(rows_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < (12_000,)
 
 

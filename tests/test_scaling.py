@@ -73,7 +73,9 @@ def test_the_revenue_report_reads_the_invoices_once(sample):
 def test_each_rollup_reads_the_order_items_once(spark, sample):
     sold = derive_sold_items(sample.catalog)
     results = [rollups.sales_by_year(sold), rollups.sales_by_quarter(sold)]
-    results += [rollups.all_order(sale_fact(sold)), rollups.query_retail_sales_cube(spark, sample.folder)]
+    results += [
+        rollups.all_order(sale_fact(sold)), rollups.query_retail_sales_cube(spark, sample.folder)
+    ]
     assert [scans_of(result, "l_shipdate") for result in results] == [1, 1, 1, 1]
 
 

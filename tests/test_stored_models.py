@@ -33,7 +33,9 @@ def test_a_plus_selects_direct_and_indirect_dependants():
     }
 
 
-@pytest.mark.parametrize(("other", "error"), [("typo+", ValueError), ("fact_growth", FileNotFoundError)])
+@pytest.mark.parametrize(
+    ("other", "error"), [("typo+", ValueError), ("fact_growth", FileNotFoundError)]
+)
 def test_a_bad_selection_changes_nothing(spark, empty, warehouse, warehouse_dir, other, error):
     warehouse.table("accounts").replace(empty.catalog.current("accounts"))
     with pytest.raises(error):
@@ -41,7 +43,9 @@ def test_a_bad_selection_changes_nothing(spark, empty, warehouse, warehouse_dir,
     assert warehouse.names() == ["accounts"]
 
 
-def test_a_rebuild_takes_new_facts_and_old_dimensions(spark, dirty, source, warehouse, warehouse_dir):
+def test_a_rebuild_takes_new_facts_and_old_dimensions(
+    spark, dirty, source, warehouse, warehouse_dir
+):
     for name in (table.stem for table in dirty.path.iterdir()):
         source.deliver(name)
     account = {"id": 1, "is_test": False}
@@ -52,8 +56,10 @@ def test_a_rebuild_takes_new_facts_and_old_dimensions(spark, dirty, source, ware
     )
     for month, amount in ((5, "1.5"), (6, "20")):
         row = {"id": month, "account_id": 1, "_updated": f"2024-0{month}-01"}
-        source.deliver("invoices", row | {"billing_cycle": f"01-0{month}-2024", "status": "paid", "total": amount})
-        source.deliver("balance_adjustments", row | {"type": "decrease", "invoice_id": month, "amount": amount})
+        invoice = {"billing_cycle": f"01-0{month}-2024", "status": "paid", "total": amount}
+        charge = {"type": "decrease", "invoice_id": month, "amount": amount}
+        source.deliver("invoices", row | invoice)
+        source.deliver("balance_adjustments", row | charge)
     with stopping_after(75), pytest.raises(StoppedByTest):
         replay_model_rebuild(spark, source.folder, warehouse_dir)
     assert warehouse.read("invoices").count() == 2
@@ -64,7 +70,9 @@ def test_a_rebuild_takes_new_facts_and_old_dimensions(spark, dirty, source, ware
     assert [*outcomes.values()].count((True, 1, 2, Decimal("21.5"))) == 7
     assert outcomes["report_increase_balance_adjustments"] == (True, 0, 0, None)
     assert outcomes["dim_invoices"] == (False, 1, 1, None)
-    assert all(rebuilt or warehouse.table(name).version == 1 for name, (rebuilt, *_) in outcomes.items())
+    assert all(
+        rebuilt or warehouse.table(name).version == 1 for name, (rebuilt, *_) in outcomes.items()
+    )
     charges = warehouse.read("report_customer_usages")
     assert rows_of(charges, "email", "invoice_id") == [("old", 5), ("old", None)]
 
@@ -85,7 +93,9 @@ def test_a_stopped_publication_is_replaced_whole_and_the_earlier_one_kept(
     target = tmp_path / "published"
     for count in (3, 5, 0):
         warehouse.table("numbers", partition_by="id % 2").replace(spark.range(count))
-        found = despite_stops(lambda: run_publication(spark, warehouse_dir, str(target), ["numbers"]))
+        found = despite_stops(
+            lambda: run_publication(spark, warehouse_dir, str(target), ["numbers"])
+        )
         assert rows_of(found) == [("numbers", "id", "bigint", count, 0)]
     assert sorted(len(pq.read_table(kept)) for kept in target.glob("_replaced/*")) == [3, 5]
 

@@ -22,7 +22,9 @@ def sync(spark, warehouse):
 def test_rows_from_the_bookmark_on_are_upserted_and_bring_their_new_columns(sync):
     first = [(1, EARLY, "a", 0), (2, LATE, "b", 0), (2, EARLY, "z", 0), (None, None, "c", 0)]
     assert sync("id long, at timestamp_ntz, name string, unselected int", *first).count() == 3
-    second = [(1, EARLY, "behind"), (2, LATE, "read again"), (900, LATE, "new"), (None, None, "undated")]
+    second = [
+        (1, EARLY, "behind"), (2, LATE, "read again"), (900, LATE, "new"), (None, None, "undated")
+    ]
     assert rows_of(sync("id long, at timestamp_ntz, note string", *second)) == [
         (1, EARLY, "a", None),
         (2, LATE, None, "read again"),

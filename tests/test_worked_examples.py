@@ -23,7 +23,9 @@ def results_on(spark, folder, tables):
     for name, declared in SOURCE_TABLES.items():
         columns, *rows = tables.get(name, [""])
         version = {declared.version: "2024-06-01"} if declared.version else {}
-        source.deliver(name, *(version | dict(zip(columns.split(), row, strict=True)) for row in rows))
+        source.deliver(
+            name, *(version | dict(zip(columns.split(), row, strict=True)) for row in rows)
+        )
     return lambda entry_point, *columns: rows_of(entry_point(spark, source.folder), *columns)
 
 
@@ -70,7 +72,9 @@ class TestSales:
         return results_on(spark, tmp_path_factory.mktemp("sales"), cls.TABLES)
 
     def test_revenue_goes_by_the_accounts_test_flag_and_shows_the_crms(self, result):
-        columns = ("billing_cycle", "email", "total", "discount", "first_cycle", "sale_name", "is_test")
+        columns = (
+            "billing_cycle", "email", "total", "discount", "first_cycle", "sale_name", "is_test"
+        )
         assert result(revenue.publish_report_revenue, *columns) == [
             (JANUARY, "shared", 10, 0, JANUARY, "An", True),
             (JANUARY, "shared", 10, 2, JANUARY, "An", True),
@@ -114,10 +118,14 @@ class TestSales:
 
     def test_requests_reach_each_real_account_until_its_exemption_begins(self, result):
         columns = ("email", "due_date", "topup")
-        listed, shared = ("listed", at("2024-02-29T23:59"), 9), ("shared", at("2024-02-01T03:00"), 7)
+        listed, shared = (
+            "listed", at("2024-02-29T23:59"), 9
+        ), ("shared", at("2024-02-01T03:00"), 7)
         overdue = result(payment_requests.publish_report_overdue_payment_request, *columns)
         assert overdue == [listed, shared, shared]
-        churn = result(payment_requests.publish_report_churn_customers, *columns, "type", "sale_team")
+        churn = result(
+            payment_requests.publish_report_churn_customers, *columns, "type", "sale_team"
+        )
         assert churn == [(*listed, "", None), (*shared, "", "North"), (*shared, "", "North")]
 
 
@@ -141,7 +149,9 @@ class TestAccounting:
             (2, 1, JANUARY, "4", "vod", "void", 4),
             (3, 1, JANUARY, "3", "vod", "paid", "0.1"),
         ],
-        "invoice_lines": ["id product_name total", (1, "vod", 25), (2, "lms", 10), (3, "domain", 5)],
+        "invoice_lines": [
+            "id product_name total", (1, "vod", 25), (2, "lms", 10), (3, "domain", 5)
+        ],
         "invoice_invoice_line": ["invoice_line_id invoice_id", (1, 1), (2, 1), (3, 1), (3, 2)],
         "bills": [
             "id account_id billing_cycle service_name bill_type status total",
