@@ -36,7 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the documents so that each language has its share of the tokens."""
     examples = queries.domain_examples(docs, queries.labels(spark, sf_dir))
-    return fit_mixture(docs, examples, queries.LANGUAGE_WEIGHTS, MIX_BUDGET, max_rate=1).sample(docs)
+    mixture = fit_mixture(docs, examples, queries.LANGUAGE_WEIGHTS, MIX_BUDGET, max_rate=1)
+    return mixture.sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

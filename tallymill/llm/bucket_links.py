@@ -15,13 +15,14 @@ just the links that join two groups. The work goes from cheap to thorough:
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.tasks import ship_library
 from tallymill.llm.words import bounds_of
 from tallymill.operators.components import component_roots
 from tallymill.operators.joins import lookup
+from tallymill.operators.ranking import first_per_group
 from tallymill.sources.location import Location
 from tallymill.sources.scratch import materialize
 
@@ -80,10 +81,10 @@ def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFra
             F.bit_xor("roster").alias("roster"),
         )
         .where(load > inside)
-        .withColumn("twin", F.row_number().over(Window.partitionBy("roster", "load").orderBy("bucket")))
-        .where("twin = 1")
     )
-    return lookup(grouped, buckets, "bucket").select(
+    return lookup(
+        grouped, first_per_group(buckets, ["roster", "load"], ["bucket"]), "bucket"
+    ).select(
         *grouped.columns, "load", F.col("heaviest.group").alias("host"), *_blocks(inside, tile_load)
     )
 
@@ -185,8 +186,7 @@ def _exhaustive_tiles(seats: DataFrame) -> DataFrame:
 
 def _compare(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        groups = tile["group"].to_numpy()
-        groups, first = np.unique(groups, return_index=True)
+        groups, first = np.unique(tile["group"].to_numpy(), return_index=True)
         parents = _merged_groups(tile, threshold)[first]
         return pa.table({"node": groups[parents < groups], "parent": parents[parents < groups]})
 

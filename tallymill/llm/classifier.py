@@ -5,11 +5,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import uniform
 from tallymill.operators.joins import lookup
+from tallymill.operators.ranking import first_per_group
 
 MAX_ITERATIONS = 80
 
@@ -30,9 +31,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     # Thinning first keeps the rows that meet for the exact cut near the bound.
     draw = uniform(F.col("doc_id"), F.lit("sample"))
     chosen = usable.where(draw * usable.count() < 2 * max_rows).orderBy(draw).limit(max_rows)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    sample = docs.join(F.broadcast(chosen), "doc_id")
-    return sample.withColumn("place", place).where("place = 1").drop("place")
+    return first_per_group(docs.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
 
 
 @dataclass(frozen=True)

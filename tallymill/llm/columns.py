@@ -11,6 +11,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """``whole_text`` for code that decodes it: bytes that aren't UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def tucked(rows: DataFrame, **working: Column) -> DataFrame:
     """The caller's columns inside one struct, ``row``, where no working column can clash."""
     named = (column.alias(name) for name, column in working.items())

@@ -4,6 +4,7 @@ A genome gives each item the number of its bin, without gaps. The genes are the
 inherits whole bins from both parents, and what doesn't fit that way is placed by best fit.
 """
 
+import math
 from bisect import bisect_left, insort
 from dataclasses import dataclass
 
@@ -35,7 +36,8 @@ class Island:
 
         The best genome always survives. Breeding stops when no packing can have fewer bins.
         """
-        fewest = max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
+        over_half = np.count_nonzero(2 * self.lengths > self.capacity)
+        fewest = max(math.ceil(self.lengths.sum() / self.capacity), over_half)
         population = {self.cost(genome): genome for genome in reversed(genomes)}
         for _ in range(generations):
             ranked = sorted(population)[:size]

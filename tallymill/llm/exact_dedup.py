@@ -6,12 +6,13 @@ through; only the others are shuffled and grouped by their SHA-256, which also c
 false alarms. Texts are compared unchanged, and a null text equals an empty one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.bloom import MAX_WORDS, BloomFilter
 from tallymill.llm.columns import tucked, untucked, whole_text
-from tallymill.llm.groups import with_keepers
+from tallymill.llm.groups import with_keepers, with_row_ids
+from tallymill.operators.ranking import first_per_group
 from tallymill.sources.scratch import materialize
 
 
@@ -22,14 +23,11 @@ def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     rows all count in ``group_size``, and only one of them is ``kept``. The texts are read once;
     both passes run over their stored digests. The filter's size never changes the result.
     """
-    digests = materialize(
-        docs.select(
-            "doc_id",
-            F.sha2(whole_text(), 256).alias("text_sha256"),
-            F.xxhash64(whole_text()).alias("hash"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
+    text = whole_text()
+    digests = docs.select(
+        "doc_id", F.sha2(text, 256).alias("text_sha256"), F.xxhash64(text).alias("hash")
     )
+    digests = materialize(with_row_ids(digests))
     suspects, unique = BloomFilter.of_repeats(digests, max_filter_words).split(digests)
     alone = unique.withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
@@ -47,6 +45,5 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_WORDS) -> Dat
     """
     hashed = tucked(docs, hash=F.xxhash64(whole_text()), digest=F.sha2(whole_text(), 256))
     suspects, unique = BloomFilter.of_repeats(hashed, max_filter_words).split(hashed)
-    largest_first = Window.partitionBy("digest").orderBy(F.col("row.doc_id").desc())
-    keepers = suspects.withColumn("place", F.row_number().over(largest_first)).where("place = 1")
+    keepers = first_per_group(suspects, ["digest"], [F.desc("row.doc_id")])
     return untucked(unique).union(untucked(keepers))

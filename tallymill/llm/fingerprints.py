@@ -8,10 +8,11 @@ sample; a sketch with fewer than k hashes holds the whole set, and its estimates
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import count_at_most, let, whole_text
+from tallymill.operators.ranking import top_per_group
 
 LARGEST_HASH = (1 << 63) - 1
 
@@ -29,7 +30,11 @@ class BottomK:
             raise ValueError("k must be at least 2, and shingles and parts can't be empty")
 
     def fingerprint(self, docs: DataFrame) -> DataFrame:
-        """Add each text's ``sketch``, its ``fingerprint`` and its estimated ``n_shingles``."""
+        """Add each text's ``sketch``, its ``fingerprint`` and its estimated ``n_shingles``.
+
+        Only the text is read, so equal texts get equal fingerprints whatever their ids. That of a
+        null or blank text is empty. Nothing is shuffled.
+        """
         sketch = F.col("sketch")
         return docs.withColumn("sketch", self.sketch(whole_text())).withColumns(
             {"fingerprint": self.as_text(sketch), "n_shingles": self.distinct_count(sketch)}
@@ -70,14 +75,11 @@ class BottomK:
         smallest of a key, so a key may hold any share of the rows.
         """
         hashes = sketches.select(F.col(key).alias("key"), F.explode_outer("sketch").alias("hash"))
-        ascending = Window.partitionBy("key").orderBy(F.col("hash").asc_nulls_last())
-        return (
-            hashes.distinct()
-            .withColumn("place", F.row_number().over(ascending))
-            .where(F.col("place") <= self.k)
-            .groupBy(F.col("key").alias(key))
-            .agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
+        bottom = top_per_group(
+            hashes.distinct(), ["key"], [F.asc_nulls_last("hash")], self.k, "place"
         )
+        merged = F.sort_array(F.collect_list("hash")).alias("sketch")
+        return bottom.groupBy(F.col("key").alias(key)).agg(merged)
 
     def resemblance(self, left: Column, right: Column) -> Column:
         """The estimated share of all shingles of two texts that both have; 1 if both are empty."""

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 ROW_ID_BITS = 33
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a unique ``row_id``. It depends on the partitioning, so the rows must be stored next."""
+    return rows.withColumn("row_id", F.monotonically_increasing_id())
+
+
 def with_keepers(rows: DataFrame, group: str) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept``: the largest ``doc_id`` of each group stays.
 
-    The rows need a stored ``row_id`` from ``monotonically_increasing_id``. It decides between
-    equal ids, so exactly one row of a group is kept; a null id loses against any other. It also
-    salts the work: a group is summed and joined in slices of one input partition each, and only
-    one row per slice ever meets the rest of its group.
+    The rows need a stored ``row_id``. It decides between equal ids, so exactly one row of a group
+    is kept; a null id loses against any other. It also salts the work: a group is summed and joined
+    in slices of one input partition each, and only one row per slice meets the rest of its group.
     """
     sliced = rows.withColumn("slice", F.shiftright("row_id", ROW_ID_BITS))
     whole_group = Window.partitionBy(group)

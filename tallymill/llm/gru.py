@@ -41,7 +41,8 @@ class Network:
         class_counts = np.add.reduceat(counts, starts)
 
         random = np.random.default_rng(0)
-        gates, candidate = np.split(random.normal(0, units**-0.5, (3 * units, 2 * units + 1)), [2 * units])
+        gates = random.normal(0, units**-0.5, (2 * units, 2 * units + 1))
+        candidate = random.normal(0, units**-0.5, (units, 2 * units + 1))
         # Some units start out slow to update, so that they remember for longer than a window.
         gates[:units, -1] = np.linspace(-2, 0.5, units)
         matrices = (
@@ -80,10 +81,8 @@ class Network:
         for first in range(0, steps, window):
             now = slice(first, first + window)
             _, gradients, state = self.gradients(inputs[now], targets[now], state)
-            for weight, squares, gradient, pace in zip(self.weights, self.squares, gradients, rates):
-                squares += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
-                gradient *= (pace / np.sqrt(squares))[:, None]
-                weight -= gradient
+            for matrix in zip(self.weights, self.squares, gradients, rates):
+                _adagrad_step(*matrix)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log probability of each ended text, with its state carried from start to end.
@@ -118,7 +117,8 @@ class Network:
         by_input = np.empty((units, *inputs.shape), state.dtype)
         by_state = np.zeros_like(state)
         for step in reversed(range(len(inputs))):
-            before, opened, proposal = seen.inputs[step, :units], seen.gates[step], seen.proposals[step]
+            before = seen.inputs[step, :units]
+            opened, proposal = seen.gates[step], seen.proposals[step]
             by_state += from_output[step].T
             taken = by_state * opened[:units]
             by_proposal = taken * (1 - proposal * proposal)
@@ -159,7 +159,7 @@ class Network:
         return seen
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, learning: bool = False) -> tuple:
-        """The targets' log probabilities; when learning, also the gradients by state and weights."""
+        """The targets' log probabilities; when learning, also the gradients of their loss."""
         *_, classes, symbols = self.weights
         order = np.argsort(self.class_of[targets.ravel()], kind="stable")
         wanted = targets.ravel()[order]
@@ -172,9 +172,10 @@ class Network:
         logs = _log_softmax(classes, rows, wanted_classes, slopes and slopes[:2])
         cuts = wanted_classes.searchsorted(np.arange(len(classes) + 1))
         for number in np.flatnonzero((np.diff(cuts) > 0) & (np.diff(self.class_bounds) > 1)):
-            own, members = slice(*cuts[number : number + 2]), slice(*self.class_bounds[number : number + 2])
-            into = slopes and (slopes[0][own], slopes[2][members])
-            logs[own] += _log_softmax(symbols[members], rows[own], wanted[own] - members.start, into)
+            own = slice(cuts[number], cuts[number + 1])
+            first, stop = self.class_bounds[number : number + 2]
+            into = slopes and (slopes[0][own], slopes[2][first:stop])
+            logs[own] += _log_softmax(symbols[first:stop], rows[own], wanted[own] - first, into)
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -194,6 +195,14 @@ class _Trace:
     states: np.ndarray
 
 
+def _adagrad_step(
+    weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    squares += np.einsum("ij,ij->i", gradient, gradient) / gradient.shape[1]
+    gradient *= (rate / np.sqrt(squares))[:, None]
+    weights -= gradient
+
+
 def _output_layer(random: np.random.Generator, units: int, shares: np.ndarray) -> np.ndarray:
     return np.column_stack([random.normal(0, 0.05, (len(shares), units)), np.log(shares)])
 

@@ -11,10 +11,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.columns import tucked, uniform, untucked, whole_text
+from tallymill.llm.columns import readable_text, tucked, uniform, untucked, whole_text
 from tallymill.llm.tasks import as_lists, as_struct, map_batches, text_function
 
 UNDETERMINED = "und"
@@ -47,7 +48,8 @@ class Landmarks:
     def kernel(self, presence: np.ndarray) -> np.ndarray:
         """The similarity of each landmark (rows) with each text of a batch (columns)."""
         presence = np.ascontiguousarray(presence)
-        return np.array([presence[own].sum(axis=0) / len(own) ** 0.5 for own in self.members], float)
+        rows = [presence[own].sum(axis=0) / len(own) ** 0.5 for own in self.members]
+        return np.array(rows, float)
 
     def own_kernel(self) -> np.ndarray:
         """The similarities of the landmarks with each other."""
@@ -86,7 +88,7 @@ class LanguageIdentifier:
                 lambda texts: shared.value._best(texts),
                 "lang_pred string, score double",
             )
-            guess = F.when(_has_letter(), best(whole_text())).otherwise(guess)
+            guess = F.when(_has_letter(), best(readable_text())).otherwise(guess)
         return untucked(tucked(docs, guess=guess).select("row", "guess.*"), "lang_pred", "score")
 
     def _best(self, texts: pa.Array) -> pa.Array:
@@ -130,7 +132,7 @@ def train_language_identifier(
         return LanguageIdentifier()
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
     sampled = uniform(F.col("doc_id"), F.lit("language")) * size < rows_per_language
-    sample = examples.where(sampled & _has_letter()).select("lang", "text")
+    sample = examples.where(sampled & _has_letter()).select("lang", readable_text().alias("text"))
 
     chosen = _choose_landmarks(sample, max(landmarks // len(sizes), 1), landmark_chars)
     if not len(chosen):
@@ -162,7 +164,9 @@ def _choose_landmarks(sample: DataFrame, per_language: int, max_chars: int) -> p
     )
 
 
-def _normal_equations(sample: DataFrame, basis: Landmarks, languages: tuple[str, ...]) -> np.ndarray:
+def _normal_equations(
+    sample: DataFrame, basis: Landmarks, languages: tuple[str, ...]
+) -> np.ndarray:
     """K Kᵀ beside K Y, for the landmark kernel K and the one-versus-rest targets Y of all rows."""
     shared = sample.sparkSession.sparkContext.broadcast(basis)
     shape = (len(basis.members), len(basis.members) + len(languages))
@@ -170,7 +174,8 @@ def _normal_equations(sample: DataFrame, basis: Landmarks, languages: tuple[str,
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            targets = np.array(batch["lang"].to_pylist(), object)[:, None] == np.array(languages, object)
+            classes = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
+            targets = classes[:, None] == np.arange(len(languages))
             for rows, presence in shared.value.presence(batch["text"]):
                 kernel = shared.value.kernel(presence)
                 sums += kernel @ np.hstack([kernel.T, targets[rows]])

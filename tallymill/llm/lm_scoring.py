@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.columns import uniform, whole_text
+from tallymill.llm.groups import with_row_ids
 from tallymill.llm.gru import Network
 from tallymill.llm.tasks import as_blobs, as_lists, chunks, from_blobs, map_batches
 from tallymill.llm.words import Words, mix
@@ -60,13 +61,13 @@ class Lexicon:
         entries = self._index.get_indexer(keys)
         symbols = self.symbols[entries]
         rare = symbols < 0
-        symbols[rare] = self.kind_symbols[keys[rare] & KINDS - 1]
+        symbols[rare] = self.kind_symbols[keys[rare] & (KINDS - 1)]
         return entries, symbols, rare
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The trained network, with the counts of all ``distinct_tokens`` among its ``train_tokens``."""
+    """The trained network, and a stored table of the ``counts`` of all training tokens."""
 
     network: Network
     lexicon: Broadcast
@@ -92,8 +93,7 @@ class LanguageModel:
             "doc_id long, n_tokens long, n_known long, log_counts double, score double,"
             " unlisted array<long>"
         )
-        scored = map_batches(texts, score_chunks, schema)
-        scored = materialize(scored.withColumn("row_id", F.monotonically_increasing_id()))
+        scored = materialize(with_row_ids(map_batches(texts, score_chunks, schema)))
         late = (
             lookup(scored.select("row_id", F.explode("unlisted").alias("key")), self.counts, "key")
             .groupBy("row_id")
@@ -137,7 +137,9 @@ def train_language_model(
     by_kind = counts.groupBy(F.col("key").bitwiseAND(KINDS - 1)).agg(F.sum("count"), F.count("*"))
     for kind, *sums in by_kind.collect():
         kinds[:, kind] = sums
-    lexicon, symbol_counts = _lexicon(_most_frequent(counts, lexicon_size), kinds.sum(0), vocabulary)
+    tokens, distinct = kinds
+    frequent = _most_frequent(counts, lexicon_size)
+    lexicon, symbol_counts = _lexicon(frequent, tokens + distinct, vocabulary)
     network = Network.untrained(symbol_counts, int(lexicon.symbols[0]), units, classes)
 
     shared = context.broadcast(lexicon)
@@ -145,7 +147,7 @@ def train_language_model(
     for sweep in range(sweeps):
         share = texts.where(F.least(sweep_of, F.lit(sweeps - 1)) == sweep).select("text")
         network = _sweep(share, network, shared, window, rate)
-    return LanguageModel(network, shared, counts, *map(int, kinds.sum(axis=1)))
+    return LanguageModel(network, shared, counts, int(tokens.sum()), int(distinct.sum()))
 
 
 def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +182,8 @@ def _lexicon(frequent: pa.Table, mass: np.ndarray, vocabulary: int) -> tuple[Lex
     keys = np.concatenate([[END], keys[words]])
     counts = np.concatenate([[counts[~words].sum()], counts[words], [0]])
     own = 1 + min(vocabulary, np.count_nonzero(counts[1:] > 1))
-    kind_mass = mass + 1 - np.bincount(keys[:own] & KINDS - 1, counts[:own] + (counts[:own] > 0), KINDS)
+    own_mass = np.bincount(keys[:own] % KINDS, counts[:own] + (counts[:own] > 0), KINDS)
+    kind_mass = mass - own_mass + 1
 
     symbol_counts = np.concatenate([counts[:own] + 1, kind_mass])
     order = np.argsort(-symbol_counts, kind="stable")
@@ -189,8 +192,10 @@ def _lexicon(frequent: pa.Table, mass: np.ndarray, vocabulary: int) -> tuple[Lex
     return Lexicon(keys, counts, symbols, numbers[own:], kind_mass), symbol_counts[order]
 
 
-def _sweep(texts: DataFrame, network: Network, lexicon: Broadcast, window: int, rate: float) -> Network:
-    """Let every task train its own copy, and move the network by their token-weighted mean change."""
+def _sweep(
+    texts: DataFrame, network: Network, lexicon: Broadcast, window: int, rate: float
+) -> Network:
+    """Let every task train its own copy, and move the network by their mean change per token."""
     shared, start = texts.sparkSession.sparkContext.broadcast(network), network.flat()
     blocks = -(-len(start) // AVERAGED_BLOCK)
 
@@ -204,9 +209,8 @@ def _sweep(texts: DataFrame, network: Network, lexicon: Broadcast, window: int,
             tokens += len(symbols)
         if tokens:
             change = np.resize(own.flat() - before, (blocks, AVERAGED_BLOCK)).astype(np.float16)
-            yield pa.record_batch(
-                {"block": np.arange(blocks), "tokens": [tokens] * blocks, "change": as_blobs(change)}
-            )
+            columns = [np.arange(blocks), np.full(blocks, tokens), as_blobs(change)]
+            yield pa.record_batch(columns, names=["block", "tokens", "change"])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, tokens = np.zeros((1, AVERAGED_BLOCK)), 0
@@ -229,7 +233,7 @@ def _partial_scores(chunk: pa.RecordBatch, lexicon: Lexicon, network: Network) -
     keys, bounds = token_keys(chunk["text"])
     entries, symbols, rare = lexicon.find(keys)
     log_counts = np.log10(lexicon.counts[entries] + 1)
-    log_shares = rare * (log_counts - np.log10(lexicon.kind_mass)[keys & KINDS - 1])
+    log_shares = rare * (log_counts - np.log10(lexicon.kind_mass)[keys & (KINDS - 1)])
     log_symbols = network.log_likelihoods(symbols, bounds) / math.log(10)
     unlisted = np.flatnonzero(entries < 0)
     return pa.record_batch(

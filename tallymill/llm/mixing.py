@@ -62,7 +62,9 @@ class Mixture:
             tokens, posteriors = shared.value._memberships(texts)
             rates = _replay(shared.value.steps, posteriors, shared.value.max_rate)
             domain = pa.array(shared.value.domains).take(posteriors.argmax(axis=1))
-            return as_struct(n_tokens=tokens, shares=as_lists(posteriors), domain=domain, rate=rates)
+            return as_struct(
+                n_tokens=tokens, shares=as_lists(posteriors), domain=domain, rate=rates
+            )
 
         result_type = "n_tokens long, shares array<double>, domain string, rate double"
         rows = tucked(
@@ -80,8 +82,8 @@ class Mixture:
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The mixed corpus: every document, unchanged, as many times as ``rate`` has drawn."""
         drawn = self.rate(tucked(docs, doc_id=F.col("doc_id"), text=F.col("text")), seed)
-        repeated = drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-        return untucked(repeated)
+        each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return untucked(drawn.select("row", each_copy))
 
     def _memberships(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(pc.ascii_lower(texts))
@@ -107,8 +109,10 @@ def fit_mixture(
     rate. The descent stops when no domain misses by more than ``tolerance`` of all tokens. Targets
     that the rates can't reach give the nearest mixture that they can.
     """
-    if min(budget, max_rate) <= 0 or not all(0 <= weight < math.inf for weight in targets.values()):
-        raise ValueError("budget and max_rate must be positive, and weights finite and not negative")
+    if min(budget, max_rate) <= 0:
+        raise ValueError("the budget and the greatest rate must be positive")
+    if not all(0 <= weight < math.inf for weight in targets.values()):
+        raise ValueError("weights must be finite and not negative")
     mixture = Mixture(*_classifier(docs, labelled, list(targets), max_labelled_rows), max_rate)
     shared = docs.sparkSession.sparkContext.broadcast(mixture)
 
@@ -156,7 +160,8 @@ def _expected_tokens(members: DataFrame, mixture: Mixture) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             posteriors = as_matrix(batch["shares"])
-            tokens = (batch["n_tokens"].to_numpy() * _replay(steps, posteriors, max_rate)) @ posteriors
+            rates = _replay(steps, posteriors, max_rate)
+            tokens = (batch["n_tokens"].to_numpy() * rates) @ posteriors
             yield pa.record_batch({"domain": np.arange(len(tokens)), "tokens": tokens})
 
     sums = map_batches(members, partial_sums, "domain long, tokens double")

@@ -4,7 +4,7 @@ A text is the set of its lower-cased five-word shingles, each weighted by how of
 whose signatures agree in a whole band share a bucket; those of them whose exact weighted Jaccard
 similarity reaches the threshold are linked, and a class is everything that links connect. With 32
 bands of 6, a pair right at 0.8 shares no bucket once in 17,000 times, and one at 0.85 once in four
-million. Texts and shingles are told apart by 64-bit hashes, and equal texts count as one throughout.
+million. Texts and shingles are told apart by 64-bit hashes, and equal texts count as one.
 """
 
 from collections.abc import Iterator
@@ -13,17 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.bloom import BloomFilter, rows_among
 from tallymill.llm.bucket_links import link_buckets
-from tallymill.llm.columns import tucked, untucked, whole_text
+from tallymill.llm.columns import readable_text, tucked, untucked, whole_text
 from tallymill.llm.dart_minhash import band_keys
-from tallymill.llm.groups import with_keepers
+from tallymill.llm.groups import with_keepers, with_row_ids
 from tallymill.llm.tasks import as_lists, chunks, map_batches, text_function
 from tallymill.llm.words import WeightedSets, Words, bounds_of, expand
 from tallymill.operators.joins import lookup
+from tallymill.operators.ranking import first_per_group
 from tallymill.sources.scratch import materialize, scratch_folder
 
 CHUNK_BYTES = 256 << 10
@@ -48,8 +49,8 @@ class NearDuplicates:
         """One row per document: doc_id, class_id, class_size and kept.
 
         ``class_id`` is the largest ``doc_id`` of the class, and exactly that one row is ``kept``,
-        even if it is repeated; a null id stays only if there is no other. A text of fewer words than
-        a shingle matches only the same words, and all texts without words form one class.
+        even if it is repeated; a null id stays only if there is no other. A text of fewer words
+        than a shingle matches only the same words, and all texts without words form one class.
         """
         return self._classes(docs).select(
             "doc_id",
@@ -66,32 +67,27 @@ class NearDuplicates:
         copies = self._classes(docs).where("group_size > 1")
         copies = copies.select(F.col("node").alias("hash"), "group").distinct()
         maybe, alone = BloomFilter.of(copies).split(tucked(docs, hash=_node()))
-        largest_first = Window.partitionBy("group").orderBy(F.col("row.doc_id").desc(), "hash")
-        keepers = (
-            lookup(maybe, copies, "hash", "left")
-            .withColumn("group", F.coalesce("group", "hash"))
-            .withColumn("place", F.row_number().over(largest_first))
-            .where("place = 1")
+        grouped = lookup(maybe, copies, "hash", "left").withColumn(
+            "group", F.coalesce("group", "hash")
         )
+        keepers = first_per_group(grouped, ["group"], [F.desc("row.doc_id"), "hash"])
         return untucked(alone).union(untucked(keepers))
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         spark = docs.sparkSession
         texts = docs.select(
-            F.col("doc_id").cast("long"), _node().alias("node"), whole_text().alias("text")
+            F.col("doc_id").cast("long"), _node().alias("node"), readable_text().alias("text")
         )
         schema = "doc_id long, node long, size long, buckets array<long>"
         with scratch_folder(spark) as scratch:
-            signed = map_batches(texts, self._sign, schema)
-            signed = materialize(signed.withColumn("row_id", F.monotonically_increasing_id()), scratch)
+            signed = materialize(with_row_ids(map_batches(texts, self._sign, schema)), scratch)
             banded = signed.select(F.explode("buckets").alias("bucket"), "node", "size")
             shared = banded.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared"))
             shared = materialize(shared.where("shared").select("bucket"), scratch)
             members = materialize(rows_among(banded, "bucket", shared).distinct(), scratch)
 
-            first_copy = F.row_number().over(Window.partitionBy("node").orderBy("doc_id"))
             candidates = rows_among(texts, "node", members.select("node").distinct())
-            candidates = candidates.withColumn("copy", first_copy).where("copy = 1")
+            candidates = first_per_group(candidates, ["node"], ["doc_id"])
             elements = text_function(spark, self._unit_elements, "array<long>")("text")
             sets = materialize(candidates.select("node", elements.alias("elements")), scratch)
 

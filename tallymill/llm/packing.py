@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import tucked, untucked
 from tallymill.llm.evolution import Island
+from tallymill.llm.groups import with_row_ids
 from tallymill.llm.tasks import ship_library
 from tallymill.llm.words import bounds_of
 from tallymill.sources.scratch import materialize
@@ -50,7 +51,7 @@ class Packer:
         """
         ship_library(pieces.sparkSession)
         length = F.col("length")
-        rows = materialize(tucked(pieces, length=length, row_id=F.monotonically_increasing_id()))
+        rows = materialize(with_row_ids(tucked(pieces, length=length)))
         is_short = F.coalesce(length.between(1, self.capacity - 1), F.lit(False))
         short = rows.where(is_short)
         alone = rows.where(~is_short).withColumns(
@@ -128,15 +129,16 @@ class Packer:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` for masking."""
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )

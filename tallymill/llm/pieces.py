@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from tallymill.llm.columns import whole_text
+from tallymill.llm.columns import readable_text
 from tallymill.llm.tasks import as_lists, chunks, map_batches
 from tallymill.llm.words import bounds_of, expand, utf8
 
@@ -55,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
     return map_batches(texts, cut, PIECES)
 
 
@@ -100,13 +100,14 @@ class Encoder:
         return spelled.values.to_numpy(), bounds.astype(np.int64)
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Words are run together where a word ends anyway, which is faster."""
+        """The ids of each word. For speed, words are run together where one ends anyway."""
         data, bounds = utf8(words)
         stays_apart, parts = ~_word_ends(data)[bounds], []
         stays_apart[::WORDS_PER_CALL] = stays_apart[-1] = True
         for first in range(0, len(bounds), WORDS_PER_CALL):
             call = slice(first, first + WORDS_PER_CALL + 1)
-            parts.append(self._ids(_slices(data, bounds[call][stays_apart[call]], pa.string()).to_pylist()))
+            segments = _slices(data, bounds[call][stays_apart[call]], pa.string())
+            parts.append(self._ids(segments.to_pylist()))
         ids = np.concatenate(parts)
         return as_lists(ids, bounds_of(self.token_bytes[ids]).searchsorted(bounds))
 

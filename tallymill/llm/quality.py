@@ -25,9 +25,11 @@ from tallymill.llm.words import Words, expand, utf8
 from tallymill.sources.scratch import materialize, scratch_folder
 
 VIEWS = ("content", "metadata")
+ENCODED_VIEWS = "content binary, metadata binary"
 TAGS = ("source", "lang")
 WORD_BINS, LENGTH_BINS, TAG_BINS, FOLDS = 128, 16, 64, 3
-CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation.translate(str.maketrans("", "", ".,")))
+SYMBOLS = "".join(mark for mark in string.punctuation if mark not in ".,")
+CHARACTER_KINDS = [list(kind.encode()) for kind in (string.ascii_uppercase, string.digits, SYMBOLS)]
 SCORES = ("content_score", "metadata_score", "score")
 
 
@@ -86,11 +88,12 @@ def train_quality_model(
     docs = docs.select("doc_id", *_inputs(docs))
     labels = labels.where(F.col("quality").isin(0, 1))
     labels = labels.select("doc_id", F.col("quality").cast("long").alias("label"))
-    encode = text_function(spark, _encoded_views, "content binary, metadata binary")
+    encode = text_function(spark, _encoded_views, ENCODED_VIEWS)
     described = [F.xxhash64("text", *TAGS).alias("key"), encode("text", *TAGS).alias("views")]
 
     sample = labelled_sample(docs, labels, max_labelled_rows).select("label", *described)
-    known = sample.select("key", "label", "views.*").toArrow().sort_by([("label", "ascending"), ("key", "ascending")])
+    known = sample.select("key", "label", "views.*").toArrow()
+    known = known.sort_by([("label", "ascending"), ("key", "ascending")])
     if len(pc.unique(known["label"])) < 2:
         return QualityModel()
 
@@ -131,7 +134,7 @@ def _most_confident(
                     .filter(fit)
                 )
 
-    schema = "key long, content binary, metadata binary, student string, label long, sureness double"
+    schema = f"key long, {ENCODED_VIEWS}, student string, label long, sureness double"
     return (
         map_batches(pool, propose, schema)
         .groupBy("student", "label", F.pmod("key", F.lit(lanes)))
@@ -194,7 +197,7 @@ def _content_view(pages: list[np.ndarray], words: Words) -> np.ndarray:
     more labels before it counts, which keeps chance from deciding about very short texts.
     """
     shares = np.array([np.bincount(page, minlength=256) / max(len(page), 1) for page in pages])
-    kinds = np.column_stack([shares[:, list(kind.encode())].sum(axis=1) for kind in CHARACTER_KINDS])
+    kinds = np.column_stack([shares[:, kind].sum(axis=1) for kind in CHARACTER_KINDS])
     repeats_last = (words.hashes == np.roll(words.hashes, 1)) & (expand(words.counts)[1] > 0)
     stutter = words.profile(repeats_last, 2)[:, 1]
     repetition = []
@@ -212,9 +215,9 @@ def _metadata_view(pages: list[np.ndarray], tags: tuple[pa.Array, ...]) -> np.nd
     for page in pages:
         lines = [len(line) for line in page.tobytes().split(b"\n")]
         measures.append((len(page), len(compressor.compress(page)), len(lines), max(lines)))
-    size, *others = np.log1p(measures).T
+    size, compressed, lines, longest = np.log1p(measures).T
     # Scaled to lie near 0 for a page of a few kilobytes; products let a ratio depend on the size.
-    scaled = np.column_stack([size / 4 - 2, others[0] - size + 1, others[1] / 2 - 1, others[2] / 2 - 3])
+    scaled = np.column_stack([size / 4 - 2, compressed - size + 1, lines / 2 - 1, longest / 2 - 3])
     products = (scaled[:, :, None] * scaled[:, None, :]).reshape(len(pages), -1)
     one_hot = (np.eye(TAG_BINS)[tag.to_numpy() % TAG_BINS] / 4 for tag in tags)
     return np.column_stack([scaled, products, *one_hot])

@@ -80,12 +80,8 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard]) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     order = uniform(doc_id, F.lit("slot"))
     placed = tucked(docs, shard=shard_of(doc_id, tree), order=order, block=F.floor(order * blocks))
-    up_to_block = Window.partitionBy("shard").orderBy("block")
-    starts = (
-        placed.groupBy("shard", "block")
-        .count()
-        .select("shard", "block", (F.sum("count").over(up_to_block) - F.col("count")).alias("start"))
-    )
+    start = F.sum("count").over(Window.partitionBy("shard").orderBy("block")) - F.col("count")
+    starts = placed.groupBy("shard", "block").count().select("shard", "block", start.alias("start"))
     in_block = Window.partitionBy("shard", "block").orderBy("order", "row.doc_id")
     # The starts have one row per block, however many documents there are.
     numbered = placed.join(F.broadcast(starts), ["shard", "block"], "left").withColumn(

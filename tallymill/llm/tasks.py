@@ -22,14 +22,14 @@ _supplied_contexts: WeakSet = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application, so it needn't be installed there."""
+    """Send this library to the executors, once per application; they needn't install it."""
     if spark.sparkContext in _supplied_contexts:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    folder = shared_folder(spark).unique_child(package.name)
+    folder = shared_folder(spark).session_child(package.name)
     (folder / f"{folder.name}.zip").create_bytes(content.getvalue())
     spark.sparkContext.addPyFile((folder / f"{folder.name}.zip").path)
     _supplied_contexts.add(spark.sparkContext)

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from tallymill.llm.columns import count_at_most, let, tucked, untucked
 from tallymill.operators.joins import lookup
 
-URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*"  # host and port
+    r"([^?#\s]*)"  # path
+)
 DECISION = ("verdict", "list_name", "pattern", "valid_from", "valid_to")
 RULE = ("pattern", "list_name", "verdict")
 
@@ -73,8 +77,10 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .select("visit", "decision.*")
     )
     undecided = F.when(F.col("visit").isNull(), "unknown").otherwise("unlisted")
-    judged = lookup(rows, decisions, "visit", "left").withColumns(
-        {"verdict": F.coalesce("verdict", undecided), "blocked": F.col("verdict").eqNullSafe("block")}
+    judged = (
+        lookup(rows, decisions, "visit", "left")
+        .withColumn("verdict", F.coalesce("verdict", undecided))
+        .withColumn("blocked", F.col("verdict") == "block")
     )
     return untucked(judged, *DECISION, "blocked")
 
@@ -115,11 +121,14 @@ def _covering_patterns(address: Column, most_labels: int, most_segments: int) ->
         def pattern(labels: Column, segments: Column) -> Column:
             domain = F.array_join(F.slice(host, -labels, labels), ".")
             text = F.concat_ws("/", domain, F.slice(steps, 2, segments))
-            return F.struct(text.alias("pattern"), labels.alias("labels"), segments.alias("segments"))
+            return F.struct(
+                text.alias("pattern"), labels.alias("labels"), segments.alias("segments")
+            )
 
         domains = F.sequence(F.lit(1), F.least(F.size(host), F.lit(most_labels)))
         paths = F.sequence(F.lit(0), F.least(F.size(steps) - 1, F.lit(most_segments)))
-        return F.flatten(F.transform(domains, lambda n: F.transform(paths, lambda m: pattern(n, m))))
+        nested = F.transform(domains, lambda n: F.transform(paths, lambda m: pattern(n, m)))
+        return F.flatten(nested)
 
     return let(
         F.split(address, "/"),

@@ -66,9 +66,8 @@ class Words:
         high = eight_bytes_at[starts + 8] & FIRST_BYTES.take(lengths - 8, mode="clip")
         hashes = mix(mix(low) + high + lengths.view(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 16)
-        hashes[longer] = np.fromiter(
-            (xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in longer), np.uint64
-        )
+        digests = (xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]]) for word in longer)
+        hashes[longer] = np.fromiter(digests, np.uint64)
         return cls(hashes, lengths, low & FIRST_BYTES[3], np.searchsorted(starts, bounds))
 
     @property

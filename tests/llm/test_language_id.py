@@ -21,14 +21,18 @@ def kernel(lefts, rights):
 
 def labelled(spark, per_language, words):
     pairs = [(prose(n, words, lang), lang) for lang in SYLLABLES for n in range(per_language)]
-    return pairs, spark.createDataFrame([(n, *pair, None) for n, pair in enumerate(pairs)], DOCUMENTS)
+    return pairs, spark.createDataFrame(
+        [(n, *pair, None) for n, pair in enumerate(pairs)], DOCUMENTS
+    )
 
 
 def test_spectra_share_exactly_the_ngrams_that_their_texts_share():
     texts = [text or "" for _, text, _, _ in ODD_ROWS]
     spectra = [(ngrams(text), set(spectrum(text))) for text in texts]
     for grams, codes in spectra:
-        assert [len(codes & other) for _, other in spectra] == [len(grams & other) for other, _ in spectra]
+        assert [
+            len(codes & other) for _, other in spectra
+        ] == [len(grams & other) for other, _ in spectra]
 
 
 def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
@@ -47,7 +51,9 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
 
 
 def test_a_text_is_read_to_its_end(spark):
-    model = train_language_identifier(labelled(spark, 40, 60)[1], landmarks=12, rows_per_language=20)
+    model = train_language_identifier(
+        labelled(spark, 40, 60)[1], landmarks=12, rows_per_language=20
+    )
     texts = ["0 " * 50_000 + prose("late", 60, lang) for lang in SYLLABLES]
     predicted = model.predict(frame(spark, texts))
     assert rows_of(predicted, "doc_id", "lang_pred") == list(enumerate(SYLLABLES))
@@ -72,7 +78,9 @@ def test_odd_rows_are_learned_from_and_those_without_letters_are_undetermined(od
 def test_without_usable_examples_everything_is_undetermined(odd_docs, no_docs):
     for docs in (no_docs, odd_docs.where("doc_id BETWEEN 0 AND 4")):
         assert train_language_identifier(docs) == LanguageIdentifier()
-    assert set(rows_of(LanguageIdentifier().predict(odd_docs), "lang_pred", "score")) == {("und", 0)}
+    assert set(
+        rows_of(LanguageIdentifier().predict(odd_docs), "lang_pred", "score")
+    ) == {("und", 0)}
 
 
 def test_a_column_that_holds_no_languages_is_refused(spark):

@@ -94,7 +94,9 @@ def test_the_model_learns_word_order(spark):
     words = "one two three four five six seven".split()
     model = train_language_model(frame(spark, [" ".join(words * 8)] * 300))
     scored = model.score(frame(spark, [" ".join(words * 3), " ".join(words[::-1] * 3)]))
-    (_, base, forwards), (_, same_base, backwards) = rows_of(scored, "doc_id", "base_score", "score")
+    (_, base, forwards), (_, same_base, backwards) = rows_of(
+        scored, "doc_id", "base_score", "score"
+    )
     assert backwards < base == pytest.approx(same_base) and forwards > base / 4
 
 

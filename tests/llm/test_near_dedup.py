@@ -64,7 +64,9 @@ def test_a_signature_is_complete_and_does_not_depend_on_its_neighbours():
 @pytest.mark.parametrize("tile_load", [6_000, 500_000])
 def test_classes_equal_those_of_all_pairs(spark, tile_load):
     original, passage = prose("original", 200), prose("passage", 150)
-    chain = itertools.accumulate(range(8), lambda text, n: edited(text, n, 2), initial=prose("chain"))
+    chain = itertools.accumulate(
+        range(8), lambda text, n: edited(text, n, 2), initial=prose("chain")
+    )
     texts = [
         *map(prose, range(30)),
         *[original] * 20,
@@ -78,7 +80,9 @@ def test_classes_equal_those_of_all_pairs(spark, tile_load):
     sets = [*map(shingles, texts)]
     expected = classes(len(texts), lambda a, b: similarity(sets[a], sets[b]) >= 0.8)
     found = NearDuplicates(tile_load=tile_load).find(frame(spark, texts))
-    assert rows_of(found) == [(n, max(own), len(own), n == max(own)) for n, own in enumerate(expected)]
+    assert rows_of(found) == [
+        (n, max(own), len(own), n == max(own)) for n, own in enumerate(expected)
+    ]
 
 
 def test_a_bucket_of_many_tiles_loses_no_link(spark):
@@ -91,7 +95,9 @@ def test_a_bucket_of_many_tiles_loses_no_link(spark):
     expected = classes(len(sets), lambda a, b: similarity(sets[a], sets[b]) >= 0.8)
     with scratch_folder(spark) as scratch:
         roots = rows_of(link_buckets(members, table, 0.8, 8_000, scratch))
-    assert roots == [(rows[n][0], rows[min(own)][0]) for n, own in enumerate(expected) if n > min(own)]
+    assert roots == [
+        (rows[n][0], rows[min(own)][0]) for n, own in enumerate(expected) if n > min(own)
+    ]
     assert len({parent for _, parent in roots}) > 10
 
 

@@ -57,7 +57,9 @@ def test_encoding_gives_the_tokenizers_own_ids(name):
 def test_children_are_valid_packings_that_inherit_a_donors_bin():
     island = Island(triplets(30), 1000, np.random.default_rng(1))
     receiver, *donors = island.founders(5)
-    assert sorted(np.bincount(receiver, island.lengths)) == best_fit_decreasing(island.lengths, 1000)
+    assert sorted(
+        np.bincount(receiver, island.lengths)
+    ) == best_fit_decreasing(island.lengths, 1000)
 
     def bins(genome):
         return {tuple(np.flatnonzero(genome == number)) for number in genome}
@@ -79,9 +81,8 @@ def test_evolution_beats_best_fit_decreasing_and_repeats_itself(spark):
 def test_odd_documents_can_be_read_back_from_their_sequences(odd_docs):
     path = tokenizer_file(TOKENIZER)
     packed = Packer(256, pool_size=6).pack(cut_pieces(odd_docs, path, 256, END_ID))
-    sequences = {
-        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
-    }
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     read_back = Counter(
         (row.doc_id, row.piece, row.start, *sequences[row.sequence_id][row.offset :][: row.length])
         for row in packed.collect()
@@ -104,7 +105,8 @@ def test_the_corpus_packs_to_within_two_percent_of_its_tokens(spark, sample):
 
 
 def test_rows_that_cannot_be_packed_stay_without_a_place(spark, no_docs):
-    pieces = spark.createDataFrame([(n, "own", "own") for n in (None, 0, 4, 6, 10, 11)], "length int, row_id string, Offset string")
+    rows = [(length, "own", "own") for length in (None, 0, 4, 6, 10, 11)]
+    pieces = spark.createDataFrame(rows, "length int, row_id string, Offset string")
     assert rows_of(Packer(10).pack(pieces), "length", "row_id", "offset") == [
         (length, "own", offset)
         for length, offset in [(0, None), (4, 6), (6, 0), (10, 0), (11, None), (None, None)]

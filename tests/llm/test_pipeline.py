@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallymill.llm.queries import LANGUAGE_WEIGHTS, documents
@@ -54,6 +55,8 @@ def test_lost_executors_change_no_decision(spark, sample):
 @pytest.mark.parametrize("corpus", ["odd_docs", "no_docs"])
 def test_odd_and_empty_tables_pass_through_every_stage(spark, request, tmp_path, corpus):
     docs = request.getfixturevalue(corpus)
+    # One text is deliberately corrupted with a byte that isn't UTF-8.
+    docs = docs.withColumn("text", F.expr("if(doc_id = 9, text || string(X'FF'), text)"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     judged = docs.selectExpr("doc_id", "if(lang = 'de', NULL, 1) AS quality", "label", "domain")
     judged.write.parquet(str(tmp_path / "labels.parquet"))

@@ -16,10 +16,8 @@ LABELS = "doc_id long, quality int"
 @pytest.fixture(scope="module")
 def crawl(spark):
     """Every third page is junk. Only pages below 60 have labels, and none comes from the farm."""
-    rows = [
-        (n, prose(n), "en", "news") if n % 3 else (n, junk(n // 3), "en", "farm" if n >= 60 else "spam")
-        for n in range(600)
-    ]
+    rows = [(n, prose(n), "en", "news") for n in range(600) if n % 3]
+    rows += [(n, junk(n // 3), "en", "farm" if n >= 60 else "spam") for n in range(0, 600, 3)]
     judged = spark.createDataFrame([(n, int(n % 3 > 0)) for n in range(60)], LABELS)
     return spark.createDataFrame(rows, DOCUMENTS).coalesce(2), judged
 
@@ -36,7 +34,9 @@ def test_unlabelled_pages_are_judged_right(crawl, model):
 def test_the_content_view_teaches_the_metadata_view_about_an_unlabelled_source(spark, crawl, model):
     def distrust(model):
         pages = [(source, prose(1), "en") for source in ("farm", "unheard of")]
-        scored = model.score(spark.createDataFrame(pages, "source string, text string, lang string"))
+        scored = model.score(
+            spark.createDataFrame(pages, "source string, text string, lang string")
+        )
         (_, farm), (_, unheard_of) = rows_of(scored, "source", "metadata_score")
         return np.log(unheard_of / (1 - unheard_of)) - np.log(farm / (1 - farm))
 
@@ -48,7 +48,9 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, large_sampl
     docs, judged = documents(spark, large_sample.folder), labels(spark, large_sample.folder)
     is_known = F.hash("doc_id") % 8 == 0
     scored = train_quality_model(docs, judged.where(is_known)).score(docs)
-    quality, score = np.array(rows_of(scored.join(judged.where(~is_known), "doc_id"), "quality", "score")).T
+    quality, score = np.array(
+        rows_of(scored.join(judged.where(~is_known), "doc_id"), "quality", "score")
+    ).T
     assert (score[quality == 1] >= 0.5).mean() > 0.995
     assert (score[quality == 0] < 0.5).mean() > 0.98
     assert score.mean() == pytest.approx(quality.mean(), abs=0.01)

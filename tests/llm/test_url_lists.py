@@ -85,7 +85,9 @@ def test_the_join_equals_replaying_the_lists_for_every_capture(spark):
         for n, (host, path, on) in enumerate(visits)
     ]
     result = screened(spark, captures, entries)
-    expected = [(n, *replayed(entries, *visit[:2], day(visit[2]))) for n, visit in enumerate(visits)]
+    expected = [
+        (n, *replayed(entries, *visit[:2], day(visit[2]))) for n, visit in enumerate(visits)
+    ]
     assert rows_of(result, "page_id", "verdict", "list_name", "pattern") == expected
     assert {row[1] for row in expected} == {"block", "allow", "unlisted"}
     assert not re.search("EvalPython|NestedLoop|Cartesian", plan_of(result))
