@@ -1,16 +1,22 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``corpus_pipeline.py SOURCE_DIR OUTPUT_DIR``.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-source tables. All but the last return rows of their input, unchanged.
+source tables. All but the last return rows of their input, unchanged and with any extra columns.
+A text without words, null included, goes in the first stage. Of repeated rows one stays, a null id
+loses every tie, and no documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.llm import queries
 from tallymill.llm.exact_dedup import drop_exact_copies
 from tallymill.llm.mixing import fit_mixture
 from tallymill.llm.near_dedup import NearDuplicates
+from tallymill.llm.packing import assemble_sequences
 from tallymill.llm.quality import train_quality_model
+from tallymill.session import build_session
 from tallymill.sources.scratch import materialize, scratch_folder
 
 # The share of the tokens that the mix keeps. It leaves room to reach the weights without repeating
@@ -41,8 +47,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its sequence and its place there."""
-    return queries.packing_plan(docs)
+    """One row per piece of a document, with its token ids, its sequence and its place there."""
+    return queries.packing_plan(docs, with_ids=True)
 
 
 STAGES = [
@@ -55,11 +61,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on ``documents``. Each result is written to the shared folder and read again,
-    so a lost executor never repeats an earlier stage. Only the last result stays there."""
+    """Run all stages on ``documents`` and return the packed pieces.
+
+    Each result is written to the shared folder and read again, so a lost executor never repeats an
+    earlier stage.
+    """
     docs = queries.documents(spark, sf_dir)
     *filters, (_, last) = STAGES
     with scratch_folder(spark) as scratch:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), scratch)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("source_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.source_dir)).write.parquet(options.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -38,10 +38,11 @@ def domain_examples(docs: DataFrame, judged: DataFrame) -> DataFrame:
     return lookup(docs.select("doc_id", F.col("lang").alias("domain")), good, "doc_id", "left_semi")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its token ids."""
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes, with a checksum of its ids and, if asked, the ids."""
     pieces = cut_pieces(docs, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return Packer(SEQUENCE_TOKENS).pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return Packer(SEQUENCE_TOKENS).pack(pieces if with_ids else pieces.drop("ids"))
 
 
 def query_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
