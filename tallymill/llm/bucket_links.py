@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.tasks import ship_library
+from tallymill.llm.tasks import prepare_workers
 from tallymill.llm.words import bounds_of
 from tallymill.operators.components import component_roots
 from tallymill.operators.joins import lookup
@@ -190,7 +190,7 @@ def _compare(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
         parents = _merged_groups(tile, threshold)[first]
         return pa.table({"node": groups[parents < groups], "parent": parents[parents < groups]})
 
-    ship_library(tiles.sparkSession)
+    prepare_workers(tiles.sparkSession)
     filled = lookup(tiles, sets, "node")
     return filled.groupBy("bucket", "tile").applyInArrow(link, "node long, parent long")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.columns import tucked, untucked
 from tallymill.llm.evolution import Island
 from tallymill.llm.groups import with_row_ids
-from tallymill.llm.tasks import ship_library
+from tallymill.llm.tasks import prepare_workers
 from tallymill.llm.words import bounds_of
 from tallymill.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ class Packer:
         Only lengths and row numbers travel to the islands. All draws are seeded by pool, island and
         epoch, so a task that is run again breeds the same packings.
         """
-        ship_library(pieces.sparkSession)
+        prepare_workers(pieces.sparkSession)
         length = F.col("length")
         rows = materialize(with_row_ids(tucked(pieces, length=length)))
         is_short = F.coalesce(length.between(1, self.capacity - 1), F.lit(False))

@@ -14,15 +14,22 @@ from pyspark.sql import functions as F
 
 from tallymill.sources.scratch import shared_folder
 
-CHUNK_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES, CHUNK_BYTES = 8 << 20, 2 << 20
 # What a row counts for besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 1024
 
 _supplied_contexts: WeakSet = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library to the executors, once per application; they needn't install it."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application; they needn't install it.
+
+    Unless the session has a limit of its own, also make the batches for Python workers small. A
+    batch is held several times over, all outside the heap, so Spark's default crowds an executor.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     if spark.sparkContext in _supplied_contexts:
         return
     package, content = Path(__file__).parents[1], io.BytesIO()
@@ -54,7 +61,7 @@ def chunks(
 
 def map_batches(rows: DataFrame, task: Callable, schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(task, schema)
 
 
@@ -62,7 +69,7 @@ def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """A column function of a text that isn't null and of further columns, computed per chunk."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_chunks(*columns: pa.Array) -> pa.Array:
         parts = ([column[span] for column in columns] for span in spans(columns[0]))
