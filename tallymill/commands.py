@@ -133,6 +133,7 @@ JOBS = {
     "replicate": replicate,
     "seed-load": run_seed_load,
     "retail-integration": retail.run_retail_integration,
+    "retail-extracts": retail.run_extract_integration,
     "retail-load": retail.run_retail_warehouse_load,
     "retail-olap": retail.run_retail_olap,
 }

@@ -1,5 +1,6 @@
 """Column arguments, and predicates that give a definite answer for nulls."""
 
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -7,6 +8,13 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# Accented Latin letters with their plain forms. Unicode doesn't count the stroke of đ as an accent.
+_PLAIN = {"đ": "d"} | {
+    letter: plain
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if letter.islower() and (plain := unicodedata.normalize("NFD", letter)[0]).isascii()
+}
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -33,6 +41,12 @@ def spelling(text: ColumnOrName) -> Column:
     return F.nullif(F.lower(F.trim(F.regexp_replace(text, r"\s+", " "))), F.lit(""))
 
 
+def plain_letters(text: ColumnOrName) -> Column:
+    """The ``spelling`` without accents, be they part of their letters or marks of their own."""
+    unmarked = F.regexp_replace(spelling(text), "[\u0300-\u036f]", "")
+    return F.translate(unmarked, "".join(_PLAIN), "".join(_PLAIN.values()))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the order given and joined by commas; else empty text."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.clock import last_closed_month, utc_now
 from tallymill.functions.local_time import instant
+from tallymill.jobs import daily
 from tallymill.jobs.balances import HISTORY_TABLE, record_month_ends
 from tallymill.operators.history import open_versions, versions_at
 from tallymill.operators.merge import replace_by_key
@@ -74,9 +75,12 @@ def run_monthly_report(
 
     Balances are the snapshot versions that are current at the run time, so a snapshot that was
     taken twice doesn't double rows. Earlier months are neither read nor rewritten, which leaves
-    late adjustments to them out. ``run_at`` tells which run last stored a row.
+    late adjustments to them out. ``run_at`` tells which run last stored a row. After a daily run
+    with the same run time, its stored fact is read in place of the deliveries.
     """
     catalog, warehouse = Catalog(spark, source_dir).through(run_at), Warehouse(spark, warehouse_dir)
+    if daily.is_current(warehouse, run_at):
+        return merge_from_stored(warehouse, run_at)
     fact_from = partial(derive_fact_balance_adjustments, catalog)
     return _merge(warehouse, run_at, fact_from, catalog.current("accounts"))
 

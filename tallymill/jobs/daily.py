@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.clock import as_utc
 from tallymill.jobs import customers, v4_sync
 from tallymill.jobs.models import MODEL_NAMES, model_stages
-from tallymill.jobs.stages import Stage, run_stages, run_steps
-from tallymill.jobs.sync import BILLING_STREAMS, PAYMENT_REQUESTS, sync_stream
+from tallymill.jobs.stages import Stage, has_finished, run_stages, run_steps
+from tallymill.jobs.sync import BILLING_STREAMS, PAYMENT_REQUESTS, SyncState, sync_stream
 from tallymill.jobs.undeclared import run_undeclared_sync
 from tallymill.operators.joins import union_all
 from tallymill.sources.catalog import Catalog
@@ -48,6 +49,14 @@ def _sync_stages(catalog: Catalog, warehouse: Warehouse) -> list[Stage]:
     return [syncs, {v4_sync.TABLE: extract_v4_invoices}]
 
 
+def is_current(warehouse: Warehouse, run_at: datetime) -> bool:
+    """Whether the run with that run time has finished and no sync has gone beyond it."""
+    states = (SyncState.of(warehouse.table(stream.name)) for stream in BILLING_STREAMS)
+    return has_finished(warehouse, JOB, run_at) and all(
+        state.synced_through == as_utc(run_at) for state in states
+    )
+
+
 def run_source_sync(
     spark: SparkSession, source_dir: str, warehouse_dir: str, run_at: datetime | None = None
 ) -> None:

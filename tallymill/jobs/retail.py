@@ -5,9 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.components import component_roots
 from tallymill.operators.constraints import count_orphans, repeated_keys
 from tallymill.operators.joins import union_all
-from tallymill.plans.retail import dimensions, facts, integration, rollups
+from tallymill.plans.retail import dimensions, facts, integration, matching, rollups
+from tallymill.plans.retail.extracts import extracted_databases
 from tallymill.plans.retail.inputs import CUSTOMER_LISTS, retail_table
 from tallymill.plans.retail.integration import INTEGRATED_TABLES, Database
 from tallymill.session import map_concurrently
@@ -32,15 +34,20 @@ def _store_all(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[st
     return dict(zip(tables, map_concurrently(warehouse.spark, store, tables)))
 
 
-def integrate_databases(customer_db: Database, sales_db: Database, target: Warehouse) -> DataFrame:
+def integrate_databases(
+    customer_db: Database, sales_db: Database, target: Warehouse, merge_repeats: bool = False
+) -> DataFrame:
     """Replace the tables of the integrated database, and store and return its code crosswalk."""
+    tables, merges = integration.side_by_side(customer_db, sales_db), {}
     with scratch_folder(target.spark) as scratch:
-        cities = materialize(integration.city_twins(customer_db, sales_db), scratch)
-        customers = materialize(integration.customer_twins(customer_db, sales_db, cities), scratch)
-        twins = {"city": cities, "customer": customers}
-        tables = integration.integrated_database(customer_db, sales_db, twins)
-        tables["code_crosswalk"] = integration.code_crosswalk(customer_db, sales_db, twins)
-        return _store_all(target, tables)["code_crosswalk"]
+        # Cities go first, because customers are matched by their merged city.
+        for entity, rule in (("city", matching.same_cities), ("customer", matching.same_customers)):
+            rows = integration.redirected(tables[integration.SHARED_ENTITIES[entity]], merges)
+            roots = component_roots(rule(materialize(rows, scratch), merge_repeats), scratch)
+            merges[entity] = materialize(integration.survivors(roots), scratch)
+        integrated = integration.integrated_database(tables, merges)
+        integrated["code_crosswalk"] = integration.code_crosswalk(tables, merges)
+        return _store_all(target, integrated)["code_crosswalk"]
 
 
 def read_integrated(integrated: Warehouse) -> dict[str, DataFrame]:
@@ -137,6 +144,20 @@ def run_retail_integration(
     return load_star(read_integrated(warehouse), warehouse)
 
 
+def run_extract_integration(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Integrate the delivered database extracts, load the star and return the code crosswalk.
+
+    Cities and customers that were entered twice in one database are merged too.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    databases = extracted_databases(Catalog(spark, source_dir))
+    crosswalk = integrate_databases(*databases, warehouse, merge_repeats=True)
+    load_star(read_integrated(warehouse), warehouse)
+    return crosswalk
+
+
 def publish_olap_tables(warehouse: Warehouse) -> DataFrame:
     """Replace the three roll-ups of the stored star; return control totals, which must agree."""
     fact, months = warehouse.read("sale_fact"), warehouse.read("time_dim")

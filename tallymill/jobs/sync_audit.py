@@ -59,8 +59,8 @@ def replay_sync_audit(
     warehouse_dir: str | None = None,
     since: datetime = END_OF_MAY,
 ) -> DataFrame:
-    """Sync the daily run's streams at an earlier time, and show how far they lag by now."""
-    then, warehouse = Catalog(spark, source_dir).through(since), Warehouse(spark, warehouse_dir)
+    """Sync what had arrived of the daily streams at an earlier time, and show their lag by now."""
+    then, warehouse = Catalog(spark, source_dir).as_arrived(since), Warehouse(spark, warehouse_dir)
     streams = (*BILLING_STREAMS, PAYMENT_REQUESTS)
     map_concurrently(spark, lambda stream: sync_stream(then, warehouse, stream), streams)
     return run_sync_audit(spark, source_dir, warehouse.location.path)

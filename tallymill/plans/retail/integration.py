@@ -5,12 +5,11 @@ database each such city or customer exists once, and every id is a prefixed code
 A database here is a mapping from table names to DataFrames, in the columns of ``retail.inputs``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import spelling
 from tallymill.functions.keys import digit_key, prefixed_code
 from tallymill.operators.joins import lookup, union_all
 from tallymill.plans.retail.inputs import CUSTOMER_LISTS
@@ -29,105 +28,82 @@ PREFIXES = {"city": "TP", "customer": "KH", "store": "CH", "product": "MH", "ord
 SHARED_ENTITIES = {"city": "cities", "customer": "customers"}
 
 
-def _sales_number(entity: str) -> Column:
-    """Of a shared entity, rows of the sales database take the even numbers and others the odd.
+def side_by_side(customer_db: Database, sales_db: Database) -> dict[str, DataFrame]:
+    """The tables of both databases as one, with cities and customers renumbered but not yet merged.
 
-    No counter is needed, a code never changes when rows are added, and the large sales tables are
-    recoded by arithmetic alone.
+    Those of the sales database take the even numbers and the others the odd. No counter is needed,
+    and a number never changes when rows are added.
     """
-    source_id = F.col(f"{entity}_id").cast("bigint")
-    return source_id * 2 if entity in SHARED_ENTITIES else source_id
 
+    def renumbered(rows: DataFrame, parity: int) -> DataFrame:
+        keys = (f"{entity}_id" for entity in _entities_in(rows) if entity in SHARED_ENTITIES)
+        return rows.withColumns({key: F.col(key).cast("bigint") * 2 + parity for key in keys})
 
-def _entities_in(rows: DataFrame) -> list[str]:
-    return [entity for entity in PREFIXES if f"{entity}_id" in rows.columns]
-
-
-def _renumber_sales(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({f"{name}_id": _sales_number(name) for name in _entities_in(rows)})
-
-
-def _renumber_others(rows: DataFrame, twins: Mapping[str, DataFrame]) -> DataFrame:
-    """Give rows of the customer database the numbers of their twins in sales, or odd ones."""
-    for entity in (name for name in _entities_in(rows) if name in twins):
-        key = f"{entity}_id"
-        rows = (
-            lookup(rows, twins[entity], key, "left")
-            .withColumn(key, F.coalesce("twin", _sales_number(entity) + 1))
-            .drop("twin")
-        )
-    return rows
+    databases = list(enumerate((sales_db, customer_db)))
+    return {
+        name: union_all(renumbered(own[name], parity) for parity, own in databases if name in own)
+        for name in INTEGRATED_TABLES
+    }
 
 
-def _twins(others: DataFrame, sales: DataFrame, key: str, identity: Sequence[Column]) -> DataFrame:
-    """Pair ids of the customer database (``key``) with the number of the same thing in sales.
+def survivors(roots: DataFrame) -> DataFrame:
+    """Each ``number`` that is the same as others, with the ``survivor`` that stands for them all.
 
-    Two rows are the same if their identity is complete and belongs to no other row on either side.
-    Namesakes therefore stay apart, and a common name costs one row rather than all its pairs.
+    That is their first row in sales, or else their first. ``in_both`` says if both databases hold
+    one. ``roots`` are the components of the numbers.
     """
-    parts = [part.alias(f"part_{n}") for n, part in enumerate(identity)]
-
-    def unambiguous(rows: DataFrame, name: str) -> DataFrame:
-        groups = rows.groupBy(*parts).agg(F.min(key).alias(name), F.count("*").alias("rows"))
-        return groups.where(F.col("rows") == 1).drop("rows")
-
-    on = [f"part_{n}" for n in range(len(parts))]
-    return unambiguous(others, key).join(unambiguous(sales, "twin"), on).select(key, "twin")
-
-
-def city_twins(customer_db: Database, sales_db: Database) -> DataFrame:
-    """The cities that both databases hold, by name and state without regard to case and blanks."""
-    identity = [spelling("city_name"), F.coalesce(spelling("state"), F.lit(""))]
-    return _twins(customer_db["cities"], _renumber_sales(sales_db["cities"]), "city_id", identity)
+    number = F.col("number")
+    members = roots.select(
+        "parent", F.explode(F.array("node", "parent")).alias("number")
+    ).distinct()
+    groups = members.groupBy("parent").agg(
+        F.min_by(number, F.struct(number % 2, number)).alias("survivor"),
+        (F.min(number % 2) < F.max(number % 2)).alias("in_both"),
+    )
+    return lookup(members, groups, "parent").drop("parent")
 
 
-def customer_twins(customer_db: Database, sales_db: Database, cities: DataFrame) -> DataFrame:
-    """The customers that both databases hold, by name and unified city."""
-    return _twins(
-        _renumber_others(customer_db["customers"], {"city": cities}),
-        _renumber_sales(sales_db["customers"]),
-        "customer_id",
-        [spelling("customer_name"), F.col("city_id")],
-    )
+def redirected(rows: DataFrame, merges: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with each number replaced by its survivor, given the ``survivors`` per entity."""
+    for entity in (name for name in _entities_in(rows) if name in merges):
+        key = f"{entity}_id"
+        merged = merges[entity].select(F.col("number").alias(key), "survivor")
+        rows = lookup(rows, merged, key, "left").withColumn(key, F.coalesce("survivor", key))
+        rows = rows.drop("survivor")
+    return rows
 
 
-def integrated_database(
-    customer_db: Database, sales_db: Database, twins: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """The nine integrated tables. Of a city or customer that both hold, the sales row is kept."""
-    tables = {name: _renumber_sales(sales_db[name]) for name in SALES_ONLY_TABLES}
-    tables |= {name: _renumber_others(customer_db[name], twins) for name in CUSTOMER_LISTS}
+def integrated_database(tables: Database, merges: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The nine integrated tables, with the survivors only and all references leading to them."""
+    tables = dict(tables)
     for entity, name in SHARED_ENTITIES.items():
-        unmatched = customer_db[name].join(twins[entity], f"{entity}_id", "left_anti")
-        tables[name] = union_all(
-            [_renumber_sales(sales_db[name]), _renumber_others(unmatched, twins)]
+        gone = merges[entity].where("number <> survivor").withColumnRenamed(
+            "number", f"{entity}_id"
         )
-    return {name: _with_codes(tables[name]) for name in INTEGRATED_TABLES}
+        tables[name] = lookup(tables[name], gone, f"{entity}_id", "left_anti")
+    return {name: _with_codes(redirected(rows, merges)) for name, rows in tables.items()}
 
 
-def code_crosswalk(
-    customer_db: Database, sales_db: Database, twins: Mapping[str, DataFrame]
-) -> DataFrame:
+def code_crosswalk(tables: Database, merges: Mapping[str, DataFrame]) -> DataFrame:
     """The code that each city and customer of either database got, and whether both hold it."""
-    parts = []
-    for entity, name in SHARED_ENTITIES.items():
-        key, number = f"{entity}_id", _sales_number(entity)
-        matched = twins[entity].select("twin")
-        sides = {
-            "sales": (sales_db[name].join(matched, number == F.col("twin"), "left"), number),
-            "customers": (customer_db[name].join(twins[entity], key, "left"), number + 1),
-        }
-        parts += [
-            rows.select(
-                F.lit(entity).alias("entity"),
-                F.lit(database).alias("source_database"),
-                F.col(key).cast("bigint").alias("source_id"),
-                prefixed_code(PREFIXES[entity], F.coalesce("twin", own_number)).alias("code"),
-                F.col("twin").isNotNull().alias("in_both"),
-            )
-            for database, (rows, own_number) in sides.items()
-        ]
-    return union_all(parts)
+    number = F.col("number")
+    return union_all(
+        tables[name]
+        .select(F.col(f"{entity}_id").alias("number"))
+        .join(merges[entity], "number", "left")
+        .select(
+            F.lit(entity).alias("entity"),
+            F.when(number % 2 == 0, "sales").otherwise("customers").alias("source_database"),
+            F.shiftright(number, 1).alias("source_id"),
+            prefixed_code(PREFIXES[entity], F.coalesce("survivor", number)).alias("code"),
+            F.coalesce("in_both", F.lit(False)).alias("in_both"),
+        )
+        for entity, name in SHARED_ENTITIES.items()
+    )
+
+
+def _entities_in(rows: DataFrame) -> list[str]:
+    return [entity for entity in PREFIXES if f"{entity}_id" in rows.columns]
 
 
 def _with_codes(rows: DataFrame) -> DataFrame:
@@ -142,7 +118,7 @@ def _with_codes(rows: DataFrame) -> DataFrame:
 def with_warehouse_keys(rows: DataFrame) -> DataFrame:
     """An integrated table as the star loads it: the digits of each code become an integer key."""
     for entity in (name for name in PREFIXES if f"{name}_code" in rows.columns):
-        key = digit_key(f"{entity}_code", "int" if entity == "city" else "bigint")
+        key = digit_key(f"{entity}_code", "bigint")
         rows = rows.withColumn(f"{entity}_code", key).withColumnRenamed(
             f"{entity}_code", f"{entity}_id"
         )

@@ -17,6 +17,9 @@ from tallymill.sources.schemas import SOURCE_TABLES
 
 SUFFIX = ".parquet"
 
+# When late versions arrived. The ids of table ``things`` are in its column ``thing_id``.
+ARRIVALS = "late_deliveries"
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -29,6 +32,7 @@ class Catalog:
     spark: SparkSession
     folder: str
     horizon: datetime | None = None
+    by_arrival: bool = False
 
     def through(self, moment: datetime | None) -> "Catalog":
         """The source with the versions up to and including a moment; with all of them for None."""
@@ -38,6 +42,10 @@ class Catalog:
         """The source with the versions strictly before a moment."""
         return self.through(moment - TICK)
 
+    def as_arrived(self, moment: datetime) -> "Catalog":
+        """Like ``through``, and without the versions that are known to have arrived only later."""
+        return replace(self, horizon=moment, by_arrival=ARRIVALS in self.names())
+
     def names(self) -> list[str]:
         """The tables that have been delivered, declared or not."""
         entries = Location(self.spark, self.folder).children()
@@ -59,7 +67,8 @@ class Catalog:
         rows = self.spark.read.schema(declared.columns).parquet(self._path(name))
         if self.horizon is None or declared.version is None:
             return rows
-        return rows.where(F.col(declared.version) <= instant(self.horizon))
+        rows = rows.where(F.col(declared.version) <= instant(self.horizon))
+        return self._arrived(rows, name) if self.by_arrival else rows
 
     def current(self, name: str) -> DataFrame:
         """The latest version of each id; all rows of a table that has no versions."""
@@ -96,5 +105,12 @@ class Catalog:
         pattern = re.sub(".$", r"[\g<0>]", self._path(name))
         return reader.option("maxFileAge", "36500d").parquet(pattern)
 
+    def _arrived(self, rows: DataFrame, name: str) -> DataFrame:
+        key = ["id", SOURCE_TABLES[name].version]
+        arrivals = self.delivered(ARRIVALS).groupBy(f"{name.removesuffix('s')}_id", "_updated")
+        first = arrivals.agg(F.min("arrived_at")).toDF(*key, "arrived_at")
+        underway = first.where(F.col("arrived_at") > instant(self.horizon))
+        return rows.join(underway, key, "left_anti").select(rows.columns)
+
     def _path(self, name: str) -> str:
         return (Location(self.spark, self.folder) / f"{name}{SUFFIX}").path

@@ -55,7 +55,7 @@ class IdRanges:
     def survey(key: str = "id") -> tuple[Column, Column]:
         """The aggregates that ``from_survey`` takes, for a caller that scans the rows anyway."""
         shares = [step / STRETCHES for step in range(STRETCHES + 1)]
-        return F.count(key), F.percentile_approx(key, shares)
+        return F.count(key), F.percentile_approx(key, shares, accuracy=1000)
 
     @staticmethod
     def from_survey(spark: SparkSession, total: int, quantiles: Sequence[int] | None) -> "IdRanges":

@@ -68,6 +68,12 @@ BILLING_TABLES = {
         version="_updated",
     ),
     "whitelist_users": SourceTable("email string, date date"),
+    "late_deliveries": SourceTable(
+        "arrived_at timestamp_ntz, _updated timestamp_ntz, account_id bigint,"
+        " crm_customer_id bigint, invoice_id bigint, bill_id bigint, bill_line_id bigint,"
+        " balance_adjustment_id bigint, balance_id bigint, payment_id bigint,"
+        " payment_request_id bigint"
+    ),
 }
 
 RETAIL_TABLES = {
@@ -94,4 +100,18 @@ RETAIL_TABLES = {
     "post_customers": SourceTable("customer_id bigint"),
 }
 
-SOURCE_TABLES = BILLING_TABLES | RETAIL_TABLES
+RETAIL_EXTRACTS = {
+    "retail_records": SourceTable(
+        "id bigint, name string, office_addr string, state string, recorded_on date,"
+        " city_id bigint, first_order_date date, phone_number string, description string,"
+        f" size string, weight double, price {AMOUNT}, order_date date, customer_id bigint,"
+        " source_table string"
+    ),
+    "retail_links": SourceTable(
+        f"order_id bigint, product_id bigint, quantity int, price {AMOUNT}, recorded_on date,"
+        " store_id bigint, customer_id bigint, tour_guide string, postal_addr string,"
+        " source_table string"
+    ),
+}
+
+SOURCE_TABLES = BILLING_TABLES | RETAIL_TABLES | RETAIL_EXTRACTS

@@ -93,6 +93,15 @@ def _ids(count: int) -> list[int | None]:
 
 _AMOUNTS = {"subtotal": _MONEY, "total": _MONEY}
 _ACCOUNT_IDS = [*_ids(16), *[1] * 8]
+_DAYS = [None, *(date(2024, 3, day) for day in (1, 2, 9))]
+_RECORD_SOURCES = [
+    *(f"custdb_{name}" for name in ("cities", "customers")),
+    *(f"salesdb_{name}" for name in ("cities", "customers", "stores", "products", "orders")),
+]
+_LINK_SOURCES = [
+    *(f"custdb_{name}_customers" for name in ("tour", "mail")),
+    *(f"salesdb_{name}" for name in ("order_items", "stock")),
+]
 
 # Table: its version column, its number of ids, and the values that each other column draws from.
 _VERSIONED = {
@@ -226,6 +235,28 @@ _PLAIN = {
     ),
     "tour_customers": (None, 8, {"customer_id": _ids(14)}),
     "post_customers": (None, 8, {"customer_id": _ids(14)}),
+    "retail_records": (
+        "id",
+        120,
+        {
+            "source_table": _RECORD_SOURCES,
+            "name": [None, " ", "Walk-in", "Đào", "DAO ", "Lan"],
+            "state": [None, "", "North", "South"],
+            **dict.fromkeys(("city_id", "customer_id"), _ids(120)),
+            "first_order_date": _DAYS,
+        },
+    ),
+    "retail_links": (
+        None,
+        200,
+        {
+            "source_table": _LINK_SOURCES,
+            **dict.fromkeys(("order_id", "product_id", "store_id", "customer_id"), _ids(120)),
+            "quantity": [None, -1, 2],
+            "price": _MONEY,
+            "recorded_on": _DAYS,
+        },
+    ),
 }
 
 
@@ -251,4 +282,10 @@ def dirty_tables(seed: int) -> dict[str, list[dict[str, Any]]]:
     for name, (key, count, values) in _PLAIN.items():
         rows = [draw(values) | ({key: number} if key else {}) for number in range(count)]
         tables[name] = rows if key else with_copies(rows)
+    tables["late_deliveries"] = [
+        {f"{name[:-1]}_id": row["id"], "_updated": row[version], "arrived_at": dice.choice(later)}
+        for name, (version, count, _) in _VERSIONED.items()
+        for row in dice.choices(tables[name], k=count // 2)
+        if (later := [moment for moment in _TIMES if moment > row[version]])
+    ]
     return tables

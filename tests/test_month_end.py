@@ -6,6 +6,7 @@ import pytest
 
 from tallymill.clock import add_months, closing_instant
 from tallymill.jobs import accountant, balances, closing
+from tallymill.jobs.daily import run_daily_revenue
 from tallymill.jobs.reconciliation import check_exports, run_month_end_reconciliation
 from tallymill.plans.accounting.balances import derive_report_customer_balances
 from tallymill.plans.accounting.closing import query_receivables_aging
@@ -130,6 +131,15 @@ def test_a_late_posting_stays_out_of_a_closed_month_and_shows_as_drift(
     assert rows_of(drift) == [("12024-01", "2024-01", "changed", 20, 19)]
 
 
+def test_the_monthly_report_needs_no_deliveries_after_a_daily_run(spark, dirty, warehouse_dir):
+    run_at = at("2024-04-30T23:00")
+    run_daily_revenue(spark, dirty.folder, warehouse_dir, run_at)
+    balances.run_month_end_catch_up(spark, dirty.folder, warehouse_dir)
+    report = accountant.run_monthly_report(spark, "no such folder", warehouse_dir, run_at)
+    from_deliveries = accountant.replay_monthly_reports(spark, dirty.folder, run_times=[run_at])
+    assert rows_of(report) == rows_of(from_deliveries) != []
+
+
 def test_the_monthly_report_survives_stops(spark, dirty, warehouse_dir):
     def replay():
         return accountant.replay_monthly_reports(spark, dirty.folder, warehouse_dir)
