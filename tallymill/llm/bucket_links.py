@@ -28,6 +28,7 @@ from tallymill.sources.scratch import materialize
 
 # What a set loads a tile with besides its elements, so that tiny sets are bounded in number too.
 SET_LOAD = 500
+MIN_TILE_LOAD = 100 * SET_LOAD
 ROUNDING = 1e-9
 
 
@@ -144,10 +145,18 @@ def _without_loners(seats: DataFrame, sets: DataFrame, threshold: float) -> Data
     return seats.where("blocks = 1").unionByName(crowded.join(sociable, "node", "left_semi"))
 
 
+def _even_load(seats: DataFrame, tile_load: int) -> int:
+    """Smaller blocks if little is left, so that the largest family still occupies many tasks."""
+    tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (total,) = seats.select("node", "size").distinct().agg(F.sum(F.col("size") + SET_LOAD)).first()
+    return min(max((total or 0) // tasks, MIN_TILE_LOAD), tile_load)
+
+
 def _pooled(seats: DataFrame, tile_load: int) -> DataFrame:
     """The buckets of each host as a single one, unless that would move more than it saves."""
     load = F.col("size") + SET_LOAD
     nodes = seats.groupBy("host", "node", "size", "group").agg(F.sum("blocks").alias("trips"))
+    full_blocks, _ = _blocks(F.col("inside"), tile_load)
     pools = (
         nodes.groupBy("host")
         .agg(
@@ -155,8 +164,8 @@ def _pooled(seats: DataFrame, tile_load: int) -> DataFrame:
             F.sum(F.when(F.col("group") == F.col("host"), load)).alias("inside"),
             F.sum(load * F.col("trips")).alias("moved_apart"),
         )
-        .select("*", *_blocks(F.col("inside"), tile_load))
-        .where(F.col("load") * F.col("blocks") <= F.col("moved_apart"))
+        .where(F.col("load") * full_blocks <= F.col("moved_apart"))
+        .select("*", *_blocks(F.col("inside"), _even_load(seats, tile_load)))
     )
     pooled = lookup(nodes, pools, "host").withColumn("bucket", F.col("host"))
     return pooled.select(seats.columns).union(lookup(seats, pools, "host", "left_anti"))
