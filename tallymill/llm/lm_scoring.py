@@ -7,7 +7,7 @@ with one share left for unseen words. So all words keep their own probability, a
 
 Every training token is counted and trained on. Training is local descent with averaging: in each
 sweep all tasks start from the same network, learn from their part of one share of the documents,
-and their changes are averaged in a shuffle.
+and their changes are averaged by a tree of shuffles.
 """
 
 import math
@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,10 @@ from tallymill.sources.scratch import materialize
 KINDS, END = 1024, 0
 CHUNK_BYTES = 12 << 20
 MAX_LANES, MIN_UPDATES = 512, 100
-AVERAGED_BLOCK = 4096
+
+# Changes are averaged in blocks of so many weights, by a tree with so many branches at each node.
+AVERAGED_BLOCK, FAN_IN = 4096, 1024
+CHANGES = "block long, node long, tokens long, change binary"
 
 
 @dataclass(frozen=True)
@@ -208,26 +211,39 @@ def _sweep(
             own.learn(symbols, lanes, window, rate)
             tokens += len(symbols)
         if tokens:
-            change = np.resize(own.flat() - before, (blocks, AVERAGED_BLOCK)).astype(np.float16)
-            columns = [np.arange(blocks), np.full(blocks, tokens), as_blobs(change)]
-            yield pa.record_batch(columns, names=["block", "tokens", "change"])
-
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, tokens = np.zeros((1, AVERAGED_BLOCK)), 0
-        for batch in batches:
-            for count, change in zip(batch["tokens"].to_pylist(), batch["change"]):
-                total += count * np.frombuffer(change.as_buffer(), np.float16).astype(float)
-                tokens += count
-        yield pa.record_batch({"block": batch["block"][:1], "change": as_blobs(total / tokens)})
-
-    changes = map_batches(texts, train, "block long, tokens long, change binary")
-    means = changes.groupBy("block").applyInArrow(average, "block long, change binary").toArrow()
+            change = np.resize(own.flat() - before, (blocks, AVERAGED_BLOCK))
+            task = TaskContext.get().partitionId()
+            yield from _changes(np.arange(blocks), task, tokens, change).to_batches()
+
+    changes, branches = map_batches(texts, train, CHANGES), texts.rdd.getNumPartitions()
+    while branches > 1:
+        siblings = changes.withColumn("node", F.floor(F.col("node") / FAN_IN))
+        changes = siblings.groupBy("block", "node").applyInArrow(_mean_change, CHANGES)
+        branches = math.ceil(branches / FAN_IN)
+    means = changes.toArrow()
     if not len(means):
         return network
-    change = from_blobs(means.sort_by("block")["change"], float).ravel()
+    change = from_blobs(means.sort_by("block")["change"], np.float16).ravel()
     return network.with_flat(start + change[: len(start)])
 
 
+def _mean_change(rows: pa.Table) -> pa.Table:
+    tokens = rows["tokens"].to_numpy()
+    mean = tokens / tokens.sum() @ from_blobs(rows["change"], np.float16)
+    return _changes(rows["block"].to_numpy()[:1], rows["node"][0].as_py(), tokens.sum(), mean[None])
+
+
+def _changes(blocks: np.ndarray, node: int, tokens: int, change: np.ndarray) -> pa.Table:
+    return pa.table(
+        {
+            "block": blocks,
+            "node": np.full(len(blocks), node),
+            "tokens": np.full(len(blocks), tokens),
+            "change": as_blobs(change.astype(np.float16)),
+        }
+    )
+
+
 def _partial_scores(chunk: pa.RecordBatch, lexicon: Lexicon, network: Network) -> pa.RecordBatch:
     """The scores as if the tokens outside the lexicon were unseen, together with those tokens."""
     keys, bounds = token_keys(chunk["text"])

@@ -8,7 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from tallymill.llm import gru
+from tallymill.llm import gru, lm_scoring
 from tallymill.llm.gru import Network
 from tallymill.llm.lm_scoring import KINDS, train_language_model
 from tallymill.llm.queries import query_lm_scores
@@ -100,6 +100,13 @@ def test_the_model_learns_word_order(spark):
     assert backwards < base == pytest.approx(same_base) and forwards > base / 4
 
 
+def test_a_deep_tree_averages_the_tasks_like_a_flat_one(spark, monkeypatch):
+    docs = frame(spark, (prose(n, 10 * n) for n in range(20))).repartition(5, "doc_id")
+    flat = train_language_model(docs, sweeps=1).network.flat()
+    monkeypatch.setattr(lm_scoring, "FAN_IN", 2)
+    assert train_language_model(docs, sweeps=1).network.flat() == pytest.approx(flat, abs=0.01)
+
+
 def test_a_small_lexicon_changes_no_score_and_rare_words_share_out_their_symbol(spark):
     docs = frame(spark, map(prose, range(40)), partitions=1)
     small, whole = (train_language_model(docs, vocabulary=5, lexicon_size=n) for n in (20, 10**6))
