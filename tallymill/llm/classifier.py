@@ -27,7 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .where(F.col("label") == F.col("other"))
         .select("doc_id", "label")
     )
-    usable = lookup(agreed, docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    usable = lookup(docs.select("doc_id"), agreed, "doc_id").distinct()
     # Thinning first keeps the rows that meet for the exact cut near the bound.
     draw = uniform(F.col("doc_id"), F.lit("sample"))
     chosen = usable.where(draw * usable.count() < 2 * max_rows).orderBy(draw).limit(max_rows)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import readable_text, tucked, uniform, untucked, whole_text
 from tallymill.llm.tasks import as_lists, as_struct, map_batches, text_function
+from tallymill.sources.scratch import materialize, scratch_folder
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1024
@@ -133,8 +134,14 @@ def train_language_identifier(
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
     sampled = uniform(F.col("doc_id"), F.lit("language")) * size < rows_per_language
     sample = examples.where(sampled & _has_letter()).select("lang", readable_text().alias("text"))
+    with scratch_folder(docs.sparkSession) as scratch:
+        # Gathering the sample keeps the later passes from growing with the corpus.
+        sample = materialize(sample.hint("rebalance"), scratch)
+        chosen = _choose_landmarks(sample, max(landmarks // len(sizes), 1), landmark_chars)
+        return _fit(sample, chosen, ridge)
 
-    chosen = _choose_landmarks(sample, max(landmarks // len(sizes), 1), landmark_chars)
+
+def _fit(sample: DataFrame, chosen: pa.Table, ridge: float) -> LanguageIdentifier:
     if not len(chosen):
         return LanguageIdentifier()
     languages = tuple(sorted(set(chosen["lang"].to_pylist())))

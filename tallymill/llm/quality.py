@@ -77,7 +77,7 @@ def train_quality_model(
     lessons_per_class: int = 250,
     confidence: float = 0.95,
 ) -> QualityModel:
-    """Co-train on ``labels`` (doc_id, quality 0 or 1) and on all documents without a label.
+    """Co-train on ``labels`` (doc_id, quality 0 or 1) and on all other documents, as unlabelled.
 
     At most ``max_labelled_rows`` labelled documents are used. In each exchange a view teaches the
     other at most ``lessons_per_class`` good and as many bad documents of which it is at least
