@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import tucked, untucked
 from tallymill.operators.joins import lookup
+from tallymill.operators.ranking import first_per_group
 
 MAX_WORDS = 1 << 22
 LANES, LANE_BITS = 4, 16
@@ -63,11 +64,14 @@ class BloomFilter:
         return tested.where(maybe).select(rows.columns), tested.where(~maybe).select(rows.columns)
 
 
-def rows_among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """A semi join on a column of 64-bit hashes that shuffles only the rows that may match."""
-    wanted = keys.select(F.col(key).alias("hash"))
-    maybe, _ = BloomFilter.of(wanted).split(tucked(rows, hash=F.col(key)))
-    return untucked(lookup(maybe, wanted, "hash", "left_semi"))
+def distinct_rows_among(rows: DataFrame, identity: list[str], keys: DataFrame) -> DataFrame:
+    """One row per ``identity``, of those whose 64-bit hash is in the only column of ``keys``.
+
+    Rows that can't match aren't shuffled, and neither are a task's further rows of one identity.
+    """
+    (key,) = keys.columns
+    maybe, _ = BloomFilter.of(keys.toDF("hash")).split(tucked(rows, hash=F.col(key)))
+    return lookup(first_per_group(untucked(maybe), identity, identity), keys, key, "left_semi")
 
 
 def _power_of_two(at_most: int) -> int:

@@ -74,7 +74,7 @@ def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFra
     load, inside = F.col("load"), F.col("heaviest.load")
     buckets = (
         grouped.groupBy("bucket", "group")
-        .agg(F.sum(F.col("size") + SET_LOAD).alias("load"), F.bit_xor("node").alias("roster"))
+        .agg(F.sum(_set_load()).alias("load"), F.bit_xor(F.xxhash64("node")).alias("roster"))
         .groupBy("bucket")
         .agg(
             F.sum("load").alias("load"),
@@ -90,6 +90,10 @@ def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFra
     )
 
 
+def _set_load() -> Column:
+    return F.col("size") + SET_LOAD
+
+
 def _blocks(inside: Column, tile_load: int) -> tuple[Column, Column]:
     """The blocks that a bucket's outsiders fill, and those of its host: none if all fits in one."""
     load = F.col("load")
@@ -148,13 +152,13 @@ def _without_loners(seats: DataFrame, sets: DataFrame, threshold: float) -> Data
 def _even_load(seats: DataFrame, tile_load: int) -> int:
     """Smaller blocks if little is left, so that the largest family still occupies many tasks."""
     tasks = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (total,) = seats.select("node", "size").distinct().agg(F.sum(F.col("size") + SET_LOAD)).first()
+    (total,) = seats.select("node", "size").distinct().agg(F.sum(_set_load())).first()
     return min(max((total or 0) // tasks, MIN_TILE_LOAD), tile_load)
 
 
 def _pooled(seats: DataFrame, tile_load: int) -> DataFrame:
     """The buckets of each host as a single one, unless that would move more than it saves."""
-    load = F.col("size") + SET_LOAD
+    load = _set_load()
     nodes = seats.groupBy("host", "node", "size", "group").agg(F.sum("blocks").alias("trips"))
     full_blocks, _ = _blocks(F.col("inside"), tile_load)
     pools = (

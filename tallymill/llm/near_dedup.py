@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.bloom import BloomFilter, rows_among
+from tallymill.llm.bloom import BloomFilter, distinct_rows_among
 from tallymill.llm.bucket_links import link_buckets
 from tallymill.llm.columns import readable_text, tucked, untucked, whole_text
 from tallymill.llm.dart_minhash import band_keys
@@ -84,10 +84,9 @@ class NearDuplicates:
             banded = signed.select(F.explode("buckets").alias("bucket"), "node", "size")
             shared = banded.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared"))
             shared = materialize(shared.where("shared").select("bucket"), scratch)
-            members = materialize(rows_among(banded, "bucket", shared).distinct(), scratch)
+            members = materialize(distinct_rows_among(banded, ["bucket", "node"], shared), scratch)
 
-            candidates = rows_among(texts, "node", members.select("node").distinct())
-            candidates = first_per_group(candidates, ["node"], ["doc_id"])
+            candidates = distinct_rows_among(texts, ["node"], members.select("node").distinct())
             elements = text_function(spark, self._unit_elements, "array<long>")("text")
             sets = materialize(candidates.select("node", elements.alias("elements")), scratch)
 
