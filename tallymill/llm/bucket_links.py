@@ -129,8 +129,16 @@ def _delegate_tiles(seats: DataFrame) -> DataFrame:
 
 
 def _without_loners(seats: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Take out of crowded buckets the sets that share too few elements with the other groups in
-    such buckets to be similar to any of them. No link is lost."""
+    """Take out of crowded buckets the sets that can't be similar to any other group there.
+
+    An element is a group's own if no other group in such a bucket has it. Two sets of different
+    groups have no own element in common, but those of both count towards their union. That bounds
+    their similarity from above, so no link is lost.
+    """
+
+    def may_link(partners_own: Column) -> Column:
+        return F.col("shared") >= (threshold - ROUNDING) * (F.col("size") + partners_own)
+
     crowded = seats.where("blocks > 1")
     held = (
         crowded.select("node", "group", "size")
@@ -139,14 +147,15 @@ def _without_loners(seats: DataFrame, sets: DataFrame, threshold: float) -> Data
         .select("node", "group", "size", F.explode("elements").alias("element"))
     )
     shared = held.groupBy("element").agg((F.min("group") < F.max("group")).alias("shared"))
-    sociable = (
+    counted = (
         lookup(held, shared.where("shared"), "element", "left_semi")
-        .groupBy("node", "size")
-        .count()
-        .where(F.col("count") >= (threshold - ROUNDING) * F.col("size"))
-        .select("node")
+        .groupBy("node")
+        .agg(F.count("*").alias("shared"))
     )
-    return seats.where("blocks = 1").unionByName(crowded.join(sociable, "node", "left_semi"))
+    hopeful = crowded.join(counted, "node").where(may_link(F.lit(0)))
+    least_own = hopeful.groupBy("bucket").agg(F.min(F.col("size") - F.col("shared")).alias("own"))
+    left = lookup(hopeful, least_own, "bucket").where(may_link(F.col("own")))
+    return seats.where("blocks = 1").union(left.select(seats.columns))
 
 
 def _even_load(seats: DataFrame, tile_load: int) -> int:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from tallymill.llm import bucket_links
 from tallymill.llm.bucket_links import link_buckets
 from tallymill.llm.dart_minhash import signatures
 from tallymill.llm.near_dedup import NearDuplicates
@@ -101,6 +102,22 @@ def test_a_bucket_of_many_tiles_loses_no_link(spark):
     assert len({parent for _, parent in roots}) > 10
 
 
+def test_a_large_family_and_a_common_template_take_linear_work(spark, monkeypatch):
+    original, template = prose("original", 200), prose("template", 140)
+    texts = [original, *(edited(original, n, 3) for n in range(1500))]
+    texts += [template + " ".join(f"{n}-{word}" for word in range(22)) for n in range(1500)]
+    compare, moved = bucket_links._compare, []
+
+    def count_and_compare(tiles, *rest):
+        moved.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(bucket_links, "_compare", count_and_compare)
+    found = NearDuplicates(tile_load=20_000).find(frame(spark, texts))
+    assert rows_of(found.groupBy("class_size").count()) == [(1, 1500), (1501, 1501)]
+    assert sum(moved) < 2 * len(texts)
+
+
 def test_odd_rows_keep_exactly_one_row_of_each_class(odd_docs):
     found = NearDuplicates().find(odd_docs)
     assert found.count() == len(ODD_ROWS)
