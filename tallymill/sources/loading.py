@@ -49,16 +49,18 @@ class IdRanges:
     @staticmethod
     def fitting(rows: DataFrame, key: str = "id") -> "IdRanges":
         """Ranges of about ``rows_per_partition`` rows where the ids are as dense as usual."""
-        return IdRanges.from_survey(rows.sparkSession, *rows.agg(*IdRanges.survey(key)).first())
+        return IdRanges.from_measures(rows.sparkSession, *rows.agg(*IdRanges.measures(key)).first())
 
     @staticmethod
-    def survey(key: str = "id") -> tuple[Column, Column]:
-        """The aggregates that ``from_survey`` takes, for a caller that scans the rows anyway."""
+    def measures(key: str = "id") -> tuple[Column, Column]:
+        """The aggregates that ``from_measures`` takes, for a caller that scans the rows anyway."""
         shares = [step / STRETCHES for step in range(STRETCHES + 1)]
         return F.count(key), F.percentile_approx(key, shares, accuracy=1000)
 
     @staticmethod
-    def from_survey(spark: SparkSession, total: int, quantiles: Sequence[int] | None) -> "IdRanges":
+    def from_measures(
+        spark: SparkSession, total: int, quantiles: Sequence[int] | None
+    ) -> "IdRanges":
         """The median stretch sets the width, so neither stray ids nor a hot one distort it."""
         size = rows_per_partition(spark)
         count = min(total // size + 1, MAX_FIRST_RANGES)

@@ -27,6 +27,9 @@ from tallymill.sources.schemas import SOURCE_TABLES
 
 at = datetime.fromisoformat
 
+# The published tables whose plain SQL goes by another name.
+STATED_AS = {"v4_invoices": "v4_invoice_rollup", "snapshot_customers": "customer_history"}
+
 _STDOUT_LOCK = threading.Lock()
 
 
@@ -144,3 +147,26 @@ def despite_stops(job: Callable[[], DataFrame]) -> DataFrame:
             continue
         assert commits > 0, "the job never committed anything"
         return result
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Report the machine lost whenever a new shuffle has output; yields those shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, first, lost = context.env().mapOutputTracker(), context.newShuffleId(), []
+    host, finished = context.env().blockManager().blockManagerId().host(), threading.Event()
+
+    def lose():
+        while not finished.wait(0.005):
+            last = max(lost, default=first)
+            if written := list(filter(tracker.getNumAvailableOutputs, range(last + 1, last + 6))):
+                context.dagScheduler().workerRemoved("worker", host, "lost on purpose")
+                lost.extend(written)
+
+    saboteur = threading.Thread(target=lose)
+    saboteur.start()
+    try:
+        yield lost
+    finally:
+        finished.set()
+        saboteur.join()

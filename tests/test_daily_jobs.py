@@ -13,6 +13,7 @@ from tallymill.jobs.usage_refresh import run_usage_refresh
 from tallymill.jobs.v4_sync import run_v4_invoice_sync
 from tallymill.sources.schemas import BILLING_TABLES
 from tests.support import (
+    STATED_AS,
     StoppedByTest,
     assert_matches,
     at,
@@ -24,9 +25,6 @@ from tests.support import (
 
 MARCH = at("2024-03-31T19:00")
 
-# The published tables whose plain SQL goes by another name.
-STATED_AS = {"v4_invoices": "v4_invoice_rollup", "snapshot_customers": "customer_history"}
-
 # A first cycle stays as it was first written, so these depend on when the runs took place.
 WITH_FIRST_CYCLES = {"dim_first_cycle", "dim_sale_account", "report_revenue"}
 

@@ -9,8 +9,14 @@ from tallymill.jobs.daily import PUBLISHED_TABLES
 from tallymill.jobs.models import MODEL_NAMES
 from tallymill.jobs.publication import run_daily_publication, run_publication
 from tallymill.jobs.rebuild import LAYERS, replay_model_rebuild, run_model_rebuild, select_models
-from tests.support import StoppedByTest, assert_matches, despite_stops, rows_of, stopping_after
-from tests.test_daily_jobs import STATED_AS
+from tests.support import (
+    STATED_AS,
+    StoppedByTest,
+    assert_matches,
+    despite_stops,
+    rows_of,
+    stopping_after,
+)
 
 
 def test_every_model_comes_after_those_that_it_reads():
