@@ -65,8 +65,8 @@ def link_buckets(
 def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFrame:
     """The members of the buckets that hold several groups; of buckets with equal members, one.
 
-    The members of a bucket's heaviest group, its ``host``, need no comparing with each other. The
-    others are outsiders.
+    A seat is one set in one bucket. The members of a bucket's heaviest group, its ``host``, need no
+    comparing with each other. The others are outsiders.
     """
     grouped = lookup(members.select("bucket", "node", "size"), roots, "node", "left").select(
         "bucket", "node", "size", F.coalesce("parent", "node").alias("group")
@@ -83,9 +83,8 @@ def _open_seats(members: DataFrame, roots: DataFrame, tile_load: int) -> DataFra
         )
         .where(load > inside)
     )
-    return lookup(
-        grouped, first_per_group(buckets, ["roster", "load"], ["bucket"]), "bucket"
-    ).select(
+    different = first_per_group(buckets, ["roster", "load"], ["bucket"])
+    return lookup(grouped, different, "bucket").select(
         *grouped.columns, "load", F.col("heaviest.group").alias("host"), *_blocks(inside, tile_load)
     )
 

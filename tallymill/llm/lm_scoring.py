@@ -216,11 +216,11 @@ def _sweep(
             yield from _changes(np.arange(blocks), task, tokens, change).to_batches()
 
     changes, branches = map_batches(texts, train, CHANGES), texts.rdd.getNumPartitions()
-    while branches > 1:
+    while branches > FAN_IN:
         siblings = changes.withColumn("node", F.floor(F.col("node") / FAN_IN))
         changes = siblings.groupBy("block", "node").applyInArrow(_mean_change, CHANGES)
         branches = math.ceil(branches / FAN_IN)
-    means = changes.toArrow()
+    means = changes.groupBy("block").applyInArrow(_mean_change, CHANGES).toArrow()
     if not len(means):
         return network
     change = from_blobs(means.sort_by("block")["change"], np.float16).ravel()

@@ -67,9 +67,8 @@ class NearDuplicates:
         copies = self._classes(docs).where("group_size > 1")
         copies = copies.select(F.col("node").alias("hash"), "group").distinct()
         maybe, alone = BloomFilter.of(copies).split(tucked(docs, hash=_node()))
-        grouped = lookup(maybe, copies, "hash", "left").withColumn(
-            "group", F.coalesce("group", "hash")
-        )
+        grouped = lookup(maybe, copies, "hash", "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "hash"))
         keepers = first_per_group(grouped, ["group"], [F.desc("row.doc_id"), "hash"])
         return untucked(alone).union(untucked(keepers))
 

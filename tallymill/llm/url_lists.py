@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.columns import count_at_most, let, tucked, untucked
 from tallymill.operators.joins import lookup
+from tallymill.sources.scratch import materialize
 
 URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"  # scheme and user
@@ -65,13 +66,14 @@ def screen_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """
     rows = tucked(captures, address=address_of(F.col("url")), day=F.to_date("fetched_at"))
     rows = rows.withColumn("visit", F.concat(F.col("day").cast("string"), F.col("address")))
+    intervals = materialize(validity_intervals(entries))
     visits = rows.select("visit", "address", "day").dropna().distinct()
     probes = visits.select(
-        "visit", "day", F.inline(_covering_patterns(F.col("address"), *_deepest(entries)))
+        "visit", "day", F.inline(_covering_patterns(F.col("address"), *_deepest(intervals)))
     )
     precedence = F.struct(-F.col("labels"), -F.col("segments"), "verdict", "list_name")
     decisions = (
-        _in_force(probes, validity_intervals(entries))
+        _in_force(probes, intervals)
         .groupBy("visit")
         .agg(F.min_by(F.struct(*DECISION), precedence).alias("decision"))
         .select("visit", "decision.*")
@@ -105,10 +107,10 @@ def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
-def _deepest(entries: DataFrame) -> tuple[int, int]:
+def _deepest(intervals: DataFrame) -> tuple[int, int]:
     """The most domain labels and path segments of any pattern; nothing deeper needs a probe."""
-    steps = F.split(address_of(F.col("pattern")), "/")
-    labels, depth = entries.agg(
+    steps = F.split("pattern", "/")
+    labels, depth = intervals.agg(
         F.max(F.array_size(F.split(steps[0], r"\."))), F.max(F.array_size(steps))
     ).first()
     return labels or 1, (depth or 1) - 1

@@ -9,8 +9,7 @@ import corpus_pipeline
 from tallymill.llm.queries import LANGUAGE_WEIGHTS, documents
 from tallymill.sources.scratch import materialize
 from tests.llm.texts import edited
-from tests.support import plan_of, rows_of
-from tests.test_lost_executors import losing_shuffles
+from tests.support import losing_shuffles, plan_of, rows_of
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, large_sample):
