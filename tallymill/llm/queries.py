@@ -33,9 +33,12 @@ def labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def domain_examples(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents that were judged good, as examples of the domain that their language is."""
-    good = judged.where(F.col("quality") == 1).select("doc_id").distinct()
-    return lookup(docs.select("doc_id", F.col("lang").alias("domain")), good, "doc_id", "left_semi")
+    """The documents that have been reviewed, as examples of the domain that their language is.
+
+    Poor ones count too, so that the classifier also places those that haven't been filtered out.
+    """
+    examples = docs.select("doc_id", F.col("lang").alias("domain"))
+    return lookup(examples, judged.select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
