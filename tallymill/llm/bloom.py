@@ -37,16 +37,16 @@ class BloomFilter:
     def of_repeats(cls, hashes: DataFrame, max_words: int = MAX_WORDS) -> "BloomFilter":
         """A filter that holds every value of the column ``hash`` that occurs more than once.
 
-        All hashes go into a roomy counting filter, which each task fills for its own rows and which
-        stays spread over the cluster. A repeated hash brings all of its counters to two or more,
-        and only those counters are folded into the bits of the small filter that is returned.
+        All hashes go into a roomy, sparse filter, which each task fills for its own rows and which
+        stays spread over the cluster. A repeat sets no new bit, so its word has taken more entries
+        than any of its quarters has bits. Only such words are folded into the small filter that is
+        returned.
         """
-        rows = hashes.count()
-        counters = hashes.select(
-            _word(F.col("hash"), _power_of_two(8 * rows)).alias("word"),
-            F.explode(F.array(*_bits(F.col("hash")))).alias("bits"),
+        rows, hashed = hashes.count(), F.col("hash")
+        words = hashes.groupBy(_word(hashed, _power_of_two(64 * rows)).alias("word")).agg(
+            F.bit_or(_mask(hashed)).alias("bits"), F.count("*").alias("entries")
         )
-        hit_again = counters.groupBy("word", "bits").count().where(F.col("count") > 1)
+        hit_again = words.where(F.col("entries") > _most_bits_in_a_lane(F.col("bits")))
         return cls._folded(hit_again, min(rows // 8, max_words))
 
     @classmethod
@@ -82,13 +82,15 @@ def _word(hashed: Column, size: int) -> Column:
     return F.shiftrightunsigned(hashed, 16).bitwiseAND(size - 1)
 
 
-def _bits(hashed: Column) -> list[Column]:
+def _mask(hashed: Column) -> Column:
     places = (
         F.shiftright(hashed, 4 * lane).bitwiseAND(LANE_BITS - 1).cast("int") + lane * LANE_BITS
         for lane in range(LANES)
     )
-    return [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
-def _mask(hashed: Column) -> Column:
-    return reduce(lambda mask, bit: mask.bitwiseOR(bit), _bits(hashed))
+def _most_bits_in_a_lane(bits: Column) -> Column:
+    lanes = (F.shiftrightunsigned(bits, lane * LANE_BITS) for lane in range(LANES))
+    return F.greatest(*(F.bit_count(lane.bitwiseAND((1 << LANE_BITS) - 1)) for lane in lanes))

@@ -27,6 +27,15 @@ def test_the_filter_holds_every_repeat_and_lets_nearly_all_else_pass(spark):
     assert maybe.count() + unique.count() == 52_000
 
 
+@pytest.mark.parametrize("neighbours", [0, 1, 15, 500])
+def test_a_repeat_is_found_among_any_number_of_hashes_in_its_word(spark, neighbours):
+    # These differ only in their last 16 bits, which choose the bits within one word.
+    others = spark.range(1, neighbours + 1).selectExpr("-1 - id * 4369 % 65536 AS hash")
+    hashes = others.union(spark.range(0, 2, 1, 2).selectExpr("-1L AS hash"))
+    maybe, _ = BloomFilter.of_repeats(hashes).split(hashes)
+    assert maybe.where("hash = -1").count() == 2
+
+
 @pytest.mark.parametrize("words", [1, MAX_WORDS])
 def test_a_saturated_filter_and_a_hot_text_change_nothing(spark, words):
     texts = ["hot" if n % 3 == 0 else f"text {n % 500}" for n in range(900)] + ["Hot", "hot "]
