@@ -116,22 +116,27 @@ def _most_confident(
     """Each view's surest new documents of each class, unless the other is as sure of the opposite.
 
     The corpus is hashed into lanes and each lane names its best. Unlike a global ranking this is a
-    plain aggregation, and a document with many copies fills only one place.
+    plain aggregation, and a document with many copies fills only one place. Most documents are
+    judged with confidence, so each batch passes on only its own best of a lane.
     """
     least_odds = np.log(least / (1 - least))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             odds = {view: models[view].log_odds(_features(batch, view)) for view in VIEWS}
-            is_new = ~np.isin(batch["key"].to_numpy(), used)
+            keys = batch["key"].to_numpy()
+            is_new = ~np.isin(keys, used)
             for teacher, student in (VIEWS, VIEWS[::-1]):
                 sureness, side = np.abs(odds[teacher]), np.sign(odds[teacher])
                 fit = is_new & (sureness >= least_odds) & (side * odds[student] > -least_odds)
+                label = (side > 0).astype(np.int64)
+                ranked = np.flatnonzero(fit)[np.lexsort((keys[fit], sureness[fit]))[::-1]]
+                _, best = np.unique((label * lanes + keys % lanes)[ranked], return_index=True)
                 yield (
                     batch.append_column("student", pa.repeat(student, len(batch)))
-                    .append_column("label", pa.array((side > 0).astype(np.int64)))
+                    .append_column("label", pa.array(label))
                     .append_column("sureness", pa.array(sureness))
-                    .filter(fit)
+                    .take(ranked[best])
                 )
 
     schema = f"key long, {ENCODED_VIEWS}, student string, label long, sureness double"

@@ -44,6 +44,13 @@ def test_the_content_view_teaches_the_metadata_view_about_an_unlabelled_source(s
     assert distrust(model) > 0.1
 
 
+def test_the_same_lessons_are_chosen_however_the_pages_are_batched(crawl, model, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    page_by_page = train_quality_model(*crawl)
+    for one, other in zip(model.classifiers, page_by_page.classifiers, strict=True):
+        assert one.weights == pytest.approx(other.weights)
+
+
 def test_held_out_labels_are_predicted_with_calibrated_scores(spark, large_sample):
     docs, judged = documents(spark, large_sample.folder), labels(spark, large_sample.folder)
     is_known = F.hash("doc_id") % 8 == 0
