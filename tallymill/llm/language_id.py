@@ -121,9 +121,10 @@ def train_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
-    A larger language is thinned by a hash to about ``rows_per_language`` rows. The ``landmarks``
-    are shared equally between the languages; a text beyond ``landmark_chars`` becomes one only for
-    want of a shorter, which keeps the model small. More than 1,024 languages raise an error.
+    A larger language is thinned to about ``rows_per_language`` rows by a hash of id and text, so
+    different texts with the same or a null id are drawn one by one. The ``landmarks`` are shared
+    equally between the languages; a text beyond ``landmark_chars`` becomes one only for want of a
+    shorter, which keeps the model small. More than 1,024 languages raise an error.
     """
     examples = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     sizes = dict(examples.groupBy("lang").count().orderBy("lang").head(MAX_LANGUAGES + 1))
@@ -132,7 +133,7 @@ def train_language_identifier(
     if not sizes:
         return LanguageIdentifier()
     size = F.create_map(*(F.lit(part) for entry in sizes.items() for part in entry))[F.col("lang")]
-    sampled = uniform(F.col("doc_id"), F.lit("language")) * size < rows_per_language
+    sampled = uniform(F.col("doc_id"), F.col("text"), F.lit("language")) * size < rows_per_language
     sample = examples.where(sampled & _has_letter()).select("lang", readable_text().alias("text"))
     with scratch_folder(docs.sparkSession) as scratch:
         # Gathering the sample keeps the later passes from growing with the corpus.

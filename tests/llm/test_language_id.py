@@ -87,3 +87,10 @@ def test_a_column_that_holds_no_languages_is_refused(spark):
     docs = spark.range(2000).selectExpr("id AS doc_id", "'text' AS text", "string(id) AS lang")
     with pytest.raises(ValueError, match="distinct"):
         train_language_identifier(docs)
+
+
+def test_languages_whose_rows_share_an_id_or_have_none_are_thinned_and_not_lost(spark):
+    ids = {"de": None, "fr": 7}
+    rows = [(ids[lang], prose(n, 30, lang), lang) for lang in ids for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    assert train_language_identifier(docs, rows_per_language=20).languages == ("de", "fr")
