@@ -48,10 +48,11 @@ def _merge(
         return fresh.withColumn("run_at", instant(run_at))
 
     if not report.partitions:
-        return report.replace(rows(history.read()))
+        return report.replace(rows(history.read()), rebalance=False)
     last = report.partitions[-1]
     fresh = rows(_snapshots_from(history, last), last)
-    report.replace_partitions([last], replace_by_key(report.read([last]), fresh, ["report_key"]))
+    merged = replace_by_key(report.read([last]), fresh, ["report_key"])
+    report.replace_partitions([last], merged, rebalance=False)
     return report.read()
 
 

@@ -67,7 +67,7 @@ def _record(warehouse: Warehouse, taken: DataFrame, first_month: str, last_month
         versions = extend_history(history.read(months), taken, snapshots.KEY, snapshots.BALANCES)
     else:
         versions = taken.withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
-    history.replace_partitions(months, versions)
+    history.replace_partitions(months, versions, rebalance=False)
     return history.read(stored_months())
 
 

@@ -24,20 +24,35 @@ class Model:
 
 
 def _replaced(
-    plan: Callable[..., DataFrame],
-    inputs: Sequence[str],
-    order_by: Sequence[str] = (),
-    partition_by: str | None = None,
+    plan: Callable[..., DataFrame], inputs: Sequence[str], order_by: Sequence[str] = ()
 ) -> Model:
     """A model that is named after its plan and replaced whole."""
 
     def rebuild(warehouse: Warehouse) -> None:
         rows = plan(*map(warehouse.read, inputs))
-        warehouse.table(plan.__name__, partition_by).replace(rows, order_by)
+        warehouse.table(plan.__name__).replace(rows, order_by)
 
     return Model(plan.__name__, inputs, rebuild, order_by)
 
 
+def _ordered(
+    plan: Callable[..., DataFrame], inputs: Sequence[str], order_by: Sequence[str]
+) -> Model:
+    """Like ``_replaced``, for a plan that puts its rows in order while they are still narrow."""
+
+    def rebuild(warehouse: Warehouse) -> None:
+        warehouse.table(plan.__name__).replace(plan(*map(warehouse.read, inputs), ordered=True))
+
+    return Model(plan.__name__, inputs, rebuild, order_by)
+
+
+def _replace_adjustment_fact(warehouse: Warehouse) -> None:
+    """Months are few, and fewer still in one range of ids, so each task writes its own files."""
+    stored = warehouse.table("balance_adjustments").read_by_file()
+    fact = warehouse.table("fact_balance_adjustments", partition_by="month")
+    fact.replace(adjustments.fact_balance_adjustments(stored), rebalance=False)
+
+
 def _add_new_accounts(warehouse: Warehouse) -> None:
     first_cycles.add_first_cycles(warehouse.read("invoices"), warehouse)
 
@@ -47,9 +62,7 @@ def _add_new_accounts(warehouse: Warehouse) -> None:
 MODEL_LAYERS = (
     (
         Model(first_cycles.TABLE, ["invoices"], _add_new_accounts),
-        _replaced(
-            adjustments.fact_balance_adjustments, ["balance_adjustments"], partition_by="month"
-        ),
+        Model("fact_balance_adjustments", ["balance_adjustments"], _replace_adjustment_fact),
         _replaced(
             payment_requests.fact_payment_requests,
             ["payment_requests", "accounts", "whitelist_users"],
@@ -62,12 +75,12 @@ MODEL_LAYERS = (
     (
         _replaced(usage.fact_usages, ["invoices", "v4_invoices", "bills", "bill_lines"]),
         _replaced(accounts.dim_sale_account, ["accounts", "dim_first_cycle"]),
-        _replaced(
+        _ordered(
             adjustments.report_increase_balance_adjustments,
             ["fact_balance_adjustments", "dim_accounts", "dim_payments"],
             adjustments.INCREASE_ORDER,
         ),
-        _replaced(
+        _ordered(
             adjustments.report_decrease_balance_adjustments,
             ["fact_balance_adjustments", "dim_accounts", "dim_invoices"],
             adjustments.DECREASE_ORDER,

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Measured rows are broadcast up to this size, and up to this share of any process's cache memory.
+MAX_BROADCAST_BYTES = 192 << 20
+MAX_BROADCAST_SHARE = 1 / 8
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a dimension on a whole-number or text key, of which any value may be hot.
@@ -28,6 +32,29 @@ def _key_image(rows: DataFrame, key: str) -> Column:
     return F.bitwise_not(key)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether rows of numbers and texts may be broadcast, going by their size as measured now.
+
+    Spark's own limit is low, since it has to allow for wrong estimates. Nothing fits in a session
+    that has turned broadcasts off.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    limit = MAX_BROADCAST_BYTES
+    memories = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().valuesIterator()
+    while memories.hasNext():
+        limit = min(limit, memories.next()._1() * MAX_BROADCAST_SHARE)
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    return rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] <= limit
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a dimension for broadcast if it fits, which spares a far larger fact its shuffle."""
+    return F.broadcast(dimension) if fits_broadcast(dimension) else dimension
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys in which null matches null. Each key column appears once in the result."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from tallymill.clock import first_day, local_midnight
 from tallymill.functions.local_time import date_label, instant, month_label, to_local
 from tallymill.functions.money import amount_if, total_of
-from tallymill.operators.joins import lookup
+from tallymill.operators.joins import broadcast_if_small, lookup
 from tallymill.plans.accounting.dimensions import dim_invoices, dim_payments
 from tallymill.plans.rules import DECREASE, INCREASE, PRIMARY, accounts_for_books
 from tallymill.sources.catalog import Catalog
-from tallymill.sources.warehouse import publish
+from tallymill.sources.warehouse import in_order, publish
 
 INCREASE_ORDER = ("created_at",)
 DECREASE_ORDER = ("email", "service_type", "created_at")
 
+_POSTING = ("is_primary", "amount", "created_at")
+
 
 def fact_balance_adjustments(adjustments: DataFrame) -> DataFrame:
     """Every adjustment with local times, date and month. An unknown balance type is primary."""
@@ -34,9 +36,9 @@ def fact_balance_adjustments(adjustments: DataFrame) -> DataFrame:
     )
 
 
-def amounts_by_bucket() -> dict[str, Column]:
+def amounts_by_bucket(is_primary: Column | None = None) -> dict[str, Column]:
     """A fact row's amount as primary and as promotion money; it is 0 in the other bucket."""
-    is_primary = F.col("balance_type") == PRIMARY
+    is_primary = F.col("balance_type") == PRIMARY if is_primary is None else is_primary
     return {
         "primary": amount_if(is_primary, "amount"),
         "promotion": amount_if(~is_primary, "amount"),
@@ -45,24 +47,35 @@ def amounts_by_bucket() -> dict[str, Column]:
 
 def booked_adjustments(fact: DataFrame, accounts: DataFrame, adjustment_type: str) -> DataFrame:
     """The rows of a detail report, with email and amounts but without payment or invoice."""
-    amounts = {f"{bucket}_amount": amount for bucket, amount in amounts_by_bucket().items()}
-    of_type = fact.where(F.col("type") == adjustment_type)
-    return (
-        lookup(of_type, accounts_for_books(accounts), "account_id")
-        .withColumns(amounts)
-        .withColumnRenamed("amount", "total_amount")
-    )
+    return _with_amounts(_with_email(_of_type(fact, adjustment_type), accounts))
+
+
+def _of_type(fact: DataFrame, adjustment_type: str) -> DataFrame:
+    rows = fact.where(F.col("type") == adjustment_type)
+    return rows.withColumn("is_primary", F.col("balance_type") == PRIMARY)
+
+
+def _with_email(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return lookup(rows, broadcast_if_small(accounts_for_books(accounts)), "account_id")
+
+
+def _with_amounts(rows: DataFrame) -> DataFrame:
+    """Split the amount by bucket. The reports do this last, so no shuffle carries the parts."""
+    buckets = amounts_by_bucket(F.col("is_primary"))
+    amounts = {f"{bucket}_amount": amount for bucket, amount in buckets.items()}
+    return rows.withColumns(amounts).withColumnRenamed("amount", "total_amount")
 
 
 def report_increase_balance_adjustments(
-    fact: DataFrame, accounts: DataFrame, payments: DataFrame
+    fact: DataFrame, accounts: DataFrame, payments: DataFrame, ordered: bool = False
 ) -> DataFrame:
     """Every top-up and grant, with the method and notes of the payment behind it, if any."""
     payments = payments.select(F.col("id").alias("payment_id"), "method", "notes")
-    increases = booked_adjustments(fact, accounts, INCREASE)
-    return lookup(increases, payments, "payment_id", "left").select(
+    increases = lookup(_of_type(fact, INCREASE), payments, "payment_id", "left")
+    increases = _with_email(increases, accounts).select("email", "method", "notes", *_POSTING)
+    return _with_amounts(in_order(increases, INCREASE_ORDER if ordered else ())).select(
         "email",
-        "month",
+        month_label("created_at").alias("month"),
         "created_at",
         "method",
         "total_amount",
@@ -73,27 +86,28 @@ def report_increase_balance_adjustments(
 
 
 def report_decrease_balance_adjustments(
-    fact: DataFrame, accounts: DataFrame, invoices: DataFrame
+    fact: DataFrame, accounts: DataFrame, invoices: DataFrame, ordered: bool = False
 ) -> DataFrame:
     """Every charge. Its invoice, service and cycle show only if the invoice dimension has it."""
     invoices = invoices.select(
         F.col("id").alias("invoice_id"),
-        F.col("id").alias("issued_invoice_id"),
+        F.lit(True).alias("is_issued"),
         "service_type",
         "billing_cycle",
     )
-    decreases = booked_adjustments(fact, accounts, DECREASE)
-    return lookup(decreases, invoices, "invoice_id", "left").select(
+    decreases = lookup(_of_type(fact, DECREASE), invoices, "invoice_id", "left")
+    decreases = _with_email(decreases, accounts).select("email", *invoices.columns, *_POSTING, "id")
+    return _with_amounts(in_order(decreases, DECREASE_ORDER if ordered else ())).select(
         F.col("id").alias("balance_adjustment_id"),
         "email",
-        "month",
+        month_label("created_at").alias("month"),
         "created_at",
         "service_type",
         "billing_cycle",
         "total_amount",
         "primary_amount",
         "promotion_amount",
-        F.col("issued_invoice_id").alias("invoice_id"),
+        F.when(F.col("is_issued"), F.col("invoice_id")).alias("invoice_id"),
     )
 
 
@@ -127,21 +141,27 @@ def derive_fact_balance_adjustments(catalog: Catalog, from_month: str | None = N
     return fact_balance_adjustments(catalog.current_where("balance_adjustments", is_recent))
 
 
-def derive_increase_report(catalog: Catalog, fact: DataFrame | None = None) -> DataFrame:
+def derive_increase_report(
+    catalog: Catalog, fact: DataFrame | None = None, ordered: bool = False
+) -> DataFrame:
     """The report of top-ups and grants, from raw deliveries and the fact if it's at hand."""
     return report_increase_balance_adjustments(
         derive_fact_balance_adjustments(catalog) if fact is None else fact,
         catalog.current("accounts"),
         dim_payments(catalog.current("payments")),
+        ordered,
     )
 
 
-def derive_decrease_report(catalog: Catalog, fact: DataFrame | None = None) -> DataFrame:
+def derive_decrease_report(
+    catalog: Catalog, fact: DataFrame | None = None, ordered: bool = False
+) -> DataFrame:
     """The report of charges, from raw deliveries and the fact if it's at hand."""
     return report_decrease_balance_adjustments(
         derive_fact_balance_adjustments(catalog) if fact is None else fact,
         catalog.current("accounts"),
         dim_invoices(catalog.current("invoices")),
+        ordered,
     )
 
 
@@ -157,16 +177,16 @@ def publish_increase_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the report of top-ups and grants, ordered by time."""
-    report = derive_increase_report(Catalog(spark, source_dir))
-    return publish(report, "report_increase_balance_adjustments", warehouse_dir, INCREASE_ORDER)
+    report = derive_increase_report(Catalog(spark, source_dir), ordered=True)
+    return publish(report, "report_increase_balance_adjustments", warehouse_dir)
 
 
 def publish_decrease_report(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the report of charges, ordered by email, service and time."""
-    report = derive_decrease_report(Catalog(spark, source_dir))
-    return publish(report, "report_decrease_balance_adjustments", warehouse_dir, DECREASE_ORDER)
+    report = derive_decrease_report(Catalog(spark, source_dir), ordered=True)
+    return publish(report, "report_decrease_balance_adjustments", warehouse_dir)
 
 
 def publish_report_customer_usages(

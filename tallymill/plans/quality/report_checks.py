@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import AMOUNT, exceeds_tolerance, minus, or_zero, total_of
-from tallymill.operators.joins import null_safe_join, union_all
+from tallymill.operators.joins import union_all
 from tallymill.operators.ranking import first_per_group
 from tallymill.periods import FIRST_MONTH, LAST_MONTH
 from tallymill.plans.accounting.adjustments import (
@@ -47,15 +47,15 @@ def recon_summary_vs_detail(
     stands for it, so a shared email shows up here. Null is one email, and pairs that only the
     details have aren't reported.
     """
-    group = ["month", "email"]
-    summary = first_per_group(report, group, [F.desc("report_key")]).select(
-        *group, *(F.col(name).alias(f"summary_{to}") for name, to in zip(MOVEMENTS, MEASURES))
-    )
+    # Nulls match inside a struct. A null-safe join on its fields would shuffle both sides again.
+    pair = F.struct("month", "email").alias("pair")
+    reported = [F.col(name).alias(f"summary_{to}") for name, to in zip(MOVEMENTS, MEASURES)]
+    summary = first_per_group(report.select("*", pair), ["pair"], [F.desc("report_key")])
     increased = [_exact(f"{bucket}_amount").alias(f"{bucket}_increased") for bucket in BUCKETS]
     decreased = [F.col(f"{bucket}_amount").alias(f"{bucket}_decreased") for bucket in BUCKETS]
     details = (
-        union_all([increases.select(*group, *increased), decreases.select(*group, *decreased)])
-        .groupBy(*group)
+        union_all([increases.select(pair, *increased), decreases.select(pair, *decreased)])
+        .groupBy("pair")
         .agg(*(total_of(measure).alias(measure) for measure in MEASURES))
     )
     differences = {
@@ -63,8 +63,8 @@ def recon_summary_vs_detail(
         for measure, name in _DIFFERENCES.items()
     }
     return (
-        null_safe_join(summary, details, group, "left")
-        .select(*summary.columns, *(or_zero(name).alias(f"detail_{name}") for name in MEASURES))
+        summary.join(details, "pair", "left")
+        .select("pair.*", *reported, *(or_zero(name).alias(f"detail_{name}") for name in MEASURES))
         .withColumns(differences)
         .where(exceeds_tolerance(F.greatest(*differences)))
     )

@@ -14,8 +14,11 @@ from statistics import median_high
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.joins import fits_broadcast
 from tallymill.operators.merge import upsert, without_deleted
 from tallymill.operators.ranking import latest_rows
+from tallymill.sources.location import Location
+from tallymill.sources.scratch import materialize, scratch_folder
 from tallymill.sources.warehouse import Notes, Table
 
 ROWS_PER_PARTITION = 1_000_000
@@ -114,7 +117,11 @@ def upsert_into(
     if not target.exists:
         ranges = ranges or IdRanges.fitting(batch)
         target.lay_out(ranges.of("id"))
-        store(latest_rows(batch, version=version), rebalance=ranges.count > FILES_PER_TASK)
+        if ranges.count <= FILES_PER_TASK:
+            store(latest_rows(batch, version=version))
+        else:
+            with scratch_folder(batch.sparkSession) as scratch:
+                store(*_first_rows(target, batch, version, scratch))
     elif partitions:
         cluster = _file_of_row(target, len(partitions))
         store(upsert(target.read(partitions), batch, version=version, cluster=cluster))
@@ -122,6 +129,36 @@ def upsert_into(
         target.annotate(notes or {})
 
 
+def _first_rows(
+    target: Table, batch: DataFrame, version: str, scratch: Location
+) -> tuple[DataFrame, bool]:
+    """The latest rows of a large first batch, and whether they must be gathered by partition.
+
+    Most records of a ledger are never revised. As long as the ids that do repeat can be broadcast,
+    only their rows are shuffled to find the latest, and the others stay in the task that read them.
+    """
+    repeats = batch.groupBy("id").agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
+    repeats = materialize(repeats.select("id"), scratch)
+    if not fits_broadcast(repeats):
+        return latest_rows(batch, version=version), True
+    marked = batch.join(F.broadcast(repeats.withColumn("_repeats", F.lit(True))), "id", "left")
+    is_single = F.col("_repeats").isNull() & F.col("id").isNotNull()
+    single = marked.where(is_single).select(batch.columns)
+    revised = latest_rows(marked.where(~is_single).select(batch.columns), version=version)
+    if _is_scattered(target, batch):
+        return single.union(revised), True
+    revised = revised.withColumn("_range", target.partition_label).hint("rebalance", "_range")
+    return single.union(revised.drop("_range")), False
+
+
+def _is_scattered(target: Table, rows: DataFrame) -> bool:
+    """Whether writing the rows as they lie makes more than a few files per task and partition."""
+    places = rows.select(F.spark_partition_id(), target.partition_label).toDF("task", "label")
+    counts = F.count("*"), F.count_distinct("task"), F.count_distinct("label")
+    files, tasks, partitions = places.distinct().agg(*counts).first()
+    return files > FILES_PER_TASK * max(tasks, partitions)
+
+
 def _file_of_row(target: Table, partition_count: int) -> Column | None:
     """Cut the partitions into a few files per task; None if each task may write to all of them."""
     if partition_count <= FILES_PER_TASK:

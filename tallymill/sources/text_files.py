@@ -28,11 +28,11 @@ def write_csv(
     """Write a new folder of CSV files with headers. Null is nothing and empty text is ``""``.
 
     With ``split_by``, each value of that column gets a subfolder; the column stays in the files.
+    Nothing is shuffled: a task writes a file per value that it holds, so the values should be few.
     """
     writer = rows.write
     if split_by:
-        labelled = rows.withColumn("for", rows[split_by]).hint("rebalance", "for")
-        writer = labelled.write.partitionBy("for")
+        writer = rows.withColumn("for", rows[split_by]).write.partitionBy("for")
     writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_ROWS_PER_FILE)
     writer.option("timestampNTZFormat", _WRITTEN_TIME).csv(folder.path, lineSep=line_end)
 

@@ -12,16 +12,22 @@ import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.operators.joins import union_all
 from tallymill.sources.location import Location
 from tallymill.sources.scratch import shared_folder
 
 PARTITION = "partition"
 UNPARTITIONED = "all"
+COMPRESSION = "zstd"
+
+# A table that is read file by file adds at most this many scans to a plan.
+MAX_SCANS = 64
 
 # A column whose name starts like this is a job's bookkeeping, which readers don't see.
 BOOKKEEPING = "__"
@@ -91,15 +97,33 @@ class Table:
         shown = [each for each in fields if bookkeeping or not each.name.startswith(BOOKKEEPING)]
         return self._read_folders(folders, StructType(shown))
 
+    def read_by_file(self) -> DataFrame:
+        """All rows, about a file to a task, for a write that follows without a shuffle.
+
+        Such a write sorts each task's rows by partition. A plain scan packs several files into a
+        task, and the rows of 128 MB of compressed files would spill.
+        """
+        rows, spark = self.read(), self.location.spark
+        files = sorted(map(unquote, rows.inputFiles()))
+        step = max(spark.sparkContext.defaultParallelism, len(files) // MAX_SCANS + 1)
+        if len(files) <= step:
+            return rows
+        groups = (files[start : start + step] for start in range(0, len(files), step))
+        return union_all(spark.read.schema(rows.schema).parquet(*group) for group in groups)
+
     def replace(
-        self, rows: DataFrame, order_by: Sequence[str] = (), notes: Notes | None = None
+        self,
+        rows: DataFrame,
+        order_by: Sequence[str] = (),
+        notes: Notes | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Make the rows the table's whole content and return them as stored.
 
         With ``order_by``, the files of an unpartitioned table hold the rows in that order, nulls
-        last, when taken by name.
+        last, when taken by name. ``rebalance`` is that of ``replace_partitions``.
         """
-        self._commit(self._write(_in_order(rows, order_by)), rows.schema, notes)
+        self._commit(self._write(in_order(rows, order_by), rebalance), rows.schema, notes)
         return self.read()
 
     def replace_with_layout(
@@ -151,13 +175,14 @@ class Table:
     def _write(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
         target = self.location.unique_child(f"rows-{self.version + 1:08d}")
         if not self._current.partition_by:
-            rows.write.parquet(target.path)
+            rows.write.option("compression", COMPRESSION).parquet(target.path)
             return [target.name]
         labelled = rows.withColumn(PARTITION, self.partition_label)
         if rebalance:
             # This gives a small partition one file and spreads a large one over many tasks.
             labelled = labelled.hint("rebalance", PARTITION)
-        labelled.write.partitionBy(PARTITION).parquet(target.path)
+        writer = labelled.write.option("compression", COMPRESSION)
+        writer.partitionBy(PARTITION).parquet(target.path)
         return [f"{target.name}/{name}" for name in target.children() if "=" in name]
 
     def _commit(self, folders: list[str], schema: StructType, notes: Notes | None) -> None:
@@ -236,7 +261,8 @@ def _within(folders: Sequence[str], partitions: Collection[str]) -> list[str]:
     return [folder for folder in folders if _partition_of(folder) in wanted]
 
 
-def _in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def in_order(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows in that order, nulls last, which an unpartitioned table's files then keep."""
     if not order_by:
         return rows
     order = [F.asc_nulls_last(name) for name in order_by]
