@@ -1,6 +1,6 @@
 """Roll-ups of the star. Where ``sales`` is only summed, the fact and the sold items serve alike."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.money import or_zero
@@ -15,6 +15,7 @@ from tallymill.plans.retail.facts import (
 )
 from tallymill.plans.retail.inputs import retail_table
 from tallymill.sources.catalog import Catalog
+from tallymill.sources.loading import rows_per_partition
 from tallymill.sources.warehouse import publish
 
 YEAR_ORDER = ("year",)
@@ -50,33 +51,56 @@ def all_order(fact: DataFrame, months: DataFrame | None = None) -> DataFrame:
     )
 
 
-def retail_sales_cube(sales: DataFrame, products: DataFrame) -> DataFrame:
+def retail_sales_cube(
+    sales: DataFrame, products: DataFrame, sale_count: int | None = None
+) -> DataFrame:
     """Sales and distinct customers for all eight combinations of year, city and product size.
 
-    ``level`` adds 4 if the year is left out, 2 if the city is and 1 if the size is. A customer has
-    one city, so distinct customers add up across cities. Only the four combinations of year and
-    size therefore need a row per customer, and the city is rolled up on their small result.
+    ``level`` adds 4 if the year is left out, 2 if the city is and 1 if the size is. The sales are
+    summed per customer, year and size, and of these rows a customer's first in each year, in each
+    size and of all is marked. A customer has one city, so the marks add up to distinct customers
+    at every level, and only the few sums per year, city and size are multiplied by the cube.
+
+    The sums per customer are nearly as many as the sales, so the number of tasks that hold them
+    follows ``sale_count``. An estimate will do; without one, the sales are counted.
     """
+    spark = sales.sparkSession
+    sale_count = sales.count() if sale_count is None else sale_count
+    tasks = max(spark.sparkContext.defaultParallelism, sale_count // rows_per_partition(spark) + 1)
+    customer, cell = ("customer_id", "city_id"), ("year", "city_id", "size")
+
+    def opens(column: str) -> Column:
+        value = F.struct(column)
+        return ~F.lag(value).over(Window.partitionBy(*customer).orderBy(column)).eqNullSafe(value)
+
+    marks = {
+        "of_all": F.row_number().over(Window.partitionBy(*customer).orderBy("year")) == 1,
+        "in_year": opens("year"),
+        "in_size": opens("size"),
+    }
     sums = [F.sum(name).alias(name) for name in SALE_MEASURES]
+    counts = [F.count_if(name).alias(name) for name in marks]
     sizes = products.select("product_id", "size")
-    customer = ("customer_id", "city_id")
-    subsets = (("year", "size"), ("year",), ("size",), ())
-    per_city = (
+    cells = (
         lookup(_with_calendar(sales), sizes, "product_id", "left")
-        .groupingSets([[*subset, *customer] for subset in subsets], "year", "size", *customer)
-        .agg((4 * F.grouping("year") + F.grouping("size")).alias("subset"), *sums)
-        .groupBy("subset", "year", "size", "city_id")
-        .agg(F.count("*").alias("customers"), *sums)
+        .repartition(tasks, *customer, "year", "size")
+        .transform(sum_sales, *customer, "year", "size")
+        .repartition(tasks, *customer)
+        .withColumns(marks)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("in_cell"), *counts, *sums)
+    )
+    by_year, by_size = F.grouping("year") == 0, F.grouping("size") == 0
+    customers = (
+        F.when(by_year & by_size, F.sum("in_cell"))
+        .when(by_year, F.sum("in_year"))
+        .when(by_size, F.sum("in_size"))
+        .otherwise(F.sum("of_all"))
     )
-    cell = ("subset", "year", "size")
     return (
-        per_city.groupingSets([[*cell, "city_id"], cell], *cell, "city_id")
-        .agg(
-            (F.col("subset") + 2 * F.grouping("city_id")).cast("int").alias("level"),
-            F.sum("customers").alias("customers"),
-            *sums,
-        )
-        .select("level", "year", "city_id", "size", "customers", *SALE_MEASURES)
+        cells.cube(*cell)
+        .agg(F.grouping_id().cast("int").alias("level"), customers.alias("customers"), *sums)
+        .select("level", *cell, "customers", *SALE_MEASURES)
     )
 
 
@@ -130,7 +154,8 @@ def query_retail_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compute the cube of sales by year, city and product size."""
     catalog = Catalog(spark, source_dir)
     products = product_dim(retail_table(catalog, "products"))
-    return retail_sales_cube(derive_sold_items(catalog), products)
+    item_count = retail_table(catalog, "order_items").count()
+    return retail_sales_cube(derive_sold_items(catalog), products, item_count)
 
 
 def query_stock_vs_sales(spark: SparkSession, source_dir: str) -> DataFrame:

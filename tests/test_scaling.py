@@ -149,3 +149,23 @@ def test_sales_of_a_hot_order_and_a_hot_customer_are_split(spark, like_a_cluster
         ids(spark).selectExpr("id AS customer_id", "id % 25 AS city_id"),
     )
     assert split_joins(sale_fact(sold)) == 2
+
+
+def test_the_cube_multiplies_only_its_cells_and_sizes_tasks_by_the_sales(spark, configure):
+    configure("spark.tallymill.rowsPerPartition", "10")
+    tasks = spark.sparkContext.defaultParallelism + 5
+    sales = spark.range(10 * tasks - 1).selectExpr(
+        "int(202301 + id % 2 * 100) AS time_id",
+        "id % 7 div 7 AS city_id",
+        "id % 7 AS customer_id",
+        "id % 3 AS product_id",
+        "1d AS units_sold",
+        "2d AS total_amount_sold",
+    )
+    products = spark.range(2).selectExpr("id AS product_id", "string(id) AS size")
+    cube = rollups.retail_sales_cube(sales, products)
+    assert rows_of(cube, "customers") == [(7,)] * 24
+    assert rows_of(cube.where("level = 7"), "units_sold") == [(10 * tasks - 1,)]
+    above, expand, below = plan_of(cube).rpartition("Expand")
+    assert expand and "customer_id" not in above
+    assert re.findall(r"hashpartitioning\(customer_id.*, (\d+)\)", below) == [str(tasks)] * 2
