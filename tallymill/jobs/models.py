@@ -1,7 +1,7 @@
 """The models that are built from stored tables, with what each of them reads."""
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,27 +23,20 @@ class Model:
     order_by: Sequence[str] = ()
 
 
-def _replaced(
-    plan: Callable[..., DataFrame], inputs: Sequence[str], order_by: Sequence[str] = ()
-) -> Model:
-    """A model that is named after its plan and replaced whole."""
+def _replaced(plan: Callable[..., DataFrame], inputs: Sequence[str], **options: bool) -> Model:
+    """A model that is named after its plan and replaced whole. The plan gets the ``options``."""
 
     def rebuild(warehouse: Warehouse) -> None:
-        rows = plan(*map(warehouse.read, inputs))
-        warehouse.table(plan.__name__).replace(rows, order_by)
+        warehouse.table(plan.__name__).replace(plan(*map(warehouse.read, inputs), **options))
 
-    return Model(plan.__name__, inputs, rebuild, order_by)
+    return Model(plan.__name__, inputs, rebuild)
 
 
 def _ordered(
     plan: Callable[..., DataFrame], inputs: Sequence[str], order_by: Sequence[str]
 ) -> Model:
     """Like ``_replaced``, for a plan that puts its rows in order while they are still narrow."""
-
-    def rebuild(warehouse: Warehouse) -> None:
-        warehouse.table(plan.__name__).replace(plan(*map(warehouse.read, inputs), ordered=True))
-
-    return Model(plan.__name__, inputs, rebuild, order_by)
+    return replace(_replaced(plan, inputs, ordered=True), order_by=order_by)
 
 
 def _replace_adjustment_fact(warehouse: Warehouse) -> None:
@@ -87,8 +80,12 @@ MODEL_LAYERS = (
         ),
     ),
     (
-        _replaced(usage.fact_growth, ["fact_usages"], usage.GROWTH_ORDER),
-        _replaced(revenue.report_revenue, ["fact_usages", "dim_sale_account", "dim_customer"]),
+        _ordered(usage.fact_growth, ["fact_usages"], usage.GROWTH_ORDER),
+        _replaced(
+            revenue.report_revenue,
+            ["fact_usages", "dim_sale_account", "dim_customer"],
+            measure_accounts=True,
+        ),
         _replaced(
             payment_requests.report_churn_customers,
             ["fact_payment_requests", "dim_sale_account", "dim_customer"],

@@ -54,14 +54,15 @@ def sync_v4_invoices(
         warehouse.table(QUARANTINE_TABLE).replace(v4_rejected_rows(rolled_up))
         fresh = v4_invoice_rollup(rolled_up)
         if not target.exists:
-            target.replace(fresh)
+            target.replace(fresh, rebalance=False)
             return
         covered = target.read(_listed_cycles(invoices, start_cycle))
         feed = warehouse.table(CHANGES_TABLE).replace(
             change_feed(covered, fresh, KEY, VALUES, deleted_at=catalog.horizon or utc_now())
         )
     if cycles := target.partitions_of(feed):
-        target.replace_partitions(cycles, apply_change_feed(target.read(cycles), feed, KEY))
+        merged = apply_change_feed(target.read(cycles), feed, KEY)
+        target.replace_partitions(cycles, merged, rebalance=False)
 
 
 def export_v4_changeset(

@@ -7,7 +7,7 @@ from tallymill.clock import TICK
 from tallymill.functions.cycles import cycle_month, is_cycle
 from tallymill.functions.local_time import local_date, month_label
 from tallymill.functions.money import total_of
-from tallymill.operators.joins import as_of_join, lookup
+from tallymill.operators.joins import as_of_join, broadcast_if_small, lookup
 from tallymill.operators.ranking import latest_rows, top_per_group
 from tallymill.plans.rules import accounts_for_sales
 from tallymill.plans.sales.accounts import dim_first_cycle, dim_sale_account
@@ -17,17 +17,26 @@ from tallymill.sources.catalog import Catalog
 from tallymill.sources.warehouse import publish
 
 
-def report_revenue(usages: DataFrame, sale_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def report_revenue(
+    usages: DataFrame,
+    sale_accounts: DataFrame,
+    customers: DataFrame,
+    measure_accounts: bool = False,
+) -> DataFrame:
     """The usage of all but test accounts, with first cycle, salesperson and team.
 
     Rows are chosen by the account's test flag, but ``is_test`` shows the CRM's and can be true.
-    Accounts and customers are joined first, so that the usage fact is joined only once.
+    Accounts and customers are joined first, so that the usage fact is joined only once. With
+    ``measure_accounts``, which pays where both are stored, they are broadcast if they prove small.
     """
     crm = customers.select(
         "email", F.col("sale").alias("sale_name"), "customer_type", "sale_team", "is_test"
     )
     accounts = accounts_for_sales(sale_accounts, "email", "payment_type", "first_cycle")
-    return lookup(usages, lookup(accounts, crm, "email", "left"), "account_id").select(
+    accounts = lookup(accounts, crm, "email", "left")
+    if measure_accounts:
+        accounts = broadcast_if_small(accounts)
+    return lookup(usages, accounts, "account_id").select(
         "email",
         "payment_type",
         F.lit("").alias("type"),

@@ -109,13 +109,15 @@ def _metered_amounts() -> dict[str, Column]:
     }
 
 
-def fact_growth(usages: DataFrame) -> DataFrame:
+def fact_growth(usages: DataFrame, ordered: bool = False) -> DataFrame:
     """Each usage row against the account's nearest earlier cycle for the same service.
 
     The first cycle compares with 0, while an earlier null stays null. Malformed cycles are dropped,
-    which leaves the window at most a row per calendar month.
+    which leaves the window at most a row per calendar month. If the result is to be ``ordered`` by
+    account, one shuffle into ranges serves both the window and the order.
     """
-    earlier = Window.partitionBy("account_id", "service_type").orderBy("billing_month")
+    series = (*GROWTH_ORDER, "service_type")
+    earlier = Window.partitionBy(*series).orderBy("billing_month")
     columns = []
     for amount in ("total", "subtotal"):
         previous = F.lag(amount, 1, 0).over(earlier)
@@ -124,11 +126,13 @@ def fact_growth(usages: DataFrame) -> DataFrame:
             previous.alias(f"previous_{amount}"),
             minus(amount, previous).alias(f"growth_amount_{amount}"),
         ]
-    return (
-        usages.where(is_cycle("billing_cycle"))
-        .withColumn("billing_month", cycle_month("billing_cycle"))
-        .select("account_id", "service_type", "billing_cycle", "billing_month", *columns)
+    usages = usages.where(is_cycle("billing_cycle")).select(*KEY, "total", "subtotal")
+    if ordered:
+        usages = usages.repartitionByRange(*map(F.asc_nulls_last, series))
+    growth = usages.withColumn("billing_month", cycle_month("billing_cycle")).select(
+        *series, "billing_cycle", "billing_month", *columns
     )
+    return growth.sortWithinPartitions(*map(F.asc_nulls_last, GROWTH_ORDER)) if ordered else growth
 
 
 def derive_fact_usages(catalog: Catalog) -> DataFrame:
@@ -153,5 +157,5 @@ def publish_fact_growth(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Replace the growth fact, ordered by account."""
-    growth = fact_growth(derive_fact_usages(Catalog(spark, source_dir)))
-    return publish(growth, "fact_growth", warehouse_dir, GROWTH_ORDER)
+    growth = fact_growth(derive_fact_usages(Catalog(spark, source_dir)), ordered=True)
+    return publish(growth, "fact_growth", warehouse_dir)

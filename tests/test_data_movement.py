@@ -7,13 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallymill.jobs.models import MODEL_LAYERS
+from tallymill.jobs.v4_sync import sync_v4_invoices
 from tallymill.operators import joins
 from tallymill.plans.accounting import adjustments, dimensions
+from tallymill.plans.sales.accounts import dim_first_cycle, dim_sale_account
+from tallymill.plans.sales.customers import derive_dim_customer
+from tallymill.plans.sales.usage import derive_fact_usages
 from tallymill.sources.loading import upsert_into
 from tallymill.sources.location import Location
 from tallymill.sources.text_files import read_csv, write_csv
 from tallymill.sources.warehouse import Warehouse
-from tests.support import assert_matches, plan_of, rows_of
+from tests.support import assert_matches, at, plan_of, rows_in_file_order, rows_of
 
 
 @pytest.fixture
@@ -82,3 +86,29 @@ def test_a_table_is_exported_by_month_in_the_tasks_that_read_it(spark, tmp_path)
     write_csv(table.read_by_file(), folder, split_by="month")
     assert rows_of(read_csv(folder, rows.schema)) == rows_of(rows)
     assert len(list(tmp_path.glob("export/for=0/*.csv"))) == files
+
+
+def test_the_growth_fact_is_compared_and_ordered_in_one_shuffle(
+    dirty, warehouse, written_plans, configure
+):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    growth = rebuild(warehouse, "fact_growth", derive_fact_usages(dirty.catalog))
+    assert_matches(growth, dirty.expected("fact_growth"))
+    assert rows_in_file_order(growth, "account_id") == rows_of(growth, "account_id")
+    assert written_plans[-1].count("Exchange") == 1
+
+
+def test_the_revenue_report_leaves_the_stored_usage_unshuffled(dirty, warehouse, written_plans):
+    catalog = dirty.catalog
+    first_cycles = dim_first_cycle(catalog.current("invoices"))
+    accounts = dim_sale_account(catalog.current("accounts"), first_cycles)
+    inputs = derive_fact_usages(catalog), accounts, derive_dim_customer(catalog)
+    assert_matches(rebuild(warehouse, "report_revenue", *inputs), dirty.expected("report_revenue"))
+    assert "Exchange" not in written_plans[-1].partition("FileScan")[0]
+
+
+def test_version_4_invoices_are_not_gathered_by_cycle(dirty, warehouse, written_plans):
+    for run_at in (at("2024-03-31"), None):
+        sync_v4_invoices(dirty.catalog.through(run_at), warehouse)
+    assert_matches(warehouse.read("v4_invoices"), dirty.expected("v4_invoice_rollup"))
+    assert not any("REBALANCE" in plan for plan in written_plans)
