@@ -10,6 +10,7 @@ from tallymill.jobs.models import MODEL_LAYERS
 from tallymill.jobs.v4_sync import sync_v4_invoices
 from tallymill.operators import joins
 from tallymill.plans.accounting import adjustments, dimensions
+from tallymill.plans.retail.store_products import publish_store_product_info
 from tallymill.plans.sales.accounts import dim_first_cycle, dim_sale_account
 from tallymill.plans.sales.customers import derive_dim_customer
 from tallymill.plans.sales.usage import derive_fact_usages
@@ -112,3 +113,20 @@ def test_version_4_invoices_are_not_gathered_by_cycle(dirty, warehouse, written_
         sync_v4_invoices(dirty.catalog.through(run_at), warehouse)
     assert_matches(warehouse.read("v4_invoices"), dirty.expected("v4_invoice_rollup"))
     assert not any("REBALANCE" in plan for plan in written_plans)
+
+
+@pytest.mark.parametrize("limit, described_last", [(2**20, True), (1, False)])
+def test_the_store_listing_becomes_rows_only_after_its_last_shuffle_and_sort(
+    spark, dirty, written_plans, monkeypatch, limit, described_last
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    listing = publish_store_product_info(spark, dirty.folder)
+    assert_matches(listing, dirty.expected("store_product_info"))
+    above, unpacking, _ = written_plans[-1].partition("Generate inline")
+    assert unpacking and "Exchange" not in above and "Sort" not in above
+    assert ("BroadcastHashJoin" in above) == described_last
+
+    key = ("store_id", "product_id")
+    assert rows_in_file_order(listing, *key) == rows_of(listing, *key)
+    stored = pq.read_metadata(max(listing.inputFiles())).row_group(0)
+    assert "DELTA_BINARY_PACKED" in stored.column(listing.columns.index("product_id")).encodings

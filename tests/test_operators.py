@@ -156,6 +156,17 @@ def test_fan_out_gives_ordered_rows_without_shuffling_them(spark, rows_per_task)
     assert join and "Exchange" not in above
 
 
+def test_fan_out_keeps_copies_nulls_and_order_across_packs(spark):
+    owners = spark.range(5).selectExpr("id AS owner", "id % 2 AS city")
+    items = spark.range(5000).selectExpr(
+        "id * 7 % 999 AS item", "string(nullif(id % 3, 0)) AS note", "id % 2 AS city"
+    )
+    with scratch_folder(spark) as scratch:
+        result = fan_out(owners, "owner", items, "city", scratch)
+        rows = [(row.owner, row.item, row.note) for row in result.collect()]
+    assert rows == rows_of(owners.join(items, "city"), "owner", "item", "note")
+
+
 def test_a_key_with_many_rows_on_both_sides_is_joined_in_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows, partners = (
